@@ -1,0 +1,30 @@
+"""The arithmetic of a linear classifier.
+
+Finite features can still overflow a score. Rows with huge values therefore have all their scores
+multiplied by one tiny power of two, the *damping*, which changes neither their order nor their ties.
+"""
+
+from collections.abc import Sequence
+
+from classmill.functions.sql import double_sql, sum_sql
+
+_HUGE = 2.0**500
+_DAMPING = 2.0**-600
+
+
+def damping_sql(largest_magnitude: str) -> str:
+    return f"IF({largest_magnitude} > {double_sql(_HUGE)}, {double_sql(_DAMPING)}, 1D)"
+
+
+def standardized_sql(value: str, mean: str, scale: str, damping: str) -> str:
+    return f"({value} - {mean}) * {damping} / {scale}"
+
+
+def score_sql(standardized: Sequence[str], weights: Sequence[str], intercept: str, damping: str) -> str:
+    products = [f"{weight} * {value}" for weight, value in zip(weights, standardized, strict=True)]
+    return f"{intercept} * {damping} + {sum_sql(products)}"
+
+
+def likeliest_sql(scores: str, classes: str) -> str:
+    """The class with the highest score; of several, the first."""
+    return f"get({classes}, int(array_position({scores}, array_max({scores}))) - 1)"
