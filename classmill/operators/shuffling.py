@@ -22,8 +22,7 @@ SEED = 42
 DRAW_DIGITS = 32
 
 # Each pass tells draws apart by three more hex digits, so it returns at most 4,096 counts per cut.
-_DIGITS_PER_PASS = 3
-_BUCKETS = 16**_DIGITS_PER_PASS
+DIGITS_PER_PASS = 3
 _ABOVE_ALL_DRAWS = "g"
 
 
@@ -62,7 +61,7 @@ def find_cuts(df: DataFrame, key: Sequence[str], positions: Callable[[int], list
     The key columns are scanned twice, however large the table.
     """
     draws = df.select(draw(key, seed).alias("draw"))
-    digits = _DIGITS_PER_PASS
+    digits = DIGITS_PER_PASS
     counts = _count_by_prefix(draws, digits)
     n_rows = sum(size for _, size in counts)
     wanted = positions(n_rows)
@@ -72,10 +71,10 @@ def find_cuts(df: DataFrame, key: Sequence[str], positions: Callable[[int], list
         if digits == DRAW_DIGITS:
             raise DataError(f"the key {list(key)} is repeated")
         draws = draws.where(F.substring("draw", 1, digits).isin([bucket.prefix for bucket in undecided]))
-        if max(bucket.size for bucket in undecided) <= _BUCKETS:
+        if max(bucket.size for bucket in undecided) <= 16**DIGITS_PER_PASS:
             digits = DRAW_DIGITS
         else:
-            digits = min(digits + _DIGITS_PER_PASS, DRAW_DIGITS)
+            digits = min(digits + DIGITS_PER_PASS, DRAW_DIGITS)
             draws = store(draws.hint("rebalance"))
         counts = _count_by_prefix(draws, digits)
         buckets = [_narrow(bucket, counts) if bucket.offset else bucket for bucket in buckets]

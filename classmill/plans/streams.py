@@ -79,7 +79,7 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str, output_dir: str
     folder = job_folder(spark, output_dir, "stream_scaler_statistics")
     replay = _replay(spark, data_dir, folder, "specimens")
     replay.run_with_restart(lambda rows: monitoring.track_scaler(rows, FEATURES, LABEL, folder))
-    return monitoring.scaler_table(spark, folder).read().drop("n_rows")
+    return monitoring.scaler_statistics(spark, FEATURES, folder).drop("n_rows")
 
 
 def stream_delayed_label_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from classmill.frames import local_frame
 from classmill.functions.calendar import utc_day, utc_hour
 from classmill.functions.moments import mean_sql, scale_sql
 from classmill.functions.sql import column
@@ -49,6 +50,13 @@ def scaler_table(spark: SparkSession, folder: str) -> KeyedTable:
     )
 
 
+def scaler_statistics(spark: SparkSession, features: Sequence[str], folder: str) -> DataFrame:
+    """The rows of `scaler_table`, with one for each feature even before anything has arrived."""
+    table = scaler_table(spark, folder)
+    nothing_yet = local_frame(spark, [(name, 0, 0, 0, None, None) for name in features], table.schema)
+    return table.combine(table.read().union(nothing_yet))
+
+
 def track_scaler(rows: DataFrame, features: Sequence[str], label: str, folder: str) -> DataStreamWriter:
     """Keep each feature's missing count, and its mean and scale over the trainable rows, in `scaler_table`."""
     flagged = rows.withColumn("_trainable", all_finite(features) & column(label).isNotNull())

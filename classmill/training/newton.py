@@ -91,7 +91,9 @@ def advance(search: Search, sums: np.ndarray, n_rows: float, c: float) -> Search
         return search._replace(trial=search.best + length * (search.trial - search.best), slope=length * search.slope)
     if not np.isfinite(step).all():
         raise FloatingPointError("the features are too large to fit; standardise them")
-    max_gradient = np.abs(gradient).max() / n_rows
+    # In softmax the first class has coefficients too, and their gradient balances the others'.
+    of_all_classes = np.vstack([gradient, gradient.sum(axis=0)])
+    max_gradient = np.abs(of_all_classes).max() / n_rows
     movement = np.abs(step / np.maximum(np.abs(search.trial), 1)).max()
     done = bool(max(movement, max_gradient) <= TOLERANCE)
     return Search(search.trial + step, search.trial, objective, np.sum(gradient * step), max_gradient, done)
