@@ -4,15 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField
 
 from classmill.functions.sql import column, quoted
 
 
 def missing_sql(field: StructField) -> str:
+    """Whether a column's value is missing. A vector of numbers is if any of its elements is."""
     name = quoted(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
         return f"({name} IS NULL OR isnan({name}))"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, (DoubleType, FloatType)):
+        # `array_contains` is null if the array is, or if it finds no NaN but a null.
+        return f"(array_contains({name}, double('nan')) IS NOT FALSE)"
     return f"({name} IS NULL)"
 
 

@@ -15,34 +15,51 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.linear import damping_sql, likeliest_sql, score_sql, standardized_sql
 from classmill.functions.sql import array_sql, constant, double_sql, quoted, sum_sql
-from classmill.functions.values import all_finite_sql
 from classmill.model import Classifier
 
 MODEL_NO = "model_no"
 
+# Finite features can still overflow a score. A row with a value beyond `_HUGE` has all its scores
+# multiplied by `_DAMPING`; being a power of two, that changes neither their order nor their ties.
+_HUGE = 2.0**500
+_DAMPING = 2.0**-600
+
 
 class _Terms(NamedTuple):
-    """A model's numbers as SQL. Each row of coefficients is a class's weights, then its intercept."""
+    """A model's numbers as SQL that is never null. Weights are per unit of the raw feature."""
 
     means: Sequence[str]
-    scales: Sequence[str]
-    coefficients: Sequence[Sequence[str]]
-
-    @classmethod
-    def split(cls, numbers: Sequence[str], n_features: int) -> "_Terms":
-        """Take apart the flat layout of `_numbers`."""
-        starts = range(2 * n_features, len(numbers), n_features + 1)
-        rows = [numbers[start : start + n_features + 1] for start in starts]
-        return cls(numbers[:n_features], numbers[n_features : 2 * n_features], rows)
+    weights: Sequence[Sequence[str]]
+    intercepts: Sequence[str]
 
 
 def predict(model: Classifier, df: DataFrame, outputs: Sequence[str] = ("prediction",)) -> DataFrame:
     """Add `outputs` to rows that hold the model's raw features."""
-    terms = _Terms.split([double_sql(number) for number in _numbers(model)], len(model.features))
-    classes = constant(model.classes, f"array<{model.label_type}>")
-    return _score(df.withColumn("_classes", classes), model.features, terms, outputs)
+    terms = _Terms(
+        [double_sql(mean) for mean in model.scaler.means],
+        [[double_sql(weight / scale) for weight, scale in zip(row, model.scaler.scales)] for row in model.weights],
+        [double_sql(intercept) for intercept in model.intercepts],
+    )
+    return _score(df, model.features, constant(model.classes, f"array<{model.label_type}>"), terms, outputs)
+
+
+def predict_by_row(
+    df: DataFrame, features: Sequence[str], model: str, max_classes: int, outputs: Sequence[str] = ("prediction",)
+) -> DataFrame:
+    """Score each row with the model in its own struct column `model`, which has up to `max_classes`.
+
+    The struct has the fields `classes`, `means`, `scales`, `weights` and `intercepts`.
+    """
+    positions, ranks = range(len(features)), range(max_classes)
+    # A class that a model lacks scores minus infinity.
+    terms = _Terms(
+        [f"coalesce(get({model}.means, {j}), 0D)" for j in positions],
+        [[f"coalesce(get(get({model}.weights, {k}), {j}), 0D) * _unit{j}" for j in positions] for k in ranks],
+        [f"coalesce(get({model}.intercepts, {k}), double('-inf'))" for k in ranks],
+    )
+    units = {f"_unit{j}": F.expr(f"coalesce(try_divide(1D, get({model}.scales, {j})), 0D)") for j in positions}
+    return _score(df.withColumns(units), features, F.col(f"{model}.classes"), terms, outputs).drop(*units)
 
 
 def predict_with_chosen(
@@ -55,51 +72,53 @@ def predict_with_chosen(
     features = models[0].features
     if any(model.features != features for model in models):
         raise ValueError("models that score rows together must have the same features")
-    numbers = [_numbers(model) for model in models]
-    chosen = df.withColumn(MODEL_NO, choice).withColumns(
-        {
-            "_numbers": F.get(constant(numbers, "array<array<double>>"), MODEL_NO),
-            "_classes": F.get(constant([m.classes for m in models], f"array<array<{models[0].label_type}>>"), MODEL_NO),
-        }
-    )
-    terms = _Terms.split([f"get(_numbers, {i})" for i in range(max(map(len, numbers)))], len(features))
-    return _score(chosen, features, terms, outputs).drop("_numbers")
+    numbers = "means array<double>, scales array<double>, weights array<array<double>>, intercepts array<double>"
+    records = [model.to_record() for model in models]
+    listed = constant(records, f"array<struct<classes array<{models[0].label_type}>, {numbers}>>")
+    chosen = df.withColumn(MODEL_NO, choice).withColumn("_model", F.get(listed, MODEL_NO))
+    max_classes = max(len(model.classes) for model in models)
+    return predict_by_row(chosen, features, "_model", max_classes, outputs).drop("_model")
 
 
 def predict_with_each(
     models: Sequence[Classifier], df: DataFrame, outputs: Sequence[str] = ("prediction",)
 ) -> DataFrame:
     """One row per input row and model, from a single scan. Meant to be aggregated right away."""
-    return predict_with_chosen(models, df, F.expr(f"explode(sequence(0, {len(models) - 1}))"), outputs)
+    return predict_with_chosen(models, df, F.explode(constant(list(range(len(models))), "array<int>")), outputs)
 
 
-def _score(df: DataFrame, features: Sequence[str], terms: _Terms, outputs: Sequence[str]) -> DataFrame:
-    values = [quoted(name) for name in features]
+def _score(df: DataFrame, features: Sequence[str], classes: Column, terms: _Terms, outputs: Sequence[str]) -> DataFrame:
+    """The arithmetic is laid out for the JVM, which compiles no method of more than 8 KB.
+
+    Nulls become NaN up front, so that no later step needs a null check. And the long expressions
+    occur more than once in their projection, which makes Spark give each a method of its own.
+    """
+    values = {f"_value{j}": f"coalesce(double({quoted(name)}), double('nan'))" for j, name in enumerate(features)}
     largest = f"greatest(0D, {', '.join(f'abs({value})' for value in values)})"
-    standardized = {
-        f"_z{i}": F.expr(standardized_sql(value, mean, scale, "_damping"))
-        for i, (value, mean, scale) in enumerate(zip(values, terms.means, terms.scales))
+    guards = {
+        "_finite": f"{largest} < double('inf')",
+        "_damping": f"IF({largest} > {double_sql(_HUGE)}, {double_sql(_DAMPING)}, 1D)",
+        "_undamping": f"IF({largest} > {double_sql(_HUGE)}, {double_sql(1 / _DAMPING)}, 1D)",
     }
-    scores = array_sql(score_sql(list(standardized), row[:-1], row[-1], "_damping") for row in terms.coefficients)
-    # A model with fewer classes than its companions has null scores at the end.
-    margins = [f"((_best - _scores[{k}]) / _damping)" for k in range(len(terms.coefficients))]
+    centred = {f"_x{j}": f"({value} - {mean}) * _damping" for j, (value, mean) in enumerate(zip(values, terms.means))}
+    scores = {
+        f"_score{k}": f"{intercept} * _damping + {sum_sql([f'{weight} * {x}' for weight, x in zip(row, centred)])}"
+        for k, (row, intercept) in enumerate(zip(terms.weights, terms.intercepts))
+    }
+    best = {"_best": f"greatest({', '.join(scores.values())})"}
+    odds = [f"exp(({score} - _best) * _undamping)" for score in scores]
+    share = {"_share": f"pow({sum_sql(odds)}, -1D)"}
     results = {
-        "prediction": likeliest_sql("_scores", "_classes"),
-        "probability": "try_divide(1D, _odds)",
+        "prediction": f"get(_classes, CASE _best {' '.join(f'WHEN {s} THEN {k}' for k, s in enumerate(scores))} END)",
+        "probability": "_share",
         "classes": "_classes",
-        "probabilities": array_sql(f"try_divide(exp(-{margin}), _odds)" for margin in margins),
-        "margins": array_sql(margins),
+        "probabilities": array_sql(f"{own} * _share" for own in odds),
+        "margins": array_sql(f"(_best - {score}) * _undamping" for score in scores),
     }
-    return (
-        df.withColumn("_damping", F.expr(f"IF({all_finite_sql(features)}, {damping_sql(largest)}, NULL)"))
-        .withColumns(standardized)
-        .withColumn("_scores", F.expr(scores))
-        .withColumn("_best", F.array_max("_scores"))
-        .withColumn("_odds", F.expr(sum_sql([f"coalesce(exp(-{margin}), 0D)" for margin in margins])))
-        .withColumns({name: F.expr(results[name]) for name in outputs})
-        .drop("_classes", "_damping", *standardized, "_scores", "_best", "_odds")
-    )
-
 
-def _numbers(model: Classifier) -> list[float]:
-    return [*model.scaler.means, *model.scaler.scales, *model.matrix.ravel().tolist()]
+    stages = [values, guards, centred, scores | best, share]
+    scored = df.withColumn("_classes", classes)
+    for stage in stages:
+        scored = scored.selectExpr("*", *(f"{sql} AS {name}" for name, sql in stage.items()))
+    scored = scored.withColumns({name: F.expr(f"IF(_finite, {results[name]}, NULL)") for name in outputs})
+    return scored.drop("_classes", *(name for stage in stages for name in stage))

@@ -1,7 +1,6 @@
 """JSON scoring requests: `{"instances": [[...], ...]}` in, `{"predictions": [...]}` out.
 
-A request is validated and scored within its own row, so its instances are never shuffled apart and
-need no sorting. A bad request gets an `error` and does not stop the job:
+A bad request gets an `error` and does not stop the job:
 
 - `no_model`: its service has no model.
 - `unreadable`: the body is not a strict JSON object whose `instances` is a list of lists of finite
@@ -11,22 +10,33 @@ need no sorting. A bad request gets an `error` and does not stop the job:
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.json_body import envelope_sql, instances_sql
-from classmill.functions.linear import damping_sql, likeliest_sql, score_sql, standardized_sql
-from classmill.functions.sql import array_sql
 from classmill.operators.features import name_features
+from classmill.operators.prediction import predict_by_row
+
+
+class Routes(NamedTuple):
+    """A lookup table from `service_name` to models, ready to be joined to requests.
+
+    Models are structs as `predict_by_row` takes them, with at most `max_classes` classes.
+    """
+
+    table: DataFrame
+    max_classes: int
 
 
 def validate_requests(requests: DataFrame, n_features: int) -> DataFrame:
     """Add `error`, and `instances`, which is null unless `body` is valid."""
+    # JSON has no NaN, so looking for one gives null exactly if a value is null.
     error = f"""CASE
-        WHEN _values IS NULL OR arrays_overlap(_values, array(double('inf'), double('-inf'))) THEN 'unreadable'
+        WHEN _values IS NULL OR greatest(array_max(_values), -array_min(_values)) = double('inf') THEN 'unreadable'
         WHEN exists(instances, instance -> size(instance) != {n_features}) THEN 'wrong_width'
-        WHEN exists(_values, value -> value IS NULL) THEN 'missing_value'
+        WHEN array_contains(_values, double('nan')) IS NULL THEN 'missing_value'
     END"""
     return (
         requests.withColumn("_envelope", F.expr(envelope_sql("body")))
@@ -38,37 +48,32 @@ def validate_requests(requests: DataFrame, n_features: int) -> DataFrame:
     )
 
 
-def explode_instances(validated: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per instance of each valid request: (`keep`, instance_no, the named features)."""
-    # Given a bare column, Spark would infer a not-empty filter and parse each body again for it.
-    instances = F.coalesce("instances", F.array())
-    rows = validated.select(*keep, F.posexplode(instances).alias("instance_no", "_instance"))
-    return name_features(rows, "_instance", features)
+def explode_instances(validated: DataFrame, features: Sequence[str], keep: Sequence[str], outer: bool = False) -> DataFrame:
+    """One row per instance: (`keep`, instance_no, the named features).
 
-
-def predict_instances(model: str, n_features: int) -> Column:
-    """The prediction for each of a row's `instances`, by the model in its struct column `model`.
-
-    The struct has the fields `classes`, `means`, `scales`, `weights` and `intercepts`.
+    A request without instances gives no row or, with `outer`, one row of nulls.
     """
-    positions = range(n_features)
-    damping = damping_sql("greatest(array_max(x), -array_min(x))")
-    standardized = [standardized_sql(f"x[{j}]", f"{model}.means[{j}]", f"{model}.scales[{j}]", "d") for j in positions]
-    score = score_sql([f"z[{j}]" for j in positions], [f"w[{j}]" for j in positions], "b", f"z[{n_features}]")
-
-    dampings = f"transform(instances, x -> {damping})"
-    z_vectors = f"zip_with(instances, {dampings}, (x, d) -> {array_sql([*standardized, 'd'])})"
-    scores = f"transform({z_vectors}, z -> zip_with({model}.weights, {model}.intercepts, (w, b) -> {score}))"
-    return F.expr(f"transform({scores}, s -> {likeliest_sql('s', f'{model}.classes')})")
+    # Given a bare column, Spark would infer a not-empty filter and parse each body again for it.
+    instances = F.coalesce("instances", F.array())
+    numbered = F.posexplode_outer(instances) if outer else F.posexplode(instances)
+    return name_features(validated.select(*keep, numbered.alias("instance_no", "_instance")), "_instance", features)
 
 
-def answer_requests(requests: DataFrame, routes: DataFrame, n_features: int) -> DataFrame:
-    """Replace `body` with `model_id`, `response` and `error`, using the model of `service_name`.
+def answer_requests(requests: DataFrame, routes: Routes, features: Sequence[str]) -> DataFrame:
+    """(request_id, service_name, model_id, response, error), with exactly one of the last two null.
 
-    `routes` is (service_name, model_id, model). Exactly one of response and error is null.
+    Copies of a request are answered once. Instances are put back together before the shuffle, which
+    therefore moves only predictions, and a group is never larger than the body that it came from.
     """
-    routed = validate_requests(requests, n_features).join(routes, "service_name", "left")
-    checked = routed.withColumn("error", F.when(F.col("model").isNull(), "no_model").otherwise(F.col("error")))
-    response = F.to_json(F.struct(predict_instances("model", n_features).alias("predictions")))
-    kept = [name for name in requests.columns if name != "body"]
-    return checked.select(*kept, "model_id", F.when(F.col("error").isNull(), response).alias("response"), "error")
+    request = ["request_id", "service_name"]
+    instances = explode_instances(validate_requests(requests, len(features)), features, [*request, "error"], outer=True)
+    routed = instances.join(routes.table, "service_name", "left")
+    scored = predict_by_row(routed, features, "model", routes.max_classes).withColumns(
+        {
+            "error": F.expr("IF(model_id IS NULL, 'no_model', error)"),
+            "answer": F.expr("IF(instance_no IS NULL, NULL, struct(instance_no, prediction))"),
+        }
+    )
+    answered = scored.groupBy(*request, "model_id", "error").agg(F.sort_array(F.collect_set("answer")).alias("answers"))
+    response = "IF(error IS NULL, to_json(struct(answers.prediction AS predictions)), NULL) AS response"
+    return answered.selectExpr(*request, "model_id", response, "error")

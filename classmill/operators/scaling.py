@@ -15,7 +15,6 @@ from classmill.errors import DataError
 from classmill.frames import collect_at_most
 from classmill.functions.moments import deviation_sql, mean_sql
 from classmill.functions.sql import double_sql, quoted
-from classmill.functions.values import finite_sql
 from classmill.model import Scaler
 from classmill.operators.features import feature_vector
 
@@ -75,9 +74,9 @@ def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
 
 
 def standardize(df: DataFrame, scaler: Scaler) -> DataFrame:
-    """Replace each feature with (x - mean) / scale. Null, NaN and infinite values become null."""
+    """Replace each feature with (x - mean) / scale."""
+    return df.withColumns({name: F.expr(z_score_sql(name, mean, scale)) for name, mean, scale in scaler})
 
-    def z_score(value: str, mean: float, scale: float) -> Column:
-        return F.expr(f"IF({finite_sql(value)}, ({value} - {double_sql(mean)}) / {double_sql(scale)}, NULL)")
 
-    return df.withColumns({name: z_score(quoted(name), mean, scale) for name, mean, scale in scaler})
+def z_score_sql(feature: str, mean: float, scale: float) -> str:
+    return f"({quoted(feature)} - {double_sql(mean)}) * {double_sql(1 / scale)}"

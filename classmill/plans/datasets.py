@@ -12,7 +12,7 @@ from classmill.plans.inputs import (
     SPECIMEN_KEY,
     labelled_specimens,
     latest_identifications,
-    named_scans,
+    scan_feature_names,
 )
 from classmill.plans.steps import job_folder, store_as
 from classmill.sources.csv_files import export_csv, read_exported_csv
@@ -28,13 +28,14 @@ def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Scans of the wrong width are quarantined. Returns what the files hold, one row per scan and feature.
     """
     folder = job_folder(spark, output_dir, "load_dataset")
-    table, misfits = named_scans(spark, data_dir)
+    scans, names = read_table(spark, data_dir, "scans"), scan_feature_names(spark, data_dir)
+    table, misfits = features.load_labeled_table(scans, SCAN_KEY, "readings", names, LABEL)
     stored, _ = run_together(
         spark,
         lambda: store_as(table, f"{folder}/table", "csv"),
         lambda: misfits.withColumn(REASON, F.lit("wrong_width")).write.parquet(f"{folder}/quarantine"),
     )
-    cells = features.long_form(stored, [*SCAN_KEY, LABEL], features.feature_columns(stored, SCAN_KEY, LABEL), "value")
+    cells = features.long_form(stored, [*SCAN_KEY, LABEL], names, "value")
     return cells.select(*SCAN_KEY, "feature_name", "value", LABEL)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that judge stored models on labelled rows. A label that a model does not know is its error."""
+"""Jobs that evaluate stored models on labelled rows. A label that a model does not know is its error."""
 
 from collections.abc import Sequence
 
@@ -21,7 +21,7 @@ SAMPLE_SIZE = 10_000
 
 
 def evaluate_stored_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge the newest model on the observations and their latest labels; write and return its report."""
+    """Evaluate the newest model on the observations and their latest labels; write and return its report."""
     folder = job_folder(spark, output_dir, "evaluate_stored_model")
     newest, rows = run_together(
         spark, Catalog.read(spark, data_dir).newest, lambda: labelled_observations(spark, data_dir, folder)

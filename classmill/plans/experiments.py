@@ -1,6 +1,6 @@
 """Jobs that compare several fits on the specimens.
 
-All models of a job are fitted in the same passes over the rows, and judged in one more.
+All models of a job are fitted in the same passes over the rows, and evaluated in one more.
 """
 
 import math
@@ -45,7 +45,7 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, n_folds: int =
     )
     candidates = [Candidate(scaler, cohorts=set(range(n_folds)) - {fold}) for fold in range(n_folds)]
     fits = fit_candidates(rows, LABEL, candidates, folds.part())
-    scores = _judge([fit.require_model() for fit in fits], rows, folds.part())
+    scores = _evaluate([fit.require_model() for fit in fits], rows, folds.part())
     results = [(fold, fit.n_rows, *score) for fold, (fit, score) in enumerate(zip(fits, scores))]
     return local_frame(spark, results, "fold int, n_train bigint, n_test bigint, accuracy double, log_loss double")
 
@@ -58,7 +58,7 @@ def tune_regularization(
     prepared = prepared_specimens(spark, data_dir)
     candidates = [Candidate(prepared.scaler, c=10.0**exponent) for exponent in exponents]
     models = [fit.require_model() for fit in fit_candidates(prepared.train, LABEL, candidates)]
-    scores = _judge(models, prepared.test)
+    scores = _evaluate(models, prepared.test)
     best = min(range(len(models)), key=lambda i: (scores[i].log_loss, exponents[i]))
     save_model(spark, models[best], f"{folder}/model")
     results = [
@@ -90,7 +90,7 @@ def learning_curve(spark: SparkSession, data_dir: str, percents: Sequence[int] =
     candidates = [Candidate(scaler, cohorts=range(cut + 1, last_part + 1)) for cut in range(1, last_part)]
     fits = dict(zip(percents, fit_candidates(rows.where(~cuts.before(0)), LABEL, candidates, cuts.part())))
     models = {percent: fit.model for percent, fit in fits.items() if fit.model}
-    scores = dict(zip(models, _judge(list(models.values()), rows.where(cuts.before(0)))))
+    scores = dict(zip(models, _evaluate(list(models.values()), rows.where(cuts.before(0)))))
     results = [(percent, fits[percent].n_rows, *scores.get(percent, _Score())[1:]) for percent in sorted(fits)]
     return local_frame(spark, results, "percent int, n_train bigint, accuracy double, log_loss double")
 
@@ -100,7 +100,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepared_specimens(spark, data_dir)
     scalers = {"none": prepared.scaler, **{name: prepared.scaler.without(name) for name in FEATURES}}
     fits = fit_candidates(prepared.train, LABEL, [Candidate(scaler) for scaler in scalers.values()])
-    scores = _judge([fit.require_model().rescaled(prepared.scaler) for fit in fits], prepared.test)
+    scores = _evaluate([fit.require_model().rescaled(prepared.scaler) for fit in fits], prepared.test)
     results = [(left_out, *score) for left_out, score in zip(scalers, scores)]
     return local_frame(spark, results, "left_out string, n_test bigint, accuracy double, log_loss double")
 
@@ -120,7 +120,7 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tested = F.lit(list(fits)).cast("array<int>")
     own_model = F.array_position(tested, month).cast("int") - 1
-    scores = _judge([fit.model for fit in fits.values()], rows.where(own_model >= 0), own_model)
+    scores = _evaluate([fit.model for fit in fits.values()], rows.where(own_model >= 0), own_model)
     results = [
         (date(1970, 1, 1) + timedelta(days=current), fit.n_rows, *score)
         for (current, fit), score in zip(fits.items(), scores)
@@ -128,7 +128,7 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, results, "month date, n_train bigint, n_test bigint, accuracy double, log_loss double")
 
 
-def _judge(models: Sequence[Classifier], rows: DataFrame, choice: Column | None = None) -> list[_Score]:
+def _evaluate(models: Sequence[Classifier], rows: DataFrame, choice: Column | None = None) -> list[_Score]:
     """Each model's figures on all `rows`, or on those for which `choice` is its position."""
     if not models:
         return []

@@ -36,20 +36,20 @@ def prepared_specimens(spark: SparkSession, data_dir: str) -> Prepared:
 
 
 def scorable_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The specimens that a stored model can be judged on: finite features and a target."""
+    """The specimens that a stored model can be evaluated on: finite features and a target."""
     return read_table(spark, data_dir, "specimens").where(all_finite(FEATURES) & F.col(LABEL).isNotNull())
 
 
-def named_scans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(scan_id, named readings, target), and the scans of the wrong width."""
-    names = read_feature_names(spark, table_path(data_dir, "scan_features"))
-    return load_labeled_table(read_table(spark, data_dir, "scans"), SCAN_KEY, "readings", names, LABEL)
+def scan_feature_names(spark: SparkSession, data_dir: str) -> list[str]:
+    return read_feature_names(spark, table_path(data_dir, "scan_features"))
 
 
 def complete_scans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """The named scans with nothing missing, and the names of their features."""
-    table, _ = named_scans(spark, data_dir)
-    return drop_missing(table, table.columns[1:]), table.columns[1:-1]
+    """(scan_id, named readings, target) for the scans with nothing missing, and the readings' names."""
+    names = scan_feature_names(spark, data_dir)
+    scans = drop_missing(read_table(spark, data_dir, "scans"), ["readings", LABEL])
+    table, _ = load_labeled_table(scans, SCAN_KEY, "readings", names, LABEL)
+    return table, names
 
 
 def latest_identifications(identifications: DataFrame) -> DataFrame:

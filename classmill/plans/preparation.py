@@ -1,8 +1,10 @@
 """Jobs that scale and split."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classmill.frames import local_frame
+from classmill.functions.values import all_finite
 from classmill.operators import scaling, splitting
 from classmill.operators.features import long_form
 from classmill.operators.preprocessing import preprocess
@@ -51,10 +53,11 @@ def standardize_matrix(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def apply_stored_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise each observation with the scaler of the newest stored model."""
+    """Standardise each observation with the newest stored model's scaler; values that are not finite become null."""
     scaler = Catalog.read(spark, data_dir).newest().model.scaler
     observations = read_table(spark, data_dir, "observations").select(*OBSERVATION_KEY, *FEATURES)
-    return scaling.standardize(observations.dropDuplicates(list(OBSERVATION_KEY)), scaler)
+    finite = observations.withColumns({name: F.when(all_finite([name]), F.col(name)) for name in FEATURES})
+    return scaling.standardize(finite.dropDuplicates(list(OBSERVATION_KEY)), scaler)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from classmill.functions.calendar import utc_day
 from classmill.functions.values import all_finite, defect
 from classmill.model import Classifier
 from classmill.operators.prediction import predict
+from classmill.plans.inputs import OBSERVATION_KEY
 from classmill.plans.steps import job_folder
 from classmill.sources.catalog import Catalog
 from classmill.sources.model_store import load_model, save_model
@@ -66,6 +67,6 @@ class IncrementalScorer:
         unusable = load.withColumn(REASON, defect(features)).where(F.col(REASON).isNotNull())
         run_together(
             load.sparkSession,
-            partial(self.predictions.insert_absent, scored, "observation_id"),
-            partial(self.quarantine.insert_absent, unusable, "observation_id"),
+            partial(self.predictions.insert_absent, scored, OBSERVATION_KEY),
+            partial(self.quarantine.insert_absent, unusable, OBSERVATION_KEY),
         )

@@ -7,11 +7,12 @@ from classmill.functions.sql import array_sql
 from classmill.functions.values import all_finite
 from classmill.operators.estimates import approx_quantiles
 from classmill.operators.features import long_form
-from classmill.operators.requests import answer_requests, explode_instances, predict_instances
+from classmill.operators.prediction import predict_by_row
+from classmill.operators.requests import answer_requests, explode_instances
 from classmill.plans.inputs import valid_requests, validated_requests
 from classmill.plans.steps import job_folder
 from classmill.sources.catalog import Catalog
-from classmill.sources.tables import FEATURES, read_table
+from classmill.sources.tables import FEATURES, read_spread, read_table
 from classmill.storage import store
 
 PERCENTS = (1, 25, 50, 75, 99)
@@ -26,9 +27,8 @@ def parse_instances(spark: SparkSession, data_dir: str, output_dir: str | None =
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each request with its service's model, or with an error; store and return the responses."""
     folder = job_folder(spark, output_dir, "score_requests")
-    requests = read_table(spark, data_dir, "scoring_requests").drop("received_at")
-    # Copies are dropped after answering, since responses are far smaller to shuffle than bodies.
-    responses = answer_requests(requests, Catalog.read(spark, data_dir).routes(), len(FEATURES)).distinct()
+    requests = read_spread(spark, data_dir, "scoring_requests")
+    responses = answer_requests(requests, Catalog.read(spark, data_dir).routes(), FEATURES)
     return store(responses, f"{folder}/responses").drop("model_id")
 
 
@@ -37,25 +37,20 @@ def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts the instances per class that was served and class that the candidate would give.
     """
-    upgrades = Catalog.read(spark, data_dir).upgrades()
-    requests = validated_requests(spark, data_dir, "service_name").join(upgrades, "service_name")
-    both = F.arrays_zip(predict_instances("model", len(FEATURES)), predict_instances("candidate", len(FEATURES)))
-    answers = requests.select(
-        "service_name",
-        F.inline(both).alias("served_class", "candidate_class"),
-        F.col("candidate_id").alias("candidate_model_id"),
-    )
-    return answers.groupBy(*answers.columns).agg(F.count("*").alias("n"))
+    upgrades, max_classes = Catalog.read(spark, data_dir).upgrades()
+    scored = _instances(spark, data_dir).join(upgrades, "service_name")
+    for model, answer in (("model", "served_class"), ("candidate", "candidate_class")):
+        scored = predict_by_row(scored, FEATURES, model, max_classes).withColumnRenamed("prediction", answer)
+    candidate = F.col("candidate_id").alias("candidate_model_id")
+    return scored.groupBy("service_name", "served_class", "candidate_class", candidate).agg(F.count("*").alias("n"))
 
 
 def replay_requests_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid request with the version of its model family that was newest when it came in."""
-    requests = validated_requests(spark, data_dir, "service_name", "received_at")
-    routed = requests.join(Catalog.read(spark, data_dir).routes_over_time(), "service_name").where(
-        "valid_from <= received_at AND (valid_until IS NULL OR received_at < valid_until)"
-    )
-    predictions = F.posexplode(predict_instances("model", len(FEATURES))).alias("instance_no", "prediction")
-    scored = routed.select("request_id", "model_id", predictions)
+    history, max_classes = Catalog.read(spark, data_dir).routes_over_time()
+    current = "valid_from <= received_at AND (valid_until IS NULL OR received_at < valid_until)"
+    routed = _instances(spark, data_dir, "received_at").join(history, "service_name").where(current)
+    scored = predict_by_row(routed, FEATURES, "model", max_classes)
     return scored.select("request_id", "instance_no", "model_id", "prediction")
 
 
@@ -64,9 +59,8 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Healthy traffic shows about 0 and 1. Other figures point to drift, wrong units or scaled input.
     """
-    instances = explode_instances(validated_requests(spark, data_dir, "service_name"), FEATURES, ["service_name"])
     z_scores = array_sql(f"({name} - model.means[{j}]) / model.scales[{j}]" for j, name in enumerate(FEATURES))
-    routed = instances.join(Catalog.read(spark, data_dir).routes(), "service_name")
+    routed = _instances(spark, data_dir).join(Catalog.read(spark, data_dir).routes().table, "service_name")
     values = routed.selectExpr("service_name", f"posexplode({z_scores}) AS (feature_no, z)")
     figures = values.groupBy("service_name", "feature_no").agg(
         F.count("*").alias("n"), F.avg("z").alias("mean_z"), F.stddev_pop("z").alias("std_z")
@@ -84,3 +78,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     training, serving = (rows.withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
     values = long_form(training.union(serving), ["dataset"], FEATURES, "value").where(all_finite(["value"]))
     return approx_quantiles(values, "value", PERCENTS, ["dataset", "feature_name"])
+
+
+def _instances(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    requests = validated_requests(spark, data_dir, "service_name", *more_columns)
+    return explode_instances(requests, FEATURES, ["request_id", "service_name", *more_columns])

@@ -25,27 +25,27 @@ def serve_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = job_folder(spark, output_dir, "serve_request_stream")
     routes = Catalog.read(spark, data_dir).routes()
     replay = _replay(spark, data_dir, folder, "scoring_requests")
-    replay.run_with_restart(lambda requests: serving.serve_requests(requests, routes, len(FEATURES), folder))
-    return spark.read.schema(serving.RESPONSES).parquet(output_path(folder)).select("request_id", "response", "error")
+    replay.run_with_restart(lambda requests: serving.serve_requests(requests, lambda: routes, FEATURES, folder))
+    return serving.response_table(spark, folder).read().select("request_id", "response", "error")
 
 
 def serve_with_live_model_swap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the requests with one unbroken query, while every service moves to its family's newest version.
 
-    Each response names the `model_id` that gave it and the catalog `revision`: 1 before the rollout
-    and 2 after it.
+    The rollout comes between two deliveries. Each response names the `model_id` that gave it.
     """
     folder = job_folder(spark, output_dir, "serve_with_live_model_swap")
     catalog, live = Catalog.read(spark, data_dir), StoredCatalog(spark, f"{folder}/catalog")
     replay, _ = run_together(
         spark, lambda: _replay(spark, data_dir, folder, "scoring_requests"), lambda: live.take_over(catalog.in_use())
     )
-    moves = catalog.upgrades().where("model_id != candidate_id").selectExpr("service_name", "candidate_id AS model_id")
+    outdated = catalog.upgrades().table.where("model_id != candidate_id")
+    moves = outdated.selectExpr("service_name", "candidate_id AS model_id")
     replay.run_unbroken(
-        lambda requests: serving.serve_requests_live(requests, live, len(FEATURES), folder),
+        lambda requests: serving.serve_requests(requests, serving.follow(live), FEATURES, folder),
         between=lambda: live.take_over(Catalog(catalog.versions, moves).in_use()),
     )
-    return serving.live_responses(spark, folder).read()
+    return serving.response_table(spark, folder).read()
 
 
 def stream_score_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_score_observations(spark: SparkSession, data_dir: str, output_dir: st
     folder = job_folder(spark, output_dir, "stream_score_observations")
     model = Catalog.read(spark, data_dir).newest().model
     replay = _replay(spark, data_dir, folder, "observations")
-    replay.run_with_restart(lambda rows: serving.score_rows(rows, ["observation_id"], model, folder))
+    replay.run_with_restart(lambda rows: serving.score_rows(rows, "observation_id", model, folder))
     return read_accepted(spark, output_path(folder), "observation_id bigint, prediction bigint, probability double")
 
 

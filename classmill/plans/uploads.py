@@ -38,7 +38,7 @@ def read_csv_uploads(
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name, type and missing count of each column of each uploaded file, judged from all its lines."""
+    """The name, type and missing count of each column of each uploaded file, inferred from all its lines."""
     return infer_schemas(read_table(spark, data_dir, "csv_lines"))
 
 

@@ -6,14 +6,11 @@ from classmill.plans.inputs_sql import (
     LABELLED_LINES,
     MISSING_FIELDS,
     NEWEST_MODEL,
-    USABLE_LABELLED_LINES,
     VECTOR,
     each_feature,
     number,
     prediction,
     whole_number,
-    with_split,
-    z_score,
 )
 
 READ_CSV_UPLOADS = f"""

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classmill.frames import broadcast_if_small, collect_at_most, local_frame
+from classmill.frames import broadcast_if_small, collect_at_most, local_frame, run_together
 from classmill.model import Classifier
 from classmill.operators.pairing import latest_per_key
+from classmill.operators.requests import Routes
 from classmill.sources.stored_tables import AppendTable, KeyedTable
 from classmill.sources.tables import FEATURES, SCHEMAS, read_table
 
@@ -29,7 +30,6 @@ class Catalog(NamedTuple):
     """The `model_versions` and `model_services` tables.
 
     Of two versions the newer is the one published later or, at the same instant, with the higher id.
-    *Routes* are lookup tables by `service_name`, ready to be joined to requests.
     """
 
     versions: DataFrame
@@ -53,20 +53,28 @@ class Catalog(NamedTuple):
         rows = collect_at_most(self._loadable(), MAX_LOADED_VERSIONS, "model versions to load at once")
         return [_load(row) for row in sorted(rows, key=lambda row: (row.micros, row.model_id))]
 
-    def routes(self) -> DataFrame:
+    def routes(self) -> Routes:
         """(service_name, model_id, model) for the services whose model exists."""
-        return broadcast_if_small(self._served().drop("prefix"))
+        return self._routes(self._served())
 
-    def upgrades(self) -> DataFrame:
+    def upgrades(self) -> Routes:
         """Routes that also hold `candidate_id` and `candidate`, the newest version of the family."""
         newest = self._terms().where("valid_until IS NULL")
         candidates = newest.selectExpr("prefix", "model_id AS candidate_id", "model AS candidate")
-        return broadcast_if_small(self._served().join(candidates, "prefix").drop("prefix"))
+        return self._routes(self._served().join(candidates, "prefix"))
 
-    def routes_over_time(self) -> DataFrame:
+    def routes_over_time(self) -> Routes:
         """A route for each version of a service's family, with the span in which it was the newest."""
         families = self._served().select("service_name", "prefix")
-        return broadcast_if_small(families.join(self._terms(), "prefix").drop("prefix"))
+        return self._routes(families.join(self._terms(), "prefix"))
+
+    def _routes(self, table: DataFrame) -> Routes:
+        lookup, (max_classes,) = run_together(
+            table.sparkSession,
+            lambda: broadcast_if_small(table.drop("prefix")),
+            self.versions.selectExpr("coalesce(max(size(classes)), 2)").first,
+        )
+        return Routes(lookup, max_classes)
 
     def _served(self) -> DataFrame:
         return self.services.join(self.versions, "model_id").selectExpr("service_name", "prefix", "model_id", _MODEL)
@@ -109,7 +117,7 @@ class StoredCatalog:
 
     def take_over(self, catalog: Catalog) -> None:
         """Add another catalog's versions whose id is new, then point its services as it does."""
-        self._versions.insert_absent(catalog.versions, "model_id")
+        self._versions.insert_absent(catalog.versions, ["model_id"])
         self.point(catalog.services)
 
     def add_model(self, model: Classifier, prefix: str, published_at: datetime) -> int:

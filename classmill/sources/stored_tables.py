@@ -5,7 +5,7 @@ or none, and a load that stops midway leaves the table as it was. Like a streami
 table has one writer at a time and needs a file system that renames folders atomically.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,16 +51,16 @@ class AppendTable(LoadedTable):
     def append(self, rows: DataFrame) -> None:
         self._commit(rows, self.last_load() + 1)
 
-    def insert_absent(self, rows: DataFrame, key: str) -> None:
+    def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append one row for each key that the table lacks.
 
-        Only the key column is read, and only from the files that overlap the load's range of keys.
+        Files are sorted by the first key column, and only the load's range of it is looked up.
         """
-        new = rows.dropDuplicates([key])
+        leading, new = column(key[0]), rows.dropDuplicates(list(key))
         if self.last_load():
-            low, high = rows.agg(F.min(column(key)), F.max(column(key))).first()
-            new = new.join(self.read().where(column(key).between(low, high)), key, "left_anti")
-        self.append(new)
+            low, high = rows.agg(F.min(leading), F.max(leading)).first()
+            new = new.join(self.read().where(leading.between(low, high)), list(key), "left_anti")
+        self.append(new.sortWithinPartitions(leading))
 
 
 class KeyedTable(LoadedTable):

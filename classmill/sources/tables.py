@@ -5,12 +5,16 @@ from pyspark.sql.types import StructType
 
 from classmill.errors import DataError
 from classmill.frames import collect_at_most
+from classmill.storage import size_in_bytes
 
 FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 LABEL = "target"
 
 MAX_FEATURES = 100_000
 
+_SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
+_MIN_BYTES_PER_TASK = 64 << 10
+
 MEASUREMENTS = ", ".join(f"{name} double" for name in FEATURES)
 
 SCHEMAS = {
@@ -52,6 +56,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for work that is costly per row.
+
+    A small table has too few row groups to keep every core busy, so it is dealt out first. A large
+    one is not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_bytes = size_in_bytes(spark, table_path(data_dir, name))
+    if n_bytes > cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        return table
+    return table.repartition(min(n_bytes // _MIN_BYTES_PER_TASK + 1, cores))
+
+
 def read_feature_names(spark: SparkSession, path: str) -> list[str]:
     """The column names of a feature matrix, from a table shaped like `scan_features`."""
     table = spark.read.schema(SCHEMAS["scan_features"]).parquet(path)

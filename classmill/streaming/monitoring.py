@@ -19,14 +19,7 @@ from classmill.operators.pairing import latest_per_key
 from classmill.operators.prediction import predict
 from classmill.operators.requests import validate_requests
 from classmill.sources.stored_tables import AppendTable, KeyedTable
-from classmill.streaming.runtime import (
-    checkpoint_path,
-    drain,
-    drop_redeliveries,
-    is_next_load,
-    load_each_batch,
-    output_path,
-)
+from classmill.streaming.runtime import checkpoint_path, drop_redeliveries, is_next_load, load_each_batch, output_path
 
 LABEL_WINDOW = timedelta(weeks=1)
 
@@ -90,8 +83,7 @@ def track_request_health(requests: DataFrame, n_features: int, folder: str) -> D
         F.expr("bigint(coalesce(array_size(instances), 0)) AS n_instances"),
     )
     table = request_health_table(requests.sparkSession, folder)
-    writer = load_each_batch(drop_redeliveries(measured, ["request_id"]).drop("request_id"), table, table.upsert)
-    return writer.option("checkpointLocation", checkpoint_path(folder))
+    return load_each_batch(drop_redeliveries(measured, "request_id").drop("request_id"), table, table.upsert, folder)
 
 
 def daily_accuracy_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -109,7 +101,7 @@ def track_delayed_accuracy(
 
     Either side may come first and any amount late, which rules out a watermark. A stream-stream
     join would then hold every row in its state, with all labels of one observation in one task.
-    So arrivals are appended to a table, and each batch is joined with the stretch of it that lies
+    So new arrivals are added to a table, and each batch is joined with the stretch of it that lies
     within `window`: a batch join, whose hot keys adaptive execution splits.
     """
     spark = observations.sparkSession
@@ -120,16 +112,13 @@ def track_delayed_accuracy(
         "true AS is_label", "identification_id AS id", "observation_id", "identified_at AS time", "target AS class"
     )
     # Times are stored as microseconds, by which Parquet can skip files in any Spark configuration.
-    events = predictions.unionByName(labels).withColumns({"day": utc_day("time"), "time": F.unix_micros("time")})
-    arrivals = drop_redeliveries(events, ["is_label", "id"]).drop("id")
+    arrivals = predictions.unionByName(labels).withColumns({"day": utc_day("time"), "time": F.unix_micros("time")})
     history = AppendTable(spark, f"{folder}/arrivals", arrivals.schema)
     daily = daily_accuracy_table(spark, folder)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         if is_next_load(history, batch_id):
-            history.append(batch.sortWithinPartitions("is_label", "time"))
-        else:
-            drain(batch)
+            history.insert_absent(batch, ["time", "is_label", "id"])
         if is_next_load(daily, batch_id):
             old, new = history.read_loads(range(1, batch_id + 1)), history.read_loads([batch_id + 1])
             matches = _new_matches(old, new, window // timedelta(microseconds=1))
@@ -159,5 +148,4 @@ def _totals_table(spark: SparkSession, folder: str, key: dict[str, str], counter
 
 
 def _upsert_changes(aggregate: DataFrame, table: KeyedTable, folder: str) -> DataStreamWriter:
-    writer = load_each_batch(aggregate, table, table.upsert)
-    return writer.outputMode("update").option("checkpointLocation", checkpoint_path(folder))
+    return load_each_batch(aggregate, table, table.upsert, folder).outputMode("update")

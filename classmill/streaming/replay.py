@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from classmill.storage import fresh_folder, make_folder, move, size_in_bytes
 from classmill.streaming.runtime import session_settings, start
 
-_BYTES_PER_STATE_PARTITION = 32 << 20
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# Both in bytes of Parquet input. Below the second, state is small enough to stay on the heap.
+BYTES_PER_STATE_PARTITION = 256 << 20
+HEAP_BYTES_PER_CORE = 8 << 20
 
 
 def deal(df: DataFrame, folder: str, n_parts: int) -> list[str]:
@@ -48,9 +49,7 @@ class Replay:
         for table, inbox in zip(tables, self._inboxes):
             make_folder(self._spark, inbox)
             self._streams.append(self._spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
-        # Adaptive execution cannot resize state partitions later, so they are fitted to the data now.
-        wanted = size_in_bytes(self._spark, folder) // _BYTES_PER_STATE_PARTITION
-        self._n_partitions = max(wanted, self._spark.sparkContext.defaultParallelism)
+        self._n_bytes = size_in_bytes(self._spark, folder)
 
     def run_with_restart(self, job: Callable[..., DataStreamWriter]) -> None:
         """Stop the job after half of the deliveries, and finish with a new query on its checkpoint."""
@@ -66,8 +65,7 @@ class Replay:
         self, job: Callable[..., DataStreamWriter], deliveries: range, between: Callable[[], None] = lambda: None
     ) -> None:
         self._deliver(deliveries[0])
-        with session_settings(self._spark, {_PARTITIONS: str(self._n_partitions)}):
-            query = start(self._spark, job(*self._streams))
+        query = self._start(job(*self._streams))
         try:
             query.processAllAvailable()
             for delivery in deliveries[1:]:
@@ -77,6 +75,13 @@ class Replay:
         finally:
             query.stop()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Unlike a live stream, a replay knows how large its state can get, and is set up to fit."""
+        cores = self._spark.sparkContext.defaultParallelism
+        n_partitions = max(self._n_bytes // BYTES_PER_STATE_PARTITION, cores)
+        with session_settings(self._spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            return writer.start() if self._n_bytes < cores * HEAP_BYTES_PER_CORE else start(self._spark, writer)
+
     def _deliver(self, delivery: int) -> None:
         for parts, inbox in zip(self._parts, self._inboxes):
             move(self._spark, parts[delivery], f"{inbox}/delivery-{delivery}")

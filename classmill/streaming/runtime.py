@@ -1,10 +1,10 @@
 """What all stream jobs share: dropping redeliveries, exactly-once sinks, and starting a query."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,6 +17,7 @@ STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,7 +44,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def drop_redeliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
     """Let only the first row of each key pass, however late its copies come. State holds just keys.
 
     On a stream `dropDuplicates` combines nothing before its shuffle, so a storm of copies of one
@@ -52,12 +53,9 @@ def drop_redeliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    key = list(key)
-    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates(key)
+    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates([key])
 
 
 def append_by_outcome(checked: DataFrame, folder: str) -> DataStreamWriter:
@@ -66,7 +64,9 @@ def append_by_outcome(checked: DataFrame, folder: str) -> DataStreamWriter:
     return writer.options(path=output_path(folder), checkpointLocation=checkpoint_path(folder))
 
 
-def load_each_batch(stream: DataFrame, table: LoadedTable, load: Callable[[DataFrame], None]) -> DataStreamWriter:
+def load_each_batch(
+    stream: DataFrame, table: LoadedTable, load: Callable[[DataFrame], None], folder: str
+) -> DataStreamWriter:
     """Have `load` add every batch to `table` as one load, also if a restart replays the batch."""
 
     def load_once(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +75,7 @@ def load_each_batch(stream: DataFrame, table: LoadedTable, load: Callable[[DataF
         else:
             drain(batch)
 
-    return stream.writeStream.foreachBatch(load_once)
+    return stream.writeStream.foreachBatch(load_once).option("checkpointLocation", checkpoint_path(folder))
 
 
 def is_next_load(table: LoadedTable, batch_id: int) -> bool:

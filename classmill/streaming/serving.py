@@ -1,6 +1,6 @@
 """Stream jobs that answer requests, score rows and take in CSV lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,59 +13,47 @@ from classmill.model import Classifier
 from classmill.operators.csv_lines import check_labelled_lines
 from classmill.operators.features import feature_vector
 from classmill.operators.prediction import predict
-from classmill.operators.requests import answer_requests
+from classmill.operators.requests import Routes, answer_requests
 from classmill.sources.catalog import StoredCatalog
 from classmill.sources.quarantine import REASON
 from classmill.sources.stored_tables import AppendTable
-from classmill.streaming.runtime import (
-    append_by_outcome,
-    checkpoint_path,
-    drop_redeliveries,
-    load_each_batch,
-    output_path,
-)
+from classmill.streaming.runtime import append_by_outcome, drop_redeliveries, load_each_batch, output_path
 
-RESPONSES = "request_id bigint, service_name string, model_id bigint, response string, error string"
 
+def response_table(spark: SparkSession, folder: str) -> AppendTable:
+    schema = "request_id bigint, service_name string, model_id bigint, response string, error string"
+    return AppendTable(spark, output_path(folder), schema)
 
-def serve_requests(requests: DataFrame, routes: DataFrame, n_features: int, folder: str) -> DataStreamWriter:
-    """Append one row of `RESPONSES` per request id, answered by the fixed `routes`."""
-    fresh = _fresh_requests(requests)
-    writer = answer_requests(fresh, routes, n_features).writeStream.format("parquet")
-    return writer.options(path=output_path(folder), checkpointLocation=checkpoint_path(folder))
 
+def serve_requests(
+    requests: DataFrame, current_routes: Callable[[], Routes], features: Sequence[str], folder: str
+) -> DataStreamWriter:
+    """Append one response per request id to `response_table`.
 
-def live_responses(spark: SparkSession, folder: str) -> AppendTable:
-    """The output of `serve_requests_live`: `RESPONSES`, with the catalog revision that gave them."""
-    return AppendTable(spark, output_path(folder), f"{RESPONSES}, revision bigint")
-
-
-def serve_requests_live(requests: DataFrame, catalog: StoredCatalog, n_features: int, folder: str) -> DataStreamWriter:
-    """Like `serve_requests`, but following a catalog that changes while the query runs.
-
-    Each batch is answered by the one revision that is current when it starts. Models are loaded
-    again only when the revision has moved.
+    `current_routes` is asked once per batch. It may return the same routes every time, or `follow`
+    a catalog that changes while the query runs.
     """
-    responses = live_responses(requests.sparkSession, folder)
-
-    @lru_cache(maxsize=1)
-    def routes_at(revision: int) -> DataFrame:
-        return catalog.read(revision).routes()
+    responses = response_table(requests.sparkSession, folder)
+    fresh = drop_redeliveries(requests.select("request_id", "service_name", "body"), "request_id")
 
     def answer(batch: DataFrame) -> None:
-        revision = catalog.revision()
-        responses.append(answer_requests(batch, routes_at(revision), n_features).withColumn("revision", F.lit(revision)))
+        responses.append(answer_requests(batch, current_routes(), features))
 
-    writer = load_each_batch(_fresh_requests(requests), responses, answer)
-    return writer.option("checkpointLocation", checkpoint_path(folder))
+    return load_each_batch(fresh, responses, answer, folder)
 
 
-def score_rows(rows: DataFrame, key: Sequence[str], model: Classifier, folder: str) -> DataStreamWriter:
+def follow(catalog: StoredCatalog) -> Callable[[], Routes]:
+    """The routes of whichever revision is current. Models are loaded again only when it has moved."""
+    routes_at = lru_cache(maxsize=1)(lambda revision: catalog.read(revision).routes())
+    return lambda: routes_at(catalog.revision())
+
+
+def score_rows(rows: DataFrame, key: str, model: Classifier, folder: str) -> DataStreamWriter:
     """Append (key, prediction, probability) once per key; quarantine the rows that cannot be scored."""
-    fresh = drop_redeliveries(rows.select(*map(quoted, (*key, *model.features))), key)
+    fresh = drop_redeliveries(rows.select(*map(quoted, (key, *model.features))), key)
     reason = defect(model.features)
     checked = predict(model, fresh, ["prediction", "probability"]).select(
-        *map(quoted, key),
+        quoted(key),
         "prediction",
         "probability",
         reason.alias(REASON),
@@ -77,7 +65,3 @@ def score_rows(rows: DataFrame, key: Sequence[str], model: Classifier, folder: s
 def ingest_labelled_lines(lines: DataFrame, features: Sequence[str], label: str, folder: str) -> DataStreamWriter:
     """Append the parsed rows of 'labelled' CSV lines; quarantine the unusable ones with their text."""
     return append_by_outcome(check_labelled_lines(lines, features, label), folder)
-
-
-def _fresh_requests(requests: DataFrame) -> DataFrame:
-    return drop_redeliveries(requests.select("request_id", "service_name", "body"), ["request_id"])

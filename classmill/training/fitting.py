@@ -3,8 +3,8 @@
 On a large table a fit costs what its passes cost. Newton's method needs three to six where L-BFGS
 needs fifty or more, and the folds, grids and ablations of an experiment can all share them:
 
-1. One aggregate counts the rows of each class.
-2. The rows are packed into numeric blocks and cached, where they are; they are never shuffled.
+1. The rows are packed into numeric blocks and cached where they are; they are never shuffled.
+2. One aggregate over the blocks counts the rows of each class.
 3. In each pass, tasks compute their share of the sums for every unfinished model, Spark adds the
    shares, and only the totals come back.
 
@@ -13,9 +13,9 @@ The sums grow with the square of a model's size, so large models go to MLlib's L
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,19 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.errors import ConvergenceError, DataError
-from classmill.frames import cached, collect_at_most
-from classmill.functions.sql import column, quoted
-from classmill.functions.values import all_finite_sql
+from classmill.frames import cached
 from classmill.model import Classifier, Label, Scaler
 from classmill.training import newton
+from classmill.training.blocks import Stratum, count_strata, pack, unpack
 from classmill.training.lbfgs import fit_with_lbfgs
 
 log = logging.getLogger(__name__)
 
-MAX_CLASS_COUNTS = 100_000
 MAX_NEWTON_COEFFICIENTS = 600
 
-_BLOCKS_AT_ONCE = 32
 _PILOT_ROWS = 8_000
 _PILOT_PASSES = 10
 _PILOT_MAX_C = 10.0
@@ -67,8 +64,7 @@ class Fit(NamedTuple):
         return sum(self.class_counts.values())
 
     def require_model(self) -> Classifier:
-        if self.model is None:
-            raise DataError(f"training needs two or more classes, but found {list(self.class_counts)}")
+        _require_classes(self.class_counts)
         return self.model
 
 
@@ -90,7 +86,7 @@ def fit_logistic_regression(
 ) -> Fit:
     """Fit a classifier on the raw features of `df`, as standardised by `scaler`.
 
-    `weight` names a column that says how many rows each row stands for. Fewer than two classes, a
+    `weight` names an integer column that says how many rows each row stands for. Fewer than two classes, a
     missing label or a feature that is not finite raise `DataError`.
     """
     (fit,) = fit_candidates(df, label, [Candidate(scaler, c, start=start)], weight=weight)
@@ -109,10 +105,9 @@ def fit_candidates(
     """Fit several models together. `cohort` gives each row the integer that candidates select by."""
     if not candidates:
         return []
-    encoded, problems = _pose(df, label, candidates, cohort, weight)
-    solvable = {i: problem for i, problem in enumerate(problems) if len(problem.class_counts) > 1}
-    small = {i: problem for i, problem in solvable.items() if problem.guess.size <= newton_up_to}
-    with cached(_pack(encoded)) as blocks:
+    with _posed(df, label, candidates, cohort, weight) as (blocks, problems):
+        solvable = {i: problem for i, problem in enumerate(problems) if len(problem.class_counts) > 1}
+        small = {i: problem for i, problem in solvable.items() if problem.guess.size <= newton_up_to}
         matrices = _solve(blocks, small)
     for i in solvable.keys() - small.keys():
         candidate = candidates[i]
@@ -125,12 +120,10 @@ def trace_fit(
     df: DataFrame, scaler: Scaler, label: str, c: float = 1.0, max_gradient: float = 1e-4, max_iterations: int = 100
 ) -> list[Iteration]:
     """Fit from all zeros and record every iteration, until the gradient is at most `max_gradient`."""
-    encoded, (problem,) = _pose(df, label, [Candidate(scaler, c)], None, None)
-    if len(problem.class_counts) < 2:
-        Fit(None, problem.class_counts).require_model()
-    search = newton.Search.start(problem.guess, problem.n_rows)
     path = []
-    with cached(_pack(encoded)) as blocks:
+    with _posed(df, label, [Candidate(scaler, c)]) as (blocks, (problem,)):
+        _require_classes(problem.class_counts)
+        search = newton.Search.start(problem.guess, problem.n_rows)
         while len(path) <= max_iterations and search.max_gradient > max_gradient:
             trial = search.trial
             (sums,) = _sum_over(blocks, [(problem, trial)], _exact_sums)
@@ -142,12 +135,29 @@ def trace_fit(
 
 
 class _Problem(NamedTuple):
-    """A candidate, and where its features and classes are among those of all candidates."""
+    """A candidate, and how to find its rows in the blocks that all candidates share.
+
+    `class_indexes` has each stratum's position among this candidate's classes, or -1 to leave it out.
+    """
 
     candidate: Candidate
     class_counts: dict[Label, int]
+    class_indexes: dict[Stratum, int]
     feature_positions: list[int]
-    own_class_index: np.ndarray
+
+    @classmethod
+    def of(cls, candidate: Candidate, features: Sequence[str], strata: Mapping[Stratum, int]) -> "_Problem":
+        own = [stratum for stratum in strata if candidate.cohorts is None or stratum.cohort in candidate.cohorts]
+        counts = Counter()
+        for stratum in own:
+            counts[stratum.label] += strata[stratum]
+        indexes = {label: index for index, label in enumerate(sorted(counts))}
+        return cls(
+            candidate,
+            {label: counts[label] for label in indexes},
+            dict.fromkeys(strata, -1) | {stratum: indexes[stratum.label] for stratum in own},
+            [features.index(name) for name in candidate.scaler.features],
+        )
 
     @property
     def n_rows(self) -> int:
@@ -165,54 +175,28 @@ class _Problem(NamedTuple):
         return Classifier.from_matrix(self.candidate.scaler, list(self.class_counts), matrix)
 
     def rows(self, block: np.ndarray) -> newton.Rows:
-        """This problem's share of a block, whose rows are the columns that `_pose` encodes."""
-        if self.candidate.cohorts is not None:
-            block = block.compress(np.isin(block[0], list(self.candidate.cohorts)), axis=1)
-        (_, class_index, weights), values = block[:3], block[3:][self.feature_positions]
-        scaler, classes = self.candidate.scaler, self.own_class_index[class_index.astype(int)]
+        """This problem's rows of an unpacked block, standardised."""
+        classes = np.take(list(self.class_indexes.values()), block[0].astype(int))
+        if classes.min() < 0:
+            block, classes = block.compress(classes >= 0, axis=1), classes[classes >= 0]
+        weights, values, scaler = block[1], block[2:][self.feature_positions], self.candidate.scaler
         return newton.Rows.standardized(values, scaler.means, scaler.scales, classes, weights)
 
 
-def _pose(
-    df: DataFrame, label: str, candidates: Sequence[Candidate], cohort: Column | None, weight: str | None
-) -> tuple[DataFrame, list[_Problem]]:
-    """Count the classes; return the rows as (cohort, class index, weight, features) and the problems."""
-    cohort = F.lit(0) if cohort is None else cohort
-    size = column(weight) if weight else F.lit(1)
+@contextmanager
+def _posed(
+    df: DataFrame, label: str, candidates: Sequence[Candidate], cohort: Column | None = None, weight: str | None = None
+) -> Iterator[tuple[DataFrame, list[_Problem]]]:
+    """The rows as cached blocks, and each candidate's problem."""
     features = list(dict.fromkeys(name for candidate in candidates for name in candidate.scaler.features))
-    usable = F.expr(f"({all_finite_sql(features)} AND {quoted(label)} IS NOT NULL) IS TRUE")
-    grouped = df.groupBy(cohort.alias("cohort"), column(label).alias("label"))
-    census = collect_at_most(
-        grouped.agg(F.sum(size).alias("n"), F.bool_and(usable).alias("usable")), MAX_CLASS_COUNTS, "distinct labels"
-    )
-    if not all(row.usable for row in census):
-        raise DataError("training rows need a label and finite features")
-
-    classes = sorted({row.label for row in census})
-    problems = []
-    for candidate in candidates:
-        counts = Counter()
-        for row in census:
-            if candidate.cohorts is None or row.cohort in candidate.cohorts:
-                counts[row.label] += row.n
-        positions = [features.index(name) for name in candidate.scaler.features]
-        own_index = np.cumsum([name in counts for name in classes]) - 1
-        problems.append(_Problem(candidate, dict(sorted(counts.items())), positions, own_index))
-
-    class_index = F.array_position(F.lit(classes), column(label)) - 1 if classes else F.lit(0)
-    values = [F.expr(f"double({quoted(name)}) AS x{i}") for i, name in enumerate(features)]
-    return df.select(cohort.alias("cohort"), class_index.alias("class"), size.alias("weight"), *values), problems
-
+    with cached(pack(df, features, label, F.lit(0) if cohort is None else cohort, weight)) as blocks:
+        strata = count_strata(blocks)
+        yield blocks, [_Problem.of(candidate, features, strata) for candidate in candidates]
 
-def _pack(encoded: DataFrame) -> DataFrame:
-    """One binary block per Arrow batch, so that later passes convert nothing row by row."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = np.array([values.to_numpy() for values in batch.columns], dtype=np.float64)
-            yield pa.record_batch({"height": [len(block)], "block": [block.tobytes()]})
-
-    return encoded.mapInArrow(pack, "height bigint, block binary")
+def _require_classes(class_counts: Mapping[Label, int]) -> None:
+    if len(class_counts) < 2:
+        raise DataError(f"training needs two or more classes, but found {list(class_counts)}")
 
 
 def _sum_over(
@@ -222,16 +206,11 @@ def _sum_over(
 ) -> list[np.ndarray]:
     """One pass: `sums_of` each problem's rows at its point, added up over all blocks."""
     sizes = [newton.n_sums(point) for _, point in points]
+    strata = list(points[0][0].class_indexes)
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(size) for size in sizes]
-        unpacked = (
-            np.frombuffer(block.as_buffer()).reshape(height.as_py(), -1)
-            for batch in batches
-            for height, block in zip(*batch.columns)
-        )
-        while several := list(islice(unpacked, _BLOCKS_AT_ONCE)):
-            block = np.hstack(several)
+        for block in unpack(batches, strata):
             for total, (problem, point) in zip(totals, points):
                 rows = problem.rows(block)
                 if len(rows.classes):

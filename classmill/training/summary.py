@@ -11,8 +11,9 @@ this suits models with a handful of them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.sql import column, double_sql, quoted
+from classmill.functions.sql import column, quoted
 from classmill.model import Scaler
+from classmill.operators.scaling import z_score_sql
 
 WEIGHT = "n_rows"
 CELLS_PER_DEVIATION = 4
@@ -28,8 +29,8 @@ def condense(rows: DataFrame, earlier: DataFrame | None, scaler: Scaler, label:
     if earlier is not None:
         points = points.unionByName(earlier)
     cell = {
-        f"_cell{i}": F.expr(f"floor({CELLS_PER_DEVIATION} * asinh(({quoted(name)} - {double_sql(mean)}) / {double_sql(scale)}))")
-        for i, (name, mean, scale) in enumerate(scaler)
+        f"_cell{i}": F.expr(f"floor({CELLS_PER_DEVIATION} * asinh({z_score_sql(*feature)}))")
+        for i, feature in enumerate(scaler)
     }
     means = [F.expr(f"sum({quoted(name)} * {WEIGHT}) / sum({WEIGHT})").alias(name) for name in scaler.features]
     return points.withColumns(cell).groupBy(column(label), *cell).agg(*means, F.sum(WEIGHT).alias(WEIGHT)).drop(*cell)

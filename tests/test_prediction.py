@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classmill.frames import local_frame
 from classmill.model import Classifier, Scaler
 from classmill.operators.prediction import predict, predict_with_each
-from classmill.operators.requests import answer_requests, validate_requests
+from classmill.operators.requests import Routes, answer_requests, validate_requests
 from tests.awkward_tables import BODIES_BY_ERROR
 from tests.brute_force import Solution
 
@@ -80,8 +80,10 @@ def test_every_kind_of_body_gets_its_error(spark):
 
 def test_a_response_lists_the_predictions_in_instance_order(spark):
     instances = [[9, 0], [1, -1], [-9, 0], [HUGE, HUGE], [1, -1], [-HUGE, -HUGE]]
-    requests = local_frame(spark, [("s", json.dumps({"instances": instances}))], "service_name string, body string")
+    request = (7, "s", json.dumps({"instances": instances}))
+    requests = local_frame(spark, [request] * 3, "request_id bigint, service_name string, body string")
     fields = "classes array<bigint>, means array<double>, scales array<double>, weights array<array<double>>"
     model = F.from_json(F.lit(json.dumps(MODEL.to_record())), f"{fields}, intercepts array<double>")
     routes = local_frame(spark, [("s", 1)], "service_name string, model_id bigint").withColumn("model", model)
-    assert answer_requests(requests, routes, 2).collect() == [("s", 1, '{"predictions":[10,2,-1,10,2,-1]}', None)]
+    responses = answer_requests(requests, Routes(routes, max_classes=5), MODEL.features)
+    assert responses.collect() == [(7, "s", 1, '{"predictions":[10,2,-1,10,2,-1]}', None)]

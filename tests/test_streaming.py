@@ -11,7 +11,7 @@ from classmill.model import Scaler
 from classmill.plans import streams, streams_sql
 from classmill.plans.serving_sql import SCORE_REQUESTS
 from classmill.sources.tables import SCHEMAS
-from classmill.streaming import learning, monitoring, replay, runtime
+from classmill.streaming import learning, monitoring, replay, runtime, serving
 from tests.awkward_tables import START
 from tests.brute_force import Solution, solve, standardized
 from tests.sql_support import assert_matches_sql, rows_of, run_sql
@@ -28,7 +28,7 @@ SELECT * FROM ({SCORE_REQUESTS})"""
 
 @pytest.fixture
 def crash_before_commit(monkeypatch, tmp_path):
-    """Make every restart find the last batch's output written but the batch itself not committed."""
+    """Keep state on disk, and make every restart find its last batch written but not committed."""
     replayed = []
 
     def start(spark, writer):
@@ -38,6 +38,7 @@ def crash_before_commit(monkeypatch, tmp_path):
             commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
         return runtime.start(spark, writer)
 
+    monkeypatch.setattr(replay, "HEAP_BYTES_PER_CORE", 0)
     monkeypatch.setattr(replay, "start", start)
     yield
     assert replayed
@@ -66,17 +67,14 @@ def test_a_replayed_batch_is_learned_once(spark, awkward_dir, tmp_path, crash_be
     assert len(list(tmp_path.glob("output/batch=*/model.json"))) == streams.TRAINING_BATCHES
 
 
-def test_a_live_swap_answers_every_request_once_by_the_revision_of_its_time(spark, data_dir):
-    expected = {
-        revision: {row[0]: row for row in rows_of(run_sql(data_dir, sql))}
-        for revision, sql in ((1, SCORE_REQUESTS), (2, AFTER_ROLLOUT))
-    }
-    responses = streams.serve_with_live_model_swap(spark, data_dir).collect()
-    assert expected[1] != expected[2]
-    assert sorted(row.request_id for row in responses) == sorted(expected[1])
-    assert {row.revision for row in responses} == {1, 2}
-    for row in responses:
-        assert (row.request_id, row.service_name, row.response, row.error) == expected[row.revision][row.request_id]
+def test_a_live_swap_answers_every_request_once_by_the_routes_of_its_time(spark, data_dir, tmp_path):
+    before, after = ({row[0]: row for row in rows_of(run_sql(data_dir, sql))} for sql in (SCORE_REQUESTS, AFTER_ROLLOUT))
+    responses = streams.serve_with_live_model_swap(spark, data_dir, str(tmp_path))
+    assert before != after
+    assert sorted(row.request_id for row in responses.collect()) == sorted(before)
+    for load, expected in ((1, before), (2, after)):
+        batch = serving.response_table(spark, str(tmp_path)).read_loads([load]).drop("model_id").collect()
+        assert batch and batch == [expected[row.request_id] for row in batch]
 
 
 def feed(spark, folder: Path, schema, batch, job):
