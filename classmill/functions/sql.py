@@ -17,9 +17,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def constant_sql(values: Sequence, data_type: str) -> str:
+    """An array of any values, which Spark folds into a literal."""
+    # As JSON escapes, no quote can end the string and no dollar sign can name a variable.
+    text = json.dumps(values).replace("'", r"\u0027").replace("$", r"\u0024")
+    return f"from_json(r'{text}', '{data_type}')"
+
+
 def constant(values: Sequence, data_type: str) -> Column:
-    """An array literal of any size and depth, handed over in one call and folded into the plan."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+    return F.expr(constant_sql(values, data_type))
 
 
 def double_sql(value: float) -> str:

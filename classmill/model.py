@@ -92,6 +92,11 @@ class Classifier:
         """One row per class: its weights, then its intercept."""
         return np.column_stack([self.weights, self.intercepts])
 
+    @property
+    def unit_weights(self) -> np.ndarray:
+        """The weights per unit of the raw features."""
+        return np.divide(self.weights, self.scaler.scales)
+
     @property
     def weight_norm(self) -> float:
         """The square root of the sum of the squared weights, without the intercepts."""
@@ -112,8 +117,7 @@ class Classifier:
     def rescaled(self, scaler: Scaler) -> "Classifier":
         """The model that gives the same scores behind another scaler, whose extra features weigh 0."""
         positions = [scaler.features.index(name) for name in self.features]
-        per_unit = np.divide(self.weights, self.scaler.scales)
         matrix = np.zeros((len(self.classes), len(scaler.features) + 1))
-        matrix[:, positions] = per_unit * np.take(scaler.scales, positions)
-        matrix[:, -1] = self.intercepts + per_unit @ (np.take(scaler.means, positions) - self.scaler.means)
+        matrix[:, positions] = self.unit_weights * np.take(scaler.scales, positions)
+        matrix[:, -1] = self.intercepts + self.unit_weights @ (np.take(scaler.means, positions) - self.scaler.means)
         return Classifier.from_matrix(scaler, self.classes, matrix)

@@ -48,15 +48,17 @@ def approx_auc(model: Classifier, df: DataFrame, label: str) -> DataFrame:
         F.expr("max(IF(positive, points, NULL)) AS positives"),
         F.expr("max(IF(NOT positive, points, NULL)) AS negatives"),
     )
-    # The rank-sum form of the area: each positive point's mid-rank among the points of both sides.
-    mid_rank = f"(array_position(ascending, p) + {2 * AUC_POINTS + 1} - array_position(descending, p)) / 2"
-    rank_sum = f"aggregate(positives, 0D, (total, p) -> total + {mid_rank})"
-    return (
-        classes.withColumn("ascending", F.sort_array(F.concat("positives", "negatives")))
-        .withColumn("descending", F.reverse("ascending"))
-        .withColumn("auc", (F.expr(rank_sum) - AUC_POINTS * (AUC_POINTS + 1) / 2) / AUC_POINTS**2)
-        .select("label", "n_positive", "n_negative", "auc")
-    )
+    # The area is the share of pairs that the positive wins. Ties are won in one count and lost in the other.
+    auc = f"({_wins_sql(tie_break=1)} + {_wins_sql(tie_break=-1)}) / {2 * AUC_POINTS**2}"
+    return classes.selectExpr("label", "n_positive", "n_negative", f"{auc} AS auc")
+
+
+def _wins_sql(tie_break: int) -> str:
+    """The pairs in which one of `positives` sorts after one of `negatives`, counted by the rank sum."""
+    sides = (("positives", tie_break), ("negatives", 0))
+    points = ", ".join(f"transform({side}, p -> named_struct('p', p, 'side', {tag}))" for side, tag in sides)
+    ranks = f"transform(sort_array(concat({points})), (point, rank) -> IF(point.side = 0, 0, rank))"
+    return f"aggregate({ranks}, 0L, (total, rank) -> total + rank) - {AUC_POINTS * (AUC_POINTS - 1) // 2}"
 
 
 def bootstrap_intervals(counts: DataFrame, resamples: int = 1_000, level: float = 0.95, seed: int = SEED) -> DataFrame:

@@ -10,15 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.sql import column, quoted
+from classmill.functions.sql import column
 
 METRICS = ("precision", "recall", "f1")
 
 # The report's names for its averages, each with the stem of its columns in `summary_aggregates`.
 AVERAGES = {"macro avg": "macro", "weighted avg": "weighted"}
 
-MIN_PROBABILITY = 1e-15
-
 
 def confusion_counts(df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
     """(`by`, true_label, predicted_label, n) for the pairs that occur. Rows with a null are skipped."""
@@ -37,19 +35,6 @@ def accuracy(df: DataFrame, label: str, prediction: str = "prediction", by: Sequ
     return counts.withColumn("accuracy", F.try_divide("n_correct", "n"))
 
 
-def accuracy_and_log_loss(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """(`by`, n, accuracy, log_loss) of rows with `prediction`, `classes` and `probabilities`.
-
-    A label that the model does not know has the lowest probability, `MIN_PROBABILITY`.
-    """
-    probability = F.expr(f"get(probabilities, int(array_position(classes, {quoted(label)})) - 1)")
-    return scored.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.avg((column(label) == F.col("prediction")).cast("double")).alias("accuracy"),
-        F.avg(-F.log(F.greatest(probability, F.lit(MIN_PROBABILITY)))).alias("log_loss"),
-    )
-
-
 def confusion_heatmap(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every cell as (`by`, row_no, column_no, true_label, predicted_label, n, intensity).
 
@@ -82,6 +67,16 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return confusion_heatmap(counts, by).select(*by, "true_label", "predicted_label", "n")
 
 
+def confusion_grid(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The heat map laid out for plotting: (`by`, row_no, true_label, counts, intensities).
+
+    Both arrays run over the predicted labels, in the order of the rows.
+    """
+    cells = F.sort_array(F.collect_list(F.struct("column_no", "n", "intensity")))
+    rows = confusion_heatmap(counts, by).groupBy(*by, "row_no", "true_label")
+    return rows.agg(cells["n"].alias("counts"), cells["intensity"].alias("intensities"))
+
+
 def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(`by`, label, precision, recall, f1, support, hits) for each label."""
     roles = counts.selectExpr(

@@ -12,36 +12,29 @@ Scoring adds any of these columns; a row with a null, NaN or infinite feature ge
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from classmill.functions.sql import array_sql, constant, double_sql, quoted, sum_sql
+from classmill.functions.sql import array_sql, constant_sql, double_sql, quoted, sum_sql
 from classmill.model import Classifier
 
-MODEL_NO = "model_no"
-
-# Finite features can still overflow a score. A row with a value beyond `_HUGE` has all its scores
-# multiplied by `_DAMPING`; being a power of two, that changes neither their order nor their ties.
-_HUGE = 2.0**500
-_DAMPING = 2.0**-600
+# Finite features can still overflow a score. A row with a value beyond `HUGE` has all its scores
+# multiplied by `DAMPING`; being a power of two, that changes neither their order nor their ties.
+HUGE = 2.0**500
+DAMPING = 2.0**-600
 
 
 class _Terms(NamedTuple):
-    """A model's numbers as SQL that is never null. Weights are per unit of the raw feature."""
+    """A model as SQL. Its numbers are never null, and its weights are per unit of the raw feature."""
 
+    classes: str
     means: Sequence[str]
     weights: Sequence[Sequence[str]]
     intercepts: Sequence[str]
 
 
 def predict(model: Classifier, df: DataFrame, outputs: Sequence[str] = ("prediction",)) -> DataFrame:
-    """Add `outputs` to rows that hold the model's raw features."""
-    terms = _Terms(
-        [double_sql(mean) for mean in model.scaler.means],
-        [[double_sql(weight / scale) for weight, scale in zip(row, model.scaler.scales)] for row in model.weights],
-        [double_sql(intercept) for intercept in model.intercepts],
-    )
-    return _score(df, model.features, constant(model.classes, f"array<{model.label_type}>"), terms, outputs)
+    """Add `outputs`, in place of columns so named, to rows that hold the model's raw features."""
+    return _apply(df, scoring_projections(model, outputs), outputs)
 
 
 def predict_by_row(
@@ -49,45 +42,39 @@ def predict_by_row(
 ) -> DataFrame:
     """Score each row with the model in its own struct column `model`, which has up to `max_classes`.
 
-    The struct has the fields `classes`, `means`, `scales`, `weights` and `intercepts`.
+    The struct has the fields `classes`, `means`, `unit_weights` and `intercepts` of a `Classifier`.
     """
     positions, ranks = range(len(features)), range(max_classes)
-    # A class that a model lacks scores minus infinity.
     terms = _Terms(
+        f"{model}.classes",
         [f"coalesce(get({model}.means, {j}), 0D)" for j in positions],
-        [[f"coalesce(get(get({model}.weights, {k}), {j}), 0D) * _unit{j}" for j in positions] for k in ranks],
+        [[f"coalesce(get(get({model}.unit_weights, {k}), {j}), 0D)" for j in positions] for k in ranks],
+        # A class that a model lacks scores minus infinity.
         [f"coalesce(get({model}.intercepts, {k}), double('-inf'))" for k in ranks],
     )
-    units = {f"_unit{j}": F.expr(f"coalesce(try_divide(1D, get({model}.scales, {j})), 0D)") for j in positions}
-    return _score(df.withColumns(units), features, F.col(f"{model}.classes"), terms, outputs).drop(*units)
+    return _apply(df, _projections(features, terms, outputs), outputs)
 
 
-def predict_with_chosen(
-    models: Sequence[Classifier], df: DataFrame, choice: Column, outputs: Sequence[str] = ("prediction",)
-) -> DataFrame:
-    """Score each row with `models[choice]`, and add that position as `model_no`.
+def scoring_projections(model: Classifier, outputs: Sequence[str]) -> list[list[str]]:
+    """`predict` as SQL select lists, to be applied one after the other."""
+    terms = _Terms(
+        constant_sql(model.classes, f"array<{model.label_type}>"),
+        [double_sql(mean) for mean in model.scaler.means],
+        [[double_sql(weight) for weight in row] for row in model.unit_weights],
+        [double_sql(intercept) for intercept in model.intercepts],
+    )
+    return _projections(model.features, terms, outputs)
 
-    The models share their features. One short expression serves them all, however many they are.
-    """
-    features = models[0].features
-    if any(model.features != features for model in models):
-        raise ValueError("models that score rows together must have the same features")
-    numbers = "means array<double>, scales array<double>, weights array<array<double>>, intercepts array<double>"
-    records = [model.to_record() for model in models]
-    listed = constant(records, f"array<struct<classes array<{models[0].label_type}>, {numbers}>>")
-    chosen = df.withColumn(MODEL_NO, choice).withColumn("_model", F.get(listed, MODEL_NO))
-    max_classes = max(len(model.classes) for model in models)
-    return predict_by_row(chosen, features, "_model", max_classes, outputs).drop("_model")
-
-
-def predict_with_each(
-    models: Sequence[Classifier], df: DataFrame, outputs: Sequence[str] = ("prediction",)
-) -> DataFrame:
-    """One row per input row and model, from a single scan. Meant to be aggregated right away."""
-    return predict_with_chosen(models, df, F.explode(constant(list(range(len(models))), "array<int>")), outputs)
+
+def _apply(df: DataFrame, projections: Sequence[Sequence[str]], outputs: Sequence[str]) -> DataFrame:
+    # Only the first projection reads the features, one of which may be named like an output.
+    scored = df.selectExpr(*projections[0]).drop(*outputs)
+    for projection in projections[1:]:
+        scored = scored.selectExpr(*projection)
+    return scored
 
 
-def _score(df: DataFrame, features: Sequence[str], classes: Column, terms: _Terms, outputs: Sequence[str]) -> DataFrame:
+def _projections(features: Sequence[str], terms: _Terms, outputs: Sequence[str]) -> list[list[str]]:
     """The arithmetic is laid out for the JVM, which compiles no method of more than 8 KB.
 
     Nulls become NaN up front, so that no later step needs a null check. And the long expressions
@@ -97,8 +84,8 @@ def _score(df: DataFrame, features: Sequence[str], classes: Column, terms: _Term
     largest = f"greatest(0D, {', '.join(f'abs({value})' for value in values)})"
     guards = {
         "_finite": f"{largest} < double('inf')",
-        "_damping": f"IF({largest} > {double_sql(_HUGE)}, {double_sql(_DAMPING)}, 1D)",
-        "_undamping": f"IF({largest} > {double_sql(_HUGE)}, {double_sql(1 / _DAMPING)}, 1D)",
+        "_damping": f"IF({largest} > {double_sql(HUGE)}, {double_sql(DAMPING)}, 1D)",
+        "_undamping": f"IF({largest} > {double_sql(HUGE)}, {double_sql(1 / DAMPING)}, 1D)",
     }
     centred = {f"_x{j}": f"({value} - {mean}) * _damping" for j, (value, mean) in enumerate(zip(values, terms.means))}
     scores = {
@@ -108,17 +95,18 @@ def _score(df: DataFrame, features: Sequence[str], classes: Column, terms: _Term
     best = {"_best": f"greatest({', '.join(scores.values())})"}
     odds = [f"exp(({score} - _best) * _undamping)" for score in scores]
     share = {"_share": f"pow({sum_sql(odds)}, -1D)"}
+    first_best = " ".join(f"WHEN {score} THEN {k}" for k, score in enumerate(scores))
     results = {
-        "prediction": f"get(_classes, CASE _best {' '.join(f'WHEN {s} THEN {k}' for k, s in enumerate(scores))} END)",
+        "prediction": f"get({terms.classes}, CASE _best {first_best} END)",
         "probability": "_share",
-        "classes": "_classes",
+        "classes": terms.classes,
         "probabilities": array_sql(f"{own} * _share" for own in odds),
         "margins": array_sql(f"(_best - {score}) * _undamping" for score in scores),
     }
 
     stages = [values, guards, centred, scores | best, share]
-    scored = df.withColumn("_classes", classes)
-    for stage in stages:
-        scored = scored.selectExpr("*", *(f"{sql} AS {name}" for name, sql in stage.items()))
-    scored = scored.withColumns({name: F.expr(f"IF(_finite, {results[name]}, NULL)") for name in outputs})
-    return scored.drop("_classes", *(name for stage in stages for name in stage))
+    working_columns = ", ".join(name for stage in stages for name in stage)
+    return [
+        *(["*", *(f"{sql} AS {name}" for name, sql in stage.items())] for stage in stages),
+        [f"* EXCEPT ({working_columns})", *(f"IF(_finite, {results[name]}, NULL) AS {name}" for name in outputs)],
+    ]

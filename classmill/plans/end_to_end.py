@@ -62,9 +62,9 @@ def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _specimens(data_dir: str) -> TableInput:
-    return TableInput(table_path(data_dir, "specimens"), SPECIMEN_KEY, LABEL, FEATURES)
+    return TableInput(table_path(data_dir, "specimens"), SPECIMEN_KEY, LABEL, FEATURES, trust_key=True)
 
 
 def _holdout_predictions(run: WorkflowRun) -> DataFrame:
     outputs = ["prediction", "probability"]
-    return predict(run.model, run.prepared.test, outputs).select(*run.source.key, run.source.label, *outputs)
+    return predict(run.model, run.prepared.test, outputs).select(*run.key, run.source.label, *outputs)

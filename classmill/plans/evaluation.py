@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from classmill.frames import run_together
 from classmill.functions.sql import constant
+from classmill.operators.comparison import MODEL_NO, tally_models
 from classmill.operators.estimates import approx_auc, bootstrap_intervals
-from classmill.operators.metrics import accuracy, classification_report, confusion_counts, full_report, summarize
-from classmill.operators.prediction import MODEL_NO, predict, predict_with_each
+from classmill.operators.metrics import classification_report, confusion_counts, full_report, summarize
+from classmill.operators.prediction import predict
 from classmill.operators.shuffling import find_cuts
 from classmill.plans.inputs import SPECIMEN_KEY, labelled_observations, scorable_specimens
 from classmill.plans.steps import evaluate_model, job_folder
@@ -32,16 +33,16 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str, output_dir: str |
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro F1 of every stored version on the specimens, and its place within its family."""
     versions = Catalog.read(spark, data_dir).oldest_first()
-    scored = predict_with_each([version.model for version in versions], scorable_specimens(spark, data_dir))
+    figures = _summarize_versions(versions, scorable_specimens(spark, data_dir))
     place = F.rank().over(Window.partitionBy("prefix").orderBy(F.desc("n_correct")))
-    figures = _identify(_summarize_scored(scored, MODEL_NO), versions)
     return figures.select("model_id", "prefix", "n", "accuracy", "macro_f1", place.alias("place"))
 
 
 def evaluate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro F1 of the newest model at each site, to show where it does badly."""
     scored = predict(Catalog.read(spark, data_dir).newest().model, scorable_specimens(spark, data_dir))
-    return _summarize_scored(scored, "site_id").select("site_id", "n", "n_correct", "accuracy", "macro_f1")
+    report = classification_report(confusion_counts(scored, LABEL, by=["site_id"]), ["site_id"])
+    return summarize(report, ["site_id"]).select("site_id", "n", "n_correct", "accuracy", "macro_f1")
 
 
 def most_confident_errors(spark: SparkSession, data_dir: str, per_class: int = ERRORS_PER_CLASS) -> DataFrame:
@@ -67,8 +68,7 @@ def sampled_model_accuracy(spark: SparkSession, data_dir: str, sample_size: int
         Catalog.read(spark, data_dir).oldest_first,
         lambda: find_cuts(rows, SPECIMEN_KEY, lambda n_rows: [min(n_rows, sample_size)]),
     )
-    scored = predict_with_each([version.model for version in versions], rows.where(cuts.before()))
-    figures = _identify(accuracy(scored, LABEL, by=[MODEL_NO]), versions)
+    figures = _summarize_versions(versions, rows.where(cuts.before()))
     return figures.selectExpr("model_id", f"{cuts.n_rows}L AS n", "n AS n_sampled", "accuracy")
 
 
@@ -80,15 +80,14 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area under the ROC curve, to within 0.002, of each class of the newest model on the specimens."""
-    return approx_auc(Catalog.read(spark, data_dir).newest().model, scorable_specimens(spark, data_dir), LABEL)
-
-
-def _summarize_scored(scored: DataFrame, group: str) -> DataFrame:
-    return summarize(classification_report(confusion_counts(scored, LABEL, by=[group]), [group]), [group])
+    model = Catalog.read(spark, data_dir).newest().model
+    return approx_auc(model, scorable_specimens(spark, data_dir), LABEL)
 
 
-def _identify(figures: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
-    """Add the id and the prefix of the version at position `model_no`."""
+def _summarize_versions(versions: Sequence[ModelVersion], rows: DataFrame) -> DataFrame:
+    """Each version's `summary_aggregates` on `rows`, with its id and its prefix."""
+    counts = tally_models([version.model for version in versions], rows, LABEL)
+    figures = summarize(classification_report(counts, [MODEL_NO]), [MODEL_NO])
     ids = constant([version.model_id for version in versions], "array<bigint>")
     prefixes = constant([version.prefix for version in versions], "array<string>")
     return figures.withColumns({"model_id": F.get(ids, MODEL_NO), "prefix": F.get(prefixes, MODEL_NO)})

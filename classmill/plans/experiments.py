@@ -7,16 +7,14 @@ import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 from fractions import Fraction
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.frames import local_frame, run_together
 from classmill.functions.calendar import utc_day
-from classmill.model import Classifier
-from classmill.operators.metrics import accuracy_and_log_loss
-from classmill.operators.prediction import MODEL_NO, predict_with_chosen, predict_with_each
+from classmill.functions.sql import constant
+from classmill.operators.comparison import Performance, evaluate_models
 from classmill.operators.scaling import Moments, fit_scaler, moments_by_part, scaler_of
 from classmill.operators.shuffling import find_cuts
 from classmill.operators.splitting import find_folds, held_out_rows
@@ -31,12 +29,6 @@ C_EXPONENTS = (-4, -3, -2, -1, 0, 1)
 TRAIN_PERCENTS = (5, 10, 25, 50, 100)
 
 
-class _Score(NamedTuple):
-    n: int = 0
-    accuracy: float | None = None
-    log_loss: float | None = None
-
-
 def cross_validate_classifier(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """Accuracy and log loss on each fold, of a model fitted on the others. Of five, fold 0 is the hold-out."""
     rows = complete_specimens(spark, data_dir)
@@ -45,8 +37,8 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, n_folds: int =
     )
     candidates = [Candidate(scaler, cohorts=set(range(n_folds)) - {fold}) for fold in range(n_folds)]
     fits = fit_candidates(rows, LABEL, candidates, folds.part())
-    scores = _evaluate([fit.require_model() for fit in fits], rows, folds.part())
-    results = [(fold, fit.n_rows, *score) for fold, (fit, score) in enumerate(zip(fits, scores))]
+    scores = evaluate_models([fit.require_model() for fit in fits], rows, LABEL, folds.part())
+    results = [(fold, fits[fold].n_rows, score.n, score.accuracy, score.log_loss) for fold, score in enumerate(scores)]
     return local_frame(spark, results, "fold int, n_train bigint, n_test bigint, accuracy double, log_loss double")
 
 
@@ -58,7 +50,7 @@ def tune_regularization(
     prepared = prepared_specimens(spark, data_dir)
     candidates = [Candidate(prepared.scaler, c=10.0**exponent) for exponent in exponents]
     models = [fit.require_model() for fit in fit_candidates(prepared.train, LABEL, candidates)]
-    scores = _evaluate(models, prepared.test)
+    scores = evaluate_models(models, prepared.test, LABEL)
     best = min(range(len(models)), key=lambda i: (scores[i].log_loss, exponents[i]))
     save_model(spark, models[best], f"{folder}/model")
     results = [
@@ -90,8 +82,9 @@ def learning_curve(spark: SparkSession, data_dir: str, percents: Sequence[int] =
     candidates = [Candidate(scaler, cohorts=range(cut + 1, last_part + 1)) for cut in range(1, last_part)]
     fits = dict(zip(percents, fit_candidates(rows.where(~cuts.before(0)), LABEL, candidates, cuts.part())))
     models = {percent: fit.model for percent, fit in fits.items() if fit.model}
-    scores = dict(zip(models, _evaluate(list(models.values()), rows.where(cuts.before(0)))))
-    results = [(percent, fits[percent].n_rows, *scores.get(percent, _Score())[1:]) for percent in sorted(fits)]
+    scores = dict.fromkeys(sorted(percents), Performance())
+    scores.update(zip(models, evaluate_models(list(models.values()), rows.where(cuts.before(0)), LABEL)))
+    results = [(percent, fits[percent].n_rows, score.accuracy, score.log_loss) for percent, score in scores.items()]
     return local_frame(spark, results, "percent int, n_train bigint, accuracy double, log_loss double")
 
 
@@ -100,8 +93,8 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepared_specimens(spark, data_dir)
     scalers = {"none": prepared.scaler, **{name: prepared.scaler.without(name) for name in FEATURES}}
     fits = fit_candidates(prepared.train, LABEL, [Candidate(scaler) for scaler in scalers.values()])
-    scores = _evaluate([fit.require_model().rescaled(prepared.scaler) for fit in fits], prepared.test)
-    results = [(left_out, *score) for left_out, score in zip(scalers, scores)]
+    scores = evaluate_models([fit.require_model().rescaled(prepared.scaler) for fit in fits], prepared.test, LABEL)
+    results = [(left_out, score.n, score.accuracy, score.log_loss) for left_out, score in zip(scalers, scores)]
     return local_frame(spark, results, "left_out string, n_test bigint, accuracy double, log_loss double")
 
 
@@ -118,24 +111,10 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         earlier = [old + new for old, new in zip(earlier, moments[current])]
     fits = {current: fit for current, fit in zip(months, fit_candidates(rows, LABEL, candidates, month)) if fit.model}
 
-    tested = F.lit(list(fits)).cast("array<int>")
-    own_model = F.array_position(tested, month).cast("int") - 1
-    scores = _evaluate([fit.model for fit in fits.values()], rows.where(own_model >= 0), own_model)
+    own_model = F.array_position(constant(list(fits), "array<int>"), month) - 1
+    scores = evaluate_models([fit.model for fit in fits.values()], rows, LABEL, own_model)
     results = [
-        (date(1970, 1, 1) + timedelta(days=current), fit.n_rows, *score)
+        (date(1970, 1, 1) + timedelta(days=current), fit.n_rows, score.n, score.accuracy, score.log_loss)
         for (current, fit), score in zip(fits.items(), scores)
     ]
     return local_frame(spark, results, "month date, n_train bigint, n_test bigint, accuracy double, log_loss double")
-
-
-def _evaluate(models: Sequence[Classifier], rows: DataFrame, choice: Column | None = None) -> list[_Score]:
-    """Each model's figures on all `rows`, or on those for which `choice` is its position."""
-    if not models:
-        return []
-    outputs = ["prediction", "classes", "probabilities"]
-    if choice is None:
-        scored = predict_with_each(models, rows, outputs)
-    else:
-        scored = predict_with_chosen(models, rows, choice, outputs)
-    figures = {number: _Score(*rest) for number, *rest in accuracy_and_log_loss(scored, LABEL, [MODEL_NO]).collect()}
-    return [figures.get(number, _Score()) for number in range(len(models))]

@@ -1,14 +1,15 @@
 """Jobs that fit, publish and promote models. Coefficients come as rows of (label, term, weight)."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.frames import local_frame, run_together
-from classmill.model import Scaler
-from classmill.operators.metrics import accuracy
-from classmill.operators.prediction import MODEL_NO, predict_with_each
+from classmill.model import Classifier, Scaler
+from classmill.operators.comparison import evaluate_models
 from classmill.operators.scaling import fit_scaler
 from classmill.plans.inputs import (
     SPECIMEN_KEY,
@@ -19,7 +20,7 @@ from classmill.plans.inputs import (
     scorable_specimens,
 )
 from classmill.plans.steps import DEFAULT_PREFIX, coefficient_table, job_folder, release_model, store_base
-from classmill.sources.catalog import Catalog, StoredCatalog
+from classmill.sources.catalog import Catalog, ModelVersion, StoredCatalog
 from classmill.sources.model_store import load_model, publish_model, recorded_uri, version_path, write_model_metadata
 from classmill.sources.tables import FEATURES, LABEL
 from classmill.storage import store
@@ -29,7 +30,7 @@ from classmill.training.groups import group_coefficients
 POSITIVE_CLASS = 2
 
 # By how much a new model's accuracy must exceed that of a service's model to replace it.
-PROMOTION_MARGIN = 0.02
+PROMOTION_MARGIN = Fraction(2, 100)
 
 
 def train_and_publish_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,18 +127,26 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | No
     now = datetime.now(timezone.utc)
     write_model_metadata(spark, publish_model(spark, fit.model, store_base(folder), DEFAULT_PREFIX, now), folder)
 
-    scored = predict_with_each([fit.model, *(version.model for version in served)], prepared.test)
-    figures = accuracy(scored, LABEL, by=[MODEL_NO]).select(MODEL_NO, "accuracy")
-    new_id, accuracies = run_together(spark, lambda: copy.add_model(fit.model, DEFAULT_PREFIX, now), figures.collect)
-    new_accuracy, *old_accuracies = (row.accuracy for row in sorted(accuracies))
-    old = local_frame(
-        spark, zip((version.model_id for version in served), old_accuracies), "model_id bigint, old_accuracy double"
+    new_id, verdicts = run_together(
+        spark,
+        lambda: copy.add_model(fit.model, DEFAULT_PREFIX, now),
+        lambda: _verdicts(catalog.services, served, fit.model, prepared.test),
     )
-    verdicts = catalog.services.join(old, "model_id", "left").select(
+    copy.point(verdicts.where("promoted").select("service_name", F.lit(new_id).alias("model_id")))
+    return verdicts
+
+
+def _verdicts(services: DataFrame, served: Sequence[ModelVersion], challenger: Classifier, rows: DataFrame) -> DataFrame:
+    """(service_name, old_accuracy, new_accuracy, promoted), with the margin compared exactly."""
+    new, *incumbents = evaluate_models([challenger, *(version.model for version in served)], rows, LABEL)
+    duels = [
+        (version.model_id, old.accuracy, Fraction(new.n_correct - old.n_correct, new.n) > PROMOTION_MARGIN)
+        for version, old in zip(served, incumbents, strict=True)
+    ]
+    by_model = local_frame(rows.sparkSession, duels, "model_id bigint, old_accuracy double, beaten boolean")
+    return services.join(by_model, "model_id", "left").select(
         "service_name",
         "old_accuracy",
-        F.lit(new_accuracy).alias("new_accuracy"),
-        F.coalesce(new_accuracy - F.col("old_accuracy") > PROMOTION_MARGIN, F.lit(True)).alias("promoted"),
+        F.lit(new.accuracy).alias("new_accuracy"),
+        F.coalesce("beaten", F.lit(True)).alias("promoted"),
     )
-    copy.point(verdicts.where("promoted").select("service_name", F.lit(new_id).alias("model_id")))
-    return verdicts

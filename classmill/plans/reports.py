@@ -23,6 +23,11 @@ def confusion_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_heatmap(_counts(spark, data_dir), [CLASSIFIER]).drop("n")
 
 
+def confusion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each confusion matrix as plotting tools take it: per true label, a row of counts and of intensities."""
+    return metrics.confusion_grid(_counts(spark, data_dir), [CLASSIFIER])
+
+
 def accuracy_by_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's share of right predictions, and how many of its pairs were skipped."""
     return metrics.accuracy(read_table(spark, data_dir, "label_pairs"), "true_label", "predicted_label", [CLASSIFIER])

@@ -26,6 +26,11 @@ SELECT classifier_id,
     coalesce((n - min(n) OVER classifier) / nullif(max(n) OVER classifier - min(n) OVER classifier, 0), 0) AS intensity
 FROM ({CONFUSION_MATRIX}) WINDOW classifier AS (PARTITION BY classifier_id)"""
 
+CONFUSION_GRID = f"""
+SELECT classifier_id, row_no, true_label, list(n ORDER BY column_no) AS counts,
+    list(intensity ORDER BY column_no) AS intensities
+FROM ({CONFUSION_HEATMAP}) JOIN ({CONFUSION_MATRIX}) USING (classifier_id, true_label, predicted_label) GROUP BY ALL"""
+
 ACCURACY_BY_CLASSIFIER = """
 SELECT classifier_id, count(hit) AS n, count(*) FILTER (hit) AS n_correct, count(*) - count(hit) AS n_skipped,
     avg(hit::INT) AS accuracy

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from classmill.operators.prediction import predict
 from classmill.plans.inputs import OBSERVATION_KEY
 from classmill.plans.steps import job_folder
 from classmill.sources.catalog import Catalog
+from classmill.sources.ml_export import to_pipeline_model
 from classmill.sources.model_store import load_model, save_model
 from classmill.sources.quarantine import REASON
 from classmill.sources.stored_tables import AppendTable
@@ -39,6 +41,14 @@ def predict_probabilities(spark: SparkSession, data_dir: str, output_dir: str |
     return scored.selectExpr("observation_id", "inline(arrays_zip(classes, probabilities)) AS (label, probability)")
 
 
+def predict_with_exported_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the model in Spark ML's format and score with that copy, as an outside application would."""
+    path = f"{job_folder(spark, output_dir, 'predict_with_exported_model')}/spark_ml_model"
+    to_pipeline_model(Catalog.read(spark, data_dir).newest().model).save(path)
+    rows = read_table(spark, data_dir, "observations").where(all_finite(FEATURES)).dropDuplicates(["observation_id"])
+    return PipelineModel.load(path).transform(rows).select("observation_id", "prediction", "probability")
+
+
 def incremental_batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the observations load by load into a stored table; return each UTC day's mix of classes.
 

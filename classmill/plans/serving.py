@@ -12,7 +12,7 @@ from classmill.operators.requests import answer_requests, explode_instances
 from classmill.plans.inputs import valid_requests, validated_requests
 from classmill.plans.steps import job_folder
 from classmill.sources.catalog import Catalog
-from classmill.sources.tables import FEATURES, read_spread, read_table
+from classmill.sources.tables import FEATURES, read_table
 from classmill.storage import store
 
 PERCENTS = (1, 25, 50, 75, 99)
@@ -27,7 +27,7 @@ def parse_instances(spark: SparkSession, data_dir: str, output_dir: str | None =
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each request with its service's model, or with an error; store and return the responses."""
     folder = job_folder(spark, output_dir, "score_requests")
-    requests = read_spread(spark, data_dir, "scoring_requests")
+    requests = read_table(spark, data_dir, "scoring_requests", spread=True)
     responses = answer_requests(requests, Catalog.read(spark, data_dir).routes(), FEATURES)
     return store(responses, f"{folder}/responses").drop("model_id")
 

@@ -27,30 +27,36 @@ from classmill.operators.metrics import full_report
 from classmill.operators.preprocessing import Prepared
 from classmill.operators.profiling import drop_missing
 from classmill.operators.shuffling import SEED
-from classmill.operators.splitting import TEST_SIZE, Split
+from classmill.operators.splitting import TEST_SIZE, Split, require_unique_key, with_content_key
 from classmill.plans.steps import FileFormat, evaluate_model, job_folder, preprocess_and_store
 from classmill.sources import model_store
 from classmill.sources.csv_files import read_csv
 from classmill.sources.metrics_files import read_confusion_counts
 from classmill.sources.quarantine import REASON
 from classmill.sources.tables import read_feature_names
-from classmill.storage import exists, files_digest, fresh_name, read_json, write_json
+from classmill.storage import exists, files_digest, fresh_name, read_json, spread_if_small, write_json
 from classmill.training import fit_logistic_regression
 
 log = logging.getLogger(__name__)
 
 STEPS = ("load", "preprocess", "train", "publish", "evaluate")
+CONTENT_KEY = "row_key"
 
 
 @dataclass(frozen=True)
 class TableInput:
-    """A labelled table with a unique key. Without `features`, all its other columns are features."""
+    """A labelled table. Without `features`, all columns but the key and the label are features.
+
+    A table without a `key` is given one that depends only on its rows' values. A declared key is
+    checked, which shuffles it, unless `trust_key` says that it is known to be unique and never null.
+    """
 
     path: str
     key: tuple[str, ...]
     label: str
     features: tuple[str, ...] | None = None
     file_format: FileFormat = "parquet"
+    trust_key: bool = False
 
     @property
     def paths(self) -> list[str]:
@@ -61,7 +67,10 @@ class TableInput:
         columns = (*self.key, *(self.features or feature_columns(table, self.key, self.label)), self.label)
         if absent := [name for name in columns if name not in table.columns]:
             raise DataError(f"{self.path} lacks the columns {absent}")
-        return table.select(*map(quoted, columns))
+        if self.key and not self.trust_key:
+            require_unique_key(table, self.key)
+        table = table.select(*map(quoted, columns))
+        return table if self.key else with_content_key(table, CONTENT_KEY)
 
 
 @dataclass(frozen=True)
@@ -126,6 +135,10 @@ class WorkflowRun:
         self.outputs: dict[str, dict] = {}
         self.reused: list[str] = []
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return self.source.key or (CONTENT_KEY,)
+
     @cached_property
     def table(self) -> DataFrame:
         """The loaded table."""
@@ -142,7 +155,7 @@ class WorkflowRun:
         outputs = self.outputs["preprocess"]
         scaler = model_store.load_scaler(self.spark, f"{outputs['folder']}/scaler.json")
         rows = drop_missing(self.table, [*scaler.features, self.source.label])
-        return Prepared(rows, self.source.key, self.source.label, scaler, Split(**outputs["split"]))
+        return Prepared(rows, self.key, self.source.label, scaler, Split(**outputs["split"]))
 
     @cached_property
     def model_uri(self) -> str:
@@ -189,15 +202,13 @@ class WorkflowRun:
 
     def _load(self, folder: str) -> dict:
         table = self.source.read(self.spark, f"{folder}/quarantine")
-        table.write.parquet(f"{folder}/table")
+        spread_if_small(table, self.source.path).write.parquet(f"{folder}/table")
         return {"schema": table.schema.jsonValue()}
 
     def _preprocess(self, folder: str) -> dict:
-        source, settings = self.source, self.settings
+        label, settings = self.source.label, self.settings
         options = {"test_size": settings.test_size, "seed": settings.seed, "scale_on": settings.scale_on}
-        prepared, _ = preprocess_and_store(
-            self.table, source.key, source.label, folder, settings.dataset_format, **options
-        )
+        prepared, _ = preprocess_and_store(self.table, self.key, label, folder, settings.dataset_format, **options)
         return {"split": prepared.split._asdict()}
 
     def _train(self, folder: str) -> dict:

@@ -16,7 +16,8 @@ from classmill.sources.tables import FEATURES, SCHEMAS, read_table
 MAX_LOADED_VERSIONS = 20_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_MODEL = "struct(classes, means, scales, weights, intercepts) AS model"
+_UNIT_WEIGHTS = "transform(weights, row -> zip_with(row, scales, (weight, scale) -> weight / scale))"
+_MODEL = f"struct(classes, means, scales, {_UNIT_WEIGHTS} AS unit_weights, intercepts) AS model"
 
 
 class ModelVersion(NamedTuple):
@@ -85,11 +86,11 @@ class Catalog(NamedTuple):
         return spans.selectExpr("prefix", "model_id", _MODEL, "published_at AS valid_from", "valid_until")
 
     def _loadable(self) -> DataFrame:
-        return self.versions.selectExpr("model_id", "prefix", "unix_micros(published_at) AS micros", _MODEL)
+        return self.versions.withColumn("micros", F.unix_micros("published_at")).drop("published_at")
 
 
 def _load(row: Row) -> ModelVersion:
-    model = Classifier.from_record({"features": FEATURES, **row.model.asDict()})
+    model = Classifier.from_record({"features": FEATURES, **row.asDict()})
     return ModelVersion(row.model_id, row.prefix, _EPOCH + timedelta(microseconds=row.micros), model)
 
 

@@ -23,6 +23,9 @@ def write_evaluation(counts: DataFrame, folder: str, key: str | None = None) ->
     The scored rows are read once, for the counts. Everything else derives from those.
     """
     stored = store(counts, f"{folder}/confusion_counts")
+    if key is None:
+        # One matrix is a few cells, however many rows it counts. As one partition it needs no shuffles.
+        stored = stored.coalesce(1)
     run_together(
         counts.sparkSession,
         lambda: write_metrics(stored, f"{folder}/metrics", key),

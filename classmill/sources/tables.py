@@ -5,16 +5,13 @@ from pyspark.sql.types import StructType
 
 from classmill.errors import DataError
 from classmill.frames import collect_at_most
-from classmill.storage import size_in_bytes
+from classmill.storage import spread_if_small
 
 FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 LABEL = "target"
 
 MAX_FEATURES = 100_000
 
-_SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
-_MIN_BYTES_PER_TASK = 64 << 10
-
 MEASUREMENTS = ", ".join(f"{name} double" for name in FEATURES)
 
 SCHEMAS = {
@@ -40,11 +37,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
     Spark fills a declared column that the files lack with nulls. With `verify`, the files' own
-    schema is read first and such a column, or one of another type, is an error.
+    schema is read first and such a column, or one of another type, is an error. Work that is costly
+    per row asks to `spread` a small table over the cores.
     """
     path = table_path(data_dir, name)
     if verify:
@@ -53,20 +51,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
             declared = field.dataType.simpleString()
             if stored.get(field.name) != declared:
                 raise DataError(f"{path} has no column {field.name} of type {declared}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for work that is costly per row.
-
-    A small table has too few row groups to keep every core busy, so it is dealt out first. A large
-    one is not shuffled.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    n_bytes = size_in_bytes(spark, table_path(data_dir, name))
-    if n_bytes > cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return table
-    return table.repartition(min(n_bytes // _MIN_BYTES_PER_TASK + 1, cores))
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_if_small(table, path) if spread else table
 
 
 def read_feature_names(spark: SparkSession, path: str) -> list[str]:

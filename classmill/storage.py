@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MIN_BYTES_PER_TASK = 256 << 10
+_SPREAD_BELOW_BYTES_PER_CORE = 2 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them."""
@@ -50,6 +53,16 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread_if_small(df: DataFrame, path: str) -> DataFrame:
+    """Deal rows out over the cores if their files at `path` are too small for Spark to split.
+
+    The rows of a large table are not shuffled.
+    """
+    n_bytes, cores = size_in_bytes(df.sparkSession, path), df.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_bytes // _MIN_BYTES_PER_TASK, cores)
+    return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * _SPREAD_BELOW_BYTES_PER_CORE else df
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)

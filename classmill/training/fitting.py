@@ -13,7 +13,7 @@ The sums grow with the square of a model's size, so large models go to MLlib's L
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,10 +34,6 @@ log = logging.getLogger(__name__)
 
 MAX_NEWTON_COEFFICIENTS = 600
 
-_PILOT_ROWS = 8_000
-_PILOT_PASSES = 10
-_PILOT_MAX_C = 10.0
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -126,7 +122,7 @@ def trace_fit(
         search = newton.Search.start(problem.guess, problem.n_rows)
         while len(path) <= max_iterations and search.max_gradient > max_gradient:
             trial = search.trial
-            (sums,) = _sum_over(blocks, [(problem, trial)], _exact_sums)
+            (sums,) = _sum_over(blocks, [(problem, trial)])
             search = newton.advance(search, sums, problem.n_rows, c)
             if search.best is trial:
                 model = problem.model(newton.to_matrix(trial))
@@ -199,12 +195,8 @@ def _require_classes(class_counts: Mapping[Label, int]) -> None:
         raise DataError(f"training needs two or more classes, but found {list(class_counts)}")
 
 
-def _sum_over(
-    blocks: DataFrame,
-    points: Sequence[tuple[_Problem, np.ndarray]],
-    sums_of: Callable[[_Problem, newton.Rows, np.ndarray], np.ndarray],
-) -> list[np.ndarray]:
-    """One pass: `sums_of` each problem's rows at its point, added up over all blocks."""
+def _sum_over(blocks: DataFrame, points: list[tuple[_Problem, np.ndarray]], pilot: bool = False) -> list[np.ndarray]:
+    """One pass: each problem's `loss_sums` or `pilot_sums` at its point, added up over all blocks."""
     sizes = [newton.n_sums(point) for _, point in points]
     strata = list(points[0][0].class_indexes)
 
@@ -213,8 +205,10 @@ def _sum_over(
         for block in unpack(batches, strata):
             for total, (problem, point) in zip(totals, points):
                 rows = problem.rows(block)
-                if len(rows.classes):
-                    total += sums_of(problem, rows, point)
+                if pilot:
+                    total += newton.pilot_sums(rows, point, problem.n_rows, problem.candidate.c)
+                else:
+                    total += newton.loss_sums(rows, point)
         yield pa.record_batch({"slot": np.arange(sum(sizes)), "value": np.concatenate(totals)})
 
     shares = blocks.mapInArrow(task_sums, "slot bigint, value double")
@@ -222,17 +216,6 @@ def _sum_over(
     return np.split(summed["value"].to_numpy(), np.cumsum(sizes)[:-1])
 
 
-def _exact_sums(_: _Problem, rows: newton.Rows, point: np.ndarray) -> np.ndarray:
-    return newton.loss_sums(rows, point)
-
-
-def _pilot_sums(problem: _Problem, rows: newton.Rows, guess: np.ndarray) -> np.ndarray:
-    """The parabola of all of a task's rows, anchored at a quick fit on a few of them."""
-    few = rows.take(slice(None, None, len(rows.classes) // _PILOT_ROWS + 1))
-    c = min(problem.candidate.c * problem.n_rows / few.weights.sum(), _PILOT_MAX_C)
-    return newton.parabola_sums(rows, newton.minimize(few, guess, c, _PILOT_PASSES).best)
-
-
 def _solve(blocks: DataFrame, problems: dict[int, _Problem]) -> dict[int, np.ndarray]:
     """The optimal coefficient matrix of each problem.
 
@@ -242,17 +225,16 @@ def _solve(blocks: DataFrame, problems: dict[int, _Problem]) -> dict[int, np.nda
     if not problems:
         return {}
     searches = {}
-    parabolas = _sum_over(blocks, [(problem, problem.guess) for problem in problems.values()], _pilot_sums)
-    for (i, problem), sums in zip(problems.items(), parabolas):
-        start = newton.parabola_minimum(sums, problem.guess.shape, problem.candidate.c)
-        searches[i] = newton.Search.start(start, problem.n_rows)
+    totals = _sum_over(blocks, [(problem, problem.guess) for problem in problems.values()], pilot=True)
+    for (i, problem), sums in zip(problems.items(), totals):
+        searches[i] = newton.after_pilot(sums, problem.guess.shape, problem.n_rows, problem.candidate.c)
 
     for passes in range(1, newton.MAX_PASSES):
         unfinished = [i for i, search in searches.items() if not search.done]
         if not unfinished:
             log.info("fitted %d models in %d passes", len(problems), passes)
             return {i: newton.to_matrix(search.trial) for i, search in searches.items()}
-        totals = _sum_over(blocks, [(problems[i], searches[i].trial) for i in unfinished], _exact_sums)
+        totals = _sum_over(blocks, [(problems[i], searches[i].trial) for i in unfinished])
         for i, sums in zip(unfinished, totals):
             searches[i] = newton.advance(searches[i], sums, problems[i].n_rows, problems[i].candidate.c)
     raise ConvergenceError(f"no optimum after {newton.MAX_PASSES} passes; standardising the features may help")

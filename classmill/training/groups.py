@@ -99,7 +99,7 @@ def group_coefficients(models: DataFrame, group: str, features: Sequence[str]) -
 
 def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float) -> DataFrame:
     def fit(shard: _Record) -> _Record:
-        search = newton.minimize(shard["rows"], _search(shard).trial, c)
+        search = newton.minimize(shard["rows"], _zeros(shard), c)
         if not search.done:
             raise ConvergenceError(f"no optimum for the group {shard['group']}")
         return {**shard, **_coefficients(search)}
@@ -109,11 +109,20 @@ def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float) -> DataFrame
 
 
 def _fit_large_groups(rows: DataFrame, groups: DataFrame, c: float, shard_rows: int) -> DataFrame:
+    """A group has no `trial` point until the pilot pass has given it one."""
+
     def shard_sums(shard: _Record) -> _Record:
-        return {**shard, "sums": newton.loss_sums(shard["rows"], _search(shard).trial)}
+        if "trial" in shard:
+            return {**shard, "sums": newton.loss_sums(shard["rows"], np.array(shard["trial"]))}
+        return {**shard, "sums": newton.pilot_sums(shard["rows"], _zeros(shard), shard["n_train"], c)}
 
     def step(group: _Record) -> _Record:
-        search = newton.advance(_search(group), np.array(group["sums"]), group["n_train"], c)
+        sums, n_rows = np.array(group["sums"]), group["n_train"]
+        if "trial" in group:
+            stored = newton.Search(np.array(group["trial"]), np.array(group["best"]), group["objective"], group["slope"])
+            search = newton.advance(stored, sums, n_rows, c)
+        else:
+            search = newton.after_pilot(sums, _zeros(group).shape, n_rows, c)
         state = {**search._asdict(), "trial": search.trial.tolist(), "best": search.best.tolist()}
         return {**group, **state, **_coefficients(search)}
 
@@ -143,11 +152,8 @@ def _add_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     return totals.groupBy(key).agg(in_order["total"].alias(vector))
 
 
-def _search(group: _Record) -> newton.Search:
-    """The stored state of a group's fit, or its start."""
-    if "trial" in group:
-        return newton.Search(np.array(group["trial"]), np.array(group["best"]), group["objective"], group["slope"])
-    return newton.Search.start(np.zeros((len(group["classes"]) - 1, len(group["means"]) + 1)), group["n_train"])
+def _zeros(group: _Record) -> np.ndarray:
+    return np.zeros((len(group["classes"]) - 1, len(group["means"]) + 1))
 
 
 def _coefficients(search: newton.Search) -> _Record:

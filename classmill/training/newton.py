@@ -17,6 +17,9 @@ MAX_PASSES = 200
 TOLERANCE = 5e-4
 
 _CHUNK_VALUES = 1 << 18
+_PILOT_SIZES = (3_000, 64_000)
+_PILOT_PASSES = 10
+_PILOT_MAX_C = 10.0
 
 
 class Rows(NamedTuple):
@@ -85,12 +88,10 @@ def advance(search: Search, sums: np.ndarray, n_rows: float, c: float) -> Search
     """Take the Newton step from `search.trial`, or step back if the objective rose there."""
     objective, gradient, step = _newton_step(sums, search.trial, c)
     excess = objective - search.objective
-    if not excess <= 1e-4 * search.slope + 1e-11 * search.objective:
+    if excess > 1e-4 * search.slope + 1e-11 * search.objective:
         # Go to the lowest point of the parabola through what is known; a mere guess is dropped.
-        length = np.clip(np.nan_to_num(search.slope / (2 * (search.slope - excess))), 0.1, 0.5) if search.slope else 0
+        length = np.clip(search.slope / (2 * (search.slope - excess)), 0.1, 0.5) if search.slope else 0
         return search._replace(trial=search.best + length * (search.trial - search.best), slope=length * search.slope)
-    if not np.isfinite(step).all():
-        raise FloatingPointError("the features are too large to fit; standardise them")
     # In softmax the first class has coefficients too, and their gradient balances the others'.
     of_all_classes = np.vstack([gradient, gradient.sum(axis=0)])
     max_gradient = np.abs(of_all_classes).max() / n_rows
@@ -110,18 +111,25 @@ def minimize(rows: Rows, guess: np.ndarray, c: float, max_passes: int = MAX_PASS
     return search
 
 
-def parabola_sums(rows: Rows, anchor: np.ndarray) -> np.ndarray:
-    """Like `loss_sums` at zero, but of the parabola that touches the loss at `anchor`.
+def pilot_sums(rows: Rows, guess: np.ndarray, n_rows: float, c: float) -> np.ndarray:
+    """Sums from which one pass finds a point near the optimum, where `rows` are some of `n_rows`.
 
-    Such sums add up even if every task chooses its own anchor.
+    The task fits a few of its rows, and stands in for the loss of all of them with the parabola
+    that touches it there. Parabolas add up even though every task has anchored its own elsewhere.
     """
+    anchor = guess
+    for size in _PILOT_SIZES if len(rows.classes) else ():
+        few = rows.take(slice(None, None, len(rows.classes) // size + 1))
+        anchor = minimize(few, anchor, min(c * n_rows / few.weights.sum(), _PILOT_MAX_C), _PILOT_PASSES).best
     sums = loss_sums(rows, anchor)
     sums[1 : 1 + anchor.size] -= _hessian(sums, anchor.shape) @ anchor.ravel()
     return sums
 
 
-def parabola_minimum(sums: np.ndarray, shape: tuple[int, int], c: float) -> np.ndarray:
-    return np.nan_to_num(_newton_step(sums, np.zeros(shape), c)[2])
+def after_pilot(sums: np.ndarray, shape: tuple[int, int], n_rows: float, c: float) -> Search:
+    """Start a search at the lowest point of the added-up parabolas."""
+    _, _, lowest = _newton_step(sums, np.zeros(shape), c)
+    return Search.start(lowest, n_rows)
 
 
 def to_matrix(point: np.ndarray) -> np.ndarray:
@@ -140,13 +148,17 @@ def _hessian(sums: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
 
 def _newton_step(sums: np.ndarray, point: np.ndarray, c: float) -> tuple[float, np.ndarray, np.ndarray]:
     """The penalised objective at `point`, its gradient, and the step to the minimum of its parabola."""
+    if not np.isfinite(sums).all():
+        raise FloatingPointError("the features are too large to fit; standardise them")
     n_free, n_terms = point.shape
     to_classes = to_matrix(np.eye(n_free))
     penalty = np.kron(to_classes.T @ to_classes, np.diag([1 / c] * (n_terms - 1) + [0]))
     pull = penalty @ point.ravel()
     gradient = sums[1 : 1 + point.size] + pull
     hessian = _hessian(sums, point.shape) + penalty
-    # Scaling to a unit diagonal keeps features of very different magnitudes solvable.
+    # Scaling to a unit diagonal copes with features of very different magnitudes. Curvature that is
+    # still lost in floating-point noise is raised to a floor, so that the step always leads downhill.
     unit = 1 / np.sqrt(np.maximum(np.diag(hessian), 1e-12))
-    step = -unit * np.linalg.solve(hessian * np.outer(unit, unit) + 1e-14 * np.eye(point.size), unit * gradient)
+    curvatures, axes = np.linalg.eigh(hessian * np.outer(unit, unit))
+    step = -unit * (axes @ ((unit * gradient) @ axes / np.maximum(curvatures, 1e-14)))
     return sums[0] + pull @ point.ravel() / 2, gradient.reshape(point.shape), step.reshape(point.shape)

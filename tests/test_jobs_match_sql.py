@@ -34,7 +34,7 @@ def empty_dir(tmp_path_factory):
 
 
 def test_the_jobs_are_found():
-    assert len(jobs_with_sql()) == 50
+    assert len(jobs_with_sql()) == 52
 
 
 @pytest.mark.parametrize("job, sql", jobs_with_sql())

@@ -3,12 +3,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from classmill.frames import local_frame
 from classmill.model import Classifier, Scaler
-from classmill.operators.prediction import predict, predict_with_each
+from classmill.operators.comparison import evaluate_models
+from classmill.operators.prediction import predict
 from classmill.operators.requests import Routes, answer_requests, validate_requests
+from classmill.sources.ml_export import to_pipeline_model
 from tests.awkward_tables import BODIES_BY_ERROR
 from tests.brute_force import Solution
 
@@ -40,14 +43,29 @@ def test_ties_go_to_the_lowest_class(spark):
     assert [row.prediction for row in scored(spark, [(1.0, 5.0), (9.0, 5.0)], tied)] == ["it's", "x\\${y}"]
 
 
-def test_models_with_different_classes_score_rows_together(spark):
-    two = Classifier(SCALER, (5, 6), ((0.0, 0.0), (1.0, 1.0)), (0.0, 0.0))
-    points = [(0.0, 0.0), (2.0, 1.0)]
-    together = predict_with_each(
-        [two, MODEL], local_frame(spark, points, "a double, b double"), ["prediction", "probability"]
-    )
-    apart = [row[:2] for model in (two, MODEL) for row in scored(spark, points, model)]
-    assert together.orderBy("model_no", "a").select("prediction", "probability").collect() == apart
+def test_models_compared_together_agree_with_each_one_alone(spark):
+    models = [MODEL, Classifier(SCALER, (2, 6), ((0.7, 0.1), (0.7, 0.1)), (0.3, 0.3))]
+    points = [(0.0, 0.0, -1), (2.0, 1.0, 2), (HUGE, HUGE, 10), (-HUGE, HUGE, 2), (1.0, -1.0, 2), (1.0, 1.0, 77)]
+    rows = local_frame(spark, [*points, (math.inf, 0.0, 2), (1.0, 1.0, None)], "a double, b double, y int")
+    for model, together in zip(models, evaluate_models(models, rows, "y")):
+        alone = list(zip(scored(spark, [point[:2] for point in points], model), (point[2] for point in points)))
+        chances = [dict(zip(model.classes, row.probabilities)).get(label, 0) for row, label in alone]
+        assert together[:2] == (len(points), sum(row.prediction == label for row, label in alone))
+        assert together.log_loss == pytest.approx(-np.log(np.maximum(chances, 1e-15)).mean())
+
+
+def test_a_model_that_no_row_chooses_has_no_figures(spark):
+    rows = local_frame(spark, [(9.0, 0.0, 10, 1), (9.0, 0.0, 2, None)], "a double, b double, y bigint, choice int")
+    unused, used = evaluate_models([MODEL, MODEL], rows, "y", F.col("choice"))
+    assert (unused.n, unused.accuracy, unused.log_loss, used.n, used.accuracy) == (0, None, None, 1, 1.0)
+
+
+def test_an_exported_pipeline_predicts_the_same_after_saving_and_loading(spark, tmp_path):
+    model = Classifier(SCALER, ("${x}", "it's", "ñ\\"), MODEL.weights, MODEL.intercepts)
+    rows = local_frame(spark, [(0.0, 0.0), (1.0, -1.0), (HUGE, 1.0), (None, 1.0)], "a double, b double")
+    to_pipeline_model(model).save(f"{tmp_path}/model")
+    restored = PipelineModel.load(f"{tmp_path}/model")
+    assert restored.transform(rows).collect() == predict(model, rows, ["prediction", "probability"]).collect()
 
 
 @pytest.mark.parametrize("n_features, n_classes", [(30, 9), (400, 12)])
@@ -82,8 +100,9 @@ def test_a_response_lists_the_predictions_in_instance_order(spark):
     instances = [[9, 0], [1, -1], [-9, 0], [HUGE, HUGE], [1, -1], [-HUGE, -HUGE]]
     request = (7, "s", json.dumps({"instances": instances}))
     requests = local_frame(spark, [request] * 3, "request_id bigint, service_name string, body string")
-    fields = "classes array<bigint>, means array<double>, scales array<double>, weights array<array<double>>"
-    model = F.from_json(F.lit(json.dumps(MODEL.to_record())), f"{fields}, intercepts array<double>")
+    numbers = "means array<double>, unit_weights array<array<double>>, intercepts array<double>"
+    record = {**MODEL.to_record(), "unit_weights": MODEL.unit_weights.tolist()}
+    model = F.from_json(F.lit(json.dumps(record)), f"classes array<bigint>, {numbers}")
     routes = local_frame(spark, [("s", 1)], "service_name string, model_id bigint").withColumn("model", model)
     responses = answer_requests(requests, Routes(routes, max_classes=5), MODEL.features)
     assert responses.collect() == [(7, "s", 1, '{"predictions":[10,2,-1,10,2,-1]}', None)]

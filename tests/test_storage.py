@@ -96,5 +96,5 @@ def test_a_load_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
 def test_inserting_skips_keys_that_the_table_or_the_load_already_has(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint, load int")
     for load, ids in enumerate([[5, 1, 1], [], [1, 5, 9], [5, 1, 1]]):
-        table.insert_absent(local_frame(spark, [(key, load) for key in ids], table.schema), "id")
+        table.insert_absent(local_frame(spark, [(key, load) for key in ids], table.schema), ["id"])
     assert sorted(table.read().collect()) == [(1, 0), (5, 0), (9, 2)]
