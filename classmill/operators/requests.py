@@ -48,7 +48,9 @@ def validate_requests(requests: DataFrame, n_features: int) -> DataFrame:
     )
 
 
-def explode_instances(validated: DataFrame, features: Sequence[str], keep: Sequence[str], outer: bool = False) -> DataFrame:
+def explode_instances(
+    validated: DataFrame, features: Sequence[str], keep: Sequence[str], outer: bool = False
+) -> DataFrame:
     """One row per instance: (`keep`, instance_no, the named features).
 
     A request without instances gives no row or, with `outer`, one row of nulls.

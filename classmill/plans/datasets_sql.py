@@ -20,7 +20,8 @@ ASSEMBLE_FEATURES = f"SELECT specimen_id, {VECTOR} AS features, target FROM ({CO
 
 ATTACH_LABELS = f"""
 WITH labels AS (
-    SELECT observation_id, count(DISTINCT identification_id) AS n, max(target) AS label FROM identifications GROUP BY ALL
+    SELECT observation_id, count(DISTINCT identification_id) AS n, max(target) AS label
+    FROM identifications GROUP BY ALL
 )
 SELECT observation_id,
     CASE

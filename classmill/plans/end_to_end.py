@@ -40,7 +40,8 @@ def resume_training_workflow(spark: SparkSession, data_dir: str, output_dir: str
 def run_matrix_workflow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole workflow on the scans, a wide matrix with text labels, and predict the hold-out."""
     folder = job_folder(spark, output_dir, "run_matrix_workflow")
-    scans = MatrixInput(table_path(data_dir, "scans"), table_path(data_dir, "scan_features"), SCAN_KEY, "readings", LABEL)
+    names = table_path(data_dir, "scan_features")
+    scans = MatrixInput(table_path(data_dir, "scans"), names, SCAN_KEY, "readings", LABEL)
     return _holdout_predictions(run_workflow(spark, scans, store_base(folder), "models/scans", folder))
 
 

@@ -20,9 +20,8 @@ SELECT s.*, m.classes, {scores("m", VECTOR)} AS scores, {prediction("m", VECTOR)
 FROM ({SCORABLE_SPECIMENS}) s, ({NEWEST_MODEL}) m"""
 
 EVALUATE_STORED_MODEL = f"""
-WITH report AS (
-    {class_report(f"SELECT 0 AS grp, target AS true_label, prediction AS predicted_label FROM ({LABELLED_OBSERVATIONS})")}
-)
+WITH pairs AS (SELECT 0 AS grp, target AS true_label, prediction AS predicted_label FROM ({LABELLED_OBSERVATIONS})),
+    report AS ({class_report("FROM pairs")})
 SELECT label::VARCHAR AS entry, precision, recall, f1, support FROM report
 UNION ALL SELECT * EXCLUDE (grp) FROM ({averages("FROM report")})
 UNION ALL SELECT 'accuracy', share, share, share, n
@@ -53,7 +52,9 @@ SELECT target, (row_number() OVER (PARTITION BY target ORDER BY margin DESC, spe
 FROM errors QUALIFY place <= 20"""
 
 SAMPLED_MODEL_ACCURACY = f"""
-WITH drawn AS (SELECT *, count(*) OVER () AS n FROM ({SCORABLE_SPECIMENS}) ORDER BY md5('42:' || specimen_id) LIMIT 10000)
+WITH drawn AS (
+    SELECT *, count(*) OVER () AS n FROM ({SCORABLE_SPECIMENS}) ORDER BY md5('42:' || specimen_id) LIMIT 10000
+)
 SELECT model_id, n, count(*) AS n_sampled, avg((target = {prediction("m", VECTOR)})::INT) AS accuracy
 FROM drawn, model_versions m GROUP BY ALL"""
 

@@ -11,7 +11,8 @@ def each_feature(template: str, separator: str = ", ") -> str:
 
 def scores(model: str, x: str) -> str:
     """The list of class scores that the `model_versions` row `model` gives the feature list `x`."""
-    terms = each_feature(f"{model}.weights[k][{{no}}] * ({x}[{{no}}] - {model}.means[{{no}}]) / {model}.scales[{{no}}]", " + ")
+    term = f"{model}.weights[k][{{no}}] * ({x}[{{no}}] - {model}.means[{{no}}]) / {model}.scales[{{no}}]"
+    terms = each_feature(term, " + ")
     return f"[{model}.intercepts[k] + ({terms}) FOR k IN generate_series(1, len({model}.classes))]"
 
 
@@ -133,9 +134,11 @@ WITH documents AS (
 SELECT request_id, service_name, received_at,
     [[try_cast(cell::VARCHAR AS DOUBLE) FOR cell IN instance] FOR instance IN cells] AS instances,
     CASE
-        WHEN items IS NULL OR len([1 FOR item IN items IF json_type(item) IS DISTINCT FROM 'ARRAY']) > 0 THEN 'unreadable'
+        WHEN items IS NULL OR len([1 FOR item IN items IF json_type(item) IS DISTINCT FROM 'ARRAY']) > 0
+            THEN 'unreadable'
         WHEN len([1 FOR cell IN flatten(cells)
-            IF cell::VARCHAR != 'null' AND isfinite(try_cast(cell::VARCHAR AS DOUBLE)) IS NOT TRUE]) > 0 THEN 'unreadable'
+            IF cell::VARCHAR != 'null' AND isfinite(try_cast(cell::VARCHAR AS DOUBLE)) IS NOT TRUE]) > 0
+            THEN 'unreadable'
         WHEN len([1 FOR instance IN cells IF len(instance) != 4]) > 0 THEN 'wrong_width'
         WHEN len([1 FOR cell IN flatten(instances) IF cell IS NULL]) > 0 THEN 'missing_value'
     END AS error

@@ -136,7 +136,9 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | No
     return verdicts
 
 
-def _verdicts(services: DataFrame, served: Sequence[ModelVersion], challenger: Classifier, rows: DataFrame) -> DataFrame:
+def _verdicts(
+    services: DataFrame, served: Sequence[ModelVersion], challenger: Classifier, rows: DataFrame
+) -> DataFrame:
     """(service_name, old_accuracy, new_accuracy, promoted), with the margin compared exactly."""
     new, *incumbents = evaluate_models([challenger, *(version.model for version in served)], rows, LABEL)
     duels = [

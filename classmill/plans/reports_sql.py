@@ -8,7 +8,8 @@ WHERE true_label IS NOT NULL AND predicted_label IS NOT NULL"""
 
 _REPORT = class_report(_PAIRS)
 
-CONFUSION_COUNTS = f"SELECT grp AS classifier_id, true_label, predicted_label, count(*) AS n FROM ({_PAIRS}) GROUP BY ALL"
+CONFUSION_COUNTS = f"""
+SELECT grp AS classifier_id, true_label, predicted_label, count(*) AS n FROM ({_PAIRS}) GROUP BY ALL"""
 
 CONFUSION_MATRIX = f"""
 WITH grid AS (

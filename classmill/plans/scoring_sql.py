@@ -15,4 +15,6 @@ SELECT observation_id, prediction, 1 / list_sum(odds) AS probability FROM ({SCOR
 
 INCREMENTAL_BATCH_SCORING = f"""
 SELECT *, n / sum(n) OVER (PARTITION BY day) AS share
-FROM (SELECT {utc_time("observed_at")}::DATE AS day, prediction, count(*) AS n FROM ({SCORED_OBSERVATIONS}) GROUP BY ALL)"""
+FROM (
+    SELECT {utc_time("observed_at")}::DATE AS day, prediction, count(*) AS n
+    FROM ({SCORED_OBSERVATIONS}) GROUP BY ALL)"""

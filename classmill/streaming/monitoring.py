@@ -65,9 +65,8 @@ def track_scaler(rows: DataFrame, features: Sequence[str], label: str, folder: s
 
 
 def request_health_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return _totals_table(
-        spark, folder, {"service_name": "string", "day": "date", "hour": "int"}, ["n_requests", "n_invalid", "n_instances"]
-    )
+    key = {"service_name": "string", "day": "date", "hour": "int"}
+    return _totals_table(spark, folder, key, ["n_requests", "n_invalid", "n_instances"])
 
 
 def track_request_health(requests: DataFrame, n_features: int, folder: str) -> DataStreamWriter:

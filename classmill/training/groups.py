@@ -88,7 +88,9 @@ def fit_per_group(
 def group_coefficients(models: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
     """(group, label, term, weight, n_train). Of two classes only the higher is listed."""
     by_class = models.select(
-        quoted(group), "n_train", F.size("classes").alias("n_classes"),
+        quoted(group),
+        "n_train",
+        F.size("classes").alias("n_classes"),
         F.posexplode(F.arrays_zip("classes", "weights", "intercepts")),
     ).where("pos > 0 OR n_classes > 2")
     terms = F.map_from_arrays(F.lit([*features, INTERCEPT]), F.array_append("col.weights", F.col("col.intercepts")))
@@ -119,8 +121,8 @@ def _fit_large_groups(rows: DataFrame, groups: DataFrame, c: float, shard_rows:
     def step(group: _Record) -> _Record:
         sums, n_rows = np.array(group["sums"]), group["n_train"]
         if "trial" in group:
-            stored = newton.Search(np.array(group["trial"]), np.array(group["best"]), group["objective"], group["slope"])
-            search = newton.advance(stored, sums, n_rows, c)
+            trial, best = np.array(group["trial"]), np.array(group["best"])
+            search = newton.advance(newton.Search(trial, best, group["objective"], group["slope"]), sums, n_rows, c)
         else:
             search = newton.after_pilot(sums, _zeros(group).shape, n_rows, c)
         state = {**search._asdict(), "trial": search.trial.tolist(), "best": search.best.tolist()}

@@ -14,6 +14,7 @@ from classmill.sources.tables import SCHEMAS
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 CENTRES = {-1: (4.0, 3.0, 1.5, 0.4), 2: (5.5, 2.5, 3.5, 1.2), 10: (6.5, 3.0, 5.0, 1.9)}
+SERVICES = {"main": 9, "old": 7, "tied": 3, "pair": 5, "unset": None, "gone": 99, "idle": 7}
 FEATURES_HEADER = "sepal length (cm),sepal width (cm), petal length (cm) ,petal width (cm)"
 
 _ARROW_TYPES = {
@@ -79,7 +80,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "csv_lines": _csv_lines(random),
         "scoring_requests": _requests(random),
         "model_versions": model_versions(),
-        "model_services": [("main", 9), ("old", 7), ("tied", 3), ("pair", 5), ("unset", None), ("gone", 99), ("idle", 7)],
+        "model_services": list(SERVICES.items()),
     }
 
 

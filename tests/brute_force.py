@@ -52,9 +52,10 @@ def solve(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> Solution:
             matrix[:, -1] -= matrix[:, -1].mean() if len(classes) > 2 else 0
             return Solution(classes, matrix)
         p = _softmax(design @ matrix.T)
-        blocks = [[c * (design.T * p[:, a] * ((a == b) - p[:, b])) @ design + (a == b) * penalty for b in free] for a in free]
+        blocks = [[(design.T * p[:, a] * ((a == b) - p[:, b])) @ design for b in free] for a in free]
+        hessian = c * np.block(blocks) + np.kron(np.eye(len(free)), penalty)
         step = np.zeros_like(matrix)
-        step[free] = np.linalg.lstsq(np.block(blocks), gradient[free].ravel(), rcond=1e-12)[0].reshape(len(free), -1)
+        step[free] = np.linalg.lstsq(hessian, gradient[free].ravel(), rcond=1e-12)[0].reshape(len(free), -1)
         while objective_and_gradient(matrix - step, x, y, c)[0] > objective * (1 + 1e-12):
             step /= 2
         matrix -= step

@@ -31,8 +31,14 @@ from tests.sql_support import assert_matches_sql
 
 DECIMALS = st.from_regex(r"[+-]?([019]{1,20}\.?0{0,25}[05]?|\.[05]{1,3})([eE][+-]?[0-2]?[0-9])?", fullmatch=True)
 HARD_DECIMALS = [
-    "9223372036854775807", "9223372036854775808", "-9223372036854775808.0", "9007199254740993.0",
-    "2.00000000000000000000000000000000000000000001", "0.99999999999999999999999", "0" * 60 + "7.0", "1" + "0" * 50 + "e-50",
+    "9223372036854775807",
+    "9223372036854775808",
+    "-9223372036854775808.0",
+    "9007199254740993.0",
+    "2." + "0" * 45 + "1",
+    "0." + "9" * 25,
+    "0" * 60 + "7.0",
+    "1" + "0" * 50 + "e-50",
 ]
 
 
@@ -56,7 +62,8 @@ def test_extreme_fields_are_parsed_quickly(spark):
 
 def test_read_csv_infers_types_past_missing_value_tokens(spark, tmp_path):
     lines = [f"{token},{token},{token},{token}" for token in MISSING_TOKENS]
-    (tmp_path / "gaps.csv").write_text("\n".join(["n,x.y (cm),name,void", *lines, '7,1.5,"a, ""b""",', " 8 ,inf,5.2d,"]))
+    filled = ['7,1.5,"a, ""b""",', " 8 ,inf,5.2d,"]
+    (tmp_path / "gaps.csv").write_text("\n".join(["n,x.y (cm),name,void", *lines, *filled]))
     table = read_csv(spark, f"{tmp_path}/gaps.csv")
     assert table.dtypes == [("n", "bigint"), ("x.y (cm)", "double"), ("name", "string"), ("void", "double")]
     assert table.collect() == [(None,) * 4] * len(lines) + [(7, 1.5, 'a, "b"', None), (8, math.inf, "5.2d", None)]

@@ -129,7 +129,8 @@ def test_fit_multiclass_classifier(spark, data_dir, scans):
 
 def test_fit_binary_classifier(spark, data_dir, specimens):
     positive = specimens.y == 2
-    expected = [(*row[1:], len(positive), int(positive.sum())) for row in solve(specimens.x, positive).coefficients(NAMES)]
+    coefficients = solve(specimens.x, positive).coefficients(NAMES)
+    expected = [(term, weight, len(positive), int(positive.sum())) for _, term, weight in coefficients]
     check(models.fit_binary_classifier(spark, data_dir), expected)
 
 

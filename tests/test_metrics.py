@@ -89,7 +89,8 @@ def test_bootstrap_intervals_match_resampling_the_rows(spark, data_dir):
     n_rows = len(scored)
 
     def metrics(truth, predicted):
-        support, made, hits = (np.bincount(v, minlength=len(labels)) for v in (truth, predicted, truth[truth == predicted]))
+        right = truth[truth == predicted]
+        support, made, hits = (np.bincount(rows, minlength=len(labels)) for rows in (truth, predicted, right))
         seen = support + made > 0
         f1 = 2 * hits[seen] / (support + made)[seen]
         return {"accuracy": hits.sum() / n_rows, "macro_f1": f1.mean(), "weighted_f1": f1 @ support[seen] / n_rows}

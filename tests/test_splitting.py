@@ -26,7 +26,9 @@ def held_out(split):
     return {row.id for row in split.where("split = 'test'").collect()}
 
 
-@pytest.mark.parametrize("n_rows, n_test", [(0, 0), (2, 1), (5, 1), (12, 3), (150, 30), (151, 31), (5 * 10**17, 10**17)])
+@pytest.mark.parametrize(
+    "n_rows, n_test", [(0, 0), (2, 1), (5, 1), (12, 3), (150, 30), (151, 31), (5 * 10**17, 10**17)]
+)
 def test_the_test_side_is_a_fifth_or_just_over(n_rows, n_test):
     assert held_out_rows(n_rows) == n_test
 

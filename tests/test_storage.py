@@ -13,7 +13,8 @@ from classmill.sources.model_store import list_versions, load_model, publish_mod
 from classmill.sources.stored_tables import AppendTable, KeyedTable, live_loads
 from classmill.storage import shared_folder
 
-MODEL = Classifier(Scaler(("Größe", "a.b"), (0.1, 1e6), (1 / 3, 5e-324)), ("a ", "ñ"), ((0.0, 0.0), (0.1, -2e23)), (0.0, 1.0))
+SCALER = Scaler(("Größe", "a.b"), (0.1, 1e6), (1 / 3, 5e-324))
+MODEL = Classifier(SCALER, ("a ", "ñ"), ((0.0, 0.0), (0.1, -2e23)), (0.0, 1.0))
 OTHER = Classifier(Scaler.identity(["x"]), (False, True), ((0.0,), (1.0,)), (0.0, 0.0))
 NOW = datetime(2025, 1, 1, 1, 2, 3, 999_999, tzinfo=timezone(timedelta(hours=2)))
 
@@ -70,7 +71,8 @@ def test_only_a_side_that_is_measured_small_is_broadcast_or_collected(spark):
 
 
 def totals(spark, folder: Path) -> KeyedTable:
-    return KeyedTable(spark, str(folder), "key int, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    total = F.sum("n").alias("n")
+    return KeyedTable(spark, str(folder), "key int, n bigint", lambda rows: rows.groupBy("key").agg(total))
 
 
 def test_a_keyed_table_counts_every_load_once_and_keeps_its_history(spark, tmp_path):
@@ -86,8 +88,9 @@ def test_a_keyed_table_counts_every_load_once_and_keeps_its_history(spark, tmp_p
 def test_a_load_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
     table = totals(spark, tmp_path)
     table.upsert(local_frame(spark, [(1, 5)], table.schema))
+    failing = spark.range(100).selectExpr("int(id) AS key", "IF(id < 99, 1L, raise_error('executor lost')) AS n")
     with pytest.raises(Exception, match="executor lost"):
-        table.upsert(spark.range(100).selectExpr("int(id) AS key", "IF(id < 99, 1L, raise_error('executor lost')) AS n"))
+        table.upsert(failing)
     assert totals(spark, tmp_path).read().collect() == [(1, 5)]
     table.upsert(local_frame(spark, [(1, 2)], table.schema))
     assert table.read().collect() == [(1, 7)]

@@ -1,5 +1,6 @@
 """Stream jobs under crashes and hostile orders of arrival."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,8 @@ from tests.sql_support import assert_matches_sql, rows_of, run_sql
 AFTER_ROLLOUT = f"""
 WITH model_services AS (
     SELECT service_name, (
-        SELECT model_id FROM model_versions WHERE prefix = served.prefix ORDER BY published_at DESC, model_id DESC LIMIT 1
+        SELECT model_id FROM model_versions WHERE prefix = served.prefix
+        ORDER BY published_at DESC, model_id DESC LIMIT 1
     ) AS model_id
     FROM main.model_services JOIN model_versions served USING (model_id)
 )
@@ -68,7 +70,8 @@ def test_a_replayed_batch_is_learned_once(spark, awkward_dir, tmp_path, crash_be
 
 
 def test_a_live_swap_answers_every_request_once_by_the_routes_of_its_time(spark, data_dir, tmp_path):
-    before, after = ({row[0]: row for row in rows_of(run_sql(data_dir, sql))} for sql in (SCORE_REQUESTS, AFTER_ROLLOUT))
+    before = {row[0]: row for row in rows_of(run_sql(data_dir, SCORE_REQUESTS))}
+    after = {row[0]: row for row in rows_of(run_sql(data_dir, AFTER_ROLLOUT))}
     responses = streams.serve_with_live_model_swap(spark, data_dir, str(tmp_path))
     assert before != after
     assert sorted(row.request_id for row in responses.collect()) == sorted(before)
@@ -110,8 +113,8 @@ def test_an_output_that_belongs_to_another_checkpoint_is_refused(spark, tmp_path
     for _ in range(2):
         table.upsert(local_frame(spark, [(1, 1, 1, 1)], table.schema))
     with pytest.raises(StreamingQueryException, match="does not fit a checkpoint"):
-        pairs = [(1, 1, START, 0, 0)]
-        feed(spark, tmp_path, SCHEMAS["label_pairs"], pairs, lambda rows: monitoring.track_confusion(rows, str(tmp_path)))
+        job = partial(monitoring.track_confusion, folder=str(tmp_path))
+        feed(spark, tmp_path, SCHEMAS["label_pairs"], [(1, 1, START, 0, 0)], job)
 
 
 def test_a_replay_leaves_the_session_as_it_was(spark, awkward_dir):

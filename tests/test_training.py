@@ -9,14 +9,14 @@ from classmill.errors import DataError
 from classmill.frames import local_frame
 from classmill.model import Classifier, Scaler
 from classmill.operators.prediction import predict
-from classmill.training import Candidate, fit_candidates, fit_logistic_regression, fit_per_group
+from classmill.training import Candidate, fit_candidates, fit_logistic_regression, fit_per_group, fitting
 from classmill.training.groups import group_coefficients
 from tests.brute_force import objective_and_gradient, solve, standardized
 from tests.sql_support import assert_same_rows
 
 NAMES = ["x.1", "x (2)"]
 RAW = Scaler.identity(NAMES)
-POINTS = np.array([(1, 1), (2, 1), (1, 2), (3, 3), (5, 1), (6, 2), (5, 3), (3, 2), (2, 6), (3, 5), (4, 6), (4, 4)], float)
+POINTS = np.array([(1, 1), (2, 1), (1, 2), (3, 3), (5, 1), (6, 2), (5, 3), (3, 2), (2, 6), (3, 5), (4, 6), (4, 4)])
 LABELS = np.repeat([-1, 2, 10], 4)
 
 
@@ -51,7 +51,8 @@ def test_a_weighted_row_counts_like_its_copies(spark, newton_up_to):
     (fit,) = fit_candidates(rows, "y", [Candidate(RAW, c=0.3)], weight="copies", newton_up_to=newton_up_to)
     copies = np.arange(1, 13)
     assert fit.n_rows == copies.sum()
-    assert fit.model.matrix == pytest.approx(solve(POINTS.repeat(copies, 0), LABELS.repeat(copies), 0.3).matrix, abs=1e-4)
+    expected = solve(POINTS.repeat(copies, axis=0), LABELS.repeat(copies), c=0.3)
+    assert fit.model.matrix == pytest.approx(expected.matrix, abs=1e-4)
 
 
 def test_a_fit_takes_only_a_few_passes(spark, caplog):
@@ -80,8 +81,24 @@ def test_a_wild_unscaled_value_does_not_stop_the_fit_early(spark, outlier, label
             assert objective_and_gradient(moved, x, y)[0] >= objective - 1e-7
 
 
+def test_cached_blocks_that_are_lost_between_passes_are_rebuilt(spark, monkeypatch):
+    def lose_blocks_then_sum(*arguments, **options):
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        return sum_over(*arguments, **options)
+
+    lost, sum_over = [], fitting._sum_over
+    monkeypatch.setattr(fitting, "_sum_over", lose_blocks_then_sum)
+    x, y = blobs(3_000)
+    fit = fit_logistic_regression(frame(spark, x, y).repartition(5), RAW, "y")
+    assert lost and not spark.sparkContext._jsc.getPersistentRDDs()
+    assert fit.model.matrix == pytest.approx(solve(x, y).matrix, abs=1e-5)
+
+
 def test_a_bad_start_does_not_change_the_result(spark):
-    start = Classifier(Scaler(tuple(NAMES), (9.0, -9.0), (0.1, 3.0)), (2, 77), ((500.0, -80.0), (0.0, 1.0)), (40.0, 0.0))
+    far_off = Scaler(tuple(NAMES), (9.0, -9.0), (0.1, 3.0))
+    start = Classifier(far_off, (2, 77), ((500.0, -80.0), (0.0, 1.0)), (40.0, 0.0))
     fit = fit_logistic_regression(frame(spark, POINTS, LABELS), RAW, "y", start=start)
     assert fit.model.matrix == pytest.approx(solve(POINTS, LABELS).matrix, abs=1e-6)
 

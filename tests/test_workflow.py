@@ -83,6 +83,12 @@ def test_a_crash_right_after_publishing_leads_to_no_second_version(spark, start,
     assert model_store.recorded_uri(spark, uri) == uri
 
 
+def test_a_declared_key_must_be_unique(spark, source, tmp_path):
+    by_spots = TableInput(source.path, ("n.spots",), "kind", file_format="csv")
+    with pytest.raises(DataError, match="null or repeated"):
+        run_workflow(spark, by_spots, f"{tmp_path}/store", "m")
+
+
 def test_a_table_without_the_label_is_refused(spark, source, tmp_path):
     mislabelled = TableInput(source.path, source.key, "target", ("size (cm)",), "csv")
     with pytest.raises(DataError, match="target"):
