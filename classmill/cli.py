@@ -42,6 +42,12 @@ _JOB_MODULES = (
     streams,
 )
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The JVM interprets longer methods, which makes generated code for wide tables ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the public functions of the job modules."""
@@ -134,4 +140,4 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("classmill").config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName("classmill").config(map=_SESSION_SETTINGS).getOrCreate()

@@ -1,7 +1,7 @@
 """Evaluating many models on the same rows, in one scan.
 
 As column arithmetic this would take a row per model and input row. Here a task scores each Arrow
-batch with one matrix product per model and passes on only the tallies, at a fifth of the cost.
+batch with one matrix product per model and passes on only the tallies.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +37,13 @@ class Performance(NamedTuple):
         return self.n_correct / self.n if self.n else None
 
 
-def tally_models(models: Sequence[Classifier], df: DataFrame, label: str, choice: Column | None = None) -> DataFrame:
-    """Confusion counts by model: (model_no, true_label, predicted_label, n, loss).
+def tally_models(
+    models: Sequence[Classifier], df: DataFrame, label: str, choice: Column | None = None, with_loss: bool = False
+) -> DataFrame:
+    """Confusion counts by model: (model_no, true_label, predicted_label, n).
 
     Rows with a label and finite features count, for every model or only for `models[choice]`.
-    `loss` is a cell's summed log loss. The models must share their features.
+    `with_loss` adds `loss`, each cell's summed log loss. The models must share their features.
     """
     features = models[0].features
     if any(model.features != features for model in models):
@@ -49,16 +52,13 @@ def tally_models(models: Sequence[Classifier], df: DataFrame, label: str, choice
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1).T.copy()
-            labels = batch["label"].dictionary_encode()
-            cells = []
-            for number, model in enumerate(models):
-                if for_every_model:
-                    cells.append(_cells(number, model, values, labels))
-                else:
-                    own = batch["choice"].to_numpy(zero_copy_only=False) == number
-                    cells.append(_cells(number, model, values.compress(own, axis=1), labels.filter(own)))
-            yield from pa.Table.from_batches(cells).combine_chunks().to_batches()
+            if for_every_model:
+                shares = dict.fromkeys(range(len(models)), _Rows.of(batch))
+            else:
+                chosen = set(batch["choice"].unique().to_pylist()) & set(range(len(models)))
+                shares = {number: _Rows.of(batch.filter(pc.equal(batch["choice"], number))) for number in chosen}
+            if cells := [_cells(number, models[number], rows, with_loss) for number, rows in shares.items()]:
+                yield from pa.Table.from_batches(cells).combine_chunks().to_batches()
 
     rows = df.where(all_finite(features) & column(label).isNotNull()).select(
         column(label).alias("label"),
@@ -66,9 +66,10 @@ def tally_models(models: Sequence[Classifier], df: DataFrame, label: str, choice
         *([] if for_every_model else [choice.alias("choice")]),
     )
     labels = f"true_label {df.schema[label].dataType.simpleString()}, predicted_label {models[0].label_type}"
-    tallies = rows.mapInArrow(tally, f"{MODEL_NO} bigint, {labels}, n bigint, loss double")
-    cells = tallies.groupBy(MODEL_NO, "true_label", "predicted_label")
-    return cells.agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"))
+    measures = {"n": "bigint", "loss": "double"} if with_loss else {"n": "bigint"}
+    schema = ", ".join([f"{MODEL_NO} int", labels, *(f"{name} {kind}" for name, kind in measures.items())])
+    cells = rows.mapInArrow(tally, schema).groupBy(MODEL_NO, "true_label", "predicted_label")
+    return cells.agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def evaluate_models(
@@ -77,34 +78,51 @@ def evaluate_models(
     """The totals of `tally_models`, in the order of `models`."""
     if not models:
         return []
-    totals = tally_models(models, df, label, choice).groupBy(MODEL_NO).agg(
+    totals = tally_models(models, df, label, choice, with_loss=True).groupBy(MODEL_NO).agg(
         F.sum("n"), F.expr("sum(IF(true_label = predicted_label, n, 0))"), F.expr("sum(loss) / sum(n)")
     )
     found = {number: Performance(*figures) for number, *figures in totals.collect()}
     return [found.get(number, Performance()) for number in range(len(models))]
 
 
-def _cells(number: int, model: Classifier, values: np.ndarray, labels: pa.DictionaryArray) -> pa.RecordBatch:
-    """One model's tallies for `values`, which has a row per feature and a column per label."""
-    damping = np.where(np.abs(values).max(axis=0) > HUGE, DAMPING, 1.0)
-    centred = (values - np.reshape(model.scaler.means, (-1, 1))) * damping
-    # Unlike BLAS, `einsum` adds up every class's terms in the same order, so equal classes tie exactly.
-    scores = np.einsum("kj,jn->kn", model.unit_weights, centred) + np.outer(model.intercepts, damping)
-    with np.errstate(over="ignore"):
-        odds = np.exp((scores - scores.max(axis=0)) / damping)
+class _Rows(NamedTuple):
+    """A batch in a task. `values` has one row per feature, and `truth` holds positions in `labels`."""
+
+    values: np.ndarray
+    damping: np.ndarray
+    truth: np.ndarray
+    labels: pa.Array
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Rows":
+        values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1).T.copy()
+        damping = np.where(np.abs(values).max(axis=0) > HUGE, DAMPING, 1.0)
+        encoded = batch["label"].dictionary_encode()
+        return cls(values, damping, encoded.indices.to_numpy(), encoded.dictionary)
 
-    truth = labels.indices.to_numpy()
-    is_class = np.array([[name == own for name in labels.dictionary.to_pylist()] for own in model.classes])
-    probability = (odds * is_class.take(truth, axis=1)).sum(axis=0) / odds.sum(axis=0)
-    cell = truth * len(model.classes) + scores.argmax(axis=0)
-    sizes, losses = np.bincount(cell), np.bincount(cell, -np.log(np.maximum(probability, MIN_PROBABILITY)))
+
+def _cells(number: int, model: Classifier, rows: _Rows, with_loss: bool) -> pa.RecordBatch:
+    """One model's tallies for one batch."""
+    centred = (rows.values - np.reshape(model.scaler.means, (-1, 1))) * rows.damping
+    # Unlike BLAS, `einsum` adds up every class's terms in the same order, so equal classes tie exactly.
+    scores = np.einsum("kj,jn->kn", model.unit_weights, centred) + np.outer(model.intercepts, rows.damping)
+    cell = rows.truth * len(model.classes) + scores.argmax(axis=0)
+    sizes = np.bincount(cell)
     filled = np.flatnonzero(sizes)
-    return pa.record_batch(
-        {
-            MODEL_NO: np.full(len(filled), number),
-            "true_label": labels.dictionary.take(filled // len(model.classes)),
-            "predicted_label": pa.array(model.classes).take(filled % len(model.classes)),
-            "n": sizes[filled],
-            "loss": losses[filled].astype(float),
-        }
-    )
+    tallies = {
+        MODEL_NO: np.full(len(filled), number, np.int32),
+        "true_label": rows.labels.take(filled // len(model.classes)),
+        "predicted_label": pa.array(model.classes).take(filled % len(model.classes)),
+        "n": sizes[filled],
+    }
+    if with_loss:
+        tallies["loss"] = np.bincount(cell, _log_losses(model, rows, scores))[filled]
+    return pa.record_batch(tallies)
+
+
+def _log_losses(model: Classifier, rows: _Rows, scores: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        odds = np.exp((scores - scores.max(axis=0)) / rows.damping)
+    is_class = np.array([[label == own for label in rows.labels.to_pylist()] for own in model.classes])
+    probability = (odds * is_class.take(rows.truth, axis=1)).sum(axis=0) / odds.sum(axis=0)
+    return -np.log(np.maximum(probability, MIN_PROBABILITY))

@@ -4,17 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from classmill.errors import DataError
 from classmill.functions.sql import array_sql, column, quoted
 
+_LABEL_TYPES = (IntegralType, DoubleType, FloatType, StringType, BooleanType)
+
 
 def feature_columns(df: DataFrame, key: Sequence[str], label: str) -> tuple[str, ...]:
     """All columns but the key and the label, in table order. They must be numeric."""
     absent = [name for name in (*key, label) if name not in df.columns]
     if absent:
         raise DataError(f"the table lacks the columns {absent}")
+    if not isinstance(df.schema[label].dataType, _LABEL_TYPES):
+        raise DataError(f"the label {label!r} must be an integer, a float, text or a boolean")
     features = tuple(name for name in df.columns if name not in (*key, label))
     if not features:
         raise DataError("the table has no feature column")

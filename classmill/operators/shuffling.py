@@ -6,8 +6,10 @@ ranges of that order. They need no sort, only the draws at which the ranges meet
 found by counting draws by their leading digits.
 """
 
+import math
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -55,6 +57,21 @@ def draw(key: Sequence[str], seed: int = SEED) -> Column:
     return F.expr(f"md5(concat_ws(':', '{seed:d}', {parts}))")
 
 
+def bound_for_share(share: Fraction) -> str:
+    """The draw below which about `share` of all rows lie."""
+    return format(math.floor(share * 16**DRAW_DIGITS), f"0{DRAW_DIGITS}x") if share < 1 else _ABOVE_ALL_DRAWS
+
+
+def sample_rows(df: DataFrame, key: Sequence[str], size: int, n_rows: int, seed: int = SEED) -> DataFrame:
+    """A uniform sample of a table of `n_rows`: its first `size` rows in the shuffled order.
+
+    Only about `2 * size + 100` rows compete for a place, so tasks pass on few however many they are.
+    The chance that fewer than `size` do is below 1e-40.
+    """
+    contenders = df.where(draw(key, seed) < bound_for_share(Fraction(2 * size + 100, max(n_rows, 1))))
+    return contenders.withColumn("_draw", draw(key, seed)).orderBy("_draw").limit(size).drop("_draw")
+
+
 def find_cuts(df: DataFrame, key: Sequence[str], positions: Callable[[int], list[int]], seed: int = SEED) -> Cuts:
     """Cut the shuffled order after `positions(n_rows)` rows. The key must be unique.
 

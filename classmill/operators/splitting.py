@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from classmill.errors import DataError
 from classmill.functions.sql import column, quoted
 from classmill.functions.values import any_missing
-from classmill.operators.shuffling import DRAW_DIGITS, SEED, Cuts, draw, find_cuts
+from classmill.operators.shuffling import SEED, Cuts, bound_for_share, draw, find_cuts
 from classmill.storage import store
 
 TEST_SIZE = 0.2
@@ -80,8 +80,7 @@ def stable_split(df: DataFrame, key: Sequence[str], test_size: float = TEST_SIZE
 
     The test side has about the wanted share, and differs from the exact split's only at its edge.
     """
-    bound = format(math.floor(_share(test_size) * 16**DRAW_DIGITS), f"0{DRAW_DIGITS}x")
-    return df.withColumn("split", _side(draw(key, seed) < bound))
+    return df.withColumn("split", _side(draw(key, seed) < bound_for_share(_share(test_size))))
 
 
 def with_content_key(df: DataFrame, name: str, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:

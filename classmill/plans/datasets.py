@@ -19,7 +19,7 @@ from classmill.sources.csv_files import export_csv, read_exported_csv
 from classmill.sources.quarantine import REASON
 from classmill.sources.stored_tables import KeyedTable
 from classmill.sources.tables import LABEL, SCHEMAS, read_table
-from classmill.streaming.replay import loads_with_retry
+from classmill.streaming.replay import replay_in_loads
 
 
 def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,6 +88,5 @@ def upsert_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = job_folder(spark, output_dir, "upsert_labels")
     table = KeyedTable(spark, f"{folder}/labels", SCHEMAS["identifications"], latest_identifications)
-    for load in loads_with_retry(read_table(spark, data_dir, "identifications")):
-        table.upsert(load)
+    replay_in_loads(read_table(spark, data_dir, "identifications"), table.upsert)
     return table.read().select("observation_id", "identification_id", LABEL)

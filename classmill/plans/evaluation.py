@@ -1,20 +1,18 @@
 """Jobs that evaluate stored models on labelled rows. A label that a model does not know is its error."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classmill.frames import run_together
+from classmill.frames import local_frame, run_together
 from classmill.functions.sql import constant
-from classmill.operators.comparison import MODEL_NO, tally_models
+from classmill.operators.comparison import MODEL_NO, evaluate_models, tally_models
 from classmill.operators.estimates import approx_auc, bootstrap_intervals
 from classmill.operators.metrics import classification_report, confusion_counts, full_report, summarize
 from classmill.operators.prediction import predict
-from classmill.operators.shuffling import find_cuts
+from classmill.operators.shuffling import sample_rows
 from classmill.plans.inputs import SPECIMEN_KEY, labelled_observations, scorable_specimens
 from classmill.plans.steps import evaluate_model, job_folder
-from classmill.sources.catalog import Catalog, ModelVersion
+from classmill.sources.catalog import Catalog
 from classmill.sources.tables import LABEL
 
 ERRORS_PER_CLASS = 20
@@ -33,7 +31,12 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str, output_dir: str |
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro F1 of every stored version on the specimens, and its place within its family."""
     versions = Catalog.read(spark, data_dir).oldest_first()
-    figures = _summarize_versions(versions, scorable_specimens(spark, data_dir))
+    counts = tally_models([version.model for version in versions], scorable_specimens(spark, data_dir), LABEL)
+    ids = constant([version.model_id for version in versions], "array<bigint>")
+    prefixes = constant([version.prefix for version in versions], "array<string>")
+    figures = summarize(classification_report(counts, [MODEL_NO]), [MODEL_NO]).withColumns(
+        {"model_id": F.get(ids, MODEL_NO), "prefix": F.get(prefixes, MODEL_NO)}
+    )
     place = F.rank().over(Window.partitionBy("prefix").orderBy(F.desc("n_correct")))
     return figures.select("model_id", "prefix", "n", "accuracy", "macro_f1", place.alias("place"))
 
@@ -63,13 +66,11 @@ def most_confident_errors(spark: SparkSession, data_dir: str, per_class: int = E
 def sampled_model_accuracy(spark: SparkSession, data_dir: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Estimate the accuracy of every stored version from one reproducible, uniform sample of the specimens."""
     rows = scorable_specimens(spark, data_dir)
-    versions, cuts = run_together(
-        spark,
-        Catalog.read(spark, data_dir).oldest_first,
-        lambda: find_cuts(rows, SPECIMEN_KEY, lambda n_rows: [min(n_rows, sample_size)]),
-    )
-    figures = _summarize_versions(versions, rows.where(cuts.before()))
-    return figures.selectExpr("model_id", f"{cuts.n_rows}L AS n", "n AS n_sampled", "accuracy")
+    versions, n_rows = run_together(spark, Catalog.read(spark, data_dir).oldest_first, rows.count)
+    sample = sample_rows(rows, SPECIMEN_KEY, sample_size, n_rows)
+    scores = evaluate_models([version.model for version in versions], sample, LABEL) if n_rows else []
+    results = [(version.model_id, n_rows, score.n, score.accuracy) for version, score in zip(versions, scores)]
+    return local_frame(spark, results, "model_id bigint, n bigint, n_sampled bigint, accuracy double")
 
 
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +83,3 @@ def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area under the ROC curve, to within 0.002, of each class of the newest model on the specimens."""
     model = Catalog.read(spark, data_dir).newest().model
     return approx_auc(model, scorable_specimens(spark, data_dir), LABEL)
-
-
-def _summarize_versions(versions: Sequence[ModelVersion], rows: DataFrame) -> DataFrame:
-    """Each version's `summary_aggregates` on `rows`, with its id and its prefix."""
-    counts = tally_models([version.model for version in versions], rows, LABEL)
-    figures = summarize(classification_report(counts, [MODEL_NO]), [MODEL_NO])
-    ids = constant([version.model_id for version in versions], "array<bigint>")
-    prefixes = constant([version.prefix for version in versions], "array<string>")
-    return figures.withColumns({"model_id": F.get(ids, MODEL_NO), "prefix": F.get(prefixes, MODEL_NO)})

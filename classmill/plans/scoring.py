@@ -20,7 +20,7 @@ from classmill.sources.quarantine import REASON
 from classmill.sources.stored_tables import AppendTable
 from classmill.sources.tables import FEATURES, SCHEMAS, read_table
 from classmill.storage import store
-from classmill.streaming.replay import loads_with_retry
+from classmill.streaming.replay import replay_in_loads
 
 
 def predict_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,8 +56,7 @@ def incremental_batch_scoring(spark: SparkSession, data_dir: str, output_dir: st
     """
     folder = job_folder(spark, output_dir, "incremental_batch_scoring")
     scorer = IncrementalScorer(spark, Catalog.read(spark, data_dir).newest().model, folder)
-    for load in loads_with_retry(read_table(spark, data_dir, "observations")):
-        scorer.score(load)
+    replay_in_loads(read_table(spark, data_dir, "observations"), scorer.score)
     counts = scorer.predictions.read().groupBy("day", "prediction").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
 

@@ -13,19 +13,22 @@ from classmill.plans.steps import job_folder
 from classmill.sources.catalog import Catalog, StoredCatalog
 from classmill.sources.quarantine import read_accepted
 from classmill.sources.tables import FEATURES, LABEL, MEASUREMENTS, read_table
+from classmill.storage import exists
 from classmill.streaming import learning, monitoring, serving
-from classmill.streaming.replay import Replay
-from classmill.streaming.runtime import output_path
+from classmill.streaming.replay import replay_unbroken, replay_with_restart
+from classmill.streaming.runtime import checkpoint_path, output_path
 
 TRAINING_BATCHES = 4
 
 
 def serve_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each arriving request once, with its service's model or with an error."""
-    folder = job_folder(spark, output_dir, "serve_request_stream")
+    folder = _new_folder(spark, output_dir, "serve_request_stream")
     routes = Catalog.read(spark, data_dir).routes()
-    replay = _replay(spark, data_dir, folder, "scoring_requests")
-    replay.run_with_restart(lambda requests: serving.serve_requests(requests, lambda: routes, FEATURES, folder))
+    replay_with_restart(
+        [read_table(spark, data_dir, "scoring_requests")],
+        lambda requests: serving.serve_requests(requests, lambda: routes, FEATURES, folder),
+    )
     return serving.response_table(spark, folder).read().select("request_id", "response", "error")
 
 
@@ -34,77 +37,90 @@ def serve_with_live_model_swap(spark: SparkSession, data_dir: str, output_dir: s
 
     The rollout comes between two deliveries. Each response names the `model_id` that gave it.
     """
-    folder = job_folder(spark, output_dir, "serve_with_live_model_swap")
+    folder = _new_folder(spark, output_dir, "serve_with_live_model_swap")
     catalog, live = Catalog.read(spark, data_dir), StoredCatalog(spark, f"{folder}/catalog")
-    replay, _ = run_together(
-        spark, lambda: _replay(spark, data_dir, folder, "scoring_requests"), lambda: live.take_over(catalog.in_use())
-    )
-    outdated = catalog.upgrades().table.where("model_id != candidate_id")
-    moves = outdated.selectExpr("service_name", "candidate_id AS model_id")
-    replay.run_unbroken(
+    upgrades, _ = run_together(spark, catalog.upgrades, lambda: live.take_over(catalog.in_use()))
+    moves = upgrades.table.where("model_id != candidate_id").selectExpr("service_name", "candidate_id AS model_id")
+    replay_unbroken(
+        [read_table(spark, data_dir, "scoring_requests")],
         lambda requests: serving.serve_requests(requests, serving.follow(live), FEATURES, folder),
-        between=lambda: live.take_over(Catalog(catalog.versions, moves).in_use()),
+        midway=lambda: live.take_over(Catalog(catalog.versions, moves).in_use()),
     )
     return serving.response_table(spark, folder).read()
 
 
 def stream_score_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each arriving observation the newest model's prediction and its probability, once."""
-    folder = job_folder(spark, output_dir, "stream_score_observations")
+    folder = _new_folder(spark, output_dir, "stream_score_observations")
     model = Catalog.read(spark, data_dir).newest().model
-    replay = _replay(spark, data_dir, folder, "observations")
-    replay.run_with_restart(lambda rows: serving.score_rows(rows, "observation_id", model, folder))
+    replay_with_restart(
+        [read_table(spark, data_dir, "observations")],
+        lambda rows: serving.score_rows(rows, "observation_id", model, folder),
+    )
     return read_accepted(spark, output_path(folder), "observation_id bigint, prediction bigint, probability double")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse arriving lines of labelled uploads into a labelled table, leaving out the unusable ones."""
-    folder = job_folder(spark, output_dir, "stream_csv_ingest")
-    replay = _replay(spark, data_dir, folder, "csv_lines")
-    replay.run_with_restart(lambda lines: serving.ingest_labelled_lines(lines, FEATURES, LABEL, folder))
+    folder = _new_folder(spark, output_dir, "stream_csv_ingest")
+    replay_with_restart(
+        [read_table(spark, data_dir, "csv_lines")],
+        lambda lines: serving.ingest_labelled_lines(lines, FEATURES, LABEL, folder),
+    )
     schema = f"upload_id bigint, line_no bigint, {MEASUREMENTS}, {LABEL} bigint"
     return read_accepted(spark, output_path(folder), schema)
 
 
 def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each classifier's confusion counts up to date as its label pairs arrive."""
-    folder = job_folder(spark, output_dir, "stream_confusion_matrix")
-    replay = _replay(spark, data_dir, folder, "label_pairs")
-    replay.run_with_restart(lambda pairs: monitoring.track_confusion(pairs, folder))
+    folder = _new_folder(spark, output_dir, "stream_confusion_matrix")
+    replay_with_restart(
+        [read_table(spark, data_dir, "label_pairs")],
+        lambda pairs: monitoring.track_confusion(pairs, folder),
+    )
     return monitoring.confusion_table(spark, folder).read()
 
 
 def stream_scaler_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each feature's missing count, mean and scale up to date as specimens arrive."""
-    folder = job_folder(spark, output_dir, "stream_scaler_statistics")
-    replay = _replay(spark, data_dir, folder, "specimens")
-    replay.run_with_restart(lambda rows: monitoring.track_scaler(rows, FEATURES, LABEL, folder))
+    folder = _new_folder(spark, output_dir, "stream_scaler_statistics")
+    replay_with_restart(
+        [read_table(spark, data_dir, "specimens")],
+        lambda rows: monitoring.track_scaler(rows, FEATURES, LABEL, folder),
+    )
     return monitoring.scaler_statistics(spark, FEATURES, folder).drop("n_rows")
 
 
 def stream_delayed_label_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track the newest model's daily accuracy against the labels given within a week of each observation."""
-    folder = job_folder(spark, output_dir, "stream_delayed_label_accuracy")
+    folder = _new_folder(spark, output_dir, "stream_delayed_label_accuracy")
     model = Catalog.read(spark, data_dir).newest().model
-    replay = _replay(spark, data_dir, folder, "observations", "identifications")
-    replay.run_with_restart(lambda rows, labels: monitoring.track_delayed_accuracy(rows, labels, model, folder))
+    replay_with_restart(
+        [read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "identifications")],
+        lambda rows, labels: monitoring.track_delayed_accuracy(rows, labels, model, folder),
+    )
     daily = monitoring.daily_accuracy_table(spark, folder).read()
     return daily.withColumn("accuracy", F.col("n_correct") / F.col("n"))
 
 
 def stream_request_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count requests, invalid bodies and instances per service and UTC hour as requests arrive."""
-    folder = job_folder(spark, output_dir, "stream_request_health")
-    replay = _replay(spark, data_dir, folder, "scoring_requests")
-    replay.run_with_restart(lambda requests: monitoring.track_request_health(requests, len(FEATURES), folder))
+    folder = _new_folder(spark, output_dir, "stream_request_health")
+    replay_with_restart(
+        [read_table(spark, data_dir, "scoring_requests")],
+        lambda requests: monitoring.track_request_health(requests, len(FEATURES), folder),
+    )
     return monitoring.request_health_table(spark, folder).read()
 
 
 def stream_incremental_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the specimens batch by batch; return the final model's coefficients for raw features."""
-    folder = job_folder(spark, output_dir, "stream_incremental_training")
-    replay = _replay(spark, data_dir, folder, "specimens", n_deliveries=TRAINING_BATCHES)
-    replay.run_with_restart(lambda rows: learning.learn_incrementally(rows, FEATURES, LABEL, folder))
+    folder = _new_folder(spark, output_dir, "stream_incremental_training")
+    replay_with_restart(
+        [read_table(spark, data_dir, "specimens")],
+        lambda rows: learning.learn_incrementally(rows, FEATURES, LABEL, folder),
+        TRAINING_BATCHES,
+    )
     fit = learning.latest_fit(spark, folder)
     if fit.model:
         coefficients = fit.model.rescaled(Scaler.identity(FEATURES)).coefficients(every_class=True)
@@ -114,5 +130,9 @@ def stream_incremental_training(spark: SparkSession, data_dir: str, output_dir:
     return local_frame(spark, rows, "label bigint, term string, weight double, n_seen bigint")
 
 
-def _replay(spark: SparkSession, data_dir: str, folder: str, *tables: str, n_deliveries: int = 2) -> Replay:
-    return Replay([read_table(spark, data_dir, name) for name in tables], f"{folder}/replay", n_deliveries)
+def _new_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """A second replay into the same folder would look like new rows to the stream, so it is refused."""
+    folder = job_folder(spark, output_dir, job)
+    if exists(spark, checkpoint_path(folder)):
+        raise FileExistsError(f"{folder} already holds a replay")
+    return folder

@@ -1,7 +1,7 @@
 """Folders and small files on any file system that Spark is configured for.
 
 Paths are plain strings or URIs (`file:`, `hdfs:`, `s3a:`, `gs:`); credentials belong in the Hadoop
-configuration. Nothing here replaces or deletes what is already stored.
+configuration. Nothing here replaces a stored file, and only a run's own scratch folders are removed.
 """
 
 import json
@@ -42,6 +42,17 @@ def fresh_folder(spark: SparkSession, stem: str) -> str:
     return f"{shared_folder(spark)}/{fresh_name(stem)}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, stem: str) -> Iterator[str]:
+    """A `fresh_folder` that is removed again when the block ends."""
+    folder = fresh_folder(spark, stem)
+    try:
+        yield folder
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write `df` as Parquet, by default into the shared folder, and return the stored rows.
 

@@ -1,19 +1,46 @@
-"""A stream job that keeps a classifier up to date without reading any row twice."""
+"""A stream job that keeps a classifier up to date without going back to earlier batches."""
 
 from collections.abc import Sequence
 from dataclasses import astuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from classmill.frames import run_together
 from classmill.functions.sql import column
 from classmill.functions.values import all_finite
 from classmill.operators.scaling import Moments, feature_moments, scaler_of
 from classmill.sources.model_store import load_model, save_model
-from classmill.storage import exists, last_number, numbered_path, read_json, staged, store, write_json
-from classmill.streaming.runtime import checkpoint_path, drain, output_path
+from classmill.storage import last_number, numbered_path, read_json, staged, store, write_json
+from classmill.streaming.runtime import checkpoint_path, output_path
 from classmill.training import Candidate, Fit, fit_candidates
-from classmill.training.summary import WEIGHT, condense
+from classmill.training.summary import WEIGHT, bulk_moments, condense
+
+
+class _Progress(NamedTuple):
+    """What is known after a batch, beside the summary: per feature, the exact and the bulk moments."""
+
+    fit: Fit
+    exact: list[Moments]
+    bulk: list[Moments]
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "_Progress":
+        stored = read_json(spark, f"{folder}/statistics.json")
+        class_counts = dict(stored["class_counts"])
+        fit = Fit(load_model(spark, folder) if len(class_counts) > 1 else None, class_counts)
+        return cls(fit, [Moments(*m) for m in stored["exact"]], [Moments(*m) for m in stored["bulk"]])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        statistics = {
+            "class_counts": list(self.fit.class_counts.items()),
+            "exact": [astuple(moments) for moments in self.exact],
+            "bulk": [astuple(moments) for moments in self.bulk],
+        }
+        write_json(spark, f"{folder}/statistics.json", statistics)
+        if self.fit.model:
+            save_model(spark, self.fit.model, folder)
 
 
 def learn_incrementally(rows: DataFrame, features: Sequence[str], label: str, folder: str) -> DataStreamWriter:
@@ -26,25 +53,24 @@ def learn_incrementally(rows: DataFrame, features: Sequence[str], label: str, fo
     spark = rows.sparkSession
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        if exists(spark, _batch_folder(folder, batch_id)):
-            drain(batch)
+        if batch_id < _n_learned(spark, folder):
             return
-        moments = feature_moments(batch, features)
-        summary = model = None
+        nothing = [Moments()] * len(features)
+        before, summary = _Progress(Fit(None, {}), nothing, nothing), None
         if batch_id:
-            previous = _batch_folder(folder, batch_id - 1)
-            earlier = read_json(spark, f"{previous}/statistics.json")["moments"]
-            moments = [new + Moments(*old) for new, old in zip(moments, earlier)]
-            summary, model = spark.read.parquet(f"{previous}/summary"), _read_fit(spark, previous).model
-
-        scaler = scaler_of(features, moments)
-        with staged(spark, _batch_folder(folder, batch_id)) as staging:
-            summary = store(condense(batch, summary, scaler, label), f"{staging}/summary")
-            (fit,) = fit_candidates(summary, label, [Candidate(scaler, start=model)], weight=WEIGHT)
-            statistics = {"moments": [astuple(m) for m in moments], "class_counts": list(fit.class_counts.items())}
-            write_json(spark, f"{staging}/statistics.json", statistics)
-            if fit.model:
-                save_model(spark, fit.model, staging)
+            previous = _batch_folder(folder, batch_id)
+            before, summary = _Progress.load(spark, previous), spark.read.parquet(f"{previous}/summary")
+
+        exact, bulk = run_together(
+            spark, lambda: feature_moments(batch, features), lambda: bulk_moments(batch, features)
+        )
+        exact = [old + new for old, new in zip(before.exact, exact)]
+        bulk = [old + new for old, new in zip(before.bulk, bulk)]
+        with staged(spark, _batch_folder(folder, batch_id + 1)) as staging:
+            summary = store(condense(batch, summary, scaler_of(features, bulk), label), f"{staging}/summary")
+            candidate = Candidate(scaler_of(features, exact), start=before.fit.model)
+            (fit,) = fit_candidates(summary, label, [candidate], weight=WEIGHT)
+            _Progress(fit, exact, bulk).save(spark, staging)
 
     usable = rows.where(all_finite(features) & column(label).isNotNull())
     return usable.writeStream.foreachBatch(learn).option("checkpointLocation", checkpoint_path(folder))
@@ -52,14 +78,14 @@ def learn_incrementally(rows: DataFrame, features: Sequence[str], label: str, fo
 
 def latest_fit(spark: SparkSession, folder: str) -> Fit:
     """What `learn_incrementally` has learned so far. There is no model until two classes were seen."""
-    n_batches = last_number(spark, output_path(folder), "batch")
-    return _read_fit(spark, _batch_folder(folder, n_batches - 1)) if n_batches else Fit(None, {})
+    n_batches = _n_learned(spark, folder)
+    return _Progress.load(spark, _batch_folder(folder, n_batches)).fit if n_batches else Fit(None, {})
 
 
-def _read_fit(spark: SparkSession, batch_folder: str) -> Fit:
-    class_counts = dict(read_json(spark, f"{batch_folder}/statistics.json")["class_counts"])
-    return Fit(load_model(spark, batch_folder) if len(class_counts) > 1 else None, class_counts)
+def _n_learned(spark: SparkSession, folder: str) -> int:
+    return last_number(spark, output_path(folder), "batch")
 
 
-def _batch_folder(folder: str, batch_id: int) -> str:
-    return numbered_path(output_path(folder), "batch", batch_id + 1)
+def _batch_folder(folder: str, n_batches: int) -> str:
+    """Where the state after `n_batches` batches lies."""
+    return numbered_path(output_path(folder), "batch", n_batches)

@@ -1,69 +1,68 @@
-"""Feeding stored tables to a stream or incremental job in parts: to backfill it, or to rehearse it."""
+"""Feeding stored tables to a stream or incremental job in parts: to backfill it, or to rehearse it.
+
+All rows are fed, unchanged, but dealt out like a pack of cards. That is the hardest order of
+arrival: every part spans all times, and the copies of a row are torn apart.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from classmill.storage import fresh_folder, make_folder, move, size_in_bytes
+from classmill.frames import run_together
+from classmill.storage import make_folder, move, scratch_folder, size_in_bytes
 from classmill.streaming.runtime import session_settings, start
 
 # Both in bytes of Parquet input. Below the second, state is small enough to stay on the heap.
 BYTES_PER_STATE_PARTITION = 256 << 20
 HEAP_BYTES_PER_CORE = 8 << 20
 
+# Takes one streaming DataFrame per table.
+StreamJob = Callable[..., DataStreamWriter]
 
-def deal(df: DataFrame, folder: str, n_parts: int) -> list[str]:
-    """Deal all rows, unchanged, into Parquet folders like a pack of cards; return the folders.
 
-    That is the hardest order of arrival: every part spans all times, and copies are torn apart.
-    """
-    part = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n_parts))
-    df.withColumn("part", part).write.partitionBy("part").parquet(folder)
-    paths = [f"{folder}/part={number}" for number in range(n_parts)]
-    for path in paths:
-        make_folder(df.sparkSession, path)
-    return paths
+def replay_in_loads(table: DataFrame, apply: Callable[[DataFrame], None], n_loads: int = 3) -> None:
+    """Hand a table to `apply` in `n_loads` loads, and then the first load again, as a retry would."""
+    spark = table.sparkSession
+    with scratch_folder(spark, "loads") as folder:
+        paths = _deal(table, folder, n_loads)
+        for path in (*paths, paths[0]):
+            apply(spark.read.schema(table.schema).parquet(path))
 
 
-def loads_with_retry(df: DataFrame, n_loads: int = 3) -> list[DataFrame]:
-    """A table as `n_loads` loads, followed by the first of them once more."""
-    spark = df.sparkSession
-    loads = [spark.read.schema(df.schema).parquet(path) for path in deal(df, fresh_folder(spark, "loads"), n_loads)]
-    return [*loads, loads[0]]
+def replay_with_restart(tables: Sequence[DataFrame], job: StreamJob, n_deliveries: int = 2) -> None:
+    """Stop the job after half of the deliveries, and finish with a new query on its checkpoint."""
+    with scratch_folder(tables[0].sparkSession, "replay") as folder:
+        inboxes = _Inboxes(tables, folder, n_deliveries)
+        inboxes.run(job, range(n_deliveries // 2))
+        inboxes.run(job, range(n_deliveries // 2, n_deliveries))
 
 
-class Replay:
-    """Turns tables into file streams whose rows arrive in `n_deliveries` steps.
+def replay_unbroken(tables: Sequence[DataFrame], job: StreamJob, midway: Callable[[], None]) -> None:
+    """Keep one query running through two deliveries, and call `midway` between them."""
+    with scratch_folder(tables[0].sparkSession, "replay") as folder:
+        _Inboxes(tables, folder, 2).run(job, range(2), midway)
 
-    A *job* here is a function from these streams, one per table, to a `DataStreamWriter`.
-    """
 
-    def __init__(self, tables: Sequence[DataFrame], folder: str, n_deliveries: int = 2):
-        self._spark = tables[0].sparkSession
-        self._n_deliveries = n_deliveries
+class _Inboxes:
+    """A folder per table that is read as a file stream, and the deliveries that wait to go into it."""
+
+    def __init__(self, tables: Sequence[DataFrame], folder: str, n_deliveries: int):
+        self._spark = spark = tables[0].sparkSession
         self._inboxes = [f"{folder}/inbox-{i}" for i in range(len(tables))]
-        self._parts = [deal(table, f"{folder}/waiting-{i}", n_deliveries) for i, table in enumerate(tables)]
+        self._waiting = run_together(
+            spark, *(partial(_deal, table, f"{folder}/waiting-{i}", n_deliveries) for i, table in enumerate(tables))
+        )
+        self._n_bytes = size_in_bytes(spark, folder)
         self._streams = []
         for table, inbox in zip(tables, self._inboxes):
-            make_folder(self._spark, inbox)
-            self._streams.append(self._spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
-        self._n_bytes = size_in_bytes(self._spark, folder)
-
-    def run_with_restart(self, job: Callable[..., DataStreamWriter]) -> None:
-        """Stop the job after half of the deliveries, and finish with a new query on its checkpoint."""
-        half = self._n_deliveries // 2
-        self._run(job, range(half))
-        self._run(job, range(half, self._n_deliveries))
-
-    def run_unbroken(self, job: Callable[..., DataStreamWriter], between: Callable[[], None]) -> None:
-        """Keep one query running throughout, and call `between` between deliveries."""
-        self._run(job, range(self._n_deliveries), between)
-
-    def _run(
-        self, job: Callable[..., DataStreamWriter], deliveries: range, between: Callable[[], None] = lambda: None
-    ) -> None:
+            make_folder(spark, inbox)
+            self._streams.append(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
+
+    def run(self, job: StreamJob, deliveries: range, between: Callable[[], None] = lambda: None) -> None:
+        """Start the job, let it take `deliveries` one batch each, and stop it."""
         self._deliver(deliveries[0])
         query = self._start(job(*self._streams))
         try:
@@ -83,5 +82,15 @@ class Replay:
             return writer.start() if self._n_bytes < cores * HEAP_BYTES_PER_CORE else start(self._spark, writer)
 
     def _deliver(self, delivery: int) -> None:
-        for parts, inbox in zip(self._parts, self._inboxes):
+        for parts, inbox in zip(self._waiting, self._inboxes):
             move(self._spark, parts[delivery], f"{inbox}/delivery-{delivery}")
+
+
+def _deal(df: DataFrame, folder: str, n_parts: int) -> list[str]:
+    """Write the rows to `n_parts` Parquet folders in turn, in one scan; return the folders."""
+    part = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n_parts))
+    df.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    paths = [f"{folder}/part={number}" for number in range(n_parts)]
+    for path in paths:
+        make_folder(df.sparkSession, path)
+    return paths

@@ -8,29 +8,47 @@ The number of cells levels off as rows accumulate, but rises steeply with the nu
 this suits models with a handful of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.sql import column, quoted
 from classmill.model import Scaler
-from classmill.operators.scaling import z_score_sql
+from classmill.operators.features import feature_vector
+from classmill.operators.scaling import Moments, z_score_sql
 
 WEIGHT = "n_rows"
 CELLS_PER_DEVIATION = 4
 
 
-def condense(rows: DataFrame, earlier: DataFrame | None, scaler: Scaler, label: str) -> DataFrame:
+def bulk_moments(rows: DataFrame, features: Sequence[str]) -> list[Moments]:
+    """Like `feature_moments`, but from quantiles, so that outliers cannot coarsen a grid laid by them.
+
+    The centre is the median and the deviation half the width of the middle 68%. Where those values
+    are all equal, it is half the range.
+    """
+    values = rows.select(F.posexplode(feature_vector(features)).alias("position", "x"))
+    quantiles = F.percentile_approx("x", [0.0, 0.16, 0.5, 0.84, 1.0], accuracy=200)
+    statistics = values.groupBy("position").agg(F.count("x"), quantiles)
+    moments = [Moments()] * len(features)
+    for position, n, (least, low, median, high, most) in statistics.collect():
+        moments[position] = Moments(n, median, (high - low or most - least) / 2)
+    return moments
+
+
+def condense(rows: DataFrame, earlier: DataFrame | None, grid: Scaler, label: str) -> DataFrame:
     """Merge new rows into an earlier summary, giving (label, features, `WEIGHT`).
 
-    Cells are a quarter of a deviation wide near the mean and widen logarithmically towards the
+    Cells are a quarter of `grid`'s scale wide near its mean and widen logarithmically towards the
     tails, so outliers add few of them.
     """
-    points = rows.select(*map(quoted, (label, *scaler.features)), F.lit(1).cast("bigint").alias(WEIGHT))
+    points = rows.select(*map(quoted, (label, *grid.features)), F.lit(1).cast("bigint").alias(WEIGHT))
     if earlier is not None:
         points = points.unionByName(earlier)
     cell = {
         f"_cell{i}": F.expr(f"floor({CELLS_PER_DEVIATION} * asinh({z_score_sql(*feature)}))")
-        for i, feature in enumerate(scaler)
+        for i, feature in enumerate(grid)
     }
-    means = [F.expr(f"sum({quoted(name)} * {WEIGHT}) / sum({WEIGHT})").alias(name) for name in scaler.features]
+    means = [F.expr(f"sum({quoted(name)} * {WEIGHT}) / sum({WEIGHT})").alias(name) for name in grid.features]
     return points.withColumns(cell).groupBy(column(label), *cell).agg(*means, F.sum(WEIGHT).alias(WEIGHT)).drop(*cell)

@@ -9,9 +9,9 @@ import pytest
 from classmill.plans import datasets, evaluation, preparation, quality, reports, scoring, serving, uploads
 
 
-def plan(df) -> str:
+def plan(df, mode="simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue()
 
 
@@ -54,7 +54,7 @@ def test_no_cross_join_no_single_partition_and_no_needless_shuffle(spark, sample
     ],
 )
 def test_each_body_is_parsed_once(spark, sample_dir, job):
-    assert plan(job(spark, sample_dir)).count('concat({"parts":[') == 1
+    assert plan(job(spark, sample_dir), "formatted").count("from_json(") == 1
 
 
 def test_the_worst_errors_are_chosen_before_the_shuffle_from_pruned_and_filtered_columns(spark, sample_dir):

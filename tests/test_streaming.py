@@ -108,6 +108,20 @@ def test_learning_is_not_misled_by_batches_of_one_class_each(spark, tmp_path):
     assert spark.read.parquet(str(max(tmp_path.glob("output/batch=*")) / "summary")).count() < len(rows) / 10
 
 
+def test_learning_is_not_blunted_by_outliers(spark, tmp_path):
+    random = np.random.default_rng(6)
+    y = random.integers(2, size=40_000)
+    x = random.normal(np.array([(-1, 0), (1, 0.5)])[y])
+    x[::100, 0] = (2 * y[::100] - 1) * 300
+    rows = local_frame(spark, zip(*x.T.tolist(), y.tolist()), "a double, b double, y bigint")
+    job = partial(learning.learn_incrementally, features=["a", "b"], label="y", folder=str(tmp_path))
+    replay.replay_with_restart([rows], job)
+
+    model = learning.latest_fit(spark, str(tmp_path)).model.rescaled(Scaler.identity(["a", "b"]))
+    full_loss = solve(standardized(x), y).log_loss(standardized(x), y)
+    assert Solution(np.array(model.classes), model.matrix).log_loss(x, y) <= full_loss + 0.002
+
+
 def test_an_output_that_belongs_to_another_checkpoint_is_refused(spark, tmp_path):
     table = monitoring.confusion_table(spark, str(tmp_path))
     for _ in range(2):
@@ -117,7 +131,10 @@ def test_an_output_that_belongs_to_another_checkpoint_is_refused(spark, tmp_path
         feed(spark, tmp_path, SCHEMAS["label_pairs"], [(1, 1, START, 0, 0)], job)
 
 
-def test_a_replay_leaves_the_session_as_it_was(spark, awkward_dir):
+def test_a_replay_cleans_up_after_itself_and_is_not_repeated_by_accident(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
-    streams.stream_confusion_matrix(spark, awkward_dir)
+    streams.stream_confusion_matrix(spark, awkward_dir, str(tmp_path))
     assert (spark.conf.getAll, spark.streams.active) == (before, [])
+    assert not list(Path(before["spark.checkpoint.dir"]).glob("replay-*"))
+    with pytest.raises(FileExistsError):
+        streams.stream_confusion_matrix(spark, awkward_dir, str(tmp_path))
