@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -62,19 +63,22 @@ def preprocess(
     """Drop incomplete rows, fit the scaler and find the split, without shuffling any row.
 
     Every column but the key, which must be unique, and the label is a feature. With
-    `scale_on="train"` the test rows have no influence on the scaler.
+    `scale_on="train"` the test rows have no influence on the scaler. An infinite feature or an empty
+    train side raises `DataError`.
     """
     if scale_on not in ("all", "train"):
         raise ValueError(f"scale_on must be 'all' or 'train', not {scale_on!r}")
     features = feature_columns(df, key, label)
     rows = drop_missing(df, [*features, label])
+    splitting = partial(find_split, rows, key, test_size, seed)
     if scale_on == "all":
-        scaler, split = run_together(
-            df.sparkSession, lambda: fit_scaler(rows, features), lambda: find_split(rows, key, test_size, seed)
-        )
+        scaler, split = run_together(df.sparkSession, partial(fit_scaler, rows, features), splitting)
     else:
-        if n_infinite := rows.where(any_infinite(features)).count():
-            raise DataError(f"{n_infinite} rows have infinite features")
-        split = find_split(rows, key, test_size, seed)
+        _, split = run_together(df.sparkSession, partial(_require_finite, rows, features), splitting)
         scaler = fit_scaler(rows.where(~split.is_test), features)
     return Prepared(rows, tuple(key), label, scaler, split.require_train_rows())
+
+
+def _require_finite(rows: DataFrame, features: Sequence[str]) -> None:
+    if n_infinite := rows.where(any_infinite(features)).count():
+        raise DataError(f"{n_infinite} rows have infinite features")

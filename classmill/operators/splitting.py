@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.errors import DataError
+from classmill.frames import run_together
 from classmill.functions.sql import column, quoted
 from classmill.functions.values import any_missing
 from classmill.operators.shuffling import SEED, Cuts, bound_for_share, draw, find_cuts
@@ -71,8 +72,10 @@ def require_unique_key(df: DataFrame, key: Sequence[str]) -> None:
 
 def train_test_split(df: DataFrame, key: Sequence[str], test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
     """Add `split`: 'test' for exactly ceil(test_size * n) rows, 'train' for the others."""
-    require_unique_key(df, key)
-    return df.withColumn("split", find_split(df, key, test_size, seed).require_train_rows().side())
+    _, split = run_together(
+        df.sparkSession, lambda: require_unique_key(df, key), lambda: find_split(df, key, test_size, seed)
+    )
+    return df.withColumn("split", split.require_train_rows().side())
 
 
 def stable_split(df: DataFrame, key: Sequence[str], test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:

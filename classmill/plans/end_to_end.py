@@ -7,21 +7,26 @@ from classmill.frames import run_together
 from classmill.operators.prediction import predict
 from classmill.operators.requests import explode_instances
 from classmill.plans.inputs import SCAN_KEY, SPECIMEN_KEY, prepared_specimens, valid_requests
-from classmill.plans.steps import DEFAULT_PREFIX, job_folder, release_model, store_base
+from classmill.plans.steps import DEFAULT_PREFIX, job_folder, store_base, train_and_release
 from classmill.plans.workflow import MatrixInput, TableInput, WorkflowRun, run_workflow
 from classmill.sources.model_store import list_versions, load_model
 from classmill.sources.tables import FEATURES, LABEL, table_path
 from classmill.storage import store
-from classmill.training import fit_logistic_regression
 
 
-def run_training_workflow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_training_workflow(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_uri: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
     """Run the whole workflow on the specimens and return the published model's hold-out report.
 
     One row of (entry, precision, recall, f1, support) for each label, the accuracy and both averages.
     """
     folder = job_folder(spark, output_dir, "run_training_workflow")
-    return run_workflow(spark, _specimens(data_dir), store_base(folder), DEFAULT_PREFIX, folder).report()
+    return run_workflow(spark, _specimens(data_dir), base_uri or store_base(folder), prefix, folder).report()
 
 
 def resume_training_workflow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +59,8 @@ def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def train() -> str:
         prepared = prepared_specimens(spark, data_dir)
-        return release_model(spark, fit_logistic_regression(prepared.train, prepared.scaler, LABEL).model, folder)
+        _, published = train_and_release(prepared.train, prepared.scaler, LABEL, folder)
+        return published
 
     uri, requests = run_together(spark, train, lambda: valid_requests(spark, data_dir, folder))
     model = load_model(spark, uri)

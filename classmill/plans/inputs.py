@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.frames import run_together
-from classmill.functions.values import all_finite, defect
+from classmill.functions.values import all_finite
 from classmill.operators.features import load_labeled_table
-from classmill.operators.pairing import PAIRED, attach_labels, latest_per_key
+from classmill.operators.pairing import latest_per_key
 from classmill.operators.preprocessing import Prepared, preprocess
 from classmill.operators.profiling import drop_missing
 from classmill.operators.requests import validate_requests
-from classmill.plans.steps import report_profile
+from classmill.plans.steps import pair_datasets, report_profile
 from classmill.sources.quarantine import REASON, set_aside
 from classmill.sources.tables import FEATURES, LABEL, read_feature_names, read_table, table_path
 
@@ -61,12 +61,10 @@ def labelled_observations(spark: SparkSession, data_dir: str, folder: str) -> Da
     """Each usable observation with its latest label; unpaired and unusable rows are quarantined."""
     observations = read_table(spark, data_dir, "observations").select(*OBSERVATION_KEY, *FEATURES)
     identifications = read_table(spark, data_dir, "identifications")
-    labels = latest_identifications(identifications).select(*OBSERVATION_KEY, LABEL)
-    pairs = attach_labels(observations.dropDuplicates(list(OBSERVATION_KEY)), labels, OBSERVATION_KEY)
-    reason = F.coalesce(F.nullif("status", F.lit(PAIRED)), defect(FEATURES, LABEL))
+    features, labels = observations.dropDuplicates(list(OBSERVATION_KEY)), latest_identifications(identifications)
     usable, _, _ = run_together(
         spark,
-        lambda: set_aside(pairs.select(*OBSERVATION_KEY, *FEATURES, LABEL, reason.alias(REASON)), f"{folder}/pairs"),
+        lambda: pair_datasets(features, labels, OBSERVATION_KEY, LABEL, folder),
         lambda: report_profile(observations, FEATURES, f"{folder}/features_profile.json"),
         lambda: report_profile(identifications, [LABEL], f"{folder}/labels_profile.json"),
     )

@@ -1,7 +1,6 @@
 """Jobs that fit, publish and promote models. Coefficients come as rows of (label, term, weight)."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +18,9 @@ from classmill.plans.inputs import (
     prepared_specimens,
     scorable_specimens,
 )
-from classmill.plans.steps import DEFAULT_PREFIX, coefficient_table, job_folder, release_model, store_base
+from classmill.plans.steps import DEFAULT_PREFIX, coefficient_table, job_folder, store_base, train_and_release
 from classmill.sources.catalog import Catalog, ModelVersion, StoredCatalog
-from classmill.sources.model_store import load_model, publish_model, recorded_uri, version_path, write_model_metadata
+from classmill.sources.model_store import load_model, publish_model, recorded_uri, version_path
 from classmill.sources.tables import FEATURES, LABEL
 from classmill.storage import store
 from classmill.training import fit_logistic_regression, fit_per_group, trace_fit
@@ -33,12 +32,22 @@ POSITIVE_CLASS = 2
 PROMOTION_MARGIN = Fraction(2, 100)
 
 
-def train_and_publish_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit on the unscaled observations and their latest labels, publish, and return the model as reloaded."""
+def train_and_publish_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_uri: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """Fit on the unscaled observations and their latest labels, publish, and return the model as reloaded.
+
+    `model_path` is the new version's URI relative to the base of the store.
+    """
     folder = job_folder(spark, output_dir, "train_and_publish_model")
-    fit = fit_logistic_regression(labelled_observations(spark, data_dir, folder), Scaler.identity(FEATURES), LABEL)
-    uri = release_model(spark, fit.model, folder)
-    model_path = uri.removeprefix(f"{store_base(folder)}/")
+    base_uri = base_uri or store_base(folder)
+    rows = labelled_observations(spark, data_dir, folder)
+    fit, uri = train_and_release(rows, Scaler.identity(FEATURES), LABEL, folder, base_uri, prefix)
+    model_path = uri.removeprefix(base_uri).lstrip("/")
     coefficients = coefficient_table(spark, load_model(spark, uri))
     return coefficients.withColumns({"n_train": F.lit(fit.n_rows).cast("bigint"), "model_path": F.lit(model_path)})
 
@@ -75,8 +84,8 @@ def warm_start_refit(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = job_folder(spark, output_dir, "warm_start_refit")
     old = Catalog.read(spark, data_dir).newest()
-    fit = fit_logistic_regression(scorable_specimens(spark, data_dir), old.model.scaler, LABEL, start=old.model)
-    release_model(spark, fit.model, folder, old.prefix)
+    rows = scorable_specimens(spark, data_dir)
+    fit, _ = train_and_release(rows, old.model.scaler, LABEL, folder, prefix=old.prefix, start=old.model)
     before = {(label, term): weight for label, term, weight in old.model.coefficients(every_class=True)}
     rows = [(label, term, before.get((label, term)), weight) for label, term, weight in fit.model.coefficients()]
     return local_frame(spark, rows, "label bigint, term string, old_weight double, weight double")
@@ -121,15 +130,14 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = job_folder(spark, output_dir, "retrain_and_promote")
     catalog, copy = Catalog.read(spark, data_dir), StoredCatalog(spark, f"{folder}/catalog")
     prepared, served = run_together(spark, lambda: prepared_specimens(spark, data_dir), catalog.in_use().oldest_first)
-    fit, _ = run_together(
-        spark, lambda: fit_logistic_regression(prepared.train, prepared.scaler, LABEL), lambda: copy.take_over(catalog)
+    (fit, _), _ = run_together(
+        spark,
+        lambda: train_and_release(prepared.train, prepared.scaler, LABEL, folder),
+        lambda: copy.take_over(catalog),
     )
-    now = datetime.now(timezone.utc)
-    write_model_metadata(spark, publish_model(spark, fit.model, store_base(folder), DEFAULT_PREFIX, now), folder)
-
     new_id, verdicts = run_together(
         spark,
-        lambda: copy.add_model(fit.model, DEFAULT_PREFIX, now),
+        lambda: copy.add_model(fit.model, DEFAULT_PREFIX),
         lambda: _verdicts(catalog.services, served, fit.model, prepared.test),
     )
     copy.point(verdicts.where("promoted").select("service_name", F.lit(new_id).alias("model_id")))

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from classmill.frames import local_frame, run_together
 from classmill.functions.sql import quoted
-from classmill.model import Classifier
+from classmill.functions.values import defect
+from classmill.model import Classifier, Scaler
 from classmill.operators.features import feature_columns
 from classmill.operators.metrics import confusion_counts
+from classmill.operators.pairing import PAIRED, attach_labels
 from classmill.operators.prediction import predict
 from classmill.operators.preprocessing import Prepared, preprocess
 from classmill.operators.profiling import profile, profile_parts
 from classmill.sources.csv_files import read_exported_csv, write_csv
 from classmill.sources.metrics_files import write_evaluation
 from classmill.sources.model_store import publish_model, recorded_uri, save_model, save_scaler, write_model_metadata
+from classmill.sources.quarantine import REASON, set_aside
 from classmill.storage import fresh_folder, store, write_json
+from classmill.training import Fit, fit_logistic_regression
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +40,7 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def store_base(folder: str) -> str:
-    """The model store inside a job's folder."""
+    """The model store of a job that is given none: one inside its own folder."""
     return f"{folder}/store"
 
 
@@ -101,11 +105,29 @@ def _store_datasets(prepared: Prepared, folder: str, file_format: FileFormat) ->
     return dict(zip(datasets, stored))
 
 
-def release_model(spark: SparkSession, model: Classifier, folder: str, prefix: str = DEFAULT_PREFIX) -> str:
-    """Save a model as the job's output, publish a copy, and return that copy's URI as recorded."""
-    save_model(spark, model, f"{folder}/model")
-    write_model_metadata(spark, publish_model(spark, model, store_base(folder), prefix), folder)
-    return recorded_uri(spark, folder)
+def pair_datasets(features: DataFrame, labels: DataFrame, key: Sequence[str], label: str, folder: str) -> DataFrame:
+    """Pair separately stored features and labels; unpaired and unusable rows are quarantined."""
+    pairs = attach_labels(features, labels.select(*map(quoted, (*key, label))), key)
+    names = [name for name in features.columns if name not in key]
+    reason = F.coalesce(F.nullif("status", F.lit(PAIRED)), defect(names, label))
+    return set_aside(pairs.select(*map(quoted, (*key, *names, label)), reason.alias(REASON)), f"{folder}/pairs")
+
+
+def train_and_release(
+    rows: DataFrame,
+    scaler: Scaler,
+    label: str,
+    folder: str,
+    base_uri: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    start: Classifier | None = None,
+) -> tuple[Fit, str]:
+    """Fit a model, save it in `folder`, publish a copy, and return that copy's URI as recorded there."""
+    spark = rows.sparkSession
+    fit = fit_logistic_regression(rows, scaler, label, start=start)
+    save_model(spark, fit.model, f"{folder}/model")
+    write_model_metadata(spark, publish_model(spark, fit.model, base_uri or store_base(folder), prefix), folder)
+    return fit, recorded_uri(spark, folder)
 
 
 def evaluate_model(model: Classifier, rows: DataFrame, label: str, folder: str, key: str | None = None) -> DataFrame:

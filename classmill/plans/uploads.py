@@ -12,13 +12,12 @@ from classmill.plans.steps import (
     job_folder,
     preprocess_and_store,
     rejoin_datasets,
-    release_model,
+    train_and_release,
 )
 from classmill.sources.catalog import Catalog
 from classmill.sources.csv_files import read_upload_folder
 from classmill.sources.quarantine import REASON, set_aside, store_checked
 from classmill.sources.tables import FEATURES, LABEL, read_table
-from classmill.training import fit_logistic_regression
 
 LINE_KEY = ("upload_id", "line_no")
 
@@ -63,8 +62,7 @@ def train_from_csv_pairs(spark: SparkSession, data_dir: str, output_dir: str | N
     """Fit and publish a classifier on the unscaled rows of all paired uploads; return its coefficients."""
     folder = job_folder(spark, output_dir, "train_from_csv_pairs")
     rows, _ = _usable_pairs(spark, data_dir, folder)
-    fit = fit_logistic_regression(rows, Scaler.identity(FEATURES), LABEL)
-    release_model(spark, fit.model, folder)
+    fit, _ = train_and_release(rows, Scaler.identity(FEATURES), LABEL, folder)
     return coefficient_table(spark, fit.model).withColumn("n_train", F.lit(fit.n_rows).cast("bigint"))
 
 

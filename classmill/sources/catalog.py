@@ -121,8 +121,9 @@ class StoredCatalog:
         self._versions.insert_absent(catalog.versions, ["model_id"])
         self.point(catalog.services)
 
-    def add_model(self, model: Classifier, prefix: str, published_at: datetime) -> int:
-        """Add a newly trained model and return the id that it was given."""
+    def add_model(self, model: Classifier, prefix: str) -> int:
+        """Add a model with integer classes as its family's newest version; return the id it was given."""
+        published_at = datetime.now(timezone.utc)
         model_id = (self._versions.read().agg(F.max("model_id")).first()[0] or 0) + 1
         record = {"model_id": model_id, "prefix": prefix, "published_at": published_at, **model.to_record()}
         schema = self._versions.schema

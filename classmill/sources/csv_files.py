@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
+from classmill.errors import DataError
+from classmill.frames import union_all
 from classmill.functions.csv_fields import is_missing_sql, type_name_sql, type_rank_sql, value_sql
 from classmill.functions.sql import quoted
-from classmill.storage import last_number, numbered_path, staged
+from classmill.operators.csv_lines import infer_schemas, pair_by_position, parse_fields
+from classmill.storage import last_number, numbered_path, staged, store
 
 # RFC 4180 quoting, with spaces kept as data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -118,3 +121,30 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
         "line_no",
         "line_text",
     )
+
+
+def read_csv_pair(spark: SparkSession, features_file: str, labels_file: str) -> DataFrame:
+    """Two headed, keyless CSV files that belong together by position, as one table keyed by `row_no`.
+
+    Types are inferred. Files of unequal length raise `DataError`, and so do a line with too many
+    fields and a path with several files, whose rows have no defined order.
+    """
+    files = []
+    for kind, path in (("features", features_file), ("labels", labels_file)):
+        lines = read_lines(spark, path)
+        if len(lines.inputFiles()) != 1:
+            raise DataError(f"{path} must be a single file to be paired by position")
+        files.append(lines.selectExpr("0L AS upload_id", f"'{kind}' AS file_kind", "line_no", "line_text"))
+    lines = store(union_all(files))
+    pairs, uploads = pair_by_position(lines)
+    lengths = uploads.first()
+    if lengths.refused:
+        raise DataError(f"{lengths.n_features} feature rows do not pair with {lengths.n_labels} labels")
+
+    columns = sorted(infer_schemas(lines).collect())
+    if any(column.n_rows != lengths.n_features for column in columns):
+        raise DataError("some lines have more fields than their header")
+    for kind, text in (("features", "features_text"), ("labels", "label_text")):
+        types = {column.column_name: column.inferred_type for column in columns if column.file_kind == kind}
+        pairs = parse_fields(pairs, text, types)
+    return pairs.select("row_no", *(quoted(column.column_name) for column in columns))

@@ -82,8 +82,8 @@ def fit_logistic_regression(
 ) -> Fit:
     """Fit a classifier on the raw features of `df`, as standardised by `scaler`.
 
-    `weight` names an integer column that says how many rows each row stands for. Fewer than two classes, a
-    missing label or a feature that is not finite raise `DataError`.
+    `weight` names an integer column that says how many rows each row stands for. Fewer than two
+    classes, a missing label or a feature that is not finite raise `DataError`.
     """
     (fit,) = fit_candidates(df, label, [Candidate(scaler, c, start=start)], weight=weight)
     fit.require_model()

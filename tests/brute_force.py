@@ -24,6 +24,10 @@ class Solution(NamedTuple):
         of_truth = (self.probabilities(x) * (y[:, None] == self.classes)).sum(axis=1)
         return float(-np.log(np.maximum(of_truth, 1e-15)).mean())
 
+    def unclipped_log_loss(self, x: np.ndarray, y: np.ndarray) -> float:
+        scores = _with_ones(x) @ self.matrix.T
+        return float((np.logaddexp.reduce(scores, axis=1) - scores[y[:, None] == self.classes]).mean())
+
     def coefficients(self, names: list[str]) -> list[tuple]:
         rows = list(zip(self.classes.tolist(), self.matrix.tolist()))[1 if len(self.classes) == 2 else 0 :]
         return [(label, term, weight) for label, row in rows for term, weight in zip([*names, "intercept"], row)]

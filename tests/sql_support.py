@@ -40,7 +40,7 @@ def rows_of(table: pa.Table) -> list[tuple]:
 
 def _order(row: tuple) -> tuple:
     """Exact values decide first, so that floating-point noise does not reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
 
 

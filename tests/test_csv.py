@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from classmill.errors import DataError
 from classmill.frames import local_frame
 from classmill.functions.csv_fields import MISSING_TOKENS, whole_number_sql
 from classmill.operators.csv_lines import pair_by_position, parse_fields
@@ -21,6 +22,7 @@ from classmill.sources.csv_files import (
     current_export,
     export_csv,
     read_csv,
+    read_csv_pair,
     read_exported_csv,
     read_upload_folder,
     write_csv,
@@ -109,6 +111,18 @@ def test_files_that_span_many_splits_are_numbered_and_paired_in_order(spark, tmp
         assert sorted(pairs.collect()) == [(12, i, f"{i},0,0,0", str(i)) for i in range(5_000)]
 
 
+def test_a_keyless_pair_of_files_becomes_one_typed_table(spark, tmp_path):
+    files = {"x": "size (cm),n.spots\n1.5,3\n\nNA,4\n", "y": "kind\nlow\nhigh", "short": "k\n1", "wide": "k\n1\n1,2"}
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    table = read_csv_pair(spark, f"{tmp_path}/x.csv", f"{tmp_path}/y.csv")
+    assert table.dtypes == [("row_no", "bigint"), ("size (cm)", "double"), ("n.spots", "bigint"), ("kind", "string")]
+    assert sorted(table.collect()) == [(0, 1.5, 3, "low"), (1, None, 4, "high")]
+    for labels, message in (("short.csv", "do not pair"), ("wide.csv", "more fields"), ("", "single file")):
+        with pytest.raises(DataError, match=message):
+            read_csv_pair(spark, f"{tmp_path}/x.csv", f"{tmp_path}/{labels}")
+
+
 def test_the_block_size_does_not_change_the_pairs(spark, awkward_dir):
     pairs, _ = pair_by_position(read_table(spark, awkward_dir, "csv_lines"), lines_per_block=16)
     assert_matches_sql(pairs, awkward_dir, PAIR_CSV_BY_POSITION)

@@ -255,8 +255,8 @@ def test_stream_incremental_training_stays_close_to_a_full_fit(spark, data_dir,
     learned = Solution(matrix.index.to_numpy(), matrix.to_numpy())
     assert set(result["n_seen"]) == {len(specimens.y)}
     assert list(learned.classes) == sorted(set(specimens.y))
-    full_loss = solve(specimens.x, specimens.y).log_loss(specimens.x, specimens.y)
-    assert learned.log_loss(specimens.raw, specimens.y) <= full_loss + 0.002
+    full_loss = solve(specimens.x, specimens.y).unclipped_log_loss(specimens.x, specimens.y)
+    assert learned.unclipped_log_loss(specimens.raw, specimens.y) <= full_loss + 0.002
 
 
 @pytest.mark.parametrize(

@@ -104,7 +104,7 @@ def test_learning_is_not_misled_by_batches_of_one_class_each(spark, tmp_path):
     fit = learning.latest_fit(spark, str(tmp_path))
     learned = Solution(np.array(fit.model.classes), fit.model.rescaled(Scaler.identity(["a", "b"])).matrix)
     assert fit.class_counts == {0: 3_000, 1: 500, 2: 6_000}
-    assert learned.log_loss(x, y) <= solve(standardized(x), y).log_loss(standardized(x), y) + 0.002
+    assert learned.unclipped_log_loss(x, y) <= solve(standardized(x), y).unclipped_log_loss(standardized(x), y) + 0.002
     assert spark.read.parquet(str(max(tmp_path.glob("output/batch=*")) / "summary")).count() < len(rows) / 10
 
 
@@ -118,8 +118,8 @@ def test_learning_is_not_blunted_by_outliers(spark, tmp_path):
     replay.replay_with_restart([rows], job)
 
     model = learning.latest_fit(spark, str(tmp_path)).model.rescaled(Scaler.identity(["a", "b"]))
-    full_loss = solve(standardized(x), y).log_loss(standardized(x), y)
-    assert Solution(np.array(model.classes), model.matrix).log_loss(x, y) <= full_loss + 0.002
+    full_loss = solve(standardized(x), y).unclipped_log_loss(standardized(x), y)
+    assert Solution(np.array(model.classes), model.matrix).unclipped_log_loss(x, y) <= full_loss + 0.002
 
 
 def test_an_output_that_belongs_to_another_checkpoint_is_refused(spark, tmp_path):
