@@ -6,7 +6,9 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from classmill.operators.metrics import AVERAGES
 from classmill.operators.prediction import predict
 from classmill.plans import (
     datasets,
@@ -113,7 +115,7 @@ def _train(options: argparse.Namespace) -> None:
     settings = Settings(options.test_size, options.seed, options.scale_on, options.c, options.dataset_format)
     run = run_workflow(_session(), source, options.store, options.prefix, options.run_dir, settings, options.stop_after)
     if "evaluate" in run.outputs:
-        run.report().show(1_000, truncate=False)
+        run.report().orderBy(F.col("entry").isin("accuracy", *AVERAGES), "entry").show(1_000, truncate=False)
     if "publish" in run.outputs:
         print(run.model_uri)
 

@@ -20,8 +20,11 @@ from classmill.operators.shuffling import SEED, Cuts, bound_for_share, draw, fin
 from classmill.storage import store
 
 TEST_SIZE = 0.2
+FEW_COPIES = 8
 COPIES_PER_CHUNK = 16_384
 
+_COPIES_PER_TASK = 4_000_000
+
 
 class Split(NamedTuple):
     """The rule of an exact split: a row is a test row if its draw lies below `bound`."""
@@ -89,20 +92,21 @@ def stable_split(df: DataFrame, key: Sequence[str], test_size: float = TEST_SIZE
 def with_content_key(df: DataFrame, name: str, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Add a unique key that depends only on a row's values and on which of its copies it is.
 
-    Identical rows are counted before the shuffle and multiplied again after it. Rows with very
-    many copies are multiplied in chunks that are spread over the cluster.
+    Identical rows are counted before the shuffle and multiplied again after it. Rows with more
+    than a few copies are multiplied in chunks that are spread over the cluster.
     """
     content = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"})
     values = [F.first(column(other)).alias(other) for other in df.columns]
     hashed = df.withColumn(name, F.md5(content))
     counted = store(hashed.groupBy(column(name)).agg(F.count("*").alias("_copies"), *values))
 
-    few = counted.where(F.col("_copies") <= copies_per_chunk).withColumn("_first", F.lit(1).cast("bigint"))
-    chunks = counted.where(F.col("_copies") > copies_per_chunk).withColumn(
-        "_first", F.expr(f"explode(sequence(1L, _copies, {copies_per_chunk}L))")
-    )
-    many = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism, column(name), "_first")
-    copies = few.union(many).withColumn(
+    is_few = F.col("_copies") <= min(FEW_COPIES, copies_per_chunk)
+    few = counted.where(is_few).withColumn("_first", F.lit(1).cast("bigint"))
+    many = counted.where(~is_few)
+    n_copies = many.agg(F.sum("_copies")).first()[0] or 0
+    n_tasks = max(n_copies // _COPIES_PER_TASK, df.sparkSession.sparkContext.defaultParallelism)
+    chunks = many.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {copies_per_chunk}L))"))
+    copies = few.union(chunks.repartition(n_tasks, column(name), "_first")).withColumn(
         "_copy", F.expr(f"explode(sequence(_first, least(_first + {copies_per_chunk - 1}, _copies)))")
     )
     return copies.select(*map(quoted, df.columns), F.concat_ws("#", column(name), "_copy").alias(name))

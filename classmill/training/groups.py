@@ -1,11 +1,12 @@
 """A scaler and a classifier for each group of a table, for any number and any size of groups.
 
-Rows are gathered into shards of bounded size. A group that makes a single shard is fitted by the
-task that holds it. Larger groups take Newton passes together: each shard gives its share of the
-sums, and the state of every fit is a row of a stored table, so nothing is ever collected.
+A small group is fitted by the one task that receives it. Larger groups are cut into shards and take
+Newton passes together: each shard gives its share of the sums, and the state of every fit is a row
+of a stored table. So neither the size of a group nor the number of groups burdens a single place.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -74,11 +75,17 @@ def fit_per_group(
         raise DataError(f"{n_unusable} groups have rows with a missing or infinite value")
 
     groups = profiles.where(trainable).drop("usable")
-    row = F.struct(column(label).alias("label"), feature_vector(features).alias("values"))
-    rows = df.select(column(group).alias("group"), F.xxhash64(*map(column, key)).alias("hash"), row.alias("row"))
+    rows = df.select(
+        column(group).alias("group"),
+        column(label).alias("label"),
+        feature_vector(features).alias("values"),
+        F.xxhash64(*map(column, key)).alias("hash"),
+    )
     if n_large:
         others = rows.join(broadcast_if_small(profiles.where(large).select("group")), "group", "left_anti")
-        models = _fit_small_groups(others, groups, c).union(_fit_large_groups(rows, groups.where(large), c, shard_rows))
+        models = _fit_small_groups(others, groups.where(~large), c).union(
+            _fit_large_groups(rows, groups.where(large), c, shard_rows)
+        )
     else:
         models = _fit_small_groups(rows, groups, c)
     skipped = profiles.where(~trainable).select("group", "n_train", "classes")
@@ -100,46 +107,27 @@ def group_coefficients(models: DataFrame, group: str, features: Sequence[str]) -
 
 
 def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float) -> DataFrame:
-    def fit(shard: _Record) -> _Record:
-        search = newton.minimize(shard["rows"], _zeros(shard), c)
+    schema = StructType.fromDDL(f"{groups.schema.toDDL()}, {_COEFFICIENTS}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(own_rows: pa.Table, profile: pa.Table) -> pa.Table:
+        if not profile.num_rows:
+            return arrow_schema.empty_table()
+        (group,) = profile.to_pylist()
+        search = newton.minimize(_standardized(_to_matrix(own_rows, group), group), _zeros(group), c)
         if not search.done:
-            raise ConvergenceError(f"no optimum for the group {shard['group']}")
-        return {**shard, **_coefficients(search)}
+            raise ConvergenceError(f"no optimum for the group {group['group']}")
+        return pa.Table.from_pylist([group | _coefficients(search)], arrow_schema)
 
-    shards = rows.groupBy("group").agg(F.collect_list("row").alias("rows")).join(groups, "group")
-    return _map_records(shards, fit, f"{groups.schema.toDDL()}, {_COEFFICIENTS}")
+    return rows.drop("hash").groupBy("group").cogroup(groups.groupBy("group")).applyInArrow(fit, schema)
 
 
 def _fit_large_groups(rows: DataFrame, groups: DataFrame, c: float, shard_rows: int) -> DataFrame:
-    """A group has no `trial` point until the pilot pass has given it one."""
-
-    def shard_sums(shard: _Record) -> _Record:
-        if "trial" in shard:
-            return {**shard, "sums": newton.loss_sums(shard["rows"], np.array(shard["trial"]))}
-        return {**shard, "sums": newton.pilot_sums(shard["rows"], _zeros(shard), shard["n_train"], c)}
-
-    def step(group: _Record) -> _Record:
-        sums, n_rows = np.array(group["sums"]), group["n_train"]
-        if "trial" in group:
-            trial, best = np.array(group["trial"]), np.array(group["best"])
-            search = newton.advance(newton.Search(trial, best, group["objective"], group["slope"]), sums, n_rows, c)
-        else:
-            search = newton.after_pilot(sums, _zeros(group).shape, n_rows, c)
-        state = {**search._asdict(), "trial": search.trial.tolist(), "best": search.best.tolist()}
-        return {**group, **state, **_coefficients(search)}
-
-    sizes = groups.select("group", F.ceil(F.col("n_train") / shard_rows).alias("n_shards"))
-    dealt = rows.join(broadcast_if_small(sizes), "group").withColumn("shard", F.pmod("hash", "n_shards"))
-    finished, unfinished = [], groups
-    with cached(dealt.groupBy("group", "shard").agg(F.collect_list("row").alias("rows"))) as shards:
+    finished = []
+    with cached(_pack_shards(rows, groups, shard_rows)) as shards:
+        unfinished = _take_pass(shards, groups, partial(_pilot_share, c=c), partial(_first_search, c=c))
         for _ in range(newton.MAX_PASSES):
-            shares = _map_records(
-                shards.join(broadcast_if_small(unfinished), "group"),
-                shard_sums,
-                f"{groups.select('group').schema.toDDL()}, sums array<double>",
-            )
-            totals = _add_vectors(shares, "group", "sums").join(unfinished, "group")
-            state = store(_map_records(totals, step, f"{groups.schema.toDDL()}, {_COEFFICIENTS}, {_SEARCH}"))
+            state = _take_pass(shards, unfinished, _exact_share, partial(_next_search, c=c))
             finished.append(state.where("done").select(*groups.columns, "weights", "intercepts"))
             unfinished = state.where("NOT done")
             if unfinished.isEmpty():
@@ -147,6 +135,62 @@ def _fit_large_groups(rows: DataFrame, groups: DataFrame, c: float, shard_rows:
     raise ConvergenceError(f"some groups have no optimum after {newton.MAX_PASSES} passes")
 
 
+def _pack_shards(rows: DataFrame, groups: DataFrame, shard_rows: int) -> DataFrame:
+    """(group, matrix): the rows of `groups`, about `shard_rows` to a binary matrix."""
+
+    def pack(own_rows: pa.Table, profile: pa.Table) -> pa.Table:
+        (group,) = profile.to_pylist()
+        return pa.table({"group": profile["group"], "matrix": [_to_matrix(own_rows, group).tobytes()]})
+
+    sizes = groups.select("group", "classes", "means", F.ceil(F.col("n_train") / shard_rows).alias("n_shards"))
+    counts = broadcast_if_small(sizes.select("group", "n_shards"))
+    dealt = rows.join(counts, "group").selectExpr("group", "pmod(hash, n_shards) AS shard", "label", "values")
+    shards = sizes.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
+    gathered = dealt.groupBy("group", "shard").cogroup(shards.groupBy("group", "shard"))
+    return gathered.applyInArrow(pack, f"{groups.select('group').schema.toDDL()}, matrix binary")
+
+
+def _take_pass(
+    shards: DataFrame,
+    groups: DataFrame,
+    share: Callable[[newton.Rows, _Record], np.ndarray],
+    step: Callable[[np.ndarray, _Record], newton.Search],
+) -> DataFrame:
+    """Add up each group's `share` of every shard, and store the groups with the search after `step`."""
+
+    def shard_sums(shard: _Record) -> _Record:
+        matrix = np.frombuffer(shard["matrix"]).reshape(len(shard["means"]) + 1, -1)
+        return {"group": shard["group"], "sums": share(_standardized(matrix, shard), shard)}
+
+    def stepped(group: _Record) -> _Record:
+        search = step(np.array(group["sums"]), group)
+        points = {"trial": search.trial.tolist(), "best": search.best.tolist()}
+        return group | search._asdict() | points | _coefficients(search)
+
+    key = groups.select("group").schema.toDDL()
+    profile = groups.select("group", "n_train", "classes", "means", "scales").schema.toDDL()
+    shares = _map_records(shards.join(broadcast_if_small(groups), "group"), shard_sums, f"{key}, sums array<double>")
+    totals = _add_vectors(shares, "group", "sums").join(groups, "group")
+    return store(_map_records(totals, stepped, f"{profile}, {_COEFFICIENTS}, {_SEARCH}"))
+
+
+def _pilot_share(rows: newton.Rows, group: _Record, c: float) -> np.ndarray:
+    return newton.pilot_sums(rows, _zeros(group), group["n_train"], c)
+
+
+def _first_search(sums: np.ndarray, group: _Record, c: float) -> newton.Search:
+    return newton.after_pilot(sums, _zeros(group).shape, group["n_train"], c)
+
+
+def _exact_share(rows: newton.Rows, group: _Record) -> np.ndarray:
+    return newton.loss_sums(rows, np.array(group["trial"]))
+
+
+def _next_search(sums: np.ndarray, group: _Record, c: float) -> newton.Search:
+    search = newton.Search(np.array(group["trial"]), np.array(group["best"]), group["objective"], group["slope"])
+    return newton.advance(search, sums, group["n_train"], c)
+
+
 def _add_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     """Each key's element-wise sum, with partial aggregation so that no task gets all of a key's vectors."""
     totals = df.select(key, F.posexplode(vector)).groupBy(key, "pos").agg(F.sum("col").alias("total"))
@@ -163,24 +207,25 @@ def _coefficients(search: newton.Search) -> _Record:
     return {"weights": matrix[:, :-1].tolist(), "intercepts": matrix[:, -1].tolist()}
 
 
+def _to_matrix(rows: pa.Table, group: _Record) -> np.ndarray:
+    """One column per training row: the index of its class, then its features."""
+    classes = pc.index_in(rows["label"], pa.array(group["classes"], rows["label"].type)).to_numpy()
+    values = pc.list_flatten(rows["values"]).to_numpy().reshape(-1, len(group["means"]))
+    return np.vstack([classes, values.T])
+
+
+def _standardized(matrix: np.ndarray, group: _Record) -> newton.Rows:
+    classes = matrix[0].astype(int)
+    return newton.Rows.standardized(matrix[1:], group["means"], group["scales"], classes, np.ones(len(classes)))
+
+
 def _map_records(df: DataFrame, function: Callable[[_Record], _Record], schema: str) -> DataFrame:
-    """Apply `function` to each group or shard. A shard's `rows` arrive as standardised arrays."""
+    """Apply `function` to each row, where a row is a whole group or shard."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def records(batch: pa.RecordBatch) -> Iterator[_Record]:
-        plain = [name for name in batch.schema.names if name != "rows"]
-        for i, record in enumerate(batch.select(plain).to_pylist()):
-            if "rows" in batch.schema.names:
-                labels, vectors = batch["rows"][i].values.flatten()
-                values = vectors.flatten().to_numpy().reshape(len(labels), -1).T
-                classes = pc.index_in(labels, batch["classes"][i].values).to_numpy()
-                means, scales = record["means"], record["scales"]
-                record["rows"] = newton.Rows.standardized(values, means, scales, classes, np.ones(len(labels)))
-            yield record
-
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([function(record) for record in records(batch)], arrow_schema)
+            yield pa.RecordBatch.from_pylist([function(record) for record in batch.to_pylist()], arrow_schema)
 
     return df.mapInArrow(apply, struct)

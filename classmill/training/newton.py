@@ -10,14 +10,28 @@ first class's. That leaves out the one direction in which softmax is undetermine
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 MAX_PASSES = 200
 
-# The step that falls below this is still taken, which leaves an error of about its square.
-TOLERANCE = 5e-4
+# The last step is still taken, which leaves an error of about its square. The gradient per row must
+# be small too, because the curvature of a single far outlier can make a step look small too early.
+STEP_TOLERANCE = 5e-4
+GRADIENT_TOLERANCE = 1e-5
+
+# A step must deliver this share of the fall that its slope promised, give or take the noise of a long sum.
+_MIN_PROGRESS = 1e-4
+_NOISE = 1e-11
+
+# A step longer than `_SAFE_LENGTH` is damped if it is over `_MAX_GROWTH` times the one before.
+_SAFE_LENGTH = 3.0
+_MAX_GROWTH = 3.0
 
 _CHUNK_VALUES = 1 << 18
-_PILOT_SIZES = (3_000, 64_000)
+
+# A pilot fits about this many rows, one size after the other, and never with a weaker penalty.
+_ROUGH_ROWS = 3_000
+_PILOT_ROWS = 64_000
 _PILOT_PASSES = 10
 _PILOT_MAX_C = 10.0
 
@@ -30,7 +44,9 @@ class Rows(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def standardized(cls, values: np.ndarray, means, scales, classes: np.ndarray, weights: np.ndarray) -> "Rows":
+    def standardized(
+        cls, values: np.ndarray, means: ArrayLike, scales: ArrayLike, classes: np.ndarray, weights: np.ndarray
+    ) -> "Rows":
         """From raw `values` with one row per feature."""
         design = np.ones((len(values) + 1, len(classes)))
         design[:-1] = (values - np.reshape(means, (-1, 1))) / np.reshape(scales, (-1, 1))
@@ -39,9 +55,21 @@ class Rows(NamedTuple):
     def take(self, rows: slice) -> "Rows":
         return Rows(np.ascontiguousarray(self.design[:, rows]), self.classes[rows], self.weights[rows])
 
+    def thinned(self, at_most: int) -> "Rows":
+        return self.take(slice(None, None, len(self.classes) // at_most + 1))
+
+    def clipped(self) -> "Rows":
+        """The rows with each feature held between its 1st and 99th percentile."""
+        low, high = np.percentile(self.design, [1, 99], axis=1, keepdims=True, method="nearest")
+        return self._replace(design=np.clip(self.design, low, high))
+
 
 class Search(NamedTuple):
-    """The state of a fit between passes. `trial` is evaluated next, and is the result once `done`."""
+    """The state of a fit between passes.
+
+    `trial` is evaluated next, and is the result once `done`. `objective` and `max_gradient` belong
+    to `best`, the last accepted point, and `slope` is the objective's slope from there to `trial`.
+    """
 
     trial: np.ndarray
     best: np.ndarray
@@ -52,7 +80,7 @@ class Search(NamedTuple):
 
     @classmethod
     def start(cls, guess: np.ndarray, n_rows: float) -> "Search":
-        """Try `guess`, and fall back to all zeros if it does worse than those."""
+        """Try `guess`, and fall back to all zeros if it turns out bad."""
         return cls(guess, np.zeros_like(guess), n_rows * np.log(len(guess) + 1))
 
 
@@ -64,7 +92,7 @@ def n_sums(point: np.ndarray) -> int:
 
 def loss_sums(rows: Rows, point: np.ndarray) -> np.ndarray:
     """The log loss at `point`, its gradient, and its curvature for each pair of classes, in one vector."""
-    first, second = np.triu_indices(len(point))
+    first, second = _class_pairs(len(point))
     sums = np.zeros(n_sums(point))
     chunk_rows = max(_CHUNK_VALUES // (len(first) * point.shape[1]), 64)
     for start in range(0, len(rows.classes), chunk_rows):
@@ -88,15 +116,24 @@ def advance(search: Search, sums: np.ndarray, n_rows: float, c: float) -> Search
     """Take the Newton step from `search.trial`, or step back if the objective rose there."""
     objective, gradient, step = _newton_step(sums, search.trial, c)
     excess = objective - search.objective
-    if excess > 1e-4 * search.slope + 1e-11 * search.objective:
-        # Go to the lowest point of the parabola through what is known; a mere guess is dropped.
-        length = np.clip(search.slope / (2 * (search.slope - excess)), 0.1, 0.5) if search.slope else 0
-        return search._replace(trial=search.best + length * (search.trial - search.best), slope=length * search.slope)
+    if search.slope:
+        if excess > _MIN_PROGRESS * search.slope + _NOISE * search.objective:
+            # Go back to the lowest point of the parabola through what is known of this line.
+            length = np.clip(search.slope / (2 * (search.slope - excess)), 0.1, 0.5)
+            shorter = search.best + length * (search.trial - search.best)
+            return search._replace(trial=shorter, slope=length * search.slope)
+    elif (search.trial != search.best).any() and (excess > 0 or -np.sum(gradient * step) > objective):
+        # A guess is dropped if it is worse than none, or so far off that it promises an impossible fall.
+        return search._replace(trial=search.best)
+    last_length = np.linalg.norm(search.trial - search.best)
+    if search.slope and np.linalg.norm(step) > max(_MAX_GROWTH * last_length, _SAFE_LENGTH):
+        # Where probabilities saturate, curvature vanishes and steps overshoot. The last step showed
+        # how much there is in effect, and adding some of that keeps this one in proportion.
+        _, _, step = _newton_step(sums, search.trial, c, -search.slope / last_length**2 / _MAX_GROWTH)
     # In softmax the first class has coefficients too, and their gradient balances the others'.
-    of_all_classes = np.vstack([gradient, gradient.sum(axis=0)])
-    max_gradient = np.abs(of_all_classes).max() / n_rows
+    max_gradient = max(np.abs(gradient).max(), np.abs(gradient.sum(axis=0)).max()) / n_rows
     movement = np.abs(step / np.maximum(np.abs(search.trial), 1)).max()
-    done = bool(max(movement, max_gradient) <= TOLERANCE)
+    done = bool(movement <= STEP_TOLERANCE and max_gradient <= GRADIENT_TOLERANCE)
     return Search(search.trial + step, search.trial, objective, np.sum(gradient * step), max_gradient, done)
 
 
@@ -117,9 +154,11 @@ def pilot_sums(rows: Rows, guess: np.ndarray, n_rows: float, c: float) -> np.nda
     The task fits a few of its rows, and stands in for the loss of all of them with the parabola
     that touches it there. Parabolas add up even though every task has anchored its own elsewhere.
     """
+    if not len(rows.classes):
+        return np.zeros(n_sums(guess))
     anchor = guess
-    for size in _PILOT_SIZES if len(rows.classes) else ():
-        few = rows.take(slice(None, None, len(rows.classes) // size + 1))
+    # Wild values hold up the first steps from afar, so the first, roughest fit does without them.
+    for few in (rows.thinned(_ROUGH_ROWS).clipped(), rows.thinned(_PILOT_ROWS)):
         anchor = minimize(few, anchor, min(c * n_rows / few.weights.sum(), _PILOT_MAX_C), _PILOT_PASSES).best
     sums = loss_sums(rows, anchor)
     sums[1 : 1 + anchor.size] -= _hessian(sums, anchor.shape) @ anchor.ravel()
@@ -138,24 +177,37 @@ def to_matrix(point: np.ndarray) -> np.ndarray:
     return matrix if len(matrix) == 2 else matrix - matrix.mean(axis=0)
 
 
+def _class_pairs(n_free: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a point's rows once, a row with itself included."""
+    return np.tri(n_free).nonzero()
+
+
+def _penalty(shape: tuple[int, int], c: float) -> np.ndarray:
+    """The curvature of the penalty on the weights of `to_matrix`, which centres three or more classes."""
+    n_free, n_terms = shape
+    between_classes = np.eye(n_free) - (1 / (n_free + 1) if n_free > 1 else 0)
+    between_terms = np.diag([1 / c] * (n_terms - 1) + [0])
+    return (between_classes[:, None, :, None] * between_terms[:, None, :]).reshape(n_free * n_terms, -1)
+
+
 def _hessian(sums: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     n_free, n_terms = shape
-    first, second = np.triu_indices(n_free)
+    first, second = _class_pairs(n_free)
     hessian = np.empty((n_free, n_terms, n_free, n_terms))
     hessian[first, :, second] = hessian[second, :, first] = sums[1 + n_free * n_terms :].reshape(-1, n_terms, n_terms)
     return hessian.reshape(n_free * n_terms, -1)
 
 
-def _newton_step(sums: np.ndarray, point: np.ndarray, c: float) -> tuple[float, np.ndarray, np.ndarray]:
+def _newton_step(
+    sums: np.ndarray, point: np.ndarray, c: float, damping: float = 0.0
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The penalised objective at `point`, its gradient, and the step to the minimum of its parabola."""
     if not np.isfinite(sums).all():
         raise FloatingPointError("the features are too large to fit; standardise them")
-    n_free, n_terms = point.shape
-    to_classes = to_matrix(np.eye(n_free))
-    penalty = np.kron(to_classes.T @ to_classes, np.diag([1 / c] * (n_terms - 1) + [0]))
+    penalty = _penalty(point.shape, c)
     pull = penalty @ point.ravel()
     gradient = sums[1 : 1 + point.size] + pull
-    hessian = _hessian(sums, point.shape) + penalty
+    hessian = _hessian(sums, point.shape) + penalty + damping * np.eye(point.size)
     # Scaling to a unit diagonal copes with features of very different magnitudes. Curvature that is
     # still lost in floating-point noise is raised to a floor, so that the step always leads downhill.
     unit = 1 / np.sqrt(np.maximum(np.diag(hessian), 1e-12))

@@ -9,7 +9,7 @@ from classmill.errors import DataError
 from classmill.frames import local_frame
 from classmill.model import Classifier, Scaler
 from classmill.operators.prediction import predict
-from classmill.training import Candidate, fit_candidates, fit_logistic_regression, fit_per_group, fitting
+from classmill.training import Candidate, fit_candidates, fit_logistic_regression, fit_per_group, fitting, newton
 from classmill.training.groups import group_coefficients
 from tests.brute_force import objective_and_gradient, solve, standardized
 from tests.sql_support import assert_same_rows
@@ -81,6 +81,20 @@ def test_a_wild_unscaled_value_does_not_stop_the_fit_early(spark, outlier, label
             assert objective_and_gradient(moved, x, y)[0] >= objective - 1e-7
 
 
+def test_the_search_finds_the_optimum_of_many_degenerate_little_problems():
+    random = np.random.default_rng(11)
+    for _ in range(300):
+        y = np.unique([0, 9, *random.integers(5, size=int(10 ** random.uniform(0, 3)))], return_inverse=True)[1]
+        x = random.normal(random.normal(0, random.choice([0, 1, 5]), (6, 4))[y], random.choice([0.01, 0.5]))
+        x[:, 0] = random.choice([0, 10]) * x[:, 1]
+        x[random.integers(len(y)), 2] *= random.choice([1, 1_000])
+        x = standardized(x)
+        rows = newton.Rows.standardized(x.T, np.zeros(4), np.ones(4), y, np.ones(len(y)))
+        search = newton.minimize(rows, random.normal(0, random.choice([0, 3]), (y.max(), 5)), c=1.0)
+        assert search.done
+        assert newton.to_matrix(search.trial) == pytest.approx(solve(x, y).matrix, abs=1e-4)
+
+
 def test_cached_blocks_that_are_lost_between_passes_are_rebuilt(spark, monkeypatch):
     def lose_blocks_then_sum(*arguments, **options):
         for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
@@ -110,15 +124,17 @@ def test_unusable_rows_are_refused(spark, row):
         fit_logistic_regression(rows, Scaler.identity(["x"]), "y")
 
 
-@pytest.mark.parametrize("shard_rows", [50_000, 100], ids=["whole groups", "sharded groups"])
-def test_groups_of_any_size_get_their_own_optimum(spark, shard_rows):
+@pytest.mark.parametrize(
+    "key, shard_rows", [("id", 50_000), ("id", 100), ("y", 100)], ids=["whole groups", "shards", "some empty shards"]
+)
+def test_groups_of_any_size_get_their_own_optimum(spark, key, shard_rows):
     x, y = blobs(1_500)
     y[1_000:1_300] = np.minimum(y[1_000:1_300], 1)
     y[1_380:] = 7
     bounds = {"hot": (0, 1_000), "two classes": (1_000, 1_300), "small": (1_300, 1_380), "one class": (1_380, 1_500)}
     site = F.coalesce(*(F.when(F.col("id") < end, name) for name, (_, end) in bounds.items()))
     rows = frame(spark, x, y).withColumn("site", site)
-    models, skipped = fit_per_group(rows, ["id"], "site", NAMES, "y", shard_rows=shard_rows)
+    models, skipped = fit_per_group(rows, [key], "site", NAMES, "y", shard_rows=shard_rows)
 
     expected = [
         (name, *coefficient, end - start)
