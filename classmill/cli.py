@@ -1,4 +1,4 @@
-"""The command line: train on any labelled table, predict with a published model, or run a ready-made job."""
+"""The command line: train on any labelled table, put the model to use, or run a ready-made job."""
 
 import argparse
 import inspect
@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators.metrics import AVERAGES
+from classmill.operators.metrics import AVERAGES, full_report
 from classmill.operators.prediction import predict
+from classmill.operators.requests import Routes
 from classmill.plans import (
     datasets,
     end_to_end,
@@ -24,10 +25,13 @@ from classmill.plans import (
     streams,
     uploads,
 )
+from classmill.plans.steps import evaluate_model
 from classmill.plans.workflow import STEPS, Settings, TableInput, run_workflow
-from classmill.sources.csv_files import read_csv
+from classmill.sources.csv_files import read_csv, read_csv_pair
 from classmill.sources.model_store import load_model
 from classmill.storage import store
+from classmill.streaming.runtime import start
+from classmill.streaming.serving import request_files, serve_requests
 
 _JOB_MODULES = (
     end_to_end,
@@ -44,6 +48,8 @@ _JOB_MODULES = (
     streams,
 )
 
+_FORMATS = ("parquet", "csv")
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # The JVM interprets longer methods, which makes generated code for wide tables ten times slower.
@@ -79,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command("train", _train)
     train.add_argument("table", help="path of the labelled table")
-    train.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    train.add_argument("--format", choices=_FORMATS, default="parquet")
     train.add_argument("--key", nargs="+", default=(), help="columns that identify a row (default: none does)")
     train.add_argument("--label", default="target")
     train.add_argument("--features", nargs="+", help="default: all other columns")
@@ -91,13 +97,27 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=Settings.seed)
     train.add_argument("--scale-on", choices=["all", "train"], default=Settings.scale_on)
     train.add_argument("--c", type=float, default=Settings.c, help="inverse strength of the regularisation")
-    train.add_argument("--dataset-format", choices=["parquet", "csv"], default=Settings.dataset_format)
-
-    scoring_command = command("predict", _predict)
-    scoring_command.add_argument("model", help="URI of the model")
-    scoring_command.add_argument("table", help="path of a table with the model's raw features")
-    scoring_command.add_argument("output", help="new folder for the rows with their prediction and its probability")
-    scoring_command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    train.add_argument("--dataset-format", choices=_FORMATS, default=Settings.dataset_format)
+
+    evaluate = command("evaluate", _evaluate)
+    evaluate.add_argument("model", help="URI of the model")
+    evaluate.add_argument("table", help="path of a table with the model's raw features")
+    evaluate.add_argument("output", help="new folder for the metrics and the confusion matrix")
+    evaluate.add_argument("--format", choices=_FORMATS, default="parquet")
+    evaluate.add_argument("--label", default="target")
+    evaluate.add_argument("--labels-file", help="CSV file whose lines label those of the CSV file `table`, in order")
+
+    score = command("predict", _predict)
+    score.add_argument("model", help="URI of the model")
+    score.add_argument("table", help="path of a table with the model's raw features")
+    score.add_argument("output", help="new folder for the rows with their prediction and its probability")
+    score.add_argument("--format", choices=_FORMATS, default="parquet")
+
+    serve = command("serve", _serve)
+    serve.add_argument("model", help="URI of the model")
+    serve.add_argument("inbox", help="folder in which each request arrives as a file <request id>.json")
+    serve.add_argument("output", help="folder for the responses and the checkpoint; name it again to resume")
+    serve.add_argument("--until-idle", action="store_true", help="stop once the waiting requests are answered")
 
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")
@@ -115,16 +135,33 @@ def _train(options: argparse.Namespace) -> None:
     settings = Settings(options.test_size, options.seed, options.scale_on, options.c, options.dataset_format)
     run = run_workflow(_session(), source, options.store, options.prefix, options.run_dir, settings, options.stop_after)
     if "evaluate" in run.outputs:
-        run.report().orderBy(F.col("entry").isin("accuracy", *AVERAGES), "entry").show(1_000, truncate=False)
+        _show_report(run.report())
     if "publish" in run.outputs:
         print(run.model_uri)
 
 
+def _evaluate(options: argparse.Namespace) -> None:
+    """Evaluate a stored model on a labelled table."""
+    spark = _session()
+    rows = read_csv_pair(spark, options.table, options.labels_file) if options.labels_file else _read(spark, options)
+    _show_report(full_report(evaluate_model(load_model(spark, options.model), rows, options.label, options.output)))
+
+
 def _predict(options: argparse.Namespace) -> None:
     """Score a table with a stored model."""
     spark = _session()
-    rows = read_csv(spark, options.table) if options.format == "csv" else spark.read.parquet(options.table)
-    predict(load_model(spark, options.model), rows, ["prediction", "probability"]).write.parquet(options.output)
+    scored = predict(load_model(spark, options.model), _read(spark, options), ["prediction", "probability"])
+    scored.write.parquet(options.output)
+
+
+def _serve(options: argparse.Namespace) -> None:
+    """Answer JSON requests with a stored model as they arrive."""
+    spark = _session()
+    model = load_model(spark, options.model)
+    routes = Routes.of(spark, {options.model: model})
+    requests = request_files(spark, options.inbox, service_name=options.model)
+    job = serve_requests(requests, lambda: routes, model.features, options.output)
+    start(spark, job.trigger(availableNow=True) if options.until_idle else job).awaitTermination()
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -141,5 +178,13 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:30} {job.__doc__.splitlines()[0]}")
 
 
+def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_csv(spark, options.table) if options.format == "csv" else spark.read.parquet(options.table)
+
+
+def _show_report(report: DataFrame) -> None:
+    report.orderBy(F.col("entry").isin("accuracy", *AVERAGES), "entry").show(1_000, truncate=False)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("classmill").config(map=_SESSION_SETTINGS).getOrCreate()

@@ -18,6 +18,9 @@ from classmill.errors import DataError
 BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 32 << 20
 
+_MIN_BYTES_PER_TASK = 256 << 10
+_SPREAD_BELOW_BYTES_PER_CORE = 2 << 20
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few in-memory rows, which Spark can read without starting Python workers."""
@@ -43,6 +46,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
+def spread_if_small(df: DataFrame, file_bytes: int) -> DataFrame:
+    """Deal rows out over the cores if their files are too small for Spark to split.
+
+    The rows of a large table are not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(file_bytes // _MIN_BYTES_PER_TASK, cores)
+    return df.repartition(n_tasks) if n_tasks > 1 and file_bytes < cores * _SPREAD_BELOW_BYTES_PER_CORE else df
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect an aggregate that ought to be small, and fail rather than cut it off if it is not."""
     rows = df.limit(limit + 1).collect()

@@ -6,7 +6,8 @@ minimum and maximum instead. A tiny but real spread is thus never mistaken for n
 
 
 def mean_sql(value: str) -> str:
-    return f"IF(min({value}) = max({value}), min({value}), avg({value}))"
+    """The mean. Whole parts add up exactly, so taking them apart keeps it precise under a large offset."""
+    return f"IF(min({value}) = max({value}), min({value}), avg(rint({value})) + avg({value} - rint({value})))"
 
 
 def deviation_sql(value: str) -> str:

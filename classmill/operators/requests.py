@@ -9,13 +9,15 @@ A bad request gets an `error` and does not stop the job:
 - `missing_value`: a value is null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.frames import broadcast_if_small, local_frame
 from classmill.functions.json_body import envelope_sql, instances_sql
+from classmill.model import Classifier
 from classmill.operators.features import name_features
 from classmill.operators.prediction import predict_by_row
 
@@ -29,6 +31,19 @@ class Routes(NamedTuple):
     table: DataFrame
     max_classes: int
 
+    @classmethod
+    def of(cls, spark: SparkSession, models: Mapping[str, Classifier]) -> "Routes":
+        """Routes without a catalog, from service names to loaded models. Their `model_id` is their position."""
+        (label_type,) = {model.label_type for model in models.values()}
+        numbers = "means array<double>, unit_weights array<array<double>>, intercepts array<double>"
+        schema = f"service_name string, model_id bigint, model struct<classes array<{label_type}>, {numbers}>"
+        rows = [
+            (name, position, (model.classes, model.scaler.means, model.unit_weights.tolist(), model.intercepts))
+            for position, (name, model) in enumerate(models.items())
+        ]
+        max_classes = max(len(model.classes) for model in models.values())
+        return cls(broadcast_if_small(local_frame(spark, rows, schema)), max_classes)
+
 
 def validate_requests(requests: DataFrame, n_features: int) -> DataFrame:
     """Add `error`, and `instances`, which is null unless `body` is valid."""

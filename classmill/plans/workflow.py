@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classmill.errors import DataError
+from classmill.frames import spread_if_small
 from classmill.functions.sql import quoted
 from classmill.model import Classifier
 from classmill.operators.features import feature_columns, load_labeled_table
@@ -34,7 +35,7 @@ from classmill.sources.csv_files import read_csv
 from classmill.sources.metrics_files import read_confusion_counts
 from classmill.sources.quarantine import REASON
 from classmill.sources.tables import read_feature_names
-from classmill.storage import exists, files_digest, fresh_name, read_json, spread_if_small, write_json
+from classmill.storage import FileSummary, exists, fresh_name, read_json, summarize_files, write_json
 from classmill.training import fit_logistic_regression
 
 log = logging.getLogger(__name__)
@@ -174,7 +175,7 @@ class WorkflowRun:
         """Run or reuse each step up to `last_step`."""
         settings = self.settings
         steps = {
-            "load": (self._load, [asdict(self.source), [files_digest(self.spark, p) for p in self.source.paths]]),
+            "load": (self._load, [asdict(self.source), self._input_files]),
             "preprocess": (
                 self._preprocess,
                 [settings.test_size, settings.seed, settings.scale_on, settings.dataset_format],
@@ -189,6 +190,10 @@ class WorkflowRun:
             fingerprint.update(json.dumps([name, parameters]).encode())
             self.outputs[name] = self._run_or_reuse(name, fingerprint.hexdigest()[:32], action)
 
+    @cached_property
+    def _input_files(self) -> FileSummary:
+        return summarize_files(self.spark, self.source.paths)
+
     def _run_or_reuse(self, name: str, fingerprint: str, action: Callable[[str], dict]) -> dict:
         marker = f"{self.run_dir}/{name}/finished-{fingerprint}.json"
         if exists(self.spark, marker):
@@ -202,7 +207,7 @@ class WorkflowRun:
 
     def _load(self, folder: str) -> dict:
         table = self.source.read(self.spark, f"{folder}/quarantine")
-        spread_if_small(table, self.source.path).write.parquet(f"{folder}/table")
+        spread_if_small(table, self._input_files.n_bytes).write.parquet(f"{folder}/table")
         return {"schema": table.schema.jsonValue()}
 
     def _preprocess(self, folder: str) -> dict:

@@ -28,7 +28,7 @@ class ModelVersion(NamedTuple):
 
 
 class Catalog(NamedTuple):
-    """The `model_versions` and `model_services` tables.
+    """The `model_versions` and `model_services` tables. Loaded models take the standard `FEATURES`.
 
     Of two versions the newer is the one published later or, at the same instant, with the higher id.
     """

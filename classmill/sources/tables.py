@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from classmill.errors import DataError
-from classmill.frames import collect_at_most
-from classmill.storage import spread_if_small
+from classmill.frames import collect_at_most, spread_if_small
+from classmill.storage import size_in_bytes
 
 FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 LABEL = "target"
@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
             if stored.get(field.name) != declared:
                 raise DataError(f"{path} has no column {field.name} of type {declared}")
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread_if_small(table, path) if spread else table
+    return spread_if_small(table, size_in_bytes(spark, path)) if spread else table
 
 
 def read_feature_names(spark: SparkSession, path: str) -> list[str]:

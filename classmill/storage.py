@@ -11,14 +11,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_MIN_BYTES_PER_TASK = 256 << 10
-_SPREAD_BELOW_BYTES_PER_CORE = 2 << 20
+
+class FileSummary(NamedTuple):
+    """`digest` changes when a file is added, removed or rewritten."""
+
+    n_bytes: int
+    digest: int
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,16 +68,6 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def spread_if_small(df: DataFrame, path: str) -> DataFrame:
-    """Deal rows out over the cores if their files at `path` are too small for Spark to split.
-
-    The rows of a large table are not shuffled.
-    """
-    n_bytes, cores = size_in_bytes(df.sparkSession, path), df.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_bytes // _MIN_BYTES_PER_TASK, cores)
-    return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * _SPREAD_BELOW_BYTES_PER_CORE else df
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -154,18 +148,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def files_digest(spark: SparkSession, path: str) -> str:
-    """A value that changes when a data file under `path` is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return f"{count}:{digest}"
+def summarize_files(spark: SparkSession, paths: list[str]) -> FileSummary:
+    """Summarise the data files at `paths`, which may be folders or globs, without opening them."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    totals = listing.selectExpr("sum(length)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return FileSummary(*(total or 0 for total in totals))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for `path`."""
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def _java_class(spark: SparkSession, name: str) -> Any:
-    return getattr(spark._jvm, name)

@@ -20,6 +20,17 @@ from classmill.sources.stored_tables import AppendTable
 from classmill.streaming.runtime import append_by_outcome, drop_redeliveries, load_each_batch, output_path
 
 
+def request_files(spark: SparkSession, inbox: str, service_name: str) -> DataFrame:
+    """A stream of one service's requests, each of which arrives in `inbox` as `<request id>.json`.
+
+    A file with another name is identified by a hash of that name.
+    """
+    name = "_metadata.file_name"
+    request_id = f"coalesce(try_cast(regexp_replace({name}, r'\\.json$', '') AS BIGINT), xxhash64({name}))"
+    files = spark.readStream.text(inbox, wholetext=True).selectExpr(f"{request_id} AS request_id", "value AS body")
+    return files.withColumn("service_name", F.lit(service_name))
+
+
 def response_table(spark: SparkSession, folder: str) -> AppendTable:
     schema = "request_id bigint, service_name string, model_id bigint, response string, error string"
     return AppendTable(spark, output_path(folder), schema)

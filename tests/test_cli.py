@@ -1,23 +1,59 @@
+import contextlib
+import io
+
 import numpy as np
+import pytest
 
 from classmill import cli
+from classmill.streaming.serving import response_table
+
+KINDS = ["low", "mid", "tall"]
 
 
-def test_train_on_a_keyless_csv_file_then_predict_with_the_printed_uri(spark, tmp_path, capsys):
-    random = np.random.default_rng(0)
-    lines = [f"{random.normal(3 * (i % 3)):.1f},{i % 2},{i % 3}" for i in range(150)]
-    table = tmp_path / "plants.csv"
+@pytest.fixture(scope="module")
+def trained(spark, tmp_path_factory):
+    """A keyless CSV file, and the lines that training on it prints."""
+    folder, random = tmp_path_factory.mktemp("cli"), np.random.default_rng(0)
+    lines = [f"{random.normal(3 * (i % 3)):.1f},{i % 2},{KINDS[i % 3]}" for i in range(150)]
+    table = folder / "plants.csv"
     table.write_text("\n".join(["length (cm),thorns,target", *lines]))
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        cli.main(["train", f"{folder}/*.csv", "--format", "csv", "--store", f"{folder}/store", "--prefix", "plants"])
+    return str(table), printed.getvalue().splitlines()
+
+
+@pytest.fixture
+def uri(trained):
+    return trained[1][-1]
+
 
-    cli.main(["train", str(table), "--format", "csv", "--store", f"{tmp_path}/store", "--prefix", "plants"])
-    *report, uri = capsys.readouterr().out.splitlines()
-    assert uri.startswith(f"{tmp_path}/store/plants/model_")
-    assert any("weighted avg" in line and "|30 " in line for line in report)
+def test_train_prints_the_report_and_the_uri(trained, uri):
+    assert "/store/plants/model_" in uri
+    assert any("weighted avg" in line and "|30 " in line for line in trained[1])
 
-    cli.main(["predict", uri, str(table), f"{tmp_path}/scored", "--format", "csv"])
+
+def test_predict_scores_raw_rows(spark, trained, uri, tmp_path):
+    cli.main(["predict", uri, trained[0], f"{tmp_path}/scored", "--format", "csv"])
     assert spark.read.parquet(f"{tmp_path}/scored").where("prediction = target").count() > 125
 
 
+def test_evaluate_takes_labels_from_a_second_file(uri, tmp_path):
+    (tmp_path / "x.csv").write_text("length (cm),thorns\n0,1\n6,0\n3,0\n3,1\n")
+    (tmp_path / "y.csv").write_text("target\nlow\ntall\nmid\nlow\n")
+    cli.main(["evaluate", uri, f"{tmp_path}/x.csv", f"{tmp_path}/out", "--labels-file", f"{tmp_path}/y.csv"])
+    assert next(tmp_path.glob("out/metrics/part-*")).read_text().startswith("Accuracy: 0.75\n")
+
+
+def test_serve_answers_each_request_file_once_across_starts(spark, uri, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    bodies = {"1.json": '{\n "instances": [\n  [6.1, 0],\n  [0, 1]\n ]\n}\n', "2.json": '{"instances":[[1]]}'}
+    for name, body in bodies.items():
+        (tmp_path / "inbox" / name).write_text(body)
+        cli.main(["serve", uri, f"{tmp_path}/inbox", f"{tmp_path}/service", "--until-idle"])
+    responses = response_table(spark, f"{tmp_path}/service").read().select("request_id", "response", "error")
+    assert sorted(responses.collect()) == [(1, '{"predictions":["tall","low"]}', None), (2, None, "wrong_width")]
+
+
 def test_run_stores_a_jobs_result_beside_its_files(spark, awkward_dir, tmp_path):
     cli.main(["run", "fit_scaler", awkward_dir, f"{tmp_path}/a"])
     cli.main(["run", "table_shapes", awkward_dir, f"{tmp_path}/b"])

@@ -100,9 +100,6 @@ def test_a_response_lists_the_predictions_in_instance_order(spark):
     instances = [[9, 0], [1, -1], [-9, 0], [HUGE, HUGE], [1, -1], [-HUGE, -HUGE]]
     request = (7, "s", json.dumps({"instances": instances}))
     requests = local_frame(spark, [request] * 3, "request_id bigint, service_name string, body string")
-    numbers = "means array<double>, unit_weights array<array<double>>, intercepts array<double>"
-    record = {**MODEL.to_record(), "unit_weights": MODEL.unit_weights.tolist()}
-    model = F.from_json(F.lit(json.dumps(record)), f"classes array<bigint>, {numbers}")
-    routes = local_frame(spark, [("s", 1)], "service_name string, model_id bigint").withColumn("model", model)
-    responses = answer_requests(requests, Routes(routes, max_classes=5), MODEL.features)
+    two_classes = Classifier(SCALER, (5, 6), ((0.0, 0.0), (1.0, 1.0)), (0.0, 0.0))
+    responses = answer_requests(requests, Routes.of(spark, {"other": two_classes, "s": MODEL}), MODEL.features)
     assert responses.collect() == [(7, "s", 1, '{"predictions":[10,2,-1,10,2,-1]}', None)]

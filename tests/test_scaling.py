@@ -28,6 +28,11 @@ def test_constants_offsets_and_tiny_spreads(spark):
     assert standardize(rows, scaler).select("constant").distinct().collect() == [(0.0,)]
 
 
+def test_a_large_offset_does_not_blur_the_mean(spark):
+    rows = spark.range(0, 300_000, numPartitions=1).selectExpr("1e9 + id % 3 / 10 AS x")
+    assert fit_scaler(rows, ["x"]).means[0] == pytest.approx(1e9 + 0.1, abs=2e-7, rel=0)
+
+
 @pytest.mark.parametrize("values", [[1.0, math.inf], [-math.inf, -math.inf], [1.0, math.nan]])
 def test_values_that_are_not_finite_are_refused(spark, values):
     with pytest.raises(DataError, match="'x'"):
