@@ -1,21 +1,21 @@
 """Jobs that replay whole tables through the stream jobs of `classmill.streaming`.
 
-The rows arrive out of order and in several deliveries. Unless said otherwise, the query is stopped
-halfway and restarted from its checkpoint. Each job returns what the stream has stored in the end.
+The rows arrive out of order and in several deliveries. The query is stopped halfway and
+restarted from its checkpoint. Each job returns what the stream has stored in the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.frames import local_frame, run_together
+from classmill.frames import local_frame
 from classmill.model import INTERCEPT, Scaler
 from classmill.plans.steps import job_folder
-from classmill.sources.catalog import Catalog, StoredCatalog
+from classmill.sources.catalog import Catalog
 from classmill.sources.quarantine import read_accepted
 from classmill.sources.tables import FEATURES, LABEL, MEASUREMENTS, read_table
 from classmill.storage import exists
 from classmill.streaming import learning, monitoring, serving
-from classmill.streaming.replay import replay_unbroken, replay_with_restart
+from classmill.streaming.replay import replay_with_restart
 from classmill.streaming.runtime import checkpoint_path, output_path
 
 TRAINING_BATCHES = 4
@@ -32,23 +32,6 @@ def serve_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     return serving.response_table(spark, folder).read().select("request_id", "response", "error")
 
 
-def serve_with_live_model_swap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer the requests with one unbroken query, while every service moves to its family's newest version.
-
-    The rollout comes between two deliveries. Each response names the `model_id` that gave it.
-    """
-    folder = _new_folder(spark, output_dir, "serve_with_live_model_swap")
-    catalog, live = Catalog.read(spark, data_dir), StoredCatalog(spark, f"{folder}/catalog")
-    upgrades, _ = run_together(spark, catalog.upgrades, lambda: live.take_over(catalog.in_use()))
-    moves = upgrades.table.where("model_id != candidate_id").selectExpr("service_name", "candidate_id AS model_id")
-    replay_unbroken(
-        [read_table(spark, data_dir, "scoring_requests")],
-        lambda requests: serving.serve_requests(requests, serving.follow(live), FEATURES, folder),
-        midway=lambda: live.take_over(Catalog(catalog.versions, moves).in_use()),
-    )
-    return serving.response_table(spark, folder).read()
-
-
 def stream_score_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each arriving observation the newest model's prediction and its probability, once."""
     folder = _new_folder(spark, output_dir, "stream_score_observations")

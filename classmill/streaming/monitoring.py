@@ -128,11 +128,18 @@ def track_delayed_accuracy(
 
 def _new_matches(old: DataFrame, new: DataFrame, window: int) -> DataFrame:
     """The matches of which at least one side is among the `new` arrivals."""
+    # Joining by period as well as by id spreads an observation's labels, should it have very many.
+    period = max(2 * window, 1)
 
     def matches(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-        left = predictions.where("NOT is_label").selectExpr("observation_id", "day", "time", "class AS prediction")
-        right = labels.where("is_label").selectExpr("observation_id", "time AS label_time", "class AS label")
-        return left.join(right, "observation_id").where((F.col("label_time") - F.col("time")).between(0, window))
+        periods = f"explode(sequence(time div {period}, (time + {window}) div {period})) AS period"
+        left = predictions.where("NOT is_label").selectExpr(
+            "observation_id", periods, "day", "time", "class AS prediction"
+        )
+        right = labels.where("is_label").selectExpr(
+            "observation_id", f"time div {period} AS period", "time AS label_time", "class AS label"
+        )
+        return left.join(right, ["observation_id", "period"]).where(f"label_time - time BETWEEN 0 AND {window}")
 
     first, last = new.agg(F.min("time") - window, F.max("time") + window).first()
     near = old.where(F.col("time").between(first, last))

@@ -27,7 +27,7 @@ from classmill.operators.features import feature_vector
 from classmill.storage import store
 from classmill.training import newton
 
-SHARD_ROWS = 50_000
+SHARD_ROWS = 25_000
 
 _COEFFICIENTS = "weights array<array<double>>, intercepts array<double>"
 _SEARCH = "trial array<array<double>>, best array<array<double>>, objective double, slope double, done boolean"

@@ -8,24 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from classmill.frames import local_frame
-from classmill.model import Scaler
+from classmill.model import Classifier, Scaler
 from classmill.plans import streams, streams_sql
-from classmill.plans.serving_sql import SCORE_REQUESTS
+from classmill.sources.catalog import StoredCatalog
 from classmill.sources.tables import SCHEMAS
 from classmill.streaming import learning, monitoring, replay, runtime, serving
 from tests.awkward_tables import START
 from tests.brute_force import Solution, solve, standardized
-from tests.sql_support import assert_matches_sql, rows_of, run_sql
-
-AFTER_ROLLOUT = f"""
-WITH model_services AS (
-    SELECT service_name, (
-        SELECT model_id FROM model_versions WHERE prefix = served.prefix
-        ORDER BY published_at DESC, model_id DESC LIMIT 1
-    ) AS model_id
-    FROM main.model_services JOIN model_versions served USING (model_id)
-)
-SELECT * FROM ({SCORE_REQUESTS})"""
+from tests.sql_support import assert_matches_sql, run_sql
 
 
 @pytest.fixture
@@ -69,15 +59,23 @@ def test_a_replayed_batch_is_learned_once(spark, awkward_dir, tmp_path, crash_be
     assert len(list(tmp_path.glob("output/batch=*/model.json"))) == streams.TRAINING_BATCHES
 
 
-def test_a_live_swap_answers_every_request_once_by_the_routes_of_its_time(spark, data_dir, tmp_path):
-    before = {row[0]: row for row in rows_of(run_sql(data_dir, SCORE_REQUESTS))}
-    after = {row[0]: row for row in rows_of(run_sql(data_dir, AFTER_ROLLOUT))}
-    responses = streams.serve_with_live_model_swap(spark, data_dir, str(tmp_path))
-    assert before != after
-    assert sorted(row.request_id for row in responses.collect()) == sorted(before)
-    for load, expected in ((1, before), (2, after)):
-        batch = serving.response_table(spark, str(tmp_path)).read_loads([load]).drop("model_id").collect()
-        assert batch and batch == [expected[row.request_id] for row in batch]
+def test_a_running_service_follows_its_catalog_and_answers_no_request_twice(spark, tmp_path):
+    catalog = StoredCatalog(spark, f"{tmp_path}/catalog")
+
+    def release(only_answer):
+        model = Classifier(Scaler.identity(["x"]), (0, only_answer), ((0.0,), (0.0,)), (0.0, 1.0))
+        catalog.point(local_frame(spark, [("kiosk", catalog.add_model(model, "m"))], SCHEMAS["model_services"]))
+
+    release(only_answer=10)
+    rows = [(request_id, "kiosk", START, '{"instances":[[1]]}') for request_id in (1, 1, 2, 3)]
+    replay.replay_unbroken(
+        [local_frame(spark, rows, SCHEMAS["scoring_requests"]).coalesce(1)],
+        lambda requests: serving.serve_requests(requests, serving.follow(catalog), ["x"], str(tmp_path)),
+        midway=lambda: release(only_answer=20),
+    )
+    responses = serving.response_table(spark, str(tmp_path)).read().select("request_id", "model_id", "response")
+    old, new = '{"predictions":[10]}', '{"predictions":[20]}'
+    assert sorted(responses.collect()) == [(1, 1, old), (2, 1, old), (3, 2, new)]
 
 
 def feed(spark, folder: Path, schema, batch, job):
