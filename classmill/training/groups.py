@@ -29,6 +29,7 @@ from classmill.training import newton
 
 SHARD_ROWS = 25_000
 
+_ROWS_PER_TASK = 2_000_000
 _COEFFICIENTS = "weights array<array<double>>, intercepts array<double>"
 _SEARCH = "trial array<array<double>>, best array<array<double>>, objective double, slope double, done boolean"
 
@@ -70,7 +71,7 @@ def fit_per_group(
         )
     )
     trainable, large = F.size("classes") > 1, F.col("n_train") > shard_rows
-    n_unusable, n_large = profiles.agg(F.count_if(~F.col("usable")), F.count_if(large)).first()
+    n_unusable, large_rows = profiles.agg(F.count_if(~F.col("usable")), F.sum(F.when(large, F.col("n_train")))).first()
     if n_unusable:
         raise DataError(f"{n_unusable} groups have rows with a missing or infinite value")
 
@@ -81,11 +82,13 @@ def fit_per_group(
         feature_vector(features).alias("values"),
         F.xxhash64(*map(column, key)).alias("hash"),
     )
-    if n_large:
+    if large_rows:
+        # Adaptive execution does not resize cached partitions, and every one costs a task in every pass.
+        n_tasks = max(large_rows // _ROWS_PER_TASK, df.sparkSession.sparkContext.defaultParallelism)
+        with cached(_pack_shards(rows, groups.where(large), shard_rows).coalesce(n_tasks)) as shards:
+            large_models = _fit_large_groups(shards, groups.where(large), c)
         others = rows.join(broadcast_if_small(profiles.where(large).select("group")), "group", "left_anti")
-        models = _fit_small_groups(others, groups.where(~large), c).union(
-            _fit_large_groups(rows, groups.where(large), c, shard_rows)
-        )
+        models = _fit_small_groups(others, groups.where(~large), c).union(large_models)
     else:
         models = _fit_small_groups(rows, groups, c)
     skipped = profiles.where(~trainable).select("group", "n_train", "classes")
@@ -122,16 +125,15 @@ def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float) -> DataFrame
     return rows.drop("hash").groupBy("group").cogroup(groups.groupBy("group")).applyInArrow(fit, schema)
 
 
-def _fit_large_groups(rows: DataFrame, groups: DataFrame, c: float, shard_rows: int) -> DataFrame:
+def _fit_large_groups(shards: DataFrame, groups: DataFrame, c: float) -> DataFrame:
     finished = []
-    with cached(_pack_shards(rows, groups, shard_rows)) as shards:
-        unfinished = _take_pass(shards, groups, partial(_pilot_share, c=c), partial(_first_search, c=c))
-        for _ in range(newton.MAX_PASSES):
-            state = _take_pass(shards, unfinished, _exact_share, partial(_next_search, c=c))
-            finished.append(state.where("done").select(*groups.columns, "weights", "intercepts"))
-            unfinished = state.where("NOT done")
-            if unfinished.isEmpty():
-                return union_all(finished)
+    unfinished = _take_pass(shards, groups, partial(_pilot_share, c=c), partial(_first_search, c=c))
+    for _ in range(newton.MAX_PASSES):
+        state = _take_pass(shards, unfinished, _exact_share, partial(_next_search, c=c))
+        finished.append(state.where("done").select(*groups.columns, "weights", "intercepts"))
+        unfinished = state.where("NOT done")
+        if unfinished.isEmpty():
+            return union_all(finished)
     raise ConvergenceError(f"some groups have no optimum after {newton.MAX_PASSES} passes")
 
 
