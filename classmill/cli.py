@@ -27,6 +27,7 @@ from classmill.plans import (
 )
 from classmill.plans.steps import evaluate_model
 from classmill.plans.workflow import STEPS, Settings, TableInput, run_workflow
+from classmill.session import session_builder
 from classmill.sources.csv_files import read_csv, read_csv_pair
 from classmill.sources.model_store import load_model
 from classmill.storage import store
@@ -50,12 +51,6 @@ _JOB_MODULES = (
 
 _FORMATS = ("parquet", "csv")
 
-_SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # The JVM interprets longer methods, which makes generated code for wide tables ten times slower.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the public functions of the job modules."""
@@ -187,4 +182,4 @@ def _show_report(report: DataFrame) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("classmill").config(map=_SESSION_SETTINGS).getOrCreate()
+    return session_builder().getOrCreate()

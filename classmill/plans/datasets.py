@@ -18,7 +18,7 @@ from classmill.plans.steps import job_folder, store_as
 from classmill.sources.csv_files import export_csv, read_exported_csv
 from classmill.sources.quarantine import REASON
 from classmill.sources.stored_tables import KeyedTable
-from classmill.sources.tables import LABEL, SCHEMAS, read_table
+from classmill.sources.tables import LABEL, SCHEMAS, locate_table, read_table
 from classmill.streaming.replay import replay_in_loads
 
 
@@ -88,5 +88,5 @@ def upsert_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = job_folder(spark, output_dir, "upsert_labels")
     table = KeyedTable(spark, f"{folder}/labels", SCHEMAS["identifications"], latest_identifications)
-    replay_in_loads(read_table(spark, data_dir, "identifications"), table.upsert)
+    replay_in_loads(spark, locate_table(data_dir, "identifications"), table.upsert)
     return table.read().select("observation_id", "identification_id", LABEL)

@@ -18,7 +18,7 @@ from classmill.sources.ml_export import to_pipeline_model
 from classmill.sources.model_store import load_model, save_model
 from classmill.sources.quarantine import REASON
 from classmill.sources.stored_tables import AppendTable
-from classmill.sources.tables import FEATURES, SCHEMAS, read_table
+from classmill.sources.tables import FEATURES, SCHEMAS, locate_table, read_table
 from classmill.storage import store
 from classmill.streaming.replay import replay_in_loads
 
@@ -56,7 +56,7 @@ def incremental_batch_scoring(spark: SparkSession, data_dir: str, output_dir: st
     """
     folder = job_folder(spark, output_dir, "incremental_batch_scoring")
     scorer = IncrementalScorer(spark, Catalog.read(spark, data_dir).newest().model, folder)
-    replay_in_loads(read_table(spark, data_dir, "observations"), scorer.score)
+    replay_in_loads(spark, locate_table(data_dir, "observations"), scorer.score)
     counts = scorer.predictions.read().groupBy("day", "prediction").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
 

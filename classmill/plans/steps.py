@@ -17,7 +17,7 @@ from classmill.operators.metrics import confusion_counts
 from classmill.operators.pairing import PAIRED, attach_labels
 from classmill.operators.prediction import predict
 from classmill.operators.preprocessing import Prepared, preprocess
-from classmill.operators.profiling import profile, profile_parts
+from classmill.operators.profiling import profile
 from classmill.sources.csv_files import read_exported_csv, write_csv
 from classmill.sources.metrics_files import write_evaluation
 from classmill.sources.model_store import publish_model, recorded_uri, save_model, save_scaler, write_model_metadata
@@ -28,6 +28,7 @@ from classmill.training import Fit, fit_logistic_regression
 log = logging.getLogger(__name__)
 
 DEFAULT_PREFIX = "models/flowers"
+SIDES = ("train", "test")
 
 FileFormat = Literal["csv", "parquet"]
 
@@ -86,23 +87,32 @@ def rejoin_datasets(datasets: Mapping[str, DataFrame], key: Sequence[str]) -> Da
 
 
 def _store_datasets(prepared: Prepared, folder: str, file_format: FileFormat) -> dict[str, DataFrame]:
-    """Check the labels of both sides, then store the four datasets, their shapes and the scaler."""
-    spark = prepared.rows.sparkSession
-    sides = profile_parts(prepared.rows, [prepared.label], prepared.split.side())
-    shapes = {}
-    for side in ("train", "test"):
-        sides[side].require_complete(f"the {side} split")
-        shapes[f"{side}_features"] = [sides[side].n_rows, len(prepared.scaler.features)]
-        shapes[f"{side}_labels"] = [sides[side].n_rows, 1]
-
-    datasets = prepared.datasets()
-    stored = run_together(
-        spark,
-        *(partial(store_as, rows, f"{folder}/{name}", file_format) for name, rows in datasets.items()),
-        lambda: report(spark, f"{folder}/shapes.json", shapes),
-        lambda: save_scaler(spark, prepared.scaler, f"{folder}/scaler.json"),
-    )
-    return dict(zip(datasets, stored))
+    """Store the four datasets, their shapes and the scaler; fail if either side lacks a label.
+
+    Labels are checked and counted as stored, which reads one narrow column instead of the table.
+    """
+    spark, datasets = prepared.rows.sparkSession, prepared.datasets()
+
+    def write(name: str) -> DataFrame:
+        return store_as(datasets[name], f"{folder}/{name}", file_format)
+
+    def write_labels(side: str) -> tuple[DataFrame, int]:
+        labels = write(f"{side}_labels")
+        found = profile(labels, [prepared.label])
+        found.require_complete(f"the {side} split")
+        return labels, found.n_rows
+
+    def write_side(side: str) -> list:
+        return run_together(spark, partial(write, f"{side}_features"), partial(write_labels, side))
+
+    stored, shapes = {}, {}
+    written = run_together(spark, *(partial(write_side, side) for side in SIDES))
+    for side, (features, (labels, n_rows)) in zip(SIDES, written):
+        stored |= {f"{side}_features": features, f"{side}_labels": labels}
+        shapes |= {f"{side}_features": [n_rows, len(prepared.scaler.features)], f"{side}_labels": [n_rows, 1]}
+    report(spark, f"{folder}/shapes.json", shapes)
+    save_scaler(spark, prepared.scaler, f"{folder}/scaler.json")
+    return stored
 
 
 def pair_datasets(features: DataFrame, labels: DataFrame, key: Sequence[str], label: str, folder: str) -> DataFrame:

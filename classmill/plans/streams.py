@@ -1,7 +1,7 @@
 """Jobs that replay whole tables through the stream jobs of `classmill.streaming`.
 
-The rows arrive out of order and in several deliveries. The query is stopped halfway and
-restarted from its checkpoint. Each job returns what the stream has stored in the end.
+The rows arrive in several batches. The query is stopped after the first and restarted from its
+checkpoint. Each job returns what the stream has stored in the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from classmill.model import INTERCEPT, Scaler
 from classmill.plans.steps import job_folder
 from classmill.sources.catalog import Catalog
 from classmill.sources.quarantine import read_accepted
-from classmill.sources.tables import FEATURES, LABEL, MEASUREMENTS, read_table
+from classmill.sources.tables import FEATURES, LABEL, MEASUREMENTS, locate_table
 from classmill.storage import exists
 from classmill.streaming import learning, monitoring, serving
 from classmill.streaming.replay import replay_with_restart
@@ -26,7 +26,8 @@ def serve_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = _new_folder(spark, output_dir, "serve_request_stream")
     routes = Catalog.read(spark, data_dir).routes()
     replay_with_restart(
-        [read_table(spark, data_dir, "scoring_requests")],
+        spark,
+        [locate_table(data_dir, "scoring_requests")],
         lambda requests: serving.serve_requests(requests, lambda: routes, FEATURES, folder),
     )
     return serving.response_table(spark, folder).read().select("request_id", "response", "error")
@@ -37,7 +38,8 @@ def stream_score_observations(spark: SparkSession, data_dir: str, output_dir: st
     folder = _new_folder(spark, output_dir, "stream_score_observations")
     model = Catalog.read(spark, data_dir).newest().model
     replay_with_restart(
-        [read_table(spark, data_dir, "observations")],
+        spark,
+        [locate_table(data_dir, "observations")],
         lambda rows: serving.score_rows(rows, "observation_id", model, folder),
     )
     return read_accepted(spark, output_path(folder), "observation_id bigint, prediction bigint, probability double")
@@ -47,7 +49,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Parse arriving lines of labelled uploads into a labelled table, leaving out the unusable ones."""
     folder = _new_folder(spark, output_dir, "stream_csv_ingest")
     replay_with_restart(
-        [read_table(spark, data_dir, "csv_lines")],
+        spark,
+        [locate_table(data_dir, "csv_lines")],
         lambda lines: serving.ingest_labelled_lines(lines, FEATURES, LABEL, folder),
     )
     schema = f"upload_id bigint, line_no bigint, {MEASUREMENTS}, {LABEL} bigint"
@@ -58,7 +61,8 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str
     """Keep each classifier's confusion counts up to date as its label pairs arrive."""
     folder = _new_folder(spark, output_dir, "stream_confusion_matrix")
     replay_with_restart(
-        [read_table(spark, data_dir, "label_pairs")],
+        spark,
+        [locate_table(data_dir, "label_pairs")],
         lambda pairs: monitoring.track_confusion(pairs, folder),
     )
     return monitoring.confusion_table(spark, folder).read()
@@ -68,7 +72,8 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str, output_dir: str
     """Keep each feature's missing count, mean and scale up to date as specimens arrive."""
     folder = _new_folder(spark, output_dir, "stream_scaler_statistics")
     replay_with_restart(
-        [read_table(spark, data_dir, "specimens")],
+        spark,
+        [locate_table(data_dir, "specimens")],
         lambda rows: monitoring.track_scaler(rows, FEATURES, LABEL, folder),
     )
     return monitoring.scaler_statistics(spark, FEATURES, folder).drop("n_rows")
@@ -79,7 +84,8 @@ def stream_delayed_label_accuracy(spark: SparkSession, data_dir: str, output_dir
     folder = _new_folder(spark, output_dir, "stream_delayed_label_accuracy")
     model = Catalog.read(spark, data_dir).newest().model
     replay_with_restart(
-        [read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "identifications")],
+        spark,
+        [locate_table(data_dir, "observations"), locate_table(data_dir, "identifications")],
         lambda rows, labels: monitoring.track_delayed_accuracy(rows, labels, model, folder),
     )
     daily = monitoring.daily_accuracy_table(spark, folder).read()
@@ -90,7 +96,8 @@ def stream_request_health(spark: SparkSession, data_dir: str, output_dir: str |
     """Count requests, invalid bodies and instances per service and UTC hour as requests arrive."""
     folder = _new_folder(spark, output_dir, "stream_request_health")
     replay_with_restart(
-        [read_table(spark, data_dir, "scoring_requests")],
+        spark,
+        [locate_table(data_dir, "scoring_requests")],
         lambda requests: monitoring.track_request_health(requests, len(FEATURES), folder),
     )
     return monitoring.request_health_table(spark, folder).read()
@@ -100,7 +107,8 @@ def stream_incremental_training(spark: SparkSession, data_dir: str, output_dir:
     """Learn from the specimens batch by batch; return the final model's coefficients for raw features."""
     folder = _new_folder(spark, output_dir, "stream_incremental_training")
     replay_with_restart(
-        [read_table(spark, data_dir, "specimens")],
+        spark,
+        [locate_table(data_dir, "specimens")],
         lambda rows: learning.learn_incrementally(rows, FEATURES, LABEL, folder),
         TRAINING_BATCHES,
     )

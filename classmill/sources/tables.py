@@ -1,5 +1,7 @@
 """The tables that the ready-made jobs read: one `<name>.parquet` each in a data folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,10 +35,21 @@ SCHEMAS = {
 }
 
 
+class ParquetTable(NamedTuple):
+    """Where a table lies, as one file or a folder of them, and its declared schema."""
+
+    path: str
+    schema: str
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def locate_table(data_dir: str, name: str) -> ParquetTable:
+    return ParquetTable(table_path(data_dir, name), SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 

@@ -1,96 +1,135 @@
 """Feeding stored tables to a stream or incremental job in parts: to backfill it, or to rehearse it.
 
-All rows are fed, unchanged, but dealt out like a pack of cards. That is the hardest order of
-arrival: every part spans all times, and the copies of a row are torn apart.
+A table is read where it lies, some of its files at a time. Only a table with fewer files than parts
+is copied first, to a scratch folder.
 """
 
-from collections.abc import Callable, Sequence
+import math
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from classmill.frames import run_together
-from classmill.storage import make_folder, move, scratch_folder, size_in_bytes
+from classmill.sources.tables import ParquetTable
+from classmill.storage import scratch_folder, size_in_bytes
 from classmill.streaming.runtime import session_settings, start
 
-# Both in bytes of Parquet input. Below the second, state is small enough to stay on the heap.
+# All in bytes of Parquet input. A failed backfill loses at most one batch of work, and state stays
+# on the heap only while there is little of it.
+BYTES_PER_BATCH = 4 << 40
 BYTES_PER_STATE_PARTITION = 256 << 20
 HEAP_BYTES_PER_CORE = 8 << 20
 
+# With this trigger interval, a query takes one batch at once and then waits to be stopped.
+_ONE_BATCH_ONLY = "365000 days"
+_POLL_SECONDS = 0.02
+
+# Spark spells the start of a file's URI in several ways.
+_URI_SCHEME = "^[^/]*/+"
+
 # Takes one streaming DataFrame per table.
 StreamJob = Callable[..., DataStreamWriter]
 
 
-def replay_in_loads(table: DataFrame, apply: Callable[[DataFrame], None], n_loads: int = 3) -> None:
+def replay_in_loads(
+    spark: SparkSession, table: ParquetTable, apply: Callable[[DataFrame], None], n_loads: int = 3
+) -> None:
     """Hand a table to `apply` in `n_loads` loads, and then the first load again, as a retry would."""
-    spark = table.sparkSession
-    with scratch_folder(spark, "loads") as folder:
-        paths = _deal(table, folder, n_loads)
-        for path in (*paths, paths[0]):
-            apply(spark.read.schema(table.schema).parquet(path))
-
-
-def replay_with_restart(tables: Sequence[DataFrame], job: StreamJob, n_deliveries: int = 2) -> None:
-    """Stop the job after half of the deliveries, and finish with a new query on its checkpoint."""
-    with scratch_folder(tables[0].sparkSession, "replay") as folder:
-        inboxes = _Inboxes(tables, folder, n_deliveries)
-        inboxes.run(job, range(n_deliveries // 2))
-        inboxes.run(job, range(n_deliveries // 2, n_deliveries))
-
-
-def replay_unbroken(tables: Sequence[DataFrame], job: StreamJob, midway: Callable[[], None]) -> None:
-    """Keep one query running through two deliveries, and call `midway` between them."""
-    with scratch_folder(tables[0].sparkSession, "replay") as folder:
-        _Inboxes(tables, folder, 2).run(job, range(2), midway)
-
-
-class _Inboxes:
-    """A folder per table that is read as a file stream, and the deliveries that wait to go into it."""
-
-    def __init__(self, tables: Sequence[DataFrame], folder: str, n_deliveries: int):
-        self._spark = spark = tables[0].sparkSession
-        self._inboxes = [f"{folder}/inbox-{i}" for i in range(len(tables))]
-        self._waiting = run_together(
-            spark, *(partial(_deal, table, f"{folder}/waiting-{i}", n_deliveries) for i, table in enumerate(tables))
-        )
-        self._n_bytes = size_in_bytes(spark, folder)
-        self._streams = []
-        for table, inbox in zip(tables, self._inboxes):
-            make_folder(spark, inbox)
-            self._streams.append(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
-
-    def run(self, job: StreamJob, deliveries: range, between: Callable[[], None] = lambda: None) -> None:
-        """Start the job, let it take `deliveries` one batch each, and stop it."""
-        self._deliver(deliveries[0])
-        query = self._start(job(*self._streams))
-        try:
-            query.processAllAvailable()
-            for delivery in deliveries[1:]:
-                between()
-                self._deliver(delivery)
-                query.processAllAvailable()
-        finally:
-            query.stop()
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Unlike a live stream, a replay knows how large its state can get, and is set up to fit."""
-        cores = self._spark.sparkContext.defaultParallelism
-        n_partitions = max(self._n_bytes // BYTES_PER_STATE_PARTITION, cores)
-        with session_settings(self._spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
-            return writer.start() if self._n_bytes < cores * HEAP_BYTES_PER_CORE else start(self._spark, writer)
-
-    def _deliver(self, delivery: int) -> None:
-        for parts, inbox in zip(self._waiting, self._inboxes):
-            move(self._spark, parts[delivery], f"{inbox}/delivery-{delivery}")
-
-
-def _deal(df: DataFrame, folder: str, n_parts: int) -> list[str]:
-    """Write the rows to `n_parts` Parquet folders in turn, in one scan; return the folders."""
-    part = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n_parts))
-    df.withColumn("part", part).write.partitionBy("part").parquet(folder)
-    paths = [f"{folder}/part={number}" for number in range(n_parts)]
-    for path in paths:
-        make_folder(df.sparkSession, path)
-    return paths
+    with _divisible(spark, [table], n_loads) as (source,):
+        loads = source.loads(n_loads)
+        for load in (*loads, loads[0]):
+            apply(load)
+
+
+def backfill(spark: SparkSession, tables: Sequence[ParquetTable], job: StreamJob, n_batches: int = 2) -> None:
+    """Take whole tables through one unbroken query, in `n_batches` or more batches."""
+    with _divisible(spark, tables, n_batches) as sources:
+        with _running(sources, job, n_batches, availableNow=True) as query:
+            query.awaitTermination()
+
+
+def replay_with_restart(
+    spark: SparkSession, tables: Sequence[ParquetTable], job: StreamJob, n_batches: int = 2
+) -> None:
+    """Like `backfill`, but stop after the first batch and finish with a new query on the checkpoint."""
+    with _divisible(spark, tables, n_batches) as sources:
+        if any(source.files for source in sources):
+            with _running(sources, job, n_batches, processingTime=_ONE_BATCH_ONLY) as query:
+                while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                    continue
+        with _running(sources, job, n_batches, availableNow=True) as query:
+            query.awaitTermination()
+
+
+class _Source(NamedTuple):
+    """A table with the paths of its files, sorted. Folder names are columns unless it is `nested`."""
+
+    spark: SparkSession
+    table: ParquetTable
+    nested: bool
+    rows: DataFrame
+    files: list[str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, table: ParquetTable, nested: bool = False) -> "_Source":
+        rows = spark.read.schema(table.schema).parquet(table.path, recursiveFileLookup=nested)
+        return cls(spark, table, nested, rows, sorted(re.sub(_URI_SCHEME, "", uri) for uri in rows.inputFiles()))
+
+    def loads(self, n_loads: int) -> list[DataFrame]:
+        """Runs of neighbouring files, which tend to hold neighbouring keys. A load opens only its own."""
+        path = F.regexp_replace("_metadata.file_path", _URI_SCHEME, "")
+        starts = [self.files[len(self.files) * load // n_loads] for load in range(1, n_loads) if self.files]
+        load_no = sum(((path >= first).cast("int") for first in starts), F.lit(0))
+        return [self.rows.where(load_no == load) for load in range(n_loads)]
+
+    def stream(self, n_batches: int) -> DataFrame:
+        """The files, oldest first, in even shares that leave at least one for batch number `n_batches`."""
+        n_files = len(self.files)
+        per_batch = math.ceil(n_files / n_batches)
+        if per_batch * (n_batches - 1) >= n_files:
+            per_batch = max(per_batch - 1, 1)
+        reader = self.spark.readStream.schema(self.table.schema).option("maxFilesPerTrigger", per_batch)
+        return reader.parquet(self.table.path, recursiveFileLookup=self.nested)
+
+
+@contextmanager
+def _divisible(spark: SparkSession, tables: Sequence[ParquetTable], n_parts: int) -> Iterator[list[_Source]]:
+    """The tables, each in enough files for `n_parts` if it has that many rows."""
+
+    def divide(table: ParquetTable, folder: str) -> _Source:
+        source = _Source.of(spark, table)
+        if len(source.files) >= n_parts:
+            return source
+        # Rows are dealt out like cards, so every part spans all times and copies of a row are torn apart.
+        part = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n_parts))
+        source.rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
+        return _Source.of(spark, table._replace(path=folder), nested=True)
+
+    with scratch_folder(spark, "replay") as scratch:
+        yield run_together(spark, *(partial(divide, table, f"{scratch}/{i}") for i, table in enumerate(tables)))
+
+
+@contextmanager
+def _running(
+    sources: Sequence[_Source], job: StreamJob, n_batches: int, **trigger: str | bool
+) -> Iterator[StreamingQuery]:
+    """Unlike a live stream, a replay knows how large its input and state get, and is set up to fit."""
+    spark = sources[0].spark
+    n_bytes = sum(size_in_bytes(spark, source.table.path) for source in sources)
+    cores = spark.sparkContext.defaultParallelism
+    n_batches = max(n_batches, math.ceil(n_bytes / BYTES_PER_BATCH))
+    n_partitions = max(n_bytes // BYTES_PER_STATE_PARTITION, cores)
+
+    writer = job(*(source.stream(n_batches) for source in sources)).trigger(**trigger)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        query = writer.start() if n_bytes < cores * HEAP_BYTES_PER_CORE else start(spark, writer)
+    try:
+        yield query
+    finally:
+        query.stop()

@@ -11,7 +11,7 @@ from classmill.frames import local_frame
 from classmill.model import Classifier, Scaler
 from classmill.plans import streams, streams_sql
 from classmill.sources.catalog import StoredCatalog
-from classmill.sources.tables import SCHEMAS
+from classmill.sources.tables import SCHEMAS, ParquetTable
 from classmill.streaming import learning, monitoring, replay, runtime, serving
 from tests.awkward_tables import START
 from tests.brute_force import Solution, solve, standardized
@@ -66,13 +66,21 @@ def test_a_running_service_follows_its_catalog_and_answers_no_request_twice(spar
         model = Classifier(Scaler.identity(["x"]), (0, only_answer), ((0.0,), (0.0,)), (0.0, 1.0))
         catalog.point(local_frame(spark, [("kiosk", catalog.add_model(model, "m"))], SCHEMAS["model_services"]))
 
+    def send(*request_ids):
+        rows = [(request_id, "kiosk", START, '{"instances":[[1]]}') for request_id in request_ids]
+        local_frame(spark, rows, SCHEMAS["scoring_requests"]).coalesce(1).write.parquet(f"{tmp_path}/inbox", "append")
+
     release(only_answer=10)
-    rows = [(request_id, "kiosk", START, '{"instances":[[1]]}') for request_id in (1, 1, 2, 3)]
-    replay.replay_unbroken(
-        [local_frame(spark, rows, SCHEMAS["scoring_requests"]).coalesce(1)],
-        lambda requests: serving.serve_requests(requests, serving.follow(catalog), ["x"], str(tmp_path)),
-        midway=lambda: release(only_answer=20),
-    )
+    send(1, 2)
+    requests = spark.readStream.schema(SCHEMAS["scoring_requests"]).parquet(f"{tmp_path}/inbox")
+    query = runtime.start(spark, serving.serve_requests(requests, serving.follow(catalog), ["x"], str(tmp_path)))
+    try:
+        query.processAllAvailable()
+        release(only_answer=20)
+        send(1, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     responses = serving.response_table(spark, str(tmp_path)).read().select("request_id", "model_id", "response")
     old, new = '{"predictions":[10]}', '{"predictions":[20]}'
     assert sorted(responses.collect()) == [(1, 1, old), (2, 1, old), (3, 2, new)]
@@ -111,9 +119,10 @@ def test_learning_is_not_blunted_by_outliers(spark, tmp_path):
     y = random.integers(2, size=40_000)
     x = random.normal(np.array([(-1, 0), (1, 0.5)])[y])
     x[::100, 0] = (2 * y[::100] - 1) * 300
-    rows = local_frame(spark, zip(*x.T.tolist(), y.tolist()), "a double, b double, y bigint")
+    table = ParquetTable(f"{tmp_path}/rows", "a double, b double, y bigint")
+    local_frame(spark, zip(*x.T.tolist(), y.tolist()), table.schema).coalesce(1).write.parquet(table.path)
     job = partial(learning.learn_incrementally, features=["a", "b"], label="y", folder=str(tmp_path))
-    replay.replay_with_restart([rows], job)
+    replay.replay_with_restart(spark, [table], job)
 
     model = learning.latest_fit(spark, str(tmp_path)).model.rescaled(Scaler.identity(["a", "b"]))
     full_loss = solve(standardized(x), y).unclipped_log_loss(standardized(x), y)
