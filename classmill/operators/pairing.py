@@ -29,10 +29,23 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: Sequence[str], st
     any other status raises `DataError`. Both sides are reduced to one row per key before the join,
     so repeated keys never multiply.
     """
-    label_columns = [name for name in labels.columns if name not in key]
-    joined = _one_row_per_key(features, key, "_n_features").join(
-        _one_row_per_key(labels, key, "n_labels"), list(key), "full"
-    )
+    pairs = _with_status(_one_row_per_key(features, key, "_n_features"), _one_row_per_key(labels, key, "n_labels"), key)
+    if strict:
+        broken = dict(pairs.where(F.col("status") != PAIRED).groupBy("status").count().collect())
+        if broken:
+            raise DataError(f"features and labels do not pair one to one: {broken}")
+    return pairs
+
+
+def attach_unique_labels(features: DataFrame, labels: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`attach_labels` for tables that are known to hold each key at most once, which saves counting them."""
+    once = F.lit(1).cast("bigint")
+    return _with_status(features.withColumn("_n_features", once), labels.withColumn("n_labels", once), key)
+
+
+def _with_status(features: DataFrame, labels: DataFrame, key: Sequence[str]) -> DataFrame:
+    label_columns = [name for name in labels.columns if name not in (*key, "n_labels")]
+    joined = features.join(labels, list(key), "full")
     status = (
         F.when(F.col("_n_features").isNull(), "no_features")
         .when(F.col("_n_features") > 1, "several_features")
@@ -40,18 +53,13 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: Sequence[str], st
         .when(F.col("n_labels") > 1, "several_labels")
         .otherwise(PAIRED)
     )
-    pairs = joined.withColumns(
+    return joined.withColumns(
         {
             "status": status,
             "n_labels": F.coalesce("n_labels", F.lit(0)),
             **{name: F.when(status == PAIRED, column(name)) for name in label_columns},
         }
     ).drop("_n_features")
-    if strict:
-        broken = dict(pairs.where(F.col("status") != PAIRED).groupBy("status").count().collect())
-        if broken:
-            raise DataError(f"features and labels do not pair one to one: {broken}")
-    return pairs
 
 
 def _one_row_per_key(df: DataFrame, key: Sequence[str], counter: str) -> DataFrame:

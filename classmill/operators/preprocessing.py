@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from classmill.errors import DataError
 from classmill.frames import run_together
-from classmill.functions.values import any_infinite
+from classmill.functions.values import any_infinite, any_missing
 from classmill.model import Scaler
 from classmill.operators.features import feature_columns, separate_features_label
-from classmill.operators.profiling import drop_missing
 from classmill.operators.scaling import fit_scaler, standardize
 from classmill.operators.shuffling import SEED
 from classmill.operators.splitting import TEST_SIZE, Split, find_split
@@ -52,15 +51,25 @@ class Prepared:
         return datasets
 
 
-def preprocess(
-    df: DataFrame,
+def preprocess(df: DataFrame, key: Sequence[str], label: str, **options: Any) -> Prepared:
+    """Drop the incomplete rows of a labelled table, then `scale_and_split` the others with `options`."""
+    return scale_and_split(df.where(is_complete(df, key, label)), key, label, **options)
+
+
+def is_complete(df: DataFrame, key: Sequence[str], label: str) -> Column:
+    """Whether a row has its label and all its features."""
+    return ~any_missing(df, [*feature_columns(df, key, label), label])
+
+
+def scale_and_split(
+    rows: DataFrame,
     key: Sequence[str],
     label: str,
     test_size: float = TEST_SIZE,
     seed: int = SEED,
     scale_on: Literal["all", "train"] = "all",
 ) -> Prepared:
-    """Drop incomplete rows, fit the scaler and find the split, without shuffling any row.
+    """Fit the scaler and find the split of complete rows, without shuffling any of them.
 
     Every column but the key, which must be unique, and the label is a feature. With
     `scale_on="train"` the test rows have no influence on the scaler. An infinite feature or an empty
@@ -68,13 +77,12 @@ def preprocess(
     """
     if scale_on not in ("all", "train"):
         raise ValueError(f"scale_on must be 'all' or 'train', not {scale_on!r}")
-    features = feature_columns(df, key, label)
-    rows = drop_missing(df, [*features, label])
+    features = feature_columns(rows, key, label)
     splitting = partial(find_split, rows, key, test_size, seed)
     if scale_on == "all":
-        scaler, split = run_together(df.sparkSession, partial(fit_scaler, rows, features), splitting)
+        scaler, split = run_together(rows.sparkSession, partial(fit_scaler, rows, features), splitting)
     else:
-        _, split = run_together(df.sparkSession, partial(_require_finite, rows, features), splitting)
+        _, split = run_together(rows.sparkSession, partial(_require_finite, rows, features), splitting)
         scaler = fit_scaler(rows.where(~split.is_test), features)
     return Prepared(rows, tuple(key), label, scaler, split.require_train_rows())
 

@@ -14,9 +14,9 @@ from classmill.functions.values import defect
 from classmill.model import Classifier, Scaler
 from classmill.operators.features import feature_columns
 from classmill.operators.metrics import confusion_counts
-from classmill.operators.pairing import PAIRED, attach_labels
+from classmill.operators.pairing import PAIRED, attach_unique_labels
 from classmill.operators.prediction import predict
-from classmill.operators.preprocessing import Prepared, preprocess
+from classmill.operators.preprocessing import Prepared, is_complete, scale_and_split
 from classmill.operators.profiling import profile
 from classmill.sources.csv_files import read_exported_csv, write_csv
 from classmill.sources.metrics_files import write_evaluation
@@ -64,14 +64,24 @@ def store_as(df: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
 
 
 def preprocess_and_store(
-    table: DataFrame, key: Sequence[str], label: str, folder: str, file_format: FileFormat, **options: Any
+    table: DataFrame,
+    key: Sequence[str],
+    label: str,
+    folder: str,
+    file_format: FileFormat,
+    complete_rows: DataFrame | None = None,
+    **options: Any,
 ) -> tuple[Prepared, dict[str, DataFrame]]:
-    """Profile a table, `preprocess` it with `options`, and store the result; also return the stored datasets."""
+    """Profile, clean, `scale_and_split` and store a table; also return the stored datasets.
+
+    A caller that can find the table's `complete_rows` without reading every column passes them in.
+    """
+    rows = table.where(is_complete(table, key, label)) if complete_rows is None else complete_rows
     columns = [*feature_columns(table, key, label), label]
     _, prepared = run_together(
         table.sparkSession,
         lambda: report_profile(table, columns, f"{folder}/profile.json"),
-        lambda: preprocess(table, key, label, **options),
+        lambda: scale_and_split(rows, key, label, **options),
     )
     return prepared, _store_datasets(prepared, folder, file_format)
 
@@ -116,8 +126,8 @@ def _store_datasets(prepared: Prepared, folder: str, file_format: FileFormat) ->
 
 
 def pair_datasets(features: DataFrame, labels: DataFrame, key: Sequence[str], label: str, folder: str) -> DataFrame:
-    """Pair separately stored features and labels; unpaired and unusable rows are quarantined."""
-    pairs = attach_labels(features, labels.select(*map(quoted, (*key, label))), key)
+    """Pair features and labels that hold each key at most once; unpaired and unusable rows are quarantined."""
+    pairs = attach_unique_labels(features, labels.select(*map(quoted, (*key, label))), key)
     names = [name for name in features.columns if name not in key]
     reason = F.coalesce(F.nullif("status", F.lit(PAIRED)), defect(names, label))
     return set_aside(pairs.select(*map(quoted, (*key, *names, label)), reason.alias(REASON)), f"{folder}/pairs")

@@ -25,8 +25,7 @@ from classmill.functions.sql import quoted
 from classmill.model import Classifier
 from classmill.operators.features import feature_columns, load_labeled_table
 from classmill.operators.metrics import full_report
-from classmill.operators.preprocessing import Prepared
-from classmill.operators.profiling import drop_missing
+from classmill.operators.preprocessing import Prepared, is_complete
 from classmill.operators.shuffling import SEED
 from classmill.operators.splitting import TEST_SIZE, Split, require_unique_key, with_content_key
 from classmill.plans.steps import FileFormat, evaluate_model, job_folder, preprocess_and_store
@@ -43,6 +42,9 @@ log = logging.getLogger(__name__)
 STEPS = ("load", "preprocess", "train", "publish", "evaluate")
 CONTENT_KEY = "row_key"
 
+# Stored with the loaded table, so that splitting it and writing its labels read none of its features.
+COMPLETE = "_complete"
+
 
 @dataclass(frozen=True)
 class TableInput:
@@ -140,11 +142,15 @@ class WorkflowRun:
     def key(self) -> tuple[str, ...]:
         return self.source.key or (CONTENT_KEY,)
 
-    @cached_property
+    @property
     def table(self) -> DataFrame:
         """The loaded table."""
-        loaded = self.outputs["load"]
-        return self.spark.read.schema(StructType.fromJson(loaded["schema"])).parquet(f"{loaded['folder']}/table")
+        return self._loaded.drop(COMPLETE)
+
+    @property
+    def complete_rows(self) -> DataFrame:
+        """The rows of the loaded table that lack nothing."""
+        return self._loaded.where(COMPLETE).drop(COMPLETE)
 
     @cached_property
     def prepared(self) -> Prepared:
@@ -155,8 +161,7 @@ class WorkflowRun:
         """
         outputs = self.outputs["preprocess"]
         scaler = model_store.load_scaler(self.spark, f"{outputs['folder']}/scaler.json")
-        rows = drop_missing(self.table, [*scaler.features, self.source.label])
-        return Prepared(rows, self.key, self.source.label, scaler, Split(**outputs["split"]))
+        return Prepared(self.complete_rows, self.key, self.source.label, scaler, Split(**outputs["split"]))
 
     @cached_property
     def model_uri(self) -> str:
@@ -190,6 +195,11 @@ class WorkflowRun:
             fingerprint.update(json.dumps([name, parameters]).encode())
             self.outputs[name] = self._run_or_reuse(name, fingerprint.hexdigest()[:32], action)
 
+    @cached_property
+    def _loaded(self) -> DataFrame:
+        loaded = self.outputs["load"]
+        return self.spark.read.schema(StructType.fromJson(loaded["schema"])).parquet(f"{loaded['folder']}/table")
+
     @cached_property
     def _input_files(self) -> FileSummary:
         return summarize_files(self.spark, self.source.paths)
@@ -207,13 +217,16 @@ class WorkflowRun:
 
     def _load(self, folder: str) -> dict:
         table = self.source.read(self.spark, f"{folder}/quarantine")
+        table = table.withColumn(COMPLETE, is_complete(table, self.key, self.source.label))
         spread_if_small(table, self._input_files.n_bytes).write.parquet(f"{folder}/table")
         return {"schema": table.schema.jsonValue()}
 
     def _preprocess(self, folder: str) -> dict:
         label, settings = self.source.label, self.settings
         options = {"test_size": settings.test_size, "seed": settings.seed, "scale_on": settings.scale_on}
-        prepared, _ = preprocess_and_store(self.table, self.key, label, folder, settings.dataset_format, **options)
+        prepared, _ = preprocess_and_store(
+            self.table, self.key, label, folder, settings.dataset_format, self.complete_rows, **options
+        )
         return {"split": prepared.split._asdict()}
 
     def _train(self, folder: str) -> dict:

@@ -83,10 +83,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def escape_glob(path: str) -> str:
+    """The glob pattern that matches just `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in `folder` that match a glob pattern, from the last in sort order to the first."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    files, location = _locate(spark, f"{literal_folder}/{pattern}")
+    files, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     entries = files.globStatus(location) or []
     for position in reversed(range(len(entries))):
         yield entries[position].getPath().getName()

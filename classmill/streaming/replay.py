@@ -5,11 +5,12 @@ is copied first, to a scratch folder.
 """
 
 import math
-import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from classmill.frames import run_together
 from classmill.sources.tables import ParquetTable
-from classmill.storage import scratch_folder, size_in_bytes
+from classmill.storage import escape_glob, scratch_folder, size_in_bytes
 from classmill.streaming.runtime import session_settings, start
 
 # All in bytes of Parquet input. A failed backfill loses at most one batch of work, and state stays
@@ -30,9 +31,6 @@ HEAP_BYTES_PER_CORE = 8 << 20
 _ONE_BATCH_ONLY = "365000 days"
 _POLL_SECONDS = 0.02
 
-# Spark spells the start of a file's URI in several ways.
-_URI_SCHEME = "^[^/]*/+"
-
 # Takes one streaming DataFrame per table.
 StreamJob = Callable[..., DataStreamWriter]
 
@@ -79,14 +77,16 @@ class _Source(NamedTuple):
     @classmethod
     def of(cls, spark: SparkSession, table: ParquetTable, nested: bool = False) -> "_Source":
         rows = spark.read.schema(table.schema).parquet(table.path, recursiveFileLookup=nested)
-        return cls(spark, table, nested, rows, sorted(re.sub(_URI_SCHEME, "", uri) for uri in rows.inputFiles()))
+        return cls(spark, table, nested, rows, sorted(map(unquote, rows.inputFiles())))
 
     def loads(self, n_loads: int) -> list[DataFrame]:
         """Runs of neighbouring files, which tend to hold neighbouring keys. A load opens only its own."""
-        path = F.regexp_replace("_metadata.file_path", _URI_SCHEME, "")
-        starts = [self.files[len(self.files) * load // n_loads] for load in range(1, n_loads) if self.files]
-        load_no = sum(((path >= first).cast("int") for first in starts), F.lit(0))
-        return [self.rows.where(load_no == load) for load in range(n_loads)]
+        reader = self.spark.read.schema(self.table.schema)
+        if not self.nested:
+            reader = reader.option("basePath", self.table.path)
+        edges = [len(self.files) * load // n_loads for load in range(n_loads + 1)]
+        runs = [self.files[first:end] for first, end in pairwise(edges)]
+        return [reader.parquet(*map(escape_glob, run)) if run else self.rows.limit(0) for run in runs]
 
     def stream(self, n_batches: int) -> DataFrame:
         """The files, oldest first, in even shares that leave at least one for batch number `n_batches`."""
