@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.model import Classifier, Scaler
+from classmill.operators.features import feature_columns
 from classmill.operators.metrics import AVERAGES, full_report
 from classmill.operators.prediction import predict
 from classmill.operators.requests import Routes
@@ -25,10 +27,10 @@ from classmill.plans import (
     streams,
     uploads,
 )
-from classmill.plans.steps import evaluate_model
-from classmill.plans.workflow import STEPS, Settings, TableInput, run_workflow
+from classmill.plans.steps import evaluate_model, train_and_release
+from classmill.plans.workflow import STEPS, Settings, run_workflow
 from classmill.session import session_builder
-from classmill.sources.csv_files import read_csv, read_csv_pair
+from classmill.sources.labelled import TableInput, read_dataset
 from classmill.sources.model_store import load_model
 from classmill.storage import store
 from classmill.streaming.runtime import start
@@ -79,13 +81,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     train = command("train", _train)
-    train.add_argument("table", help="path of the labelled table")
-    train.add_argument("--format", choices=_FORMATS, default="parquet")
-    train.add_argument("--key", nargs="+", default=(), help="columns that identify a row (default: none does)")
-    train.add_argument("--label", default="target")
-    train.add_argument("--features", nargs="+", help="default: all other columns")
-    train.add_argument("--store", required=True, help="base URI of the model store")
-    train.add_argument("--prefix", required=True, help="the model family's folder in the store")
+    _add_labelled_table(train)
+    _add_new_model(train)
     train.add_argument("--run-dir", help="folder for the steps' outputs; name it again to resume")
     train.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
     train.add_argument("--test-size", type=float, default=Settings.test_size)
@@ -94,22 +91,23 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--c", type=float, default=Settings.c, help="inverse strength of the regularisation")
     train.add_argument("--dataset-format", choices=_FORMATS, default=Settings.dataset_format)
 
+    fit = command("fit", _fit)
+    _add_labelled_table(fit)
+    _add_new_model(fit)
+    fit.add_argument("output", help="new folder for the model and the URI of its published copy")
+
     evaluate = command("evaluate", _evaluate)
-    evaluate.add_argument("model", help="URI of the model")
-    evaluate.add_argument("table", help="path of a table with the model's raw features")
+    _add_stored_model(evaluate)
+    _add_labelled_table(evaluate)
     evaluate.add_argument("output", help="new folder for the metrics and the confusion matrix")
-    evaluate.add_argument("--format", choices=_FORMATS, default="parquet")
-    evaluate.add_argument("--label", default="target")
-    evaluate.add_argument("--labels-file", help="CSV file whose lines label those of the CSV file `table`, in order")
 
     score = command("predict", _predict)
-    score.add_argument("model", help="URI of the model")
-    score.add_argument("table", help="path of a table with the model's raw features")
+    _add_stored_model(score)
+    _add_table(score)
     score.add_argument("output", help="new folder for the rows with their prediction and its probability")
-    score.add_argument("--format", choices=_FORMATS, default="parquet")
 
     serve = command("serve", _serve)
-    serve.add_argument("model", help="URI of the model")
+    _add_stored_model(serve)
     serve.add_argument("inbox", help="folder in which each request arrives as a file <request id>.json")
     serve.add_argument("output", help="folder for the responses and the checkpoint; name it again to resume")
     serve.add_argument("--until-idle", action="store_true", help="stop once the waiting requests are answered")
@@ -123,10 +121,35 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_table(command: argparse.ArgumentParser) -> None:
+    command.add_argument("table", help="path of the table")
+    command.add_argument("--format", choices=_FORMATS, default="parquet")
+
+
+def _add_labelled_table(command: argparse.ArgumentParser) -> None:
+    _add_table(command)
+    command.add_argument("--key", nargs="+", default=(), help="columns that identify a row (default: none does)")
+    command.add_argument("--label", default="target")
+    command.add_argument("--labels-file", help="labels that are stored apart; paired by key, or else by position")
+
+
+def _add_new_model(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--features", nargs="+", help="default: all columns but the key and the label")
+    command.add_argument("--store", required=True, help="base URI of the model store")
+    command.add_argument("--prefix", required=True, help="the model family's folder in the store")
+
+
+def _add_stored_model(command: argparse.ArgumentParser) -> None:
+    command.add_argument("model", help="URI of the model")
+    command.add_argument("--standardized", action="store_true", help="the input is scaled already, as in a split")
+
+
 def _train(options: argparse.Namespace) -> None:
     """Run the training workflow on a labelled table."""
     features = tuple(options.features) if options.features else None
-    source = TableInput(options.table, tuple(options.key), options.label, features, options.format)
+    source = TableInput(
+        options.table, tuple(options.key), options.label, features, options.format, labels_path=options.labels_file
+    )
     settings = Settings(options.test_size, options.seed, options.scale_on, options.c, options.dataset_format)
     run = run_workflow(_session(), source, options.store, options.prefix, options.run_dir, settings, options.stop_after)
     if "evaluate" in run.outputs:
@@ -135,24 +158,32 @@ def _train(options: argparse.Namespace) -> None:
         print(run.model_uri)
 
 
+def _fit(options: argparse.Namespace) -> None:
+    """Fit and publish a model on rows that are already cleaned, scaled and split."""
+    rows = _labelled_rows(_session(), options)
+    scaler = Scaler.identity(options.features or feature_columns(rows, options.key, options.label))
+    _, uri = train_and_release(rows, scaler, options.label, options.output, options.store, options.prefix)
+    print(uri)
+
+
 def _evaluate(options: argparse.Namespace) -> None:
     """Evaluate a stored model on a labelled table."""
     spark = _session()
-    rows = read_csv_pair(spark, options.table, options.labels_file) if options.labels_file else _read(spark, options)
-    _show_report(full_report(evaluate_model(load_model(spark, options.model), rows, options.label, options.output)))
+    counts = evaluate_model(_model(spark, options), _labelled_rows(spark, options), options.label, options.output)
+    _show_report(full_report(counts))
 
 
 def _predict(options: argparse.Namespace) -> None:
     """Score a table with a stored model."""
     spark = _session()
-    scored = predict(load_model(spark, options.model), _read(spark, options), ["prediction", "probability"])
-    scored.write.parquet(options.output)
+    rows = read_dataset(spark, options.table, options.format)
+    predict(_model(spark, options), rows, ["prediction", "probability"]).write.parquet(options.output)
 
 
 def _serve(options: argparse.Namespace) -> None:
     """Answer JSON requests with a stored model as they arrive."""
     spark = _session()
-    model = load_model(spark, options.model)
+    model = _model(spark, options)
     routes = Routes.of(spark, {options.model: model})
     requests = request_files(spark, options.inbox, service_name=options.model)
     job = serve_requests(requests, lambda: routes, model.features, options.output)
@@ -173,8 +204,13 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:30} {job.__doc__.splitlines()[0]}")
 
 
-def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return read_csv(spark, options.table) if options.format == "csv" else spark.read.parquet(options.table)
+def _labelled_rows(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_dataset(spark, options.table, options.format, options.labels_file, options.key)
+
+
+def _model(spark: SparkSession, options: argparse.Namespace) -> Classifier:
+    model = load_model(spark, options.model)
+    return model.for_standardized_input() if options.standardized else model
 
 
 def _show_report(report: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """A fitted scaler and a fitted linear classifier, as plain immutable values."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -114,6 +114,10 @@ class Classifier:
             for term, value in zip((*self.features, INTERCEPT), row)
         ]
 
+    def for_standardized_input(self) -> "Classifier":
+        """The model for rows that its scaler was already applied to, such as the stored split datasets."""
+        return replace(self, scaler=Scaler.identity(self.features))
+
     def rescaled(self, scaler: Scaler) -> "Classifier":
         """The model that gives the same scores behind another scaler, whose extra features weigh 0."""
         positions = [scaler.features.index(name) for name in self.features]

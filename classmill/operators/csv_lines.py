@@ -15,8 +15,12 @@ from classmill.functions.values import defect
 from classmill.storage import store
 
 FILE = ("upload_id", "file_kind")
+LINE_KEY = ("upload_id", "line_no")
 LINES_PER_BLOCK = 32_768
 
+# The defects of a line that dropping incomplete rows would not deal with.
+UNTRAINABLE = ("malformed", "infinite_value")
+
 _IS_HEADER = "line_no = 1"
 _IS_DATA = "line_no != 1 AND trim(line_text) != ''"
 

@@ -8,7 +8,8 @@ from classmill.operators.prediction import predict
 from classmill.operators.requests import explode_instances
 from classmill.plans.inputs import SCAN_KEY, SPECIMEN_KEY, prepared_specimens, valid_requests
 from classmill.plans.steps import DEFAULT_PREFIX, job_folder, store_base, train_and_release
-from classmill.plans.workflow import MatrixInput, TableInput, WorkflowRun, run_workflow
+from classmill.plans.workflow import WorkflowRun, run_workflow
+from classmill.sources.labelled import MatrixInput, TableInput, UploadInput
 from classmill.sources.model_store import list_versions, load_model
 from classmill.sources.tables import FEATURES, LABEL, table_path
 from classmill.storage import store
@@ -50,6 +51,13 @@ def run_matrix_workflow(spark: SparkSession, data_dir: str, output_dir: str | No
     return _holdout_predictions(run_workflow(spark, scans, store_base(folder), "models/scans", folder))
 
 
+def run_upload_workflow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole workflow on the raw text of all labelled CSV uploads, and predict the hold-out."""
+    folder = job_folder(spark, output_dir, "run_upload_workflow")
+    uploads = UploadInput(table_path(data_dir, "csv_lines"), FEATURES, LABEL)
+    return _holdout_predictions(run_workflow(spark, uploads, store_base(folder), "models/uploads", folder))
+
+
 def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a model of the specimens, then score every valid request with it.
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Any, Literal
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from classmill.operators.prediction import predict
 from classmill.operators.preprocessing import Prepared, is_complete, scale_and_split
 from classmill.operators.profiling import profile
 from classmill.sources.csv_files import read_exported_csv, write_csv
+from classmill.sources.labelled import FileFormat
 from classmill.sources.metrics_files import write_evaluation
 from classmill.sources.model_store import publish_model, recorded_uri, save_model, save_scaler, write_model_metadata
 from classmill.sources.quarantine import REASON, set_aside
@@ -30,8 +31,6 @@ log = logging.getLogger(__name__)
 DEFAULT_PREFIX = "models/flowers"
 SIDES = ("train", "test")
 
-FileFormat = Literal["csv", "parquet"]
-
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job writes: `output_dir`, or else a new folder in the cluster's shared one."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classmill.frames import run_together
 from classmill.model import Scaler
-from classmill.operators.csv_lines import check_labelled_lines, check_pairs, infer_schemas, pair_by_position
+from classmill.operators.csv_lines import LINE_KEY, check_labelled_lines, check_pairs, infer_schemas, pair_by_position
 from classmill.plans.steps import (
     coefficient_table,
     evaluate_model,
@@ -16,10 +16,9 @@ from classmill.plans.steps import (
 )
 from classmill.sources.catalog import Catalog
 from classmill.sources.csv_files import read_upload_folder
-from classmill.sources.quarantine import REASON, set_aside, store_checked
-from classmill.sources.tables import FEATURES, LABEL, read_table
-
-LINE_KEY = ("upload_id", "line_no")
+from classmill.sources.labelled import UploadInput
+from classmill.sources.quarantine import REASON, only_for, set_aside, store_checked
+from classmill.sources.tables import FEATURES, LABEL, read_table, table_path
 
 
 def read_csv_uploads(
@@ -32,7 +31,7 @@ def read_csv_uploads(
     """
     folder = job_folder(spark, output_dir, "read_csv_uploads")
     lines = read_upload_folder(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "csv_lines")
-    stored = store_checked(_labelled_rows(lines, quarantine=["malformed"]), f"{folder}/lines")
+    stored = store_checked(only_for(check_labelled_lines(lines, FEATURES, LABEL), ["malformed"]), f"{folder}/lines")
     return stored.select(*LINE_KEY, *FEATURES, LABEL, F.col(REASON).isNotNull().alias("malformed"))
 
 
@@ -52,8 +51,7 @@ def pair_csv_by_position(spark: SparkSession, data_dir: str, output_dir: str | N
 def preprocess_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse, clean, standardise and split all labelled uploads into four CSV datasets, and read them back."""
     folder = job_folder(spark, output_dir, "preprocess_csv_uploads")
-    checked = _labelled_rows(read_table(spark, data_dir, "csv_lines"), quarantine=["malformed", "infinite_value"])
-    table = set_aside(checked, f"{folder}/lines").drop("line_text")
+    table = UploadInput(table_path(data_dir, "csv_lines"), FEATURES, LABEL).read(spark, f"{folder}/lines")
     _, datasets = preprocess_and_store(table, LINE_KEY, LABEL, folder, "csv")
     return rejoin_datasets(datasets, LINE_KEY)
 
@@ -81,12 +79,6 @@ def evaluate_csv_pairs(spark: SparkSession, data_dir: str, output_dir: str | Non
     return figures.withColumn("accuracy", F.try_divide("n_correct", "n_scored"))
 
 
-def _labelled_rows(lines: DataFrame, quarantine: list[str]) -> DataFrame:
-    """The parsed labelled lines, with a reason only where it is one to `quarantine` for."""
-    checked = check_labelled_lines(lines, FEATURES, LABEL)
-    return checked.withColumn(REASON, F.when(F.col(REASON).isin(quarantine), F.col(REASON)))
-
-
 def _usable_pairs(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """The parsed pairs that are not quarantined, and the uploads with their lengths."""
     pairs, uploads = pair_by_position(read_table(spark, data_dir, "csv_lines"))

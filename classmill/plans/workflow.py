@@ -16,87 +16,29 @@ from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from classmill.errors import DataError
 from classmill.frames import spread_if_small
-from classmill.functions.sql import quoted
 from classmill.model import Classifier
-from classmill.operators.features import feature_columns, load_labeled_table
 from classmill.operators.metrics import full_report
 from classmill.operators.preprocessing import Prepared, is_complete
 from classmill.operators.shuffling import SEED
-from classmill.operators.splitting import TEST_SIZE, Split, require_unique_key, with_content_key
-from classmill.plans.steps import FileFormat, evaluate_model, job_folder, preprocess_and_store
+from classmill.operators.splitting import TEST_SIZE, Split
+from classmill.plans.steps import evaluate_model, job_folder, preprocess_and_store
 from classmill.sources import model_store
-from classmill.sources.csv_files import read_csv
+from classmill.sources.labelled import CONTENT_KEY, FileFormat, LabelledInput
 from classmill.sources.metrics_files import read_confusion_counts
-from classmill.sources.quarantine import REASON
-from classmill.sources.tables import read_feature_names
 from classmill.storage import FileSummary, exists, fresh_name, read_json, summarize_files, write_json
 from classmill.training import fit_logistic_regression
 
 log = logging.getLogger(__name__)
 
 STEPS = ("load", "preprocess", "train", "publish", "evaluate")
-CONTENT_KEY = "row_key"
 
 # Stored with the loaded table, so that splitting it and writing its labels read none of its features.
 COMPLETE = "_complete"
 
 
-@dataclass(frozen=True)
-class TableInput:
-    """A labelled table. Without `features`, all columns but the key and the label are features.
-
-    A table without a `key` is given one that depends only on its rows' values. A declared key is
-    checked, which shuffles it, unless `trust_key` says that it is known to be unique and never null.
-    """
-
-    path: str
-    key: tuple[str, ...]
-    label: str
-    features: tuple[str, ...] | None = None
-    file_format: FileFormat = "parquet"
-    trust_key: bool = False
-
-    @property
-    def paths(self) -> list[str]:
-        return [self.path]
-
-    def read(self, spark: SparkSession, quarantine: str) -> DataFrame:
-        table = read_csv(spark, self.path) if self.file_format == "csv" else spark.read.parquet(self.path)
-        columns = (*self.key, *(self.features or feature_columns(table, self.key, self.label)), self.label)
-        if absent := [name for name in columns if name not in table.columns]:
-            raise DataError(f"{self.path} lacks the columns {absent}")
-        if self.key and not self.trust_key:
-            require_unique_key(table, self.key)
-        table = table.select(*map(quoted, columns))
-        return table if self.key else with_content_key(table, CONTENT_KEY)
-
-
-@dataclass(frozen=True)
-class MatrixInput:
-    """A Parquet table whose features are the array column `vector`, named by the table at `names_path`."""
-
-    path: str
-    names_path: str
-    key: tuple[str, ...]
-    vector: str
-    label: str
-
-    @property
-    def paths(self) -> list[str]:
-        return [self.path, self.names_path]
-
-    def read(self, spark: SparkSession, quarantine: str) -> DataFrame:
-        names = read_feature_names(spark, self.names_path)
-        table, misfits = load_labeled_table(spark.read.parquet(self.path), self.key, self.vector, names, self.label)
-        misfits.withColumn(REASON, F.lit("wrong_width")).write.parquet(quarantine)
-        return table
-
-
 @dataclass(frozen=True)
 class Settings:
     """The parameters of `preprocess` and of the fit, and the format of the four split datasets."""
@@ -110,7 +52,7 @@ class Settings:
 
 def run_workflow(
     spark: SparkSession,
-    source: TableInput | MatrixInput,
+    source: LabelledInput,
     base_uri: str,
     prefix: str,
     run_dir: str | None = None,
@@ -128,7 +70,7 @@ class WorkflowRun:
     """One start of the workflow. `outputs` has each finished step's folder and findings."""
 
     spark: SparkSession
-    source: TableInput | MatrixInput
+    source: LabelledInput
     base_uri: str
     prefix: str
     run_dir: str

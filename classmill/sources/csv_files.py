@@ -1,5 +1,7 @@
 """Headed CSV files: lossless export, import of other tools' files, and files as numbered lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
@@ -8,12 +10,17 @@ from classmill.errors import DataError
 from classmill.frames import union_all
 from classmill.functions.csv_fields import is_missing_sql, type_name_sql, type_rank_sql, value_sql
 from classmill.functions.sql import quoted
-from classmill.operators.csv_lines import infer_schemas, pair_by_position, parse_fields
+from classmill.operators.csv_lines import pair_by_position
 from classmill.storage import last_number, numbered_path, staged, store
 
 # RFC 4180 quoting, with spaces kept as data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# On import, this column holds the text of each line that has more or fewer fields than the header.
+_MISFIT = "_misfit"
+_IMPORT_DIALECT = {**_DIALECT, "columnNameOfCorruptRecord": _MISFIT}
+_TOO_WIDE = "more fields than the header"
+
 # A file whose text may hold line breaks is read by one task, so no file may grow large.
 _ROWS_PER_FILE = 1_000_000
 
@@ -68,19 +75,40 @@ def read_csv(
     """Read headed CSV from any tool, turning every missing-value token into null.
 
     Without a `schema`, one pass over all rows types each column as bigint, double or string. With
-    one, a field that is not of its column's type fails the job. Set `line_breaks` if quoted fields
-    may span lines; files can then not be split between tasks.
+    one, a field that is not of its column's type fails the job. Either way so does a line with too
+    many fields, while a short line ends in nulls. Set `line_breaks` if quoted fields may span lines;
+    files can then not be split between tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    if schema is None:
-        text = reader.csv(path)
-        ranks = [f"max({type_rank_sql(f'trim({quoted(name)})')})" for name in text.columns]
-        types = list(text.selectExpr(*map(type_name_sql, ranks)).first())
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.options(**_IMPORT_DIALECT, multiLine=line_breaks, enforceSchema=False)
+    names = declared.names if declared else reader.csv(path).columns
+    text = reader.schema(_text_schema(names)).csv(path)
+    if declared:
+        # The error quotes every field, as Spark checks no line's width once it has pruned a column.
+        error = f"raise_error(concat_ws(',', '{_TOO_WIDE}', {', '.join(map(quoted, names))}))"
+        text = text.where(f"IF({_too_wide_sql(_MISFIT, names)}, {error}, true)")
+        types = [field.dataType.simpleString() for field in declared]
     else:
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        text = reader.schema(", ".join(f"{quoted(name)} string" for name in fields.names)).csv(path)
-        types = [field.dataType.simpleString() for field in fields]
-    return text.selectExpr(*map(_typed_column_sql, text.columns, types))
+        types = _infer_types(text, names, _too_wide_sql(_MISFIT, names))
+    return text.selectExpr(*map(_typed_column_sql, names, types))
+
+
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in (*names, _MISFIT))
+
+
+def _too_wide_sql(misfit: str, names: Sequence[str]) -> str:
+    """Whether a line that does not fit has too many fields, going by its commas outside quotes."""
+    return f"""regexp_count(regexp_replace({misfit}, '"[^"]*"', ''), ',') >= {len(names)}"""
+
+
+def _infer_types(text: DataFrame, names: Sequence[str], too_wide: str) -> list[str]:
+    """The narrowest type of each text column, from one scan. A `too_wide` line raises `DataError`."""
+    ranks = [f"max({type_rank_sql(f'trim({quoted(name)})')})" for name in names]
+    n_too_wide, *types = text.selectExpr(f"count_if({too_wide})", *map(type_name_sql, ranks)).first()
+    if n_too_wide:
+        raise DataError(f"{n_too_wide} lines have {_TOO_WIDE}")
+    return types
 
 
 def _typed_column_sql(name: str, column_type: str) -> str:
@@ -126,25 +154,26 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_pair(spark: SparkSession, features_file: str, labels_file: str) -> DataFrame:
     """Two headed, keyless CSV files that belong together by position, as one table keyed by `row_no`.
 
-    Types are inferred. Files of unequal length raise `DataError`, and so do a line with too many
-    fields and a path with several files, whose rows have no defined order.
+    Types are inferred, and a row must be one line. Files of unequal length raise `DataError`, and so
+    do a line with too many fields and a path with several files, whose rows have no defined order.
     """
-    files = []
-    for kind, path in (("features", features_file), ("labels", labels_file)):
+    files, headers = [], {}
+    for kind, path, text in (("features", features_file, "features_text"), ("labels", labels_file, "label_text")):
         lines = read_lines(spark, path)
         if len(lines.inputFiles()) != 1:
             raise DataError(f"{path} must be a single file to be paired by position")
         files.append(lines.selectExpr("0L AS upload_id", f"'{kind}' AS file_kind", "line_no", "line_text"))
-    lines = store(union_all(files))
-    pairs, uploads = pair_by_position(lines)
+        headers[text] = spark.read.options(**_DIALECT).csv(path, recursiveFileLookup=True).columns
+    pairs, uploads = pair_by_position(store(union_all(files)))
     lengths = uploads.first()
     if lengths.refused:
         raise DataError(f"{lengths.n_features} feature rows do not pair with {lengths.n_labels} labels")
 
-    columns = sorted(infer_schemas(lines).collect())
-    if any(column.n_rows != lengths.n_features for column in columns):
-        raise DataError("some lines have more fields than their header")
-    for kind, text in (("features", "features_text"), ("labels", "label_text")):
-        types = {column.column_name: column.inferred_type for column in columns if column.file_kind == kind}
-        pairs = parse_fields(pairs, text, types)
-    return pairs.select("row_no", *(quoted(column.column_name) for column in columns))
+    parsed = pairs.withColumns(
+        {text: F.from_csv(text, _text_schema(names), _IMPORT_DIALECT) for text, names in headers.items()}
+    )
+    too_wide = " OR ".join(_too_wide_sql(f"{text}.{_MISFIT}", names) for text, names in headers.items())
+    fields = [f"{text}.{quoted(name)}" for text, names in headers.items() for name in names]
+    table = parsed.selectExpr("row_no", f"{too_wide} AS {_MISFIT}", *fields)
+    names = table.columns[2:]
+    return table.selectExpr("row_no", *map(_typed_column_sql, names, _infer_types(table, names, _MISFIT)))

@@ -4,6 +4,8 @@ A *checked* DataFrame has a `reason` column that is null for sound rows. It is w
 `outcome=accepted` and `outcome=quarantined`, so the work behind the check is not done twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ REASON = "reason"
 OUTCOME = "outcome"
 
 
+def only_for(checked: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """Let rows with any other reason pass as sound."""
+    return checked.withColumn(REASON, F.when(F.col(REASON).isin(*reasons), F.col(REASON)))
+
+
 def with_outcome(checked: DataFrame) -> DataFrame:
     return checked.withColumn(OUTCOME, F.expr(f"IF({REASON} IS NULL, 'accepted', 'quarantined')"))
 

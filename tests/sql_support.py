@@ -1,5 +1,7 @@
-"""Running DuckDB SQL over a data folder, and comparing its rows with a DataFrame's."""
+"""Running DuckDB SQL over a data folder, comparing its rows with a DataFrame's, and reading Spark's plans."""
 
+import contextlib
+import io
 import math
 import os
 from typing import Any
@@ -38,6 +40,12 @@ def rows_of(table: pa.Table) -> list[tuple]:
     return [tuple(record.values()) for record in table.to_pylist()]
 
 
+def plan(df: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     """Exact values decide first, so that floating-point noise does not reorder rows."""
     exact = ["float" if isinstance(value, float) else repr(value) for value in row]

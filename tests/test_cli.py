@@ -1,10 +1,12 @@
 import contextlib
 import io
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from classmill import cli
+from classmill.sources.model_store import load_model, recorded_uri
 from classmill.streaming.serving import response_table
 
 KINDS = ["low", "mid", "tall"]
@@ -18,7 +20,8 @@ def trained(spark, tmp_path_factory):
     table = folder / "plants.csv"
     table.write_text("\n".join(["length (cm),thorns,target", *lines]))
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        cli.main(["train", f"{folder}/*.csv", "--format", "csv", "--store", f"{folder}/store", "--prefix", "plants"])
+        outputs = ["--store", f"{folder}/store", "--prefix", "plants", "--run-dir", f"{folder}/run"]
+        cli.main(["train", f"{folder}/*.csv", "--format", "csv", *outputs])
     return str(table), printed.getvalue().splitlines()
 
 
@@ -44,6 +47,21 @@ def test_evaluate_takes_labels_from_a_second_file(uri, tmp_path):
     assert next(tmp_path.glob("out/metrics/part-*")).read_text().startswith("Accuracy: 0.75\n")
 
 
+def test_the_steps_run_one_by_one_on_the_stored_datasets_repeat_the_workflow(spark, trained, uri, tmp_path):
+    run = Path(trained[0]).with_name("run")
+    (datasets,), (metrics,) = run.glob("preprocess/attempt-*"), run.glob("evaluate/*/metrics/part-*")
+
+    def side(name):
+        return [f"{datasets}/{name}_features", "--key", "row_key", "--labels-file", f"{datasets}/{name}_labels"]
+
+    cli.main(["fit", *side("train"), f"{tmp_path}/fit", "--store", f"{tmp_path}/store", "--prefix", "plants"])
+    refitted = recorded_uri(spark, f"{tmp_path}/fit")
+    assert load_model(spark, refitted).matrix == pytest.approx(load_model(spark, uri).matrix, abs=1e-5)
+    for name, model in (("refitted", [refitted]), ("original", ["--standardized", uri])):
+        cli.main(["evaluate", *model, *side("test"), f"{tmp_path}/{name}"])
+        assert next(tmp_path.glob(f"{name}/metrics/part-*")).read_text().split()[:2] == metrics.read_text().split()[:2]
+
+
 def test_serve_answers_each_request_file_once_across_starts(spark, uri, tmp_path):
     (tmp_path / "inbox").mkdir()
     bodies = {"1.json": '{\n "instances": [\n  [6.1, 0],\n  [0, 1]\n ]\n}\n', "2.json": '{"instances":[[1]]}'}

@@ -80,6 +80,20 @@ def test_read_csv_with_a_schema_refuses_what_does_not_fit(spark, tmp_path):
         read_csv(spark, str(tmp_path), "y string, x string").collect()
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_read_csv_pads_short_lines_but_refuses_long_ones(spark, tmp_path, line_breaks):
+    (tmp_path / "short.csv").write_text('name,x,y\n"a,b,c,d"\ne,1,2\n')
+    short = read_csv(spark, f"{tmp_path}/short.csv", line_breaks=line_breaks)
+    assert short.collect() == [("a,b,c,d", None, None), ("e", 1, 2)]
+
+    # A decimal comma shifts every later field of its line.
+    (tmp_path / "long.csv").write_text("x,y\n1.5,2\n1,5,2\n")
+    with pytest.raises(DataError, match="more fields"):
+        read_csv(spark, f"{tmp_path}/long.csv", line_breaks=line_breaks)
+    with pytest.raises(Exception, match="more fields"):
+        read_csv(spark, f"{tmp_path}/long.csv", "x double, y bigint", line_breaks).select("y").collect()
+
+
 def test_an_export_keeps_every_bit_and_every_character(spark, tmp_path):
     random = np.random.default_rng(5)
     numbers = [x for x in struct.unpack("400d", random.bytes(3_200)) if not math.isnan(x)] + [-0.0, 2e23, -math.inf]
@@ -123,6 +137,14 @@ def test_a_keyless_pair_of_files_becomes_one_typed_table(spark, tmp_path):
             read_csv_pair(spark, f"{tmp_path}/x.csv", f"{tmp_path}/{labels}")
 
 
+def test_a_keyless_pair_may_quote_its_names_and_labels(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('"width, dry",height\n"1.5",3\n2.5,4\n')
+    (tmp_path / "y.csv").write_text('kind\n"red, ""tall"""\n""\n')
+    table = read_csv_pair(spark, f"{tmp_path}/x.csv", f"{tmp_path}/y.csv")
+    assert table.columns == ["row_no", "width, dry", "height", "kind"]
+    assert sorted(table.collect()) == [(0, 1.5, 3, 'red, "tall"'), (1, 2.5, 4, None)]
+
+
 def test_the_block_size_does_not_change_the_pairs(spark, awkward_dir):
     pairs, _ = pair_by_position(read_table(spark, awkward_dir, "csv_lines"), lines_per_block=16)
     assert_matches_sql(pairs, awkward_dir, PAIR_CSV_BY_POSITION)

@@ -10,7 +10,7 @@ import pytest
 from classmill.errors import DataError
 from classmill.plans import end_to_end, experiments, models, streams, uploads
 from classmill.plans.evaluation_sql import LABELLED_OBSERVATIONS
-from classmill.plans.inputs_sql import COMPLETE_SCAN_READINGS, COMPLETE_SPECIMENS, NEWEST_MODEL
+from classmill.plans.inputs_sql import COMPLETE_SCAN_READINGS, COMPLETE_SPECIMENS, NEWEST_MODEL, USABLE_LABELLED_LINES
 from classmill.plans.serving_sql import PARSE_INSTANCES
 from classmill.plans.uploads_sql import USABLE_PAIRS
 from classmill.sources.catalog import StoredCatalog
@@ -96,6 +96,13 @@ def test_run_matrix_workflow(spark, data_dir, scans):
     check(end_to_end.run_matrix_workflow(spark, data_dir), scans[0].holdout_predictions("scan_id"))
 
 
+def test_run_upload_workflow(spark, data_dir):
+    lines = run_sql(data_dir, f"SELECT *, upload_id || ':' || line_no AS line FROM ({USABLE_LABELLED_LINES})")
+    predictions = Shuffled.of(lines.to_pandas(), "line", NAMES).holdout_predictions("line")
+    expected = [(*map(int, line.split(":")), *outcome) for line, *outcome in predictions]
+    check(end_to_end.run_upload_workflow(spark, data_dir), expected)
+
+
 def test_train_then_serve(spark, data_dir, specimens):
     instances = run_sql(data_dir, PARSE_INSTANCES).to_pandas()
     model, x = specimens.fit(), standardized(instances[NAMES].to_numpy(), specimens.raw)

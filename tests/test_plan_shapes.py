@@ -1,18 +1,11 @@
 """The physical plans keep the shape that lets them scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from classmill.plans import datasets, evaluation, preparation, quality, reports, scoring, serving, uploads
-
-
-def plan(df, mode="simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+from tests.sql_support import plan
 
 
 @pytest.mark.parametrize(

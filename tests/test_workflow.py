@@ -1,4 +1,5 @@
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -7,9 +8,11 @@ import pytest
 from classmill.errors import DataError
 from classmill.operators.prediction import predict
 from classmill.plans import workflow
-from classmill.plans.workflow import Settings, TableInput, run_workflow
+from classmill.plans.workflow import Settings, run_workflow
 from classmill.sources import model_store
 from classmill.sources.csv_files import read_csv
+from classmill.sources.labelled import TableInput
+from tests.sql_support import plan
 
 
 @pytest.fixture
@@ -65,6 +68,30 @@ def test_only_steps_whose_inputs_or_parameters_changed_run_again(start, tmp_path
     assert start(stop_after="load").table.count() == 153
 
 
+def test_the_labels_of_a_loaded_table_are_split_without_reading_its_features(start):
+    labels = start(stop_after="preprocess").prepared.datasets()["train_labels"]
+    assert "ReadSchema: struct<id:bigint,kind:string,_complete:boolean>" in plan(labels, "formatted")
+    assert labels.count() == 120
+
+
+def test_a_label_that_its_file_format_cannot_hold_fails_the_run(spark, tmp_path):
+    spark.range(20).selectExpr("id", "id * 1D AS x", "IF(id < 9, '', 'a') AS y").write.parquet(f"{tmp_path}/table")
+    source = TableInput(f"{tmp_path}/table", ("id",), "y")
+    with pytest.raises(DataError, match="split has missing values"):
+        run_workflow(spark, source, f"{tmp_path}/store", "m", settings=Settings(dataset_format="csv"))
+
+
+def test_labels_that_are_stored_apart_must_pair_one_to_one(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("id,x\n1,0.5\n2,1.5\n")
+    (tmp_path / "y.csv").write_text("id,y\n2,b\n1,a\n")
+    source = TableInput(f"{tmp_path}/x.csv", ("id",), "y", file_format="csv", labels_path=f"{tmp_path}/y.csv")
+    load = partial(run_workflow, spark, source, f"{tmp_path}/store", "m", f"{tmp_path}/run", stop_after="load")
+    assert sorted(load().table.collect()) == [(1, 0.5, "a"), (2, 1.5, "b")]
+    (tmp_path / "y.csv").write_text("id,y\n2,b\n")
+    with pytest.raises(DataError, match="no_label"):
+        load()
+
+
 def test_a_half_written_step_is_done_again(start, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
         patch.setattr("classmill.plans.steps.save_scaler", fail)
