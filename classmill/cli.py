@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.functions.values import any_missing, defect
 from classmill.model import Classifier, Scaler
 from classmill.operators.features import feature_columns
 from classmill.operators.metrics import AVERAGES, full_report
@@ -32,6 +33,7 @@ from classmill.plans.workflow import STEPS, Settings, run_workflow
 from classmill.session import session_builder
 from classmill.sources.labelled import TableInput, read_dataset
 from classmill.sources.model_store import load_model
+from classmill.sources.quarantine import REASON
 from classmill.storage import store
 from classmill.streaming.runtime import start
 from classmill.streaming.serving import request_files, serve_requests
@@ -167,10 +169,13 @@ def _fit(options: argparse.Namespace) -> None:
 
 
 def _evaluate(options: argparse.Namespace) -> None:
-    """Evaluate a stored model on a labelled table."""
+    """Evaluate a stored model on a labelled table; rows that cannot count are quarantined."""
     spark = _session()
-    counts = evaluate_model(_model(spark, options), _labelled_rows(spark, options), options.label, options.output)
-    _show_report(full_report(counts))
+    model, rows, label = _model(spark, options), _labelled_rows(spark, options), options.label
+    reason = F.coalesce(defect(model.features), F.when(any_missing(rows, [label]), "missing_label"))
+    unusable = rows.where(reason.isNotNull()).select(F.struct("*").alias("row"), reason.alias(REASON))
+    unusable.write.parquet(f"{options.output}/quarantine")
+    _show_report(full_report(evaluate_model(model, rows.where(reason.isNull()), label, options.output)))
 
 
 def _predict(options: argparse.Namespace) -> None:

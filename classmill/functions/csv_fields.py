@@ -13,6 +13,8 @@ MISSING_TOKENS = (
 # Column types from the narrowest to the widest: each can hold the fields of those before it.
 FIELD_TYPES = ("bigint", "double", "string")
 
+_TRUE = "'True', 'TRUE', 'true'"
+_FALSE = "'False', 'FALSE', 'false'"
 _INTEGER = r"r'^[+-]?[0-9]+\z'"
 _DECIMAL = r"r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z'"
 
@@ -44,15 +46,22 @@ def whole_number_sql(field: str) -> str:
     END"""
 
 
+def boolean_sql(field: str) -> str:
+    """The value of `True` or `False`, also in upper or lower case; null for anything else."""
+    return f"CASE WHEN {field} IN ({_TRUE}) THEN true WHEN {field} IN ({_FALSE}) THEN false END"
+
+
 def value_sql(field: str, field_type: str) -> str:
-    """The field as one of `FIELD_TYPES`; null if it is missing or not of that type."""
+    """The field as a boolean or one of `FIELD_TYPES`; null if it is missing or not of that type."""
+    if field_type == "boolean":
+        return boolean_sql(field)
     if field_type == "bigint":
         return whole_number_sql(field)
     if field_type == "double":
         return number_sql(field)
     if field_type == "string":
         return f"IF({is_missing_sql(field)}, NULL, {field})"
-    raise ValueError(f"CSV columns must be one of {FIELD_TYPES}, not {field_type}")
+    raise ValueError(f"CSV columns must be boolean or one of {FIELD_TYPES}, not {field_type}")
 
 
 def type_rank_sql(field: str) -> str:

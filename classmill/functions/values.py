@@ -26,7 +26,7 @@ def finite_sql(value: str) -> str:
 
 
 def all_finite_sql(features: Sequence[str]) -> str:
-    return " AND ".join(finite_sql(quoted(name)) for name in features)
+    return " AND ".join(finite_sql(f"double({quoted(name)})") for name in features)
 
 
 def any_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -40,7 +40,7 @@ def all_finite(features: Sequence[str]) -> Column:
 
 
 def any_infinite(features: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{quoted(name)} IN (double('inf'), double('-inf'))" for name in features))
+    return F.expr(" OR ".join(f"double({quoted(name)}) IN (double('inf'), double('-inf'))" for name in features))
 
 
 def defect(features: Sequence[str], label: str | None = None) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType,
 from classmill.errors import DataError
 from classmill.functions.sql import array_sql, column, quoted
 
+_FEATURE_TYPES = (NumericType, BooleanType)
 _LABEL_TYPES = (IntegralType, DoubleType, FloatType, StringType, BooleanType)
 
 
 def feature_columns(df: DataFrame, key: Sequence[str], label: str) -> tuple[str, ...]:
-    """All columns but the key and the label, in table order. They must be numeric."""
+    """All columns but the key and the label, in table order. They must be numeric; booleans count as 0 and 1."""
     absent = [name for name in (*key, label) if name not in df.columns]
     if absent:
         raise DataError(f"the table lacks the columns {absent}")
@@ -22,7 +23,7 @@ def feature_columns(df: DataFrame, key: Sequence[str], label: str) -> tuple[str,
     features = tuple(name for name in df.columns if name not in (*key, label))
     if not features:
         raise DataError("the table has no feature column")
-    not_numeric = [name for name in features if not isinstance(df.schema[name].dataType, NumericType)]
+    not_numeric = [name for name in features if not isinstance(df.schema[name].dataType, _FEATURE_TYPES)]
     if not_numeric:
         raise DataError(f"the features {not_numeric} are not numeric")
     return features

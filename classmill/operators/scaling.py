@@ -79,4 +79,4 @@ def standardize(df: DataFrame, scaler: Scaler) -> DataFrame:
 
 
 def z_score_sql(feature: str, mean: float, scale: float) -> str:
-    return f"({quoted(feature)} - {double_sql(mean)}) * {double_sql(1 / scale)}"
+    return f"(double({quoted(feature)}) - {double_sql(mean)}) * {double_sql(1 / scale)}"

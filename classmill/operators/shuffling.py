@@ -53,8 +53,10 @@ class _Bucket(NamedTuple):
 
 
 def draw(key: Sequence[str], seed: int = SEED) -> Column:
-    parts = ", ".join(f"string({quoted(name)})" for name in key)
-    return F.expr(f"md5(concat_ws(':', '{seed:d}', {parts}))")
+    """Colons part the columns of a key. Those within a column are escaped, so no two keys read alike."""
+    *leading, last = (f"string({quoted(name)})" for name in key)
+    parts = [*(f"replace(replace({part}, '%', '%25'), ':', '%3A')" for part in leading), last]
+    return F.expr(f"md5(concat_ws(':', '{seed:d}', {', '.join(parts)}))")
 
 
 def bound_for_share(share: Fraction) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.frames import local_frame, run_together
-from classmill.functions.sql import quoted
+from classmill.functions.sql import column, quoted
 from classmill.functions.values import defect
 from classmill.model import Classifier, Scaler
 from classmill.operators.features import feature_columns
@@ -151,8 +151,9 @@ def train_and_release(
 
 def evaluate_model(model: Classifier, rows: DataFrame, label: str, folder: str, key: str | None = None) -> DataFrame:
     """Score labelled rows, write the metrics (for each `key`, if given) and return the confusion counts."""
-    counts = confusion_counts(predict(model, rows), label, by=[key] if key else [])
-    return write_evaluation(counts, folder, key)
+    # Scoring would replace a label column that is itself called "prediction".
+    scored = predict(model, rows.withColumn("_truth", column(label)))
+    return write_evaluation(confusion_counts(scored, "_truth", by=[key] if key else []), folder, key)
 
 
 def coefficient_table(spark: SparkSession, model: Classifier) -> DataFrame:

@@ -9,6 +9,8 @@ SETTINGS = {
     # Training passes and stream batches repeat their plans; these two let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Sound and quarantined rows are then written side by side, without being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Otherwise every column operation makes further calls into the JVM to record where it was written.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

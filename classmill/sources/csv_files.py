@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from classmill.errors import DataError
 from classmill.frames import union_all
-from classmill.functions.csv_fields import is_missing_sql, type_name_sql, type_rank_sql, value_sql
+from classmill.functions.csv_fields import boolean_sql, is_missing_sql, type_name_sql, type_rank_sql, value_sql
 from classmill.functions.sql import quoted
 from classmill.operators.csv_lines import pair_by_position
 from classmill.storage import last_number, numbered_path, staged, store
@@ -74,10 +74,10 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV from any tool, turning every missing-value token into null.
 
-    Without a `schema`, one pass over all rows types each column as bigint, double or string. With
-    one, a field that is not of its column's type fails the job. Either way so does a line with too
-    many fields, while a short line ends in nulls. Set `line_breaks` if quoted fields may span lines;
-    files can then not be split between tasks.
+    Without a `schema`, one pass over all rows types each column as bigint, double, boolean or
+    string. With one, a field that is not of its column's type fails the job. Either way so does a
+    line with too many fields, while a short line ends in nulls. Set `line_breaks` if quoted fields
+    may span lines; files can then not be split between tasks.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.options(**_IMPORT_DIALECT, multiLine=line_breaks, enforceSchema=False)
@@ -104,8 +104,13 @@ def _too_wide_sql(misfit: str, names: Sequence[str]) -> str:
 
 def _infer_types(text: DataFrame, names: Sequence[str], too_wide: str) -> list[str]:
     """The narrowest type of each text column, from one scan. A `too_wide` line raises `DataError`."""
-    ranks = [f"max({type_rank_sql(f'trim({quoted(name)})')})" for name in names]
-    n_too_wide, *types = text.selectExpr(f"count_if({too_wide})", *map(type_name_sql, ranks)).first()
+
+    def type_sql(name: str) -> str:
+        field = f"trim({quoted(name)})"
+        all_boolean = f"bool_and({boolean_sql(field)} IS NOT NULL) FILTER (WHERE NOT {is_missing_sql(field)})"
+        return f"IF({all_boolean}, 'boolean', {type_name_sql(f'max({type_rank_sql(field)})')})"
+
+    n_too_wide, *types = text.selectExpr(f"count_if({too_wide})", *map(type_sql, names)).first()
     if n_too_wide:
         raise DataError(f"{n_too_wide} lines have {_TOO_WIDE}")
     return types

@@ -68,6 +68,8 @@ class TableInput:
         columns = (*self.key, *(self.features or feature_columns(table, self.key, self.label)), self.label)
         if absent := [name for name in columns if name not in table.columns]:
             raise DataError(f"{self.path} lacks the columns {absent}")
+        if not self.key and CONTENT_KEY in columns:
+            raise DataError(f"{self.path} has a column {CONTENT_KEY!r}; declare it as the key or leave it out")
         if self.key and not self.trust_key:
             require_unique_key(table, self.key)
         table = table.select(*map(quoted, columns))

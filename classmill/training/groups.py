@@ -59,17 +59,7 @@ def fit_per_group(
 
     The row `key` only serves to spread a large group evenly over its shards.
     """
-    values = [f"double({quoted(name)})" for name in features]
-    usable = f"({all_finite_sql(features)} AND {quoted(label)} IS NOT NULL AND {quoted(group)} IS NOT NULL) IS TRUE"
-    profiles = store(
-        df.groupBy(column(group).alias("group")).agg(
-            F.count("*").alias("n_train"),
-            F.sort_array(F.collect_set(column(label))).alias("classes"),
-            F.expr(array_sql(map(mean_sql, values))).alias("means"),
-            F.expr(array_sql(map(scale_sql, values))).alias("scales"),
-            F.expr(f"bool_and({usable})").alias("usable"),
-        )
-    )
+    profiles = store(_profiles(df, group, features, label))
     trainable, large = F.size("classes") > 1, F.col("n_train") > shard_rows
     n_unusable, large_rows = profiles.agg(F.count_if(~F.col("usable")), F.sum(F.when(large, F.col("n_train")))).first()
     if n_unusable:
@@ -109,6 +99,24 @@ def group_coefficients(models: DataFrame, group: str, features: Sequence[str]) -
     )
 
 
+def _profiles(df: DataFrame, group: str, features: Sequence[str], label: str) -> DataFrame:
+    """(group, n_train, classes, means, scales, usable).
+
+    The classes come from a scan of their own: one aggregate that also collects a set would sort the rows.
+    """
+    values = [f"double({quoted(name)})" for name in features]
+    usable = f"({all_finite_sql(features)} AND {quoted(label)} IS NOT NULL AND {quoted(group)} IS NOT NULL) IS TRUE"
+    statistics = df.groupBy(column(group).alias("group")).agg(
+        F.count("*").alias("n_train"),
+        F.expr(array_sql(map(mean_sql, values))).alias("means"),
+        F.expr(array_sql(map(scale_sql, values))).alias("scales"),
+        F.expr(f"bool_and({usable})").alias("usable"),
+    )
+    labels = df.select(column(group).alias("group"), column(label).alias("label")).distinct()
+    classes = labels.groupBy("group").agg(F.sort_array(F.collect_list("label")).alias("classes"))
+    return statistics.join(classes, "group", "left").select("group", "n_train", "classes", "means", "scales", "usable")
+
+
 def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float) -> DataFrame:
     schema = StructType.fromDDL(f"{groups.schema.toDDL()}, {_COEFFICIENTS}")
     arrow_schema = to_arrow_schema(schema)
@@ -171,8 +179,9 @@ def _take_pass(
 
     key = groups.select("group").schema.toDDL()
     profile = groups.select("group", "n_train", "classes", "means", "scales").schema.toDDL()
-    shares = _map_records(shards.join(broadcast_if_small(groups), "group"), shard_sums, f"{key}, sums array<double>")
-    totals = _add_vectors(shares, "group", "sums").join(groups, "group")
+    lookup = broadcast_if_small(groups)
+    shares = _map_records(shards.join(lookup, "group"), shard_sums, f"{key}, sums array<double>")
+    totals = _add_vectors(shares, "group", "sums").join(lookup, "group")
     return store(_map_records(totals, stepped, f"{profile}, {_COEFFICIENTS}, {_SEARCH}"))
 
 

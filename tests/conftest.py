@@ -6,23 +6,18 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from classmill.session import session_builder
 from tests.awkward_tables import awkward_tables, write_tables
 
-QUICK_FOR_TINY_JOBS = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
-}
+QUICK_FOR_TINY_JOBS = {"spark.python.unix.domain.socket.enabled": "true", "spark.sql.ui.explainMode": "simple"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session's time zone is far from UTC on purpose: no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        session_builder()
+        .master("local[*]")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=QUICK_FOR_TINY_JOBS)
         .config("spark.sql.shuffle.partitions", "8")

@@ -47,6 +47,14 @@ def test_evaluate_takes_labels_from_a_second_file(uri, tmp_path):
     assert next(tmp_path.glob("out/metrics/part-*")).read_text().startswith("Accuracy: 0.75\n")
 
 
+def test_evaluate_quarantines_the_rows_that_it_leaves_out(spark, uri, tmp_path):
+    (tmp_path / "x.csv").write_text("length (cm),thorns,target\n0,1,low\nNA,0,low\ninf,0,tall\n3,1,\n")
+    cli.main(["evaluate", uri, f"{tmp_path}/x.csv", f"{tmp_path}/out", "--format", "csv"])
+    reasons = sorted(row.reason for row in spark.read.parquet(f"{tmp_path}/out/quarantine").collect())
+    assert reasons == ["infinite_value", "missing_label", "missing_value"]
+    assert spark.read.parquet(f"{tmp_path}/out/confusion_counts").collect() == [("low", "low", 1)]
+
+
 def test_the_steps_run_one_by_one_on_the_stored_datasets_repeat_the_workflow(spark, trained, uri, tmp_path):
     run = Path(trained[0]).with_name("run")
     (datasets,), (metrics,) = run.glob("preprocess/attempt-*"), run.glob("evaluate/*/metrics/part-*")

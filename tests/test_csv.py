@@ -71,6 +71,13 @@ def test_read_csv_infers_types_past_missing_value_tokens(spark, tmp_path):
     assert table.collect() == [(None,) * 4] * len(lines) + [(7, 1.5, 'a, "b"', None), (8, math.inf, "5.2d", None)]
 
 
+def test_read_csv_knows_columns_of_true_and_false(spark, tmp_path):
+    (tmp_path / "flags.csv").write_text("thorny,note\nTrue,true\n FALSE,maybe\nNA,false\n")
+    table = read_csv(spark, f"{tmp_path}/flags.csv")
+    assert table.dtypes == [("thorny", "boolean"), ("note", "string")]
+    assert table.collect() == [(True, "true"), (False, "maybe"), (None, "false")]
+
+
 def test_read_csv_with_a_schema_refuses_what_does_not_fit(spark, tmp_path):
     (tmp_path / "table.csv").write_text("x,y\n1,2.0\nNA,junk\n")
     assert read_csv(spark, str(tmp_path), "x double, y string").collect() == [(1.0, "2.0"), (None, "junk")]

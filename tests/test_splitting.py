@@ -38,6 +38,12 @@ def test_the_split_does_not_depend_on_the_layout(spark, n_partitions):
     assert held_out(train_test_split(spark.range(12).repartition(n_partitions), ["id"])) == {5, 6, 8}
 
 
+def test_colons_in_a_key_of_several_columns_do_not_make_keys_alike(spark):
+    keys = local_frame(spark, [("a:b", "c"), ("a", "b:c"), ("a%3Ab", "c"), ("7", "2")], "first string, second string")
+    draws = [row[0] for row in keys.select(shuffling.draw(keys.columns)).collect()]
+    assert len(set(draws)) == 4 and draws[-1] == draw("7:2")
+
+
 def test_size_and_seed_can_be_chosen(spark):
     expected = set(sorted(range(100), key=lambda key: draw(key, seed=7))[:7])
     assert held_out(train_test_split(spark.range(100), ["id"], test_size=0.07, seed=7)) == expected

@@ -92,6 +92,30 @@ def test_labels_that_are_stored_apart_must_pair_one_to_one(spark, tmp_path):
         load()
 
 
+@pytest.fixture
+def accuracy_of(spark, tmp_path):
+    """The hold-out accuracy of a workflow on 300 rows of the given columns, of which the last is the label."""
+
+    def run(*columns):
+        table = spark.range(300, numPartitions=2).selectExpr("id", *columns)
+        table.write.parquet(f"{tmp_path}/table")
+        source = TableInput(f"{tmp_path}/table", ("id",), table.columns[-1])
+        return run_workflow(spark, source, f"{tmp_path}/store", "m").report().where("entry = 'accuracy'").first().f1
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "feature_type, label_type", [("boolean", "int"), ("decimal(5, 2)", "float"), ("tinyint", "boolean")]
+)
+def test_features_and_labels_may_have_narrow_types(accuracy_of, feature_type, label_type):
+    assert accuracy_of(f"CAST(id % 2 AS {feature_type}) AS x", f"CAST(id % 2 * 1.1 AS {label_type}) AS y") == 1
+
+
+def test_a_label_called_prediction_is_not_compared_with_itself(accuracy_of):
+    assert accuracy_of("hash(id) AS noise", "id % 3 AS prediction") < 0.6
+
+
 def test_a_half_written_step_is_done_again(start, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
         patch.setattr("classmill.plans.steps.save_scaler", fail)
