@@ -17,6 +17,7 @@ from classmill.functions.sql import column
 from classmill.functions.values import all_finite
 from classmill.model import Classifier
 from classmill.operators.features import feature_vector
+from classmill.operators.metrics import with_one_label_type
 from classmill.operators.prediction import DAMPING, HUGE
 
 MODEL_NO = "model_no"
@@ -68,7 +69,7 @@ def tally_models(
     labels = f"true_label {df.schema[label].dataType.simpleString()}, predicted_label {models[0].label_type}"
     measures = {"n": "bigint", "loss": "double"} if with_loss else {"n": "bigint"}
     schema = ", ".join([f"{MODEL_NO} int", labels, *(f"{name} {kind}" for name, kind in measures.items())])
-    cells = rows.mapInArrow(tally, schema).groupBy(MODEL_NO, "true_label", "predicted_label")
+    cells = with_one_label_type(rows.mapInArrow(tally, schema)).groupBy(MODEL_NO, "true_label", "predicted_label")
     return cells.agg(*(F.sum(name).alias(name) for name in measures))
 
 

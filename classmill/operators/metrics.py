@@ -19,16 +19,18 @@ AVERAGES = {"macro avg": "macro", "weighted avg": "weighted"}
 
 
 def confusion_counts(df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
-    """(`by`, true_label, predicted_label, n) for the pairs that occur. Rows with a null are skipped.
-
-    Both labels take the wider of their two types.
-    """
-    sides = {"true_label": column(label), "predicted_label": column(prediction)}
-    label_type = df.select(F.coalesce(*sides.values())).schema[0].dataType
-    pairs = df.select(*by, *(side.cast(label_type).alias(name) for name, side in sides.items()))
+    """(`by`, true_label, predicted_label, n) for the pairs that occur. Rows with a null are skipped."""
+    pairs = df.select(*by, column(label).alias("true_label"), column(prediction).alias("predicted_label"))
     # A filter on the prediction would be pushed below the scoring, which would then run twice.
     n = F.expr("count(true_label, predicted_label)")
-    return pairs.groupBy(*pairs.columns).agg(n.alias("n")).where("n > 0")
+    return with_one_label_type(pairs).groupBy(*pairs.columns).agg(n.alias("n")).where("n > 0")
+
+
+def with_one_label_type(pairs: DataFrame) -> DataFrame:
+    """Give `true_label` and `predicted_label` the wider of their two types, as the metrics need."""
+    sides = ("true_label", "predicted_label")
+    wider = pairs.select(F.coalesce(*sides)).schema[0].dataType
+    return pairs.withColumns({side: F.col(side).cast(wider) for side in sides})
 
 
 def accuracy(df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:

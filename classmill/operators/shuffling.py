@@ -68,10 +68,15 @@ def sample_rows(df: DataFrame, key: Sequence[str], size: int, n_rows: int, seed:
     """A uniform sample of a table of `n_rows`: its first `size` rows in the shuffled order.
 
     Only about `2 * size + 100` rows compete for a place, so tasks pass on few however many they are.
-    The chance that fewer than `size` do is below 1e-40.
+    Too few do only if the table was itself chosen by these draws, like a train side; then all compete.
     """
+
+    def first_of(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_draw", draw(key, seed)).orderBy("_draw").limit(size).drop("_draw")
+
     contenders = df.where(draw(key, seed) < bound_for_share(Fraction(2 * size + 100, max(n_rows, 1))))
-    return contenders.withColumn("_draw", draw(key, seed)).orderBy("_draw").limit(size).drop("_draw")
+    sample = store(first_of(contenders))
+    return sample if sample.count() == min(size, n_rows) else first_of(df)
 
 
 def find_cuts(df: DataFrame, key: Sequence[str], positions: Callable[[int], list[int]], seed: int = SEED) -> Cuts:

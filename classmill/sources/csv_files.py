@@ -79,17 +79,19 @@ def read_csv(
     line with too many fields, while a short line ends in nulls. Set `line_breaks` if quoted fields
     may span lines; files can then not be split between tasks.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.options(**_IMPORT_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    names = declared.names if declared else reader.csv(path).columns
-    text = reader.schema(_text_schema(names)).csv(path)
-    if declared:
+    if schema is None:
+        headed = reader.csv(path)
+        names = headed.columns
+        # Several files must agree in their header. A single one may have blank or repeated names, which Spark numbers.
+        text = reader.schema(_text_schema(names)).csv(path, enforceSchema=len(headed.inputFiles()) == 1)
+        types = _infer_types(text, names, _too_wide_sql(_MISFIT, names))
+    else:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        names, types = declared.names, [field.dataType.simpleString() for field in declared]
         # The error quotes every field, as Spark checks no line's width once it has pruned a column.
         error = f"raise_error(concat_ws(',', '{_TOO_WIDE}', {', '.join(map(quoted, names))}))"
-        text = text.where(f"IF({_too_wide_sql(_MISFIT, names)}, {error}, true)")
-        types = [field.dataType.simpleString() for field in declared]
-    else:
-        types = _infer_types(text, names, _too_wide_sql(_MISFIT, names))
+        text = reader.schema(_text_schema(names)).csv(path).where(f"IF({_too_wide_sql(_MISFIT, names)}, {error}, true)")
     return text.selectExpr(*map(_typed_column_sql, names, types))
 
 
@@ -169,16 +171,18 @@ def read_csv_pair(spark: SparkSession, features_file: str, labels_file: str) ->
             raise DataError(f"{path} must be a single file to be paired by position")
         files.append(lines.selectExpr("0L AS upload_id", f"'{kind}' AS file_kind", "line_no", "line_text"))
         headers[text] = spark.read.options(**_DIALECT).csv(path, recursiveFileLookup=True).columns
+    names = [name for header in headers.values() for name in header]
+    if not all(headers.values()) or len({name.lower() for name in ("row_no", *names)}) <= len(names):
+        raise DataError(f"both files need a header, with names that differ from each other and from row_no: {names}")
     pairs, uploads = pair_by_position(store(union_all(files)))
     lengths = uploads.first()
     if lengths.refused:
         raise DataError(f"{lengths.n_features} feature rows do not pair with {lengths.n_labels} labels")
 
     parsed = pairs.withColumns(
-        {text: F.from_csv(text, _text_schema(names), _IMPORT_DIALECT) for text, names in headers.items()}
+        {text: F.from_csv(text, _text_schema(header), _IMPORT_DIALECT) for text, header in headers.items()}
     )
-    too_wide = " OR ".join(_too_wide_sql(f"{text}.{_MISFIT}", names) for text, names in headers.items())
-    fields = [f"{text}.{quoted(name)}" for text, names in headers.items() for name in names]
+    too_wide = " OR ".join(_too_wide_sql(f"{text}.{_MISFIT}", header) for text, header in headers.items())
+    fields = [f"{text}.{quoted(name)}" for text, header in headers.items() for name in header]
     table = parsed.selectExpr("row_no", f"{too_wide} AS {_MISFIT}", *fields)
-    names = table.columns[2:]
     return table.selectExpr("row_no", *map(_typed_column_sql, names, _infer_types(table, names, _MISFIT)))

@@ -23,7 +23,7 @@ from classmill.streaming.runtime import append_by_outcome, drop_redeliveries, lo
 def request_files(spark: SparkSession, inbox: str, service_name: str) -> DataFrame:
     """A stream of one service's requests, each of which arrives in `inbox` as `<request id>.json`.
 
-    A file with another name is identified by a hash of that name.
+    A file with another name is identified by a hash of that name. Spark skips files of no bytes.
     """
     name = "_metadata.file_name"
     request_id = f"coalesce(try_cast(regexp_replace({name}, r'\\.json$', '') AS BIGINT), xxhash64({name}))"

@@ -43,7 +43,8 @@ def condense(rows: DataFrame, earlier: DataFrame | None, grid: Scaler, label: st
     Cells are a quarter of `grid`'s scale wide near its mean and widen logarithmically towards the
     tails, so outliers add few of them.
     """
-    points = rows.select(*map(quoted, (label, *grid.features)), F.lit(1).cast("bigint").alias(WEIGHT))
+    values = [column(name).cast("double").alias(name) for name in grid.features]
+    points = rows.select(column(label), *values, F.lit(1).cast("bigint").alias(WEIGHT))
     if earlier is not None:
         points = points.unionByName(earlier)
     cell = {

@@ -78,6 +78,15 @@ def test_read_csv_knows_columns_of_true_and_false(spark, tmp_path):
     assert table.collect() == [(True, "true"), (False, "maybe"), (None, "false")]
 
 
+def test_a_single_file_may_have_an_unnamed_column_but_several_must_share_their_header(spark, tmp_path):
+    (tmp_path / "indexed.csv").write_text(",x,y\n0,2,3\n")
+    assert read_csv(spark, f"{tmp_path}/indexed.csv").first().asDict() == {"_c0": 0, "x": 2, "y": 3}
+    (tmp_path / "part-1.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "part-2.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, f"{tmp_path}/part-*.csv")
+
+
 def test_read_csv_with_a_schema_refuses_what_does_not_fit(spark, tmp_path):
     (tmp_path / "table.csv").write_text("x,y\n1,2.0\nNA,junk\n")
     assert read_csv(spark, str(tmp_path), "x double, y string").collect() == [(1.0, "2.0"), (None, "junk")]
@@ -144,6 +153,14 @@ def test_a_keyless_pair_of_files_becomes_one_typed_table(spark, tmp_path):
             read_csv_pair(spark, f"{tmp_path}/x.csv", f"{tmp_path}/{labels}")
 
 
+@pytest.mark.parametrize("labels", ["", "X\n1\n"])
+def test_a_keyless_pair_needs_distinct_column_names(spark, tmp_path, labels):
+    (tmp_path / "x.csv").write_text("x\n1\n")
+    (tmp_path / "y.csv").write_text(labels)
+    with pytest.raises(DataError, match="need a header"):
+        read_csv_pair(spark, f"{tmp_path}/x.csv", f"{tmp_path}/y.csv")
+
+
 def test_a_keyless_pair_may_quote_its_names_and_labels(spark, tmp_path):
     (tmp_path / "x.csv").write_text('"width, dry",height\n"1.5",3\n2.5,4\n')
     (tmp_path / "y.csv").write_text('kind\n"red, ""tall"""\n""\n')

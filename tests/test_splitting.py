@@ -71,6 +71,12 @@ def test_folds_are_consecutive_fifths_of_the_shuffled_order(spark, n_rows):
     assert folds == {key: 5 * position // n_rows for position, key in enumerate(sorted(range(n_rows), key=draw))}
 
 
+def test_a_sample_has_its_size_even_if_the_lowest_draws_were_held_out(spark):
+    train = train_test_split(spark.range(5_000), ["id"]).where("split = 'train'")
+    sample = shuffling.sample_rows(train, ["id"], size=100, n_rows=4_000)
+    assert {row.id for row in sample.collect()} == set(sorted(range(5_000), key=draw)[1_000:1_100])
+
+
 def test_the_stable_split_keeps_its_sides_as_the_table_grows(spark):
     small, large = (held_out(stable_split(spark.range(n_rows), ["id"])) for n_rows in (1_000, 10_000))
     assert small == {key for key in large if key < 1_000}
