@@ -3,15 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.llm import quality_rules
+from classmill import storage
+from classmill.llm import byte_bpe, quality_rules, slack_packing, token_shards, warc_reader, warc_writer
+from classmill.llm.pools import SequenceFormat
+from classmill.llm.tokenizing import ByteLevelTokenizer, tokenizer_path
 from classmill.sources.tables import table_path
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents` (doc_id, text, ...), `labels` (doc_id, toxic, ...) or `pages` (page_id, url, html)."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def training_format(tokenizer_dir: str | None = None) -> SequenceFormat:
+    """Sequences of 1,024 ids, with id 0 after each document."""
+    return SequenceFormat(ByteLevelTokenizer(tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)), capacity=1024, end_id=0)
+
+
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of `docs` in the `training_format`, with a CRC-32 of each piece's ids."""
+    pieces = slack_packing.pack_documents(docs, training_format(tokenizer_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every document's rule ledger and give the verdicts of the base and the current policy."""
     ledger = quality_rules.build_ledger(read_corpus_table(spark, data_dir, "documents"))
@@ -19,3 +37,49 @@ def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.apply_policy(ledger.withColumn("base_failed", base_failed))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents by minimum bin slack and list where each piece lies."""
+    return checksummed_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def export_token_shards(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as packed id matrices and return the sequences that the files hold."""
+    folder = folder or storage.fresh_folder(spark, "token-shards")
+    token_shards.write_shards(read_corpus_table(spark, data_dir, "documents"), folder, training_format(tokenizer_dir))
+    return token_shards.read_sequences(spark, folder)
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the multilingual vocabulary, decode it again, and give digests of both."""
+    vocabulary = byte_bpe.ByteBpe.from_rank_file(tokenizer_path(MULTILINGUAL_RANKS, tokenizer_dir))
+    encoded = byte_bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return byte_bpe.decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, read them back in byte ranges, and describe each page's payload."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    archives = warc_writer.write_warc(pages, folder or storage.fresh_folder(spark, "warc"))
+    records = warc_reader.read_warc(archives).select(
+        F.col("fields")[warc_writer.PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    return warc_reader.resolve_revisits(storage.store(records), ["page_id", "payload_bytes", "payload_digest"]).select(
+        "page_id",
+        *(F.coalesce(f"original_{name}", name).alias(name) for name in ("payload_bytes", "payload_digest")),
+        "record_type",
+        F.col("original_page_id").alias("refers_to"),
+    )

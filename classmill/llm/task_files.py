@@ -1,0 +1,29 @@
+"""Binary files that tasks read and write themselves, on a file system that all executors share.
+
+Paths are absolute or URIs that PyArrow can open: `file:`, `hdfs:`, `viewfs:`, `s3:`, `s3a:`, `gs:`, `abfs:`.
+"""
+
+import posixpath
+import re
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open for reading at any position."""
+    files, location = _locate(path)
+    return files.open_input_file(location)
+
+
+def create_file(path: str) -> pa.NativeFile:
+    """Open for writing, making the folder if need be. Bytes are stored as they are, whatever the suffix."""
+    files, location = _locate(path)
+    files.create_dir(posixpath.dirname(location))
+    return files.open_output_stream(location, compression=None, buffer_size=1 << 20)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    if path.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
