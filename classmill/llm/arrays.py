@@ -1,14 +1,18 @@
 """Flat NumPy views of Arrow columns, for work on a whole batch of texts at once inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
+# Slices of this size keep the working arrays in the processor's cache.
+_SLICE_BYTES = 512 << 10
 # Added to the size of every text, so that a bound on bytes also bounds the rows.
 _ROW_BYTES = 256
 
@@ -58,6 +62,10 @@ class Ragged(NamedTuple):
     def take(self, rows: np.ndarray | pa.Array) -> "Ragged":
         return self.of_lists(self.to_lists().take(rows))
 
+    def filter(self, wanted: np.ndarray) -> "Ragged":
+        """The same rows with only the `wanted` values."""
+        return self.of_lengths(self.values[wanted], self.sums(wanted))
+
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """Per row, the sum of `amounts`, whose last axis runs along `values`."""
         filled = self.lengths > 0
@@ -91,6 +99,18 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         yield texts.slice(end - count, count)
 
 
+def map_slices(data_type: str, function: Callable[[pa.Array], pa.Array | np.ndarray]) -> Callable[[Column], Column]:
+    """A column function that gives `function` small slices of whole texts and takes a value for each."""
+
+    @F.arrow_udf(data_type)
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in text_slices(batch, _SLICE_BYTES):
+                yield pa.array(function(texts))
+
+    return lambda text: over_texts(text.cast("string"))
+
+
 def regroup(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `max_bytes` in `column`, however they were batched before."""
     held, current, seen = [], 0, 0

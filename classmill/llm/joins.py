@@ -8,11 +8,11 @@ from classmill import storage
 MAX_BROADCAST_KEYS = 400_000
 
 
-def key_table(keys: DataFrame) -> DataFrame:
+def key_table(keys: DataFrame, path: str | None = None) -> DataFrame:
     """Store and count a table of narrow rows, and mark it for broadcast if it has few.
 
     The texts then stay where they are. Beyond the bound the join shuffles, and adaptive execution
     splits its hot keys.
     """
-    stored = storage.store(keys)
+    stored = storage.store(keys, path)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored

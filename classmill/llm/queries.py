@@ -1,10 +1,21 @@
 """Ready-made corpus jobs. Each takes a folder of Parquet tables and applies one operator to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill import storage
-from classmill.llm import byte_bpe, quality_rules, slack_packing, token_shards, warc_reader, warc_writer
+from classmill.llm import (
+    byte_bpe,
+    near_duplicates,
+    quality_rules,
+    slack_packing,
+    style_tree,
+    token_shards,
+    toxicity,
+    warc_reader,
+    warc_writer,
+    weak_labels,
+)
 from classmill.llm.pools import SequenceFormat
 from classmill.llm.tokenizing import ByteLevelTokenizer, tokenizer_path
 from classmill.sources.tables import table_path
@@ -30,6 +41,42 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """The fifth of the documents whose labels are kept back to measure a model."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return toxicity.fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels.where(~is_held_out(labels.doc_id)))
+
+
+def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose label the model has not seen."""
+    scored = toxicity.score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (scored.score >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(scored.doc_id).alias("held_out"), "score", predicted)
+
+
+def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a quality model learnt from heuristics alone; from 0.5 it is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = weak_labels.score_quality(docs, weak_labels.fit_quality(docs))
+    return scored.select("doc_id", "score", (scored.score >= 0.5).alias("kept"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of exact and near copies, and mark the one of each class to keep."""
+    return near_duplicates.duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    articles = style_tree.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every document's rule ledger and give the verdicts of the base and the current policy."""
     ledger = quality_rules.build_ledger(read_corpus_table(spark, data_dir, "documents"))
