@@ -21,6 +21,8 @@ from classmill.llm.sampling import draw, sample_texts
 STEM_BYTES = (5, 7)
 SETTINGS = FitSettings(rank=8, steps=800, batch_rows=128, learning_rate=2.0, l1=1e-5, l2=1e-3)
 
+# Chance gives a term this many nats about once in 200 times.
+_MIN_EVIDENCE = 4.0
 _TERM_BITS = 31
 _SIEVE_SIZE = 1 << 20
 
@@ -58,8 +60,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on a uniform sample of at most `max_examples` distinct texts that have a label of 0 or 1.
 
-    Spark counts the sample's terms. The model keeps the `n_telling` that say most about the label and
-    the `n_common` most frequent, which may matter only in pairs; ties go to the lower hash.
+    Spark counts the sample's terms. The model keeps up to `n_telling` that say most about the label,
+    and the `n_common` most frequent, which may matter only in pairs; ties go to the lower hash.
 
     Rows with a null key or label teach nothing. A text that is labelled both ways counts as toxic.
     Without examples every text scores 0.25.
@@ -77,7 +79,8 @@ def fit_toxicity(
 
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
         share = (n_toxic + 0.5) / (n_examples + 1)
-        telling = counts.orderBy(_label_entropy_given_term(n_examples, n_toxic), "term").limit(n_telling)
+        evidence = _evidence(n_examples, n_toxic)
+        telling = counts.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(n_telling)
         common = counts.orderBy(F.desc("n"), "term").limit(n_common)
         vocabulary = telling.union(common).distinct().toArrow().sort_by("term")
         terms = vocabulary["term"].to_numpy()
@@ -142,10 +145,11 @@ def _presence(known_terms: Ragged, terms: np.ndarray) -> SparseRows:
     return SparseRows(features, np.ones(len(features.values), np.float32))
 
 
-def _label_entropy_given_term(n_examples: int, n_toxic: int) -> Column:
-    """The nats that the labels still take once it is known which examples have the term."""
+def _evidence(n_examples: int, n_toxic: int) -> Column:
+    """The nats that it saves, in describing the labels, to know which examples have the term."""
 
     def nats(toxic: Column, n: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(n / part)).otherwise(0.0) for part in (toxic, n - toxic))
 
-    return nats(F.col("n_toxic"), F.col("n")) + nats(n_toxic - F.col("n_toxic"), n_examples - F.col("n"))
+    toxic, n = F.col("n_toxic"), F.col("n")
+    return nats(F.lit(n_toxic), F.lit(n_examples)) - nats(toxic, n) - nats(n_toxic - toxic, n_examples - n)
