@@ -68,6 +68,12 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes `path` for, which means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -127,11 +133,15 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     move(spark, staging, target)
 
 
+def json_bytes(document: Any) -> bytes:
+    return (json.dumps(document, ensure_ascii=False, allow_nan=False) + "\n").encode()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a small JSON file, whole or not at all; `FileExistsError` if there is one."""
     if exists(spark, path):
         raise FileExistsError(path)
-    content = (json.dumps(document, ensure_ascii=False, allow_nan=False) + "\n").encode()
+    content = json_bytes(document)
     with staged(spark, path) as staging:
         files, location = _locate(spark, staging)
         stream = files.create(location, False)
