@@ -5,19 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from classmill.functions.sql import bind
+
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` evaluated once per row.
-
-    A named column does not promise that: the optimiser may inline it into a filter, or into a
-    lambda that runs once per array element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def or_empty(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.expressions import bind, or_empty, total, window_hashes, words_of
+from classmill.functions.sql import bind
+from classmill.llm.expressions import or_empty, total, window_hashes, words_of
 
 _DIRECT_PROBES = 8
 

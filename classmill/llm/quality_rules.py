@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill import storage
-from classmill.llm.expressions import WORD_CHARACTER, bind, or_empty, over_windows, total, window_hashes, words_of
+from classmill.functions.sql import bind
+from classmill.llm.expressions import WORD_CHARACTER, or_empty, over_windows, total, window_hashes, words_of
 
 REPEAT_WINDOW = 8
 

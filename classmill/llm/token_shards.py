@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill import storage
 from classmill.llm.arrays import Ragged, run_lengths
 from classmill.llm.pools import PackedPool, Pieces, SequenceFormat, pack_pools, pool_input
-from classmill.llm.task_files import create_file, open_file
+from classmill.task_files import create_file, read_file
 
 MANIFEST_SCHEMA = "shard string, n_sequences long, n_tokens long"
 SEQUENCE_SCHEMA = (
@@ -47,8 +47,7 @@ class Shard(NamedTuple):
     @classmethod
     def load(cls, path: str) -> "Shard":
         def content(name: str) -> io.BytesIO:
-            with open_file(f"{path}/{name}") as file:
-                return io.BytesIO(file.read())
+            return io.BytesIO(read_file(f"{path}/{name}"))
 
         arrays = (np.load(content(f"{name}.npy")) for name in cls._fields[:-1])
         return cls(*arrays, pq.ParquetFile(content("segments.parquet")).read(use_threads=False))
@@ -79,6 +78,7 @@ def write_shards(
     packed, also with a null or repeated key. Of pieces of equal length the lower key is placed first.
     An empty table gives no shards, and other columns are not read.
     """
+    folder = storage.qualified(docs.sparkSession, folder)
     id_type = np.uint16 if max(form.tokenizer.n_ids - 1, form.end_id, pad_id) < 2**16 else np.uint32
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,6 +96,7 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     Segment `i` lies from `cu_seqlens[i]` to `cu_seqlens[i + 1]`, and continues the document
     `doc_ids[i]` from its id number `doc_starts[i]`.
     """
+    folder = storage.qualified(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from classmill.errors import DataError
-from classmill.llm.task_files import open_file
+from classmill.task_files import open_file
 
 RECORD_SCHEMA = (
     "path string, offset long, record_type string, record_id string, target_uri string, refers_to string, "

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from classmill.llm.expressions import or_empty
 from classmill.llm.joins import key_table
-from classmill.llm.task_files import create_file
+from classmill.storage import qualified
+from classmill.task_files import create_file
 
 MANIFEST_SCHEMA = "name string, length long, n_records long"
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -46,6 +47,7 @@ def write_warc(
     leaves its field out. Repeated rows give the same record as often as they occur. An empty table
     gives no files, and other columns are not read.
     """
+    folder = qualified(pages.sparkSession, folder)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = or_empty(pages["html"]).cast("binary")
     captures = pages.select(
@@ -82,7 +84,8 @@ def write_warc(
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `length` and `n_records` of the files that `write_warc` committed to `folder`."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
-    return manifest.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "length", "n_records")
+    path = F.concat(F.lit(f"{qualified(spark, folder)}/"), "name")
+    return manifest.select(path.alias("path"), "length", "n_records")
 
 
 def _record(date: str, page_id: int | None, url: str, payload: bytes, digest: bytes, record: bytes, original: bytes | None) -> bytes:
