@@ -3,62 +3,84 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.frames import collect_at_most, local_frame
+from classmill.frames import local_frame
 from classmill.functions.sql import column, constant
 from classmill.model import Classifier
 from classmill.operators.metrics import classification_report, summarize
 from classmill.operators.prediction import predict
 from classmill.operators.shuffling import SEED
+from classmill.storage import store
 
 # A quantile sketch misses a rank by at most one part in this many.
 SKETCH_ACCURACY = 5_000
-AUC_POINTS = 1_000
-MAX_BOOTSTRAP_CELLS = 20_000
+POINTS_PER_SKETCH = 2_000
+CELLS_PER_BLOCK = 1_000
 BOOTSTRAP_METRICS = ("accuracy", "macro_f1", "weighted_f1")
 
 
+def weighted_points(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """(`by`, value, weight): actual values whose weights follow each group's distribution to within 0.0005.
+
+    A group's weights add up to `POINTS_PER_SKETCH` times its rows. The tasks' sketches are merged in
+    two levels, so that of `n` tasks no reducer hears from more than about twice the root of `n`.
+    """
+    midpoints = constant([(i + 0.5) / POINTS_PER_SKETCH for i in range(POINTS_PER_SKETCH)], "array<double>")
+    teams = df.withColumn("_team", F.floor(F.sqrt(F.spark_partition_id()))).groupBy(*by, "_team")
+    sketches = teams.agg(
+        F.count(column(value)).alias("weight"),
+        F.percentile_approx(column(value), midpoints, SKETCH_ACCURACY).alias("points"),
+    )
+    return sketches.select(*by, F.explode("points").alias("value"), "weight")
+
+
 def approx_quantiles(df: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """(`by`, percent, n, value): an actual value near each percentile, and the exact count."""
-    quantiles = F.percentile_approx(column(value), [percent / 100 for percent in percents], SKETCH_ACCURACY)
-    sketches = df.groupBy(*by).agg(F.count(column(value)).alias("n"), quantiles.alias("quantiles"))
+    group = Window.partitionBy(*by)
+    points = weighted_points(df, value, by).withColumns(
+        {"up_to": F.sum("weight").over(group.orderBy("value")), "total": F.sum("weight").over(group)}
+    )
+    quantiles = [F.min(F.when(points.up_to / points.total >= percent / 100, points.value)) for percent in percents]
+    found = points.groupBy(*by).agg(
+        F.expr(f"max(total) div {POINTS_PER_SKETCH} AS n"), F.array(*quantiles).alias("quantiles")
+    )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")).alias("percent", "value")
-    return sketches.select(*by, "n", by_percent).select(*by, "percent", "n", "value")
+    return found.select(*by, "n", by_percent).select(*by, "percent", "n", "value")
 
 
 def approx_auc(model: Classifier, df: DataFrame, label: str) -> DataFrame:
     """(label, n_positive, n_negative, auc) for each class against the rest, over scorable rows.
 
-    The probabilities of the positives and of the negatives are each replaced by `AUC_POINTS` evenly
-    spaced quantiles. That moves either distribution by at most 0.0007, and so the area by at most
-    0.0014, however the probabilities are bunched. The area is null if either side is empty.
+    The probabilities of the positives and of the negatives are each replaced by `weighted_points`.
+    That moves the area by at most 0.001, however the probabilities are bunched. The area is null if
+    either side is empty.
     """
     scored = predict(model, df, ["classes", "probabilities"])
     per_class = scored.select(column(label).alias("truth"), F.inline(F.arrays_zip("classes", "probabilities")))
-    midpoints = constant([(i + 0.5) / AUC_POINTS for i in range(AUC_POINTS)], "array<double>")
-    sides = per_class.groupBy(F.col("classes").alias("label"), F.expr("truth = classes").alias("positive")).agg(
-        F.count("*").alias("n"), F.percentile_approx("probabilities", midpoints, SKETCH_ACCURACY).alias("points")
+    sides = per_class.selectExpr("classes AS label", "truth = classes AS positive", "probabilities")
+    points = weighted_points(sides, "probabilities", ["label", "positive"]).selectExpr(
+        "label", "value", "IF(positive, weight, 0) AS positives", "IF(NOT positive, weight, 0) AS negatives"
     )
-    every_class = local_frame(df.sparkSession, [[name] for name in model.classes], f"label {model.label_type}")
-    classes = sides.unionByName(every_class, allowMissingColumns=True).groupBy("label").agg(
-        F.expr("sum(IF(positive, n, 0)) AS n_positive"),
-        F.expr("sum(IF(NOT positive, n, 0)) AS n_negative"),
-        F.expr("max(IF(positive, points, NULL)) AS positives"),
-        F.expr("max(IF(NOT positive, points, NULL)) AS negatives"),
-    )
-    # The area is the share of pairs that the positive wins. Ties are won in one count and lost in the other.
-    auc = f"({_wins_sql(tie_break=1)} + {_wins_sql(tie_break=-1)}) / {2 * AUC_POINTS**2}"
-    return classes.selectExpr("label", "n_positive", "n_negative", f"{auc} AS auc")
-
+    # A class without rows still gets its row.
+    blanks = local_frame(df.sparkSession, [(name, 0.0, 0, 0) for name in model.classes], points.schema)
 
-def _wins_sql(tie_break: int) -> str:
-    """The pairs in which one of `positives` sorts after one of `negatives`, counted by the rank sum."""
-    sides = (("positives", tie_break), ("negatives", 0))
-    points = ", ".join(f"transform({side}, p -> named_struct('p', p, 'side', {tag}))" for side, tag in sides)
-    ranks = f"transform(sort_array(concat({points})), (point, rank) -> IF(point.side = 0, 0, rank))"
-    return f"aggregate({ranks}, 0L, (total, rank) -> total + rank) - {AUC_POINTS * (AUC_POINTS - 1) // 2}"
+    # The area is the share of pairs that the positive wins, a tie counting half.
+    ascending = Window.partitionBy("label").orderBy("value")
+    ties = ascending.rangeBetween(Window.currentRow, Window.currentRow)
+    beaten = F.sum("negatives").over(ascending) - F.sum("negatives").over(ties) / 2
+    return (
+        points.union(blanks)
+        .withColumn("wins", F.col("positives") * beaten)
+        .groupBy("label")
+        .agg(
+            F.expr(f"sum(positives) div {POINTS_PER_SKETCH} AS n_positive"),
+            F.expr(f"sum(negatives) div {POINTS_PER_SKETCH} AS n_negative"),
+            F.expr("try_divide(sum(wins), double(sum(positives)) * sum(negatives)) AS auc"),
+        )
+    )
 
 
 def bootstrap_intervals(counts: DataFrame, resamples: int = 1_000, level: float = 0.95, seed: int = SEED) -> DataFrame:
@@ -67,14 +89,7 @@ def bootstrap_intervals(counts: DataFrame, resamples: int = 1_000, level: float
     Drawing n rows with replacement and counting their cells is one multinomial draw over the
     cells. So the rows are never resampled, and the cost does not depend on their number.
     """
-    cells = sorted(collect_at_most(counts, MAX_BOOTSTRAP_CELLS, "confusion cells to resample"))
-    sizes = np.array([cell.n for cell in cells])
-    draws = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples).T if cells else []
-    # Resample 0 is the data itself.
-    rows = [(cell.true_label, cell.predicted_label, [cell.n, *drawn.tolist()]) for cell, drawn in zip(cells, draws)]
-    schema = f"{counts.drop('n').schema.toDDL()}, sizes array<bigint>"
-    resampled = local_frame(counts.sparkSession, rows, schema).select("*", F.posexplode("sizes").alias("resample", "n"))
-
+    resampled = _resample(store(counts), resamples, seed)
     summaries = summarize(classification_report(resampled.where("n > 0"), ["resample"]), ["resample"])
     values = summaries.unpivot(["resample", "n"], list(BOOTSTRAP_METRICS), "metric", "value")
     drawn_value = F.when(F.col("resample") > 0, F.col("value"))
@@ -83,3 +98,27 @@ def bootstrap_intervals(counts: DataFrame, resamples: int = 1_000, level: float
         F.percentile(drawn_value, (1 - level) / 2).alias("lower"),
         F.percentile(drawn_value, (1 + level) / 2).alias("upper"),
     )
+
+
+def _resample(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The counts of each `resample`, of which number 0 is the data itself.
+
+    Cells are dealt into blocks. Every task makes the same seeded draw of rows per block, and then
+    deals its own block's rows out over the cells.
+    """
+    n_blocks, cell = 1 + counts.count() // CELLS_PER_BLOCK, ["true_label", "predicted_label"]
+    blocks = counts.withColumn("block", F.pmod(F.xxhash64(*cell), F.lit(n_blocks))).groupBy("block")
+    totals = blocks.agg(F.sum("n").alias("n")).toArrow()
+    block_rows = np.zeros(n_blocks, np.int64)
+    block_rows[totals["block"].to_numpy()] = totals["n"]
+
+    def draw(cells: pa.Table) -> pa.Table:
+        cells, block = cells.sort_by([(name, "ascending") for name in cell]), cells["block"][0].as_py()
+        shared, n_rows, sizes = np.random.default_rng(seed), block_rows.sum(), cells["n"].to_numpy()
+        own_rows = [shared.multinomial(n_rows, block_rows / n_rows)[block] for _ in range(resamples)]
+        drawn = np.random.default_rng([seed, block, 1]).multinomial(own_rows, sizes / sizes.sum())
+        by_cell = pa.array(list(np.vstack([sizes, drawn]).T.copy()), pa.list_(pa.int64()))
+        return cells.select(cell).append_column("sizes", by_cell)
+
+    drawn = blocks.applyInArrow(draw, f"{counts.select(*cell).schema.toDDL()}, sizes array<bigint>")
+    return drawn.select(*cell, F.posexplode("sizes").alias("resample", "n"))

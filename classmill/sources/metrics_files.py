@@ -1,7 +1,8 @@
 """Metrics as text: the line `Accuracy: <value>`, then the full report as one JSON object.
 
 A single evaluation makes one such file. The reports of many groups share files, because a file per
-group would swamp the file system; each of their lines starts with the group's key and a tab.
+group would swamp the file system; there a line `<key>: <value>` comes before each pair of lines, and a
+blank one after it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from classmill.operators.metrics import AVERAGES, classification_report, confusi
 from classmill.storage import store
 
 ACCURACY_LINE = "Accuracy: "
+_RECORD_END = "\n\n"
 
 # The keys of an entry in the JSON report.
 METRIC_KEYS = ("precision", "recall", "f1-score", "support")
@@ -50,23 +52,23 @@ def write_metrics(counts: DataFrame, path: str, key: str | None = None) -> None:
         for name, stem in AVERAGES.items()
     ]
     members = F.concat_ws(",", "entries", _member(F.lit("accuracy"), F.col("accuracy")), *averages)
-    lead = F.format_string("%d\t", key) if key else F.lit("")
-    text = F.format_string(f"%s{ACCURACY_LINE}%s\n%s{{%s}}", lead, "accuracy", lead, members)
-    summary.where("n > 0").select(text).write.text(path)
+    lines = [F.format_string(f"{ACCURACY_LINE}%s", "accuracy"), F.format_string("{%s}", members)]
+    heading = [F.concat(F.lit(f"{key}: "), F.col(key).cast("string"))] if key else []
+    records = summary.where("n > 0").select(F.concat_ws("\n", *heading, *lines))
+    records.write.text(path, lineSep=_RECORD_END if key else "\n")
 
 
 def read_metrics(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
-    """Stored reports as ([key], entry, metric, value). The entry `accuracy` has that one metric."""
-    lines = spark.read.text(path)
-    if key:
-        lines = lines.selectExpr(
-            rf"bigint(substring_index(value, '\t', 1)) AS {key}", r"substring_index(value, '\t', -1) AS value"
-        )
+    """Stored reports as ([key], entry, metric, value). The entry `accuracy` has the accuracy line's figure."""
     by = [key] if key else []
-    reports = lines.where(~F.col("value").startswith(ACCURACY_LINE))
-    entries = reports.selectExpr(*by, "explode(from_json(value, 'map<string, string>')) AS (entry, json)")
-    metrics = "IF(startswith(json, '{'), from_json(json, 'map<string, double>'), map(entry, double(json)))"
-    return entries.selectExpr(*by, "entry", f"explode({metrics}) AS (metric, value)")
+    records = spark.read.text(path, lineSep=_RECORD_END).select(F.split("value", "\n").alias("lines"))
+    reports = records.selectExpr(
+        *(f"bigint(substring_index(lines[0], ' ', -1)) AS {name}" for name in by),
+        f"double(substring_index(lines[{len(by)}], ' ', -1)) AS accuracy",
+        f"explode(from_json(lines[{len(by) + 1}], 'map<string, string>')) AS (entry, json)",
+    )
+    metrics = "IF(startswith(json, '{'), from_json(json, 'map<string, double>'), map(entry, accuracy))"
+    return reports.selectExpr(*by, "entry", f"explode({metrics}) AS (metric, value)")
 
 
 def _metrics(*columns: str) -> Column:

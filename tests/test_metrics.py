@@ -10,7 +10,7 @@ from classmill.operators.metrics import accuracy, confusion_counts, confusion_he
 from classmill.plans import evaluation, serving
 from classmill.plans.evaluation_sql import EXACT_CLASS_AUC, SCORED_SPECIMENS
 from classmill.plans.serving_sql import PARSE_INSTANCES
-from classmill.sources.metrics_files import read_metrics, write_evaluation
+from classmill.sources.metrics_files import read_metrics, write_evaluation, write_metrics
 from tests.sql_support import assert_matches_sql, assert_same_rows, run_sql
 
 # Class 2 is never predicted and class 3 is never true.
@@ -60,6 +60,14 @@ def test_the_metrics_file_is_an_accuracy_line_and_a_json_report(spark, tmp_path)
     assert {(odd, "recall", 0.5), ("accuracy", "accuracy", 2 / 3)} <= set(figures)
 
 
+def test_reports_that_share_a_file_keep_their_two_lines_as_they_are(spark, tmp_path):
+    scored = local_frame(spark, [(-7, 1, 1), (8, 1, 2)], "team long, label int, prediction int")
+    write_metrics(confusion_counts(scored, "label", by=["team"]), f"{tmp_path}/metrics", "team")
+    records = "".join(file.read_text() for file in tmp_path.glob("metrics/part-*")).strip().split("\n\n")
+    found = sorted((key, line, json.loads(report)["accuracy"]) for key, line, report in map(str.splitlines, records))
+    assert found == [("team: -7", "Accuracy: 1.0", 1), ("team: 8", "Accuracy: 0.0", 0)]
+
+
 def test_approx_class_auc(spark, data_dir):
     assert_matches_sql(evaluation.approx_class_auc(spark, data_dir), data_dir, EXACT_CLASS_AUC, tolerance=0.0014)
 
@@ -105,5 +113,15 @@ def test_bootstrap_intervals_match_resampling_the_rows(spark, data_dir):
         assert (row.lower, row.upper) == pytest.approx(ideal, abs=1 / n_rows + np.ptp(ideal) / 5)
 
 
+def test_the_bootstrap_takes_any_number_of_cells(spark):
+    counts = spark.range(150 * 150).selectExpr(
+        "id div 150 AS true_label", "id % 150 AS predicted_label", "IF(id % 151 = 0, 149L, 1L) AS n"
+    )
+    row = bootstrap_intervals(counts, resamples=300).where("metric = 'accuracy'").first()
+    reach = 1.96 * (0.25 / row.n) ** 0.5
+    assert (row.n, row.estimate) == (2 * 149 * 150, 0.5)
+    assert (row.lower, row.upper) == pytest.approx((0.5 - reach, 0.5 + reach), abs=reach / 4)
+
+
 def test_no_counts_give_no_intervals(pairs):
     assert bootstrap_intervals(confusion_counts(pairs.limit(0), "label")).collect() == []
