@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ from classmill.sources.quarantine import REASON
 from classmill.storage import store
 from classmill.streaming.runtime import start
 from classmill.streaming.serving import request_files, serve_requests
+from classmill.training import Solver
 
 _JOB_MODULES = (
     end_to_end,
@@ -137,6 +140,7 @@ def _add_labelled_table(command: argparse.ArgumentParser) -> None:
 
 def _add_new_model(command: argparse.ArgumentParser) -> None:
     command.add_argument("--features", nargs="+", help="default: all columns but the key and the label")
+    command.add_argument("--solver", choices=get_args(Solver), default=Settings.solver, help="lbfgs for wide models")
     command.add_argument("--store", required=True, help="base URI of the model store")
     command.add_argument("--prefix", required=True, help="the model family's folder in the store")
 
@@ -152,7 +156,7 @@ def _train(options: argparse.Namespace) -> None:
     source = TableInput(
         options.table, tuple(options.key), options.label, features, options.format, labels_path=options.labels_file
     )
-    settings = Settings(options.test_size, options.seed, options.scale_on, options.c, options.dataset_format)
+    settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
     run = run_workflow(_session(), source, options.store, options.prefix, options.run_dir, settings, options.stop_after)
     if "evaluate" in run.outputs:
         _show_report(run.report())
@@ -164,7 +168,9 @@ def _fit(options: argparse.Namespace) -> None:
     """Fit and publish a model on rows that are already cleaned, scaled and split."""
     rows = _labelled_rows(_session(), options)
     scaler = Scaler.identity(options.features or feature_columns(rows, options.key, options.label))
-    _, uri = train_and_release(rows, scaler, options.label, options.output, options.store, options.prefix)
+    _, uri = train_and_release(
+        rows, scaler, options.label, options.output, options.store, options.prefix, solver=options.solver
+    )
     print(uri)
 
 
@@ -188,10 +194,9 @@ def _predict(options: argparse.Namespace) -> None:
 def _serve(options: argparse.Namespace) -> None:
     """Answer JSON requests with a stored model as they arrive."""
     spark = _session()
-    model = _model(spark, options)
-    routes = Routes.of(spark, {options.model: model})
+    routes = Routes.of(spark, {options.model: _model(spark, options)})
     requests = request_files(spark, options.inbox, service_name=options.model)
-    job = serve_requests(requests, lambda: routes, model.features, options.output)
+    job = serve_requests(requests, lambda: routes, options.output)
     start(spark, job.trigger(availableNow=True) if options.until_idle else job).awaitTermination()
 
 
@@ -219,7 +224,7 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> Classifier:
 
 
 def _show_report(report: DataFrame) -> None:
-    report.orderBy(F.col("entry").isin("accuracy", *AVERAGES), "entry").show(1_000, truncate=False)
+    report.orderBy(F.col("entry").isin("accuracy", *AVERAGES), "entry").show(report.count(), truncate=False)
 
 
 def _session() -> SparkSession:

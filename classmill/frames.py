@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,9 +18,6 @@ from classmill.errors import DataError
 BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 32 << 20
 
-_MIN_BYTES_PER_TASK = 256 << 10
-_SPREAD_BELOW_BYTES_PER_CORE = 2 << 20
-
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few in-memory rows, which Spark can read without starting Python workers."""
@@ -46,14 +43,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
-def spread_if_small(df: DataFrame, file_bytes: int) -> DataFrame:
-    """Deal rows out over the cores if their files are too small for Spark to split.
+def salted_join(
+    df: DataFrame, lookup: DataFrame, key: str, salt: Column, n_salts: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows whose key may be hot to a table with one row per key.
 
-    The rows of a large table are not shuffled.
+    Each row of `df` has a `salt` from 0 to below its key's `n_salts`, a column of `lookup`. Unless the
+    lookup is small enough to broadcast, its rows are repeated for every salt, so that a key's rows
+    spread over that many tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(file_bytes // _MIN_BYTES_PER_TASK, cores)
-    return df.repartition(n_tasks) if n_tasks > 1 and file_bytes < cores * _SPREAD_BELOW_BYTES_PER_CORE else df
+    small = broadcast_if_small(lookup)
+    if small is not lookup:
+        return df.join(small, key, how)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1)))
+    return df.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -13,6 +13,10 @@ MISSING_TOKENS = (
 # Column types from the narrowest to the widest: each can hold the fields of those before it.
 FIELD_TYPES = ("bigint", "double", "string")
 
+# Uploaded lines spell infinity in the first two ways. Files from other tools, Spark among them, use all.
+UPLOAD_INFINITIES = "'inf', '-inf'"
+FILE_INFINITIES = f"{UPLOAD_INFINITIES}, '+inf', 'Infinity', '-Infinity', '+Infinity'"
+
 _TRUE = "'True', 'TRUE', 'true'"
 _FALSE = "'False', 'FALSE', 'false'"
 _INTEGER = r"r'^[+-]?[0-9]+\z'"
@@ -25,9 +29,9 @@ def is_missing_sql(field: str) -> str:
     return f"(coalesce({field}, '') IN ({tokens}))"
 
 
-def number_sql(field: str) -> str:
-    """The value of a decimal number, `inf` or `-inf`; null for anything else."""
-    return f"CASE WHEN {field} RLIKE {_DECIMAL} OR {field} IN ('inf', '-inf') THEN double({field}) END"
+def number_sql(field: str, infinities: str = UPLOAD_INFINITIES) -> str:
+    """The value of a decimal number or one of `infinities`; null for anything else."""
+    return f"CASE WHEN {field} RLIKE {_DECIMAL} OR {field} IN ({infinities}) THEN double({field}) END"
 
 
 def whole_number_sql(field: str) -> str:
@@ -51,25 +55,25 @@ def boolean_sql(field: str) -> str:
     return f"CASE WHEN {field} IN ({_TRUE}) THEN true WHEN {field} IN ({_FALSE}) THEN false END"
 
 
-def value_sql(field: str, field_type: str) -> str:
+def value_sql(field: str, field_type: str, infinities: str = UPLOAD_INFINITIES) -> str:
     """The field as a boolean or one of `FIELD_TYPES`; null if it is missing or not of that type."""
     if field_type == "boolean":
         return boolean_sql(field)
     if field_type == "bigint":
         return whole_number_sql(field)
     if field_type == "double":
-        return number_sql(field)
+        return number_sql(field, infinities)
     if field_type == "string":
         return f"IF({is_missing_sql(field)}, NULL, {field})"
     raise ValueError(f"CSV columns must be boolean or one of {FIELD_TYPES}, not {field_type}")
 
 
-def type_rank_sql(field: str) -> str:
+def type_rank_sql(field: str, infinities: str = UPLOAD_INFINITIES) -> str:
     """The position in `FIELD_TYPES` of the narrowest type for a field; null if it is missing."""
     return f"""CASE
         WHEN {is_missing_sql(field)} THEN NULL
         WHEN {field} RLIKE {_INTEGER} THEN IF(try_cast({field} AS BIGINT) IS NULL, 1, 0)
-        WHEN {field} RLIKE {_DECIMAL} OR {field} IN ('inf', '-inf') THEN 1
+        WHEN {field} RLIKE {_DECIMAL} OR {field} IN ({infinities}) THEN 1
         ELSE 2
     END"""
 

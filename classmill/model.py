@@ -1,5 +1,6 @@
 """A fitted scaler and a fitted linear classifier, as plain immutable values."""
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -87,6 +88,11 @@ class Classifier:
         """The Spark SQL type of the classes."""
         return _LABEL_TYPES[type(self.classes[0])]
 
+    @property
+    def json_classes(self) -> list[str]:
+        """Each class as JSON text, which keeps its type."""
+        return [json.dumps(label, ensure_ascii=False) for label in self.classes]
+
     @property
     def matrix(self) -> np.ndarray:
         """One row per class: its weights, then its intercept."""

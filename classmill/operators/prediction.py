@@ -43,6 +43,7 @@ def predict_by_row(
     """Score each row with the model in its own struct column `model`, which has up to `max_classes`.
 
     The struct has the fields `classes`, `means`, `unit_weights` and `intercepts` of a `Classifier`.
+    A model of another width than `features` scores nothing.
     """
     positions, ranks = range(len(features)), range(max_classes)
     terms = _Terms(
@@ -52,7 +53,24 @@ def predict_by_row(
         # A class that a model lacks scores minus infinity.
         [f"coalesce(get({model}.intercepts, {k}), double('-inf'))" for k in ranks],
     )
-    return _apply(df, _projections(features, terms, outputs), outputs)
+    fits = f"size({model}.means) = {len(features)}"
+    return _apply(df, _projections(features, terms, outputs, fits), outputs)
+
+
+def predictions_sql(instances: str, model: str) -> str:
+    """The prediction for each of an array of finite feature vectors, by a model struct of their width.
+
+    Being loops over the arrays, it takes models of any widths and numbers of classes side by side.
+    """
+    is_huge = f"greatest(array_max(x), -array_min(x)) > {double_sql(HUGE)}"
+
+    def scores(damped: str) -> str:
+        term = f"weight * ((x[j] - {model}.means[j]){damped})"
+        score = f"aggregate(transform(weights, (weight, j) -> {term}), intercept{damped}, (sum, term) -> sum + term)"
+        return f"zip_with({model}.unit_weights, {model}.intercepts, (weights, intercept) -> {score})"
+
+    all_scores = f"transform({instances}, x -> IF({is_huge}, {scores(f' * {double_sql(DAMPING)}')}, {scores('')}))"
+    return f"transform({all_scores}, s -> {model}.classes[int(array_position(s, array_max(s))) - 1])"
 
 
 def scoring_projections(model: Classifier, outputs: Sequence[str]) -> list[list[str]]:
@@ -74,7 +92,7 @@ def _apply(df: DataFrame, projections: Sequence[Sequence[str]], outputs: Sequenc
     return scored
 
 
-def _projections(features: Sequence[str], terms: _Terms, outputs: Sequence[str]) -> list[list[str]]:
+def _projections(features: Sequence[str], terms: _Terms, outputs: Sequence[str], fits: str = "true") -> list[list[str]]:
     """The arithmetic is laid out for the JVM, which compiles no method of more than 8 KB.
 
     Nulls become NaN up front, so that no later step needs a null check. And the long expressions
@@ -83,7 +101,7 @@ def _projections(features: Sequence[str], terms: _Terms, outputs: Sequence[str])
     values = {f"_value{j}": f"coalesce(double({quoted(name)}), double('nan'))" for j, name in enumerate(features)}
     largest = f"greatest(0D, {', '.join(f'abs({value})' for value in values)})"
     guards = {
-        "_finite": f"{largest} < double('inf')",
+        "_finite": f"{largest} < double('inf') AND {fits}",
         "_damping": f"IF({largest} > {double_sql(HUGE)}, {double_sql(DAMPING)}, 1D)",
         "_undamping": f"IF({largest} > {double_sql(HUGE)}, {double_sql(1 / DAMPING)}, 1D)",
     }

@@ -1,20 +1,25 @@
 """Cleaning, scaling and splitting a labelled table in one go."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from classmill.errors import DataError
 from classmill.frames import run_together
-from classmill.functions.values import any_infinite, any_missing
+from classmill.functions.moments import deviation_sql, mean_sql
+from classmill.functions.sql import array_sql, quoted
+from classmill.functions.values import any_missing
 from classmill.model import Scaler
 from classmill.operators.features import feature_columns, separate_features_label
-from classmill.operators.scaling import fit_scaler, standardize
-from classmill.operators.shuffling import SEED
-from classmill.operators.splitting import TEST_SIZE, Split, find_split
+from classmill.operators.profiling import Profile, profile_aggregates
+from classmill.operators.scaling import Moments, feature_moments, fit_scaler, scaler_of, standardize
+from classmill.operators.shuffling import SEED, stored_draw
+from classmill.operators.splitting import TEST_SIZE, Split, find_split, find_stored_split, require_unique_key
+
+SIDE = "_side"
 
 
 @dataclass(frozen=True)
@@ -43,16 +48,48 @@ class Prepared:
         return standardize(self.rows, self.scaler).withColumn("split", self.split.side())
 
     def datasets(self) -> dict[str, DataFrame]:
-        """`train_features`, `train_labels`, `test_features` and `test_labels`: keyed and standardised."""
-        datasets = {}
-        for side, rows in (("train", self.train), ("test", self.test)):
-            features, labels = separate_features_label(standardize(rows, self.scaler), self.key, self.label)
-            datasets.update({f"{side}_features": features, f"{side}_labels": labels})
-        return datasets
-
-
-def preprocess(df: DataFrame, key: Sequence[str], label: str, **options: Any) -> Prepared:
-    """Drop the incomplete rows of a labelled table, then `scale_and_split` the others with `options`."""
+        """The standardised `features` and the `labels`, both with the key and their `SIDE` of the split."""
+        rows = standardize(self.rows, self.scaler).select(
+            *map(quoted, (*self.key, *self.scaler.features, self.label)), self.split.side().alias(SIDE)
+        )
+        return dict(zip(("features", "labels"), separate_features_label(rows, (*self.key, SIDE), self.label)))
+
+
+class Summary(NamedTuple):
+    """What preprocessing needs to know of a labelled table: its profile, and the moments of its complete rows."""
+
+    profile: Profile
+    moments: list[Moments]
+
+    @staticmethod
+    def aggregates(df: DataFrame, key: Sequence[str], label: str, complete: str) -> list[Column]:
+        """The figures that `from_figures` takes. `complete` is a column that says what `is_complete` does."""
+        features = feature_columns(df, key, label)
+        values = [f"IF({complete}, double({quoted(name)}), NULL)" for name in features]
+        return [
+            *profile_aggregates(df, [*features, label]),
+            F.count_if(complete).alias("n_complete"),
+            F.expr(array_sql(f"coalesce({mean_sql(value)}, 0D)" for value in values)).alias("means"),
+            F.expr(array_sql(f"coalesce({deviation_sql(value)}, 0D)" for value in values)).alias("deviations"),
+        ]
+
+    @classmethod
+    def from_figures(cls, figures: Mapping[str, Any], features: Sequence[str], label: str) -> "Summary":
+        """An infinite feature in a complete row raises `DataError`."""
+        moments = [
+            Moments(figures["n_complete"], mean, deviation).require_finite(name)
+            for name, mean, deviation in zip(features, figures["means"], figures["deviations"])
+        ]
+        return cls(Profile(figures["n_rows"], dict(zip((*features, label), figures["n_missing"]))), moments)
+
+
+def preprocess(df: DataFrame, key: Sequence[str], label: str, trust_key: bool = False, **options: Any) -> Prepared:
+    """Drop the incomplete rows of a labelled table, then `scale_and_split` the others with `options`.
+
+    The key is checked, which shuffles it, unless `trust_key` says that it is unique and never null.
+    """
+    if not trust_key:
+        require_unique_key(df, key)
     return scale_and_split(df.where(is_complete(df, key, label)), key, label, **options)
 
 
@@ -68,25 +105,22 @@ def scale_and_split(
     test_size: float = TEST_SIZE,
     seed: int = SEED,
     scale_on: Literal["all", "train"] = "all",
+    moments: Sequence[Moments] | None = None,
 ) -> Prepared:
     """Fit the scaler and find the split of complete rows, without shuffling any of them.
 
     Every column but the key, which must be unique, and the label is a feature. With
     `scale_on="train"` the test rows have no influence on the scaler. An infinite feature or an empty
-    train side raises `DataError`.
+    train side raises `DataError`. Rows whose `moments` are known, and that come `with_stored_draw`,
+    are scanned only once.
     """
     if scale_on not in ("all", "train"):
         raise ValueError(f"scale_on must be 'all' or 'train', not {scale_on!r}")
-    features = feature_columns(rows, key, label)
-    splitting = partial(find_split, rows, key, test_size, seed)
-    if scale_on == "all":
-        scaler, split = run_together(rows.sparkSession, partial(fit_scaler, rows, features), splitting)
+    features = feature_columns(rows.drop(stored_draw(seed)), key, label)
+    if moments and stored_draw(seed) in rows.columns:
+        splitting = partial(find_stored_split, rows, key, moments[0].n, test_size, seed)
     else:
-        _, split = run_together(rows.sparkSession, partial(_require_finite, rows, features), splitting)
-        scaler = fit_scaler(rows.where(~split.is_test), features)
+        splitting = partial(find_split, rows, key, test_size, seed)
+    overall, split = run_together(rows.sparkSession, lambda: moments or feature_moments(rows, features), splitting)
+    scaler = scaler_of(features, overall) if scale_on == "all" else fit_scaler(rows.where(~split.is_test), features)
     return Prepared(rows, tuple(key), label, scaler, split.require_train_rows())
-
-
-def _require_finite(rows: DataFrame, features: Sequence[str]) -> None:
-    if n_infinite := rows.where(any_infinite(features)).count():
-        raise DataError(f"{n_infinite} rows have infinite features")

@@ -38,7 +38,7 @@ def table_shape(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """(column_name, n_rows, n_missing) for every column, from one scan."""
-    counts = df.agg(*_profile_aggregates(df, df.columns))
+    counts = df.agg(*profile_aggregates(df, df.columns))
     by_name = F.map_from_arrays(F.lit(df.columns), "n_missing")
     rows = counts.select("n_rows", F.explode(by_name).alias("column_name", "n_missing"))
     return rows.select("column_name", "n_rows", "n_missing")
@@ -57,13 +57,13 @@ def drop_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 def profile(df: DataFrame, columns: Sequence[str] | None = None) -> Profile:
     columns = columns or df.columns
-    row = df.agg(*_profile_aggregates(df, columns)).first()
+    row = df.agg(*profile_aggregates(df, columns)).first()
     return Profile(row.n_rows, dict(zip(columns, row.n_missing)))
 
 
 def profile_parts(df: DataFrame, columns: Sequence[str], part: Column) -> dict[object, Profile]:
     """Profile a few parts of a table, such as its splits, in one scan. Absent parts read as empty."""
-    counts = df.groupBy(part.alias("part")).agg(*_profile_aggregates(df, columns))
+    counts = df.groupBy(part.alias("part")).agg(*profile_aggregates(df, columns))
     profiles = defaultdict(lambda: Profile(0, dict.fromkeys(columns, 0)))
     for row in collect_at_most(counts, MAX_PROFILED_PARTS, "parts to profile"):
         profiles[row.part] = Profile(row.n_rows, dict(zip(columns, row.n_missing)))
@@ -95,6 +95,7 @@ def preview(df: DataFrame, key: str, edge: int = 5, whole_up_to: int = 60) -> Da
     return numbered(column(key), edge, 0).union(numbered(column(key).desc(), edge, n_rows - edge))
 
 
-def _profile_aggregates(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+def profile_aggregates(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """`n_rows`, and `n_missing` with a count per column."""
     counts = array_sql(f"count_if({missing_sql(df.schema[name])})" for name in columns)
     return [F.count("*").alias("n_rows"), F.expr(counts).alias("n_missing")]

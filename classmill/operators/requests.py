@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from classmill.frames import broadcast_if_small, local_frame
 from classmill.functions.json_body import envelope_sql, instances_sql
+from classmill.functions.sql import quoted
 from classmill.model import Classifier
 from classmill.operators.features import name_features
-from classmill.operators.prediction import predict_by_row
+from classmill.operators.prediction import predictions_sql
 
 
 class Routes(NamedTuple):
     """A lookup table from `service_name` to models, ready to be joined to requests.
 
-    Models are structs as `predict_by_row` takes them, with at most `max_classes` classes.
+    Models are structs as `predict_by_row` takes them, with at most `max_classes` classes. Classes are
+    their JSON texts, so that models with labels of different types can share the table.
     """
 
     table: DataFrame
@@ -34,19 +36,18 @@ class Routes(NamedTuple):
     @classmethod
     def of(cls, spark: SparkSession, models: Mapping[str, Classifier]) -> "Routes":
         """Routes without a catalog, from service names to loaded models. Their `model_id` is their position."""
-        (label_type,) = {model.label_type for model in models.values()}
         numbers = "means array<double>, unit_weights array<array<double>>, intercepts array<double>"
-        schema = f"service_name string, model_id bigint, model struct<classes array<{label_type}>, {numbers}>"
+        schema = f"service_name string, model_id bigint, model struct<classes array<string>, {numbers}>"
         rows = [
-            (name, position, (model.classes, model.scaler.means, model.unit_weights.tolist(), model.intercepts))
+            (name, position, (model.json_classes, model.scaler.means, model.unit_weights.tolist(), model.intercepts))
             for position, (name, model) in enumerate(models.items())
         ]
         max_classes = max(len(model.classes) for model in models.values())
         return cls(broadcast_if_small(local_frame(spark, rows, schema)), max_classes)
 
 
-def validate_requests(requests: DataFrame, n_features: int) -> DataFrame:
-    """Add `error`, and `instances`, which is null unless `body` is valid."""
+def validate_requests(requests: DataFrame, n_features: int | str) -> DataFrame:
+    """Add `error`, and `instances`, which is null unless `body` is valid. `n_features` may be SQL on the row."""
     # JSON has no NaN, so looking for one gives null exactly if a value is null.
     error = f"""CASE
         WHEN _values IS NULL OR greatest(array_max(_values), -array_min(_values)) = double('inf') THEN 'unreadable'
@@ -63,34 +64,29 @@ def validate_requests(requests: DataFrame, n_features: int) -> DataFrame:
     )
 
 
-def explode_instances(
-    validated: DataFrame, features: Sequence[str], keep: Sequence[str], outer: bool = False
-) -> DataFrame:
-    """One row per instance: (`keep`, instance_no, the named features).
-
-    A request without instances gives no row or, with `outer`, one row of nulls.
-    """
+def explode_instances(validated: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per instance: (`keep`, instance_no, the named features)."""
     # Given a bare column, Spark would infer a not-empty filter and parse each body again for it.
-    instances = F.coalesce("instances", F.array())
-    numbered = F.posexplode_outer(instances) if outer else F.posexplode(instances)
+    numbered = F.posexplode(F.coalesce("instances", F.array()))
     return name_features(validated.select(*keep, numbered.alias("instance_no", "_instance")), "_instance", features)
 
 
-def answer_requests(requests: DataFrame, routes: Routes, features: Sequence[str]) -> DataFrame:
-    """(request_id, service_name, model_id, response, error), with exactly one of the last two null.
+def answer_each(requests: DataFrame, routes: Routes) -> DataFrame:
+    """Replace `body` with `model_id`, `response` and `error`, of which exactly one of the last two is null.
 
-    Copies of a request are answered once. Instances are put back together before the shuffle, which
-    therefore moves only predictions, and a group is never larger than the body that it came from.
+    Instances list the features of the service's own model, in its order. A request is answered in the
+    task that reads it, unless there are too many routes to broadcast.
     """
-    request = ["request_id", "service_name"]
-    instances = explode_instances(validate_requests(requests, len(features)), features, [*request, "error"], outer=True)
-    routed = instances.join(routes.table, "service_name", "left")
-    scored = predict_by_row(routed, features, "model", routes.max_classes).withColumns(
-        {
-            "error": F.expr("IF(model_id IS NULL, 'no_model', error)"),
-            "answer": F.expr("IF(instance_no IS NULL, NULL, struct(instance_no, prediction))"),
-        }
+    validated = validate_requests(requests.join(routes.table, "service_name", "left"), "size(model.means)")
+    predictions = f"array_join({predictions_sql('instances', 'model')}, ',')"
+    return validated.selectExpr(
+        *(quoted(name) for name in requests.columns if name != "body"),
+        "model_id",
+        f"""IF(model_id IS NULL, NULL, '{{"predictions":[' || {predictions} || ']}}') AS response""",
+        "IF(model_id IS NULL, 'no_model', error) AS error",
     )
-    answered = scored.groupBy(*request, "model_id", "error").agg(F.sort_array(F.collect_set("answer")).alias("answers"))
-    response = "IF(error IS NULL, to_json(struct(answers.prediction AS predictions)), NULL) AS response"
-    return answered.selectExpr(*request, "model_id", response, "error")
+
+
+def answer_requests(requests: DataFrame, routes: Routes) -> DataFrame:
+    """`answer_each`, once for all copies of a request. Only the short responses are shuffled, copies combined first."""
+    return answer_each(requests, routes).distinct()

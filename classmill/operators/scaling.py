@@ -34,6 +34,11 @@ class Moments:
         """The deviation, or 1 for a constant, which standardises to 0."""
         return self.deviation or 1.0
 
+    def require_finite(self, feature: str) -> "Moments":
+        if not (math.isfinite(self.mean) and math.isfinite(self.deviation)):
+            raise DataError(f"the feature {feature!r} has values that are infinite, NaN or too large")
+        return self
+
     def __add__(self, other: "Moments") -> "Moments":
         if not (self.n and other.n):
             return self if self.n else other
@@ -54,9 +59,7 @@ def moments_by_part(df: DataFrame, features: Sequence[str], part: Column) -> dic
     )
     parts = defaultdict(lambda: [Moments()] * len(features))
     for name, position, n, mean, deviation in collect_at_most(statistics, MAX_MOMENTS, "feature statistics"):
-        if not (math.isfinite(mean) and math.isfinite(deviation)):
-            raise DataError(f"the feature {features[position]!r} has values that are infinite, NaN or too large")
-        parts[name][position] = Moments(n, mean, deviation)
+        parts[name][position] = Moments(n, mean, deviation).require_finite(features[position])
     return parts
 
 

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from classmill.errors import DataError
 from classmill.functions.sql import quoted
-from classmill.storage import store
+from classmill.storage import scratch_folder, store
 
 SEED = 42
 DRAW_DIGITS = 32
 
 # Each pass tells draws apart by three more hex digits, so it returns at most 4,096 counts per cut.
 DIGITS_PER_PASS = 3
+STORED_DIGITS = 3
 _ABOVE_ALL_DRAWS = "g"
 
 
@@ -59,6 +60,24 @@ def draw(key: Sequence[str], seed: int = SEED) -> Column:
     return F.expr(f"md5(concat_ws(':', '{seed:d}', {', '.join(parts)}))")
 
 
+def stored_draw(seed: int) -> str:
+    """The name of the column that `with_stored_draw` adds."""
+    return f"_draw_{seed:d}"
+
+
+def with_stored_draw(df: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add the first digits of each draw. They take 12 bits to store, and spare nearly all rows hashing again."""
+    return df.withColumn(stored_draw(seed), F.substring(draw(key, seed), 1, STORED_DIGITS))
+
+
+def is_below(bound: str, key: Sequence[str], seed: int, stored: bool = False) -> Column:
+    """Whether a row's draw lies below `bound`, going by its `stored` digits where those decide."""
+    if not stored:
+        return draw(key, seed) < bound
+    digits = F.col(stored_draw(seed))
+    return F.when(digits == bound[:STORED_DIGITS], draw(key, seed) < bound).otherwise(digits < bound)
+
+
 def bound_for_share(share: Fraction) -> str:
     """The draw below which about `share` of all rows lie."""
     return format(math.floor(share * 16**DRAW_DIGITS), f"0{DRAW_DIGITS}x") if share < 1 else _ABOVE_ALL_DRAWS
@@ -84,30 +103,50 @@ def find_cuts(df: DataFrame, key: Sequence[str], positions: Callable[[int], list
 
     The key columns are scanned twice, however large the table.
     """
-    draws = df.select(draw(key, seed).alias("draw"))
-    digits = DIGITS_PER_PASS
-    counts = _count_by_prefix(draws, digits)
+    draws = df.select(draw(key, seed).alias("draw"), F.lit(1).alias("count"))
+    counts = _count_by_prefix(draws, DIGITS_PER_PASS)
     n_rows = sum(size for _, size in counts)
     wanted = positions(n_rows)
-    buckets = [_narrow(_Bucket("", n_rows, position), counts) for position in wanted]
+    return Cuts(draw(key, seed), n_rows, wanted, _refine(draws, counts, wanted, key))
 
-    while undecided := [bucket for bucket in buckets if bucket.offset]:
-        if digits == DRAW_DIGITS:
-            raise DataError(f"the key {list(key)} is repeated")
-        draws = draws.where(F.substring("draw", 1, digits).isin([bucket.prefix for bucket in undecided]))
-        if max(bucket.size for bucket in undecided) <= 16**DIGITS_PER_PASS:
-            digits = DRAW_DIGITS
-        else:
-            digits = min(digits + DIGITS_PER_PASS, DRAW_DIGITS)
-            draws = store(draws.hint("rebalance"))
-        counts = _count_by_prefix(draws, digits)
-        buckets = [_narrow(bucket, counts) if bucket.offset else bucket for bucket in buckets]
 
-    return Cuts(draw(key, seed), n_rows, wanted, [bucket.prefix for bucket in buckets])
+def find_bound(df: DataFrame, key: Sequence[str], position: int, n_rows: int, seed: int = SEED) -> str:
+    """The bound of one cut in a table `with_stored_draw` that is known to have `n_rows`, from one scan.
+
+    Draws are uniform, so the cut lies within ten standard deviations of where it is expected. Only
+    the draws there are told apart. Should it lie elsewhere after all, `find_cuts` takes over.
+    """
+    slack = 5 * math.isqrt(n_rows) + 5
+    low, high = (bound_for_share(Fraction(max(position + way * slack, 0), max(n_rows, 1))) for way in (-1, 1))
+    told_apart = F.when(is_below(low, key, seed, stored=True), "").otherwise(draw(key, seed)).alias("draw")
+    with scratch_folder(df.sparkSession, "draws") as folder:
+        draws = store(df.where(is_below(high, key, seed, stored=True)).groupBy(told_apart).count(), folder)
+        counts = _count_by_prefix(draws, DIGITS_PER_PASS)
+        if dict(counts).get("", 0) <= position < sum(size for _, size in counts):
+            return _refine(draws, counts, [position], key)[0]
+    return find_cuts(df, key, lambda _: [position], seed).bounds[0]
+
+
+def _refine(draws: DataFrame, counts: list[tuple[str, int]], positions: list[int], key: Sequence[str]) -> list[str]:
+    """The bound of each cut, given the first pass's `counts`."""
+    digits, buckets = DIGITS_PER_PASS, [_narrow(_Bucket("", 0, position), counts) for position in positions]
+    with scratch_folder(draws.sparkSession, "draws") as folder:
+        while undecided := [bucket for bucket in buckets if bucket.offset]:
+            if digits == DRAW_DIGITS:
+                raise DataError(f"the key {list(key)} is repeated")
+            draws = draws.where(F.substring("draw", 1, digits).isin([bucket.prefix for bucket in undecided]))
+            if max(bucket.size for bucket in undecided) <= 16**DIGITS_PER_PASS:
+                digits = DRAW_DIGITS
+            else:
+                digits = min(digits + DIGITS_PER_PASS, DRAW_DIGITS)
+                draws = store(draws.hint("rebalance"), f"{folder}/{digits}")
+            counts = _count_by_prefix(draws, digits)
+            buckets = [_narrow(bucket, counts) if bucket.offset else bucket for bucket in buckets]
+    return [bucket.prefix for bucket in buckets]
 
 
 def _count_by_prefix(draws: DataFrame, digits: int) -> list[tuple[str, int]]:
-    return sorted(map(tuple, draws.groupBy(F.substring("draw", 1, digits)).count().collect()))
+    return sorted(map(tuple, draws.groupBy(F.substring("draw", 1, digits)).sum("count").collect()))
 
 
 def _narrow(bucket: _Bucket, counts: list[tuple[str, int]]) -> _Bucket:

@@ -16,7 +16,7 @@ from classmill.errors import DataError
 from classmill.frames import run_together
 from classmill.functions.sql import column, quoted
 from classmill.functions.values import any_missing
-from classmill.operators.shuffling import SEED, Cuts, bound_for_share, draw, find_cuts
+from classmill.operators.shuffling import SEED, Cuts, bound_for_share, draw, find_bound, find_cuts, is_below
 from classmill.storage import store
 
 TEST_SIZE = 0.2
@@ -27,17 +27,21 @@ _COPIES_PER_TASK = 4_000_000
 
 
 class Split(NamedTuple):
-    """The rule of an exact split: a row is a test row if its draw lies below `bound`."""
+    """The rule of an exact split: a row is a test row if its draw lies below `bound`.
+
+    With `stored_draw` it applies to rows that have the first digits of their draw at hand.
+    """
 
     key: Sequence[str]
     seed: int
     bound: str
     n_train: int
     n_test: int
+    stored_draw: bool = False
 
     @property
     def is_test(self) -> Column:
-        return draw(self.key, self.seed) < self.bound
+        return is_below(self.bound, self.key, self.seed, self.stored_draw)
 
     def side(self) -> Column:
         """'train' or 'test'."""
@@ -60,6 +64,12 @@ def find_split(df: DataFrame, key: Sequence[str], test_size: float = TEST_SIZE,
     return Split(tuple(key), seed, cuts.bounds[0], cuts.n_rows - cuts.positions[0], cuts.positions[0])
 
 
+def find_stored_split(df: DataFrame, key: Sequence[str], n_rows: int, test_size: float, seed: int) -> Split:
+    """The same split as `find_split` from a single scan, for `n_rows` rows `with_stored_draw`."""
+    n_test = held_out_rows(n_rows, test_size)
+    return Split(tuple(key), seed, find_bound(df, key, n_test, n_rows, seed), n_rows - n_test, n_test, stored_draw=True)
+
+
 def find_folds(df: DataFrame, key: Sequence[str], n_folds: int, seed: int = SEED) -> Cuts:
     """Cuts whose `part()` is floor(n_folds * position / n_rows) for a row's shuffled position."""
     return find_cuts(df, key, lambda n: [math.ceil(Fraction(fold * n, n_folds)) for fold in range(1, n_folds)], seed)

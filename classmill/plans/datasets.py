@@ -43,7 +43,8 @@ def write_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | N
     """Export the observations as headed CSV, in place of an earlier export, and read them back."""
     path = f"{job_folder(spark, output_dir, 'write_csv_round_trip')}/observations"
     observations = read_table(spark, data_dir, "observations").drop("observed_at")
-    return read_exported_csv(spark, export_csv(observations, path), observations.schema)
+    export_csv(observations, path)
+    return read_exported_csv(spark, path, observations.schema)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def run_matrix_workflow(spark: SparkSession, data_dir: str, output_dir: str | No
     """Run the whole workflow on the scans, a wide matrix with text labels, and predict the hold-out."""
     folder = job_folder(spark, output_dir, "run_matrix_workflow")
     names = table_path(data_dir, "scan_features")
-    scans = MatrixInput(table_path(data_dir, "scans"), names, SCAN_KEY, "readings", LABEL)
+    scans = MatrixInput(table_path(data_dir, "scans"), names, SCAN_KEY, "readings", LABEL, trust_key=True)
     return _holdout_predictions(run_workflow(spark, scans, store_base(folder), "models/scans", folder))
 
 

@@ -32,7 +32,7 @@ def complete_specimens(spark: SparkSession, data_dir: str, *more_columns: str) -
 
 def prepared_specimens(spark: SparkSession, data_dir: str) -> Prepared:
     """The complete specimens, scaled over all of them and split 80/20."""
-    return preprocess(labelled_specimens(spark, data_dir), SPECIMEN_KEY, LABEL)
+    return preprocess(labelled_specimens(spark, data_dir), SPECIMEN_KEY, LABEL, trust_key=True)
 
 
 def scorable_specimens(spark: SparkSession, data_dir: str) -> DataFrame:

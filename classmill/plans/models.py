@@ -20,10 +20,11 @@ from classmill.plans.inputs import (
 )
 from classmill.plans.steps import DEFAULT_PREFIX, coefficient_table, job_folder, store_base, train_and_release
 from classmill.sources.catalog import Catalog, ModelVersion, StoredCatalog
-from classmill.sources.model_store import load_model, publish_model, recorded_uri, version_path
+from classmill.sources.model_store import load_model
+from classmill.sources.model_tables import load_models, publish_versions
 from classmill.sources.tables import FEATURES, LABEL
 from classmill.storage import store
-from classmill.training import fit_logistic_regression, fit_per_group, trace_fit
+from classmill.training import Solver, fit_logistic_regression, fit_per_group, trace_fit
 from classmill.training.groups import group_coefficients
 
 POSITIVE_CLASS = 2
@@ -52,10 +53,11 @@ def train_and_publish_model(
     return coefficients.withColumns({"n_train": F.lit(fit.n_rows).cast("bigint"), "model_path": F.lit(model_path)})
 
 
-def fit_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_multiclass_classifier(spark: SparkSession, data_dir: str, solver: Solver = "newton") -> DataFrame:
     """The coefficients that tell the varieties of the complete, standardised scans apart."""
     scans, names = complete_scans(spark, data_dir)
-    return coefficient_table(spark, fit_logistic_regression(scans, fit_scaler(scans, names), LABEL).model)
+    fit = fit_logistic_regression(scans, fit_scaler(scans, names), LABEL, solver=solver)
+    return coefficient_table(spark, fit.model)
 
 
 def fit_binary_classifier(spark: SparkSession, data_dir: str, positive: int = POSITIVE_CLASS) -> DataFrame:
@@ -106,19 +108,15 @@ def publish_model_versions(spark: SparkSession, data_dir: str, output_dir: str |
 
     Of versions whose names clash, the store takes the first and refuses the others.
     """
-    base_uri = store_base(job_folder(spark, output_dir, "publish_model_versions"))
-    rows = []
-    for model_id, prefix, published_at, model in Catalog.read(spark, data_dir).oldest_first():
-        try:
-            uri = publish_model(spark, model, base_uri, prefix, published_at)
-        except FileExistsError:
-            outcome = (False, None, None)
-        else:
-            reloaded = load_model(spark, recorded_uri(spark, uri))
-            outcome = (True, len(reloaded.classes), reloaded.weight_norm)
-        rows.append((model_id, version_path(prefix, published_at), *outcome))
-    schema = "model_id bigint, model_path string, published boolean, n_classes int, weight_norm double"
-    return local_frame(spark, rows, schema)
+    folder = job_folder(spark, output_dir, "publish_model_versions")
+    outcomes = store(publish_versions(Catalog.read(spark, data_dir).versions, store_base(folder)), f"{folder}/outcomes")
+    return load_models(outcomes).selectExpr(
+        "model_id",
+        "model_path",
+        "uri IS NOT NULL AS published",
+        "array_size(classes) AS n_classes",
+        "aggregate(flatten(weights), 0D, (norm, weight) -> hypot(norm, weight)) AS weight_norm",
+    )
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

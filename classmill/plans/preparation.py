@@ -26,7 +26,7 @@ def preprocess_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
 def preprocess_scale_on_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the complete specimens first and scale by the train side, so no test row leaks into the scaler."""
     folder = job_folder(spark, output_dir, "preprocess_scale_on_train")
-    prepared = preprocess(labelled_specimens(spark, data_dir), SPECIMEN_KEY, LABEL, scale_on="train")
+    prepared = preprocess(labelled_specimens(spark, data_dir), SPECIMEN_KEY, LABEL, trust_key=True, scale_on="train")
     save_scaler(spark, prepared.scaler, f"{folder}/scaler.json")
     return prepared.standardized().select(*SPECIMEN_KEY, "split", *FEATURES, LABEL)
 

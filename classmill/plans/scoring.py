@@ -17,7 +17,7 @@ from classmill.sources.catalog import Catalog
 from classmill.sources.ml_export import to_pipeline_model
 from classmill.sources.model_store import load_model, save_model
 from classmill.sources.quarantine import REASON
-from classmill.sources.stored_tables import AppendTable
+from classmill.sources.stored_tables import DailyTable
 from classmill.sources.tables import FEATURES, SCHEMAS, locate_table, read_table
 from classmill.storage import store
 from classmill.streaming.replay import replay_in_loads
@@ -67,12 +67,13 @@ class IncrementalScorer:
     def __init__(self, spark: SparkSession, model: Classifier, folder: str):
         self.model = model
         schema = f"observation_id bigint, day date, prediction {model.label_type}"
-        self.predictions = AppendTable(spark, f"{folder}/predictions", schema)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['observations']}, {REASON} string")
+        self.predictions = DailyTable(spark, f"{folder}/predictions", schema)
+        unusable = f"{SCHEMAS['observations']}, day date, {REASON} string"
+        self.quarantine = DailyTable(spark, f"{folder}/quarantine", unusable)
 
     def score(self, load: DataFrame) -> None:
-        features = self.model.features
-        scored = predict(self.model, load.where(all_finite(features))).withColumn("day", utc_day("observed_at"))
+        features, load = self.model.features, load.withColumn("day", utc_day("observed_at"))
+        scored = predict(self.model, load.where(all_finite(features)))
         unusable = load.withColumn(REASON, defect(features)).where(F.col(REASON).isNotNull())
         run_together(
             load.sparkSession,

@@ -1,13 +1,15 @@
 """Batch jobs on the logged scoring requests. Redelivered requests count once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.sql import array_sql
+from classmill.functions.sql import double_sql
 from classmill.functions.values import all_finite
 from classmill.operators.estimates import approx_quantiles
-from classmill.operators.features import long_form
-from classmill.operators.prediction import predict_by_row
+from classmill.operators.features import feature_vector, long_form
+from classmill.operators.prediction import DAMPING, predict_by_row
 from classmill.operators.requests import answer_requests, explode_instances
 from classmill.plans.inputs import valid_requests, validated_requests
 from classmill.plans.steps import job_folder
@@ -17,6 +19,9 @@ from classmill.storage import store
 
 PERCENTS = (1, 25, 50, 75, 99)
 
+# Sums of squares could overflow beyond this, so such scores are first scaled down by a power of two.
+_LARGE_Z = 2.0**400
+
 
 def parse_instances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row of named features per instance of each valid request; invalid ones are quarantined."""
@@ -27,8 +32,8 @@ def parse_instances(spark: SparkSession, data_dir: str, output_dir: str | None =
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each request with its service's model, or with an error; store and return the responses."""
     folder = job_folder(spark, output_dir, "score_requests")
-    requests = read_table(spark, data_dir, "scoring_requests", spread=True)
-    responses = answer_requests(requests, Catalog.read(spark, data_dir).routes(), FEATURES)
+    requests = read_table(spark, data_dir, "scoring_requests").drop("received_at")
+    responses = answer_requests(requests, Catalog.read(spark, data_dir).routes())
     return store(responses, f"{folder}/responses").drop("model_id")
 
 
@@ -40,7 +45,7 @@ def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     upgrades, max_classes = Catalog.read(spark, data_dir).upgrades()
     scored = _instances(spark, data_dir).join(upgrades, "service_name")
     for model, answer in (("model", "served_class"), ("candidate", "candidate_class")):
-        scored = predict_by_row(scored, FEATURES, model, max_classes).withColumnRenamed("prediction", answer)
+        scored = predict_by_row(scored, FEATURES, model, max_classes).withColumn(answer, _predicted_class())
     candidate = F.col("candidate_id").alias("candidate_model_id")
     return scored.groupBy("service_name", "served_class", "candidate_class", candidate).agg(F.count("*").alias("n"))
 
@@ -49,9 +54,11 @@ def replay_requests_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid request with the version of its model family that was newest when it came in."""
     history, max_classes = Catalog.read(spark, data_dir).routes_over_time()
     current = "valid_from <= received_at AND (valid_until IS NULL OR received_at < valid_until)"
-    routed = _instances(spark, data_dir, "received_at").join(history, "service_name").where(current)
-    scored = predict_by_row(routed, FEATURES, "model", max_classes)
-    return scored.select("request_id", "instance_no", "model_id", "prediction")
+    requests = validated_requests(spark, data_dir, "service_name", "received_at")
+    routed = requests.join(history, "service_name").where(current)
+    instances = explode_instances(routed, FEATURES, ["request_id", "model_id", "model"])
+    scored = predict_by_row(instances, FEATURES, "model", max_classes)
+    return scored.select("request_id", "instance_no", "model_id", _predicted_class().alias("prediction"))
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +66,18 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Healthy traffic shows about 0 and 1. Other figures point to drift, wrong units or scaled input.
     """
-    z_scores = array_sql(f"({name} - model.means[{j}]) / model.scales[{j}]" for j, name in enumerate(FEATURES))
     routed = _instances(spark, data_dir).join(Catalog.read(spark, data_dir).routes().table, "service_name")
-    values = routed.selectExpr("service_name", f"posexplode({z_scores}) AS (feature_no, z)")
-    figures = values.groupBy("service_name", "feature_no").agg(
-        F.count("*").alias("n"), F.avg("z").alias("mean_z"), F.stddev_pop("z").alias("std_z")
+    values = routed.select("service_name", "model", F.posexplode(feature_vector(FEATURES)).alias("feature_no", "x"))
+    centred, scale = "(x - model.means[feature_no])", "model.scales[feature_no]"
+    z_scores = values.withColumns(
+        {"z": F.expr(f"{centred} / {scale}"), "damped": F.expr(f"{centred} * {double_sql(DAMPING)} / {scale}")}
+    )
+
+    def without_overflow(statistic: Callable[[str], Column]) -> Column:
+        return F.when(F.max(F.abs("z")) > _LARGE_Z, statistic("damped") / DAMPING).otherwise(statistic("z"))
+
+    figures = z_scores.groupBy("service_name", "feature_no").agg(
+        F.count("*").alias("n"), without_overflow(F.avg).alias("mean_z"), without_overflow(F.stddev_pop).alias("std_z")
     )
     feature_name = F.get(F.lit(list(FEATURES)), "feature_no").alias("feature_name")
     return figures.select("service_name", feature_name, "n", "mean_z", "std_z")
@@ -80,6 +94,10 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(values, "value", PERCENTS, ["dataset", "feature_name"])
 
 
-def _instances(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    requests = validated_requests(spark, data_dir, "service_name", *more_columns)
-    return explode_instances(requests, FEATURES, ["request_id", "service_name", *more_columns])
+def _instances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explode_instances(validated_requests(spark, data_dir, "service_name"), FEATURES, ["service_name"])
+
+
+def _predicted_class() -> Column:
+    """Routes give classes as JSON text, and those of `model_versions` are integers."""
+    return F.col("prediction").cast("bigint")

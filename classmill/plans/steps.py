@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.frames import local_frame, run_together
+from classmill.frames import local_frame, run_together, union_all
 from classmill.functions.sql import column, quoted
 from classmill.functions.values import defect
 from classmill.model import Classifier, Scaler
@@ -16,15 +15,15 @@ from classmill.operators.features import feature_columns
 from classmill.operators.metrics import confusion_counts
 from classmill.operators.pairing import PAIRED, attach_unique_labels
 from classmill.operators.prediction import predict
-from classmill.operators.preprocessing import Prepared, is_complete, scale_and_split
-from classmill.operators.profiling import profile
-from classmill.sources.csv_files import read_exported_csv, write_csv
+from classmill.operators.preprocessing import SIDE, Prepared, is_complete, scale_and_split
+from classmill.operators.profiling import profile, profile_parts
+from classmill.sources.csv_files import read_csv, read_exported_csv, write_csv
 from classmill.sources.labelled import FileFormat
 from classmill.sources.metrics_files import write_evaluation
 from classmill.sources.model_store import publish_model, recorded_uri, save_model, save_scaler, write_model_metadata
 from classmill.sources.quarantine import REASON, set_aside
-from classmill.storage import fresh_folder, store, write_json
-from classmill.training import Fit, fit_logistic_regression
+from classmill.storage import fresh_folder, move, store, write_json
+from classmill.training import Fit, Solver, fit_logistic_regression
 
 log = logging.getLogger(__name__)
 
@@ -62,27 +61,27 @@ def store_as(df: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
     return read_exported_csv(df.sparkSession, path, df.schema)
 
 
-def preprocess_and_store(
-    table: DataFrame,
-    key: Sequence[str],
-    label: str,
-    folder: str,
-    file_format: FileFormat,
-    complete_rows: DataFrame | None = None,
-    **options: Any,
-) -> tuple[Prepared, dict[str, DataFrame]]:
-    """Profile, clean, `scale_and_split` and store a table; also return the stored datasets.
+def import_csv(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Store headed CSV files as the table `<folder>/table`, report its shape and missing counts, and return it.
 
-    A caller that can find the table's `complete_rows` without reading every column passes them in.
+    Names and types come from the files alone, and text stays exactly as it is written.
     """
-    rows = table.where(is_complete(table, key, label)) if complete_rows is None else complete_rows
+    table = store(read_csv(spark, path, line_breaks=True, lenient=False), f"{folder}/table")
+    report_profile(table, table.columns, f"{folder}/profile.json")
+    return table
+
+
+def preprocess_and_store(
+    table: DataFrame, key: Sequence[str], label: str, folder: str, file_format: FileFormat, **options: Any
+) -> tuple[Prepared, dict[str, DataFrame]]:
+    """Profile, clean, `scale_and_split` and store a table with a unique key; also return the stored datasets."""
     columns = [*feature_columns(table, key, label), label]
     _, prepared = run_together(
         table.sparkSession,
         lambda: report_profile(table, columns, f"{folder}/profile.json"),
-        lambda: scale_and_split(rows, key, label, **options),
+        lambda: scale_and_split(table.where(is_complete(table, key, label)), key, label, **options),
     )
-    return prepared, _store_datasets(prepared, folder, file_format)
+    return prepared, store_datasets(prepared, folder, file_format)
 
 
 def rejoin_datasets(datasets: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
@@ -95,33 +94,43 @@ def rejoin_datasets(datasets: Mapping[str, DataFrame], key: Sequence[str]) -> Da
     return side("train").union(side("test"))
 
 
-def _store_datasets(prepared: Prepared, folder: str, file_format: FileFormat) -> dict[str, DataFrame]:
+def store_datasets(prepared: Prepared, folder: str, file_format: FileFormat) -> dict[str, DataFrame]:
     """Store the four datasets, their shapes and the scaler; fail if either side lacks a label.
 
-    Labels are checked and counted as stored, which reads one narrow column instead of the table.
+    One pass writes the features of both sides, and one their labels. Labels are checked and counted
+    as stored, which reads one narrow column instead of the table.
     """
     spark, datasets = prepared.rows.sparkSession, prepared.datasets()
 
-    def write(name: str) -> DataFrame:
-        return store_as(datasets[name], f"{folder}/{name}", file_format)
-
-    def write_labels(side: str) -> tuple[DataFrame, int]:
-        labels = write(f"{side}_labels")
-        found = profile(labels, [prepared.label])
-        found.require_complete(f"the {side} split")
-        return labels, found.n_rows
-
-    def write_side(side: str) -> list:
-        return run_together(spark, partial(write, f"{side}_features"), partial(write_labels, side))
-
-    stored, shapes = {}, {}
-    written = run_together(spark, *(partial(write_side, side) for side in SIDES))
-    for side, (features, (labels, n_rows)) in zip(SIDES, written):
-        stored |= {f"{side}_features": features, f"{side}_labels": labels}
+    def write(kind: str) -> dict[str, DataFrame]:
+        both, schema, stored = f"{folder}/_{kind}", datasets[kind].drop(SIDE).schema, {}
+        if file_format == "csv":
+            write_csv(datasets[kind], both, by=SIDE)
+        else:
+            datasets[kind].write.parquet(both, partitionBy=SIDE)
+        for side in SIDES:
+            path = f"{folder}/{side}_{kind}"
+            move(spark, f"{both}/{SIDE}={side}", path)
+            if file_format == "csv":
+                stored[f"{side}_{kind}"] = read_exported_csv(spark, path, schema)
+            else:
+                stored[f"{side}_{kind}"] = spark.read.schema(schema).parquet(path)
+        return stored
+
+    def write_labels() -> tuple[dict[str, DataFrame], dict]:
+        stored = write("labels")
+        both = union_all(stored[f"{side}_labels"].withColumn(SIDE, F.lit(side)) for side in SIDES)
+        return stored, profile_parts(both, [prepared.label], F.col(SIDE))
+
+    features, (labels, found) = run_together(spark, lambda: write("features"), write_labels)
+    shapes = {}
+    for side in SIDES:
+        found[side].require_complete(f"the {side} split")
+        n_rows = found[side].n_rows
         shapes |= {f"{side}_features": [n_rows, len(prepared.scaler.features)], f"{side}_labels": [n_rows, 1]}
     report(spark, f"{folder}/shapes.json", shapes)
     save_scaler(spark, prepared.scaler, f"{folder}/scaler.json")
-    return stored
+    return features | labels
 
 
 def pair_datasets(features: DataFrame, labels: DataFrame, key: Sequence[str], label: str, folder: str) -> DataFrame:
@@ -140,10 +149,11 @@ def train_and_release(
     base_uri: str | None = None,
     prefix: str = DEFAULT_PREFIX,
     start: Classifier | None = None,
+    solver: Solver = "newton",
 ) -> tuple[Fit, str]:
     """Fit a model, save it in `folder`, publish a copy, and return that copy's URI as recorded there."""
     spark = rows.sparkSession
-    fit = fit_logistic_regression(rows, scaler, label, start=start)
+    fit = fit_logistic_regression(rows, scaler, label, start=start, solver=solver)
     save_model(spark, fit.model, f"{folder}/model")
     write_model_metadata(spark, publish_model(spark, fit.model, base_uri or store_base(folder), prefix), folder)
     return fit, recorded_uri(spark, folder)

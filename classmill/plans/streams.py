@@ -1,7 +1,7 @@
 """Jobs that replay whole tables through the stream jobs of `classmill.streaming`.
 
-The rows arrive in several batches. The query is stopped after the first and restarted from its
-checkpoint. Each job returns what the stream has stored in the end.
+The rows arrive in several batches. Unless a job says otherwise, the query is stopped after the first
+and restarted from its checkpoint. Each job returns what the stream has stored in the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from classmill.frames import local_frame
 from classmill.model import INTERCEPT, Scaler
+from classmill.operators.requests import Routes
 from classmill.plans.steps import job_folder
-from classmill.sources.catalog import Catalog
+from classmill.sources.catalog import Catalog, StoredCatalog
 from classmill.sources.quarantine import read_accepted
 from classmill.sources.tables import FEATURES, LABEL, MEASUREMENTS, locate_table
 from classmill.storage import exists
 from classmill.streaming import learning, monitoring, serving
-from classmill.streaming.replay import replay_with_restart
+from classmill.streaming.replay import backfill, replay_with_restart
 from classmill.streaming.runtime import checkpoint_path, output_path
 
 TRAINING_BATCHES = 4
@@ -28,11 +29,37 @@ def serve_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     replay_with_restart(
         spark,
         [locate_table(data_dir, "scoring_requests")],
-        lambda requests: serving.serve_requests(requests, lambda: routes, FEATURES, folder),
+        lambda requests: serving.serve_requests(requests, lambda: routes, folder),
     )
     return serving.response_table(spark, folder).read().select("request_id", "response", "error")
 
 
+def serve_with_live_model_swap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer the requests with one unbroken query, while every service moves to its family's newest version.
+
+    The catalog starts with only the versions in use. After the first batch the newest ones are added
+    and the services repointed. Each response names the `model_id` that gave it.
+    """
+    folder = _new_folder(spark, output_dir, "serve_with_live_model_swap")
+    catalog, live = Catalog.read(spark, data_dir), StoredCatalog(spark, f"{folder}/catalog")
+    live.take_over(catalog.in_use())
+    outdated = catalog.upgrades().table.where("model_id != candidate_id")
+    rollout = Catalog(catalog.versions, lambda: outdated.selectExpr("service_name", "candidate_id AS model_id"))
+    responses, current_routes = serving.response_table(spark, folder), serving.follow(live)
+
+    def routes_for_next_batch() -> Routes:
+        if responses.last_load() == 1:
+            live.take_over(rollout.in_use())
+        return current_routes()
+
+    backfill(
+        spark,
+        [locate_table(data_dir, "scoring_requests")],
+        lambda requests: serving.serve_requests(requests, routes_for_next_batch, folder),
+    )
+    return responses.read().drop("day", "load_no")
+
+
 def stream_score_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each arriving observation the newest model's prediction and its probability, once."""
     folder = _new_folder(spark, output_dir, "stream_score_observations")

@@ -4,6 +4,9 @@ Every attempt at a step writes to a new folder under `<run_dir>/<step>/`, and en
 marker named after a fingerprint of the input files and of all parameters up to that step. A run on
 the same `run_dir` reuses exactly the steps whose marker exists. So a stopped run resumes, a changed
 input or parameter redoes only what depends on it, and a half-written folder is never read.
+
+The loaded table is scanned five times: to find the split, to write features, to write labels, to fit
+and to evaluate. Its profile and its scaler are taken while it is written.
 """
 
 import hashlib
@@ -15,21 +18,21 @@ from datetime import datetime, timezone
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from classmill.frames import spread_if_small
 from classmill.model import Classifier
+from classmill.operators.features import feature_columns
 from classmill.operators.metrics import full_report
-from classmill.operators.preprocessing import Prepared, is_complete
-from classmill.operators.shuffling import SEED
+from classmill.operators.preprocessing import Prepared, Summary, is_complete, scale_and_split
+from classmill.operators.shuffling import SEED, stored_draw, with_stored_draw
 from classmill.operators.splitting import TEST_SIZE, Split
-from classmill.plans.steps import evaluate_model, job_folder, preprocess_and_store
+from classmill.plans.steps import evaluate_model, job_folder, report, store_datasets
 from classmill.sources import model_store
 from classmill.sources.labelled import CONTENT_KEY, FileFormat, LabelledInput
 from classmill.sources.metrics_files import read_confusion_counts
 from classmill.storage import FileSummary, exists, fresh_name, read_json, summarize_files, write_json
-from classmill.training import fit_logistic_regression
+from classmill.training import Solver, fit_logistic_regression
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +51,7 @@ class Settings:
     scale_on: Literal["all", "train"] = "all"
     c: float = 1.0
     dataset_format: FileFormat = "parquet"
+    solver: Solver = "newton"
 
 
 def run_workflow(
@@ -87,12 +91,13 @@ class WorkflowRun:
     @property
     def table(self) -> DataFrame:
         """The loaded table."""
-        return self._loaded.drop(COMPLETE)
+        return self._loaded.drop(COMPLETE, self.outputs["load"]["draw"])
 
     @property
     def complete_rows(self) -> DataFrame:
-        """The rows of the loaded table that lack nothing."""
-        return self._loaded.where(COMPLETE).drop(COMPLETE)
+        """The rows of the loaded table that lack nothing, with their stored draw if that is of this run's seed."""
+        rows, draw = self._loaded.where(COMPLETE).drop(COMPLETE), self.outputs["load"]["draw"]
+        return rows if draw == stored_draw(self.settings.seed) else rows.drop(draw)
 
     @cached_property
     def prepared(self) -> Prepared:
@@ -127,7 +132,7 @@ class WorkflowRun:
                 self._preprocess,
                 [settings.test_size, settings.seed, settings.scale_on, settings.dataset_format],
             ),
-            "train": (self._train, [settings.c]),
+            "train": (self._train, [settings.c, settings.solver]),
             "publish": (self._publish, [self.base_uri, self.prefix]),
             "evaluate": (self._evaluate, []),
         }
@@ -158,22 +163,28 @@ class WorkflowRun:
         return outputs
 
     def _load(self, folder: str) -> dict:
-        table = self.source.read(self.spark, f"{folder}/quarantine")
-        table = table.withColumn(COMPLETE, is_complete(table, self.key, self.source.label))
-        spread_if_small(table, self._input_files.n_bytes).write.parquet(f"{folder}/table")
-        return {"schema": table.schema.jsonValue()}
+        table, label = self.source.read(self.spark, f"{folder}/quarantine"), self.source.label
+        marked = table.withColumn(COMPLETE, is_complete(table, self.key, label))
+        marked, seen = with_stored_draw(marked, self.key, self.settings.seed), Observation()
+        marked.observe(seen, *Summary.aggregates(table, self.key, label, COMPLETE)).write.parquet(f"{folder}/table")
+        # Fail here on infinite features, whose figures the marker could not hold.
+        Summary.from_figures(seen.get, feature_columns(table, self.key, label), label)
+        return {"schema": marked.schema.jsonValue(), "draw": stored_draw(self.settings.seed), "figures": seen.get}
 
     def _preprocess(self, folder: str) -> dict:
         label, settings = self.source.label, self.settings
-        options = {"test_size": settings.test_size, "seed": settings.seed, "scale_on": settings.scale_on}
-        prepared, _ = preprocess_and_store(
-            self.table, self.key, label, folder, settings.dataset_format, self.complete_rows, **options
+        features = feature_columns(self.table, self.key, label)
+        profile, moments = Summary.from_figures(self.outputs["load"]["figures"], features, label)
+        report(self.spark, f"{folder}/profile.json", profile.to_report())
+        prepared = scale_and_split(
+            self.complete_rows, self.key, label, settings.test_size, settings.seed, settings.scale_on, moments
         )
+        store_datasets(prepared, folder, settings.dataset_format)
         return {"split": prepared.split._asdict()}
 
     def _train(self, folder: str) -> dict:
-        prepared = self.prepared
-        fit = fit_logistic_regression(prepared.train, prepared.scaler, prepared.label, self.settings.c)
+        prepared, c, solver = self.prepared, self.settings.c, self.settings.solver
+        fit = fit_logistic_regression(prepared.train, prepared.scaler, prepared.label, c, solver=solver)
         model_store.save_model(self.spark, fit.model, folder)
         return {"n_train": fit.n_rows, "trained_at": datetime.now(timezone.utc).isoformat()}
 

@@ -1,5 +1,6 @@
 """The catalog of stored model versions, and of the services that answer with them."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
@@ -10,10 +11,13 @@ from classmill.frames import broadcast_if_small, collect_at_most, local_frame, r
 from classmill.model import Classifier
 from classmill.operators.pairing import latest_per_key
 from classmill.operators.requests import Routes
+from classmill.sources.model_store import load_model
+from classmill.sources.model_tables import MODEL_SCHEMA, from_row, load_models, to_row
 from classmill.sources.stored_tables import AppendTable, KeyedTable
 from classmill.sources.tables import FEATURES, SCHEMAS, read_table
 
 MAX_LOADED_VERSIONS = 20_000
+VERSION_SCHEMA = f"model_id bigint, prefix string, published_at timestamp, uri string, {MODEL_SCHEMA}"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _UNIT_WEIGHTS = "transform(weights, row -> zip_with(row, scales, (weight, scale) -> weight / scale))"
@@ -25,20 +29,35 @@ class ModelVersion(NamedTuple):
     prefix: str
     published_at: datetime
     model: Classifier
+    uri: str | None
 
 
 class Catalog(NamedTuple):
-    """The `model_versions` and `model_services` tables. Loaded models take the standard `FEATURES`.
+    """Model versions in the `VERSION_SCHEMA`, and the services that answer with them.
 
     Of two versions the newer is the one published later or, at the same instant, with the higher id.
+    The services are opened only by what needs them.
     """
 
     versions: DataFrame
-    services: DataFrame
+    open_services: Callable[[], DataFrame]
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Catalog":
-        return cls(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "model_services"))
+        """The `model_versions` and `model_services` tables, whose models take the standard `FEATURES`."""
+        implied = {
+            "uri": F.lit(None).cast("string"),
+            "features": F.lit(list(FEATURES)),
+            "label_type": F.lit("bigint"),
+            "classes": F.col("classes").cast("array<string>"),
+        }
+        versions = read_table(spark, data_dir, "model_versions").withColumns(implied)
+        return cls(versions, lambda: read_table(spark, data_dir, "model_services"))
+
+    @property
+    def services(self) -> DataFrame:
+        """(service_name, model_id)."""
+        return self.open_services()
 
     def in_use(self) -> "Catalog":
         """The catalog without the versions that no service answers with."""
@@ -90,8 +109,8 @@ class Catalog(NamedTuple):
 
 
 def _load(row: Row) -> ModelVersion:
-    model = Classifier.from_record({"features": FEATURES, **row.asDict()})
-    return ModelVersion(row.model_id, row.prefix, _EPOCH + timedelta(microseconds=row.micros), model)
+    published_at = _EPOCH + timedelta(microseconds=row.micros)
+    return ModelVersion(row.model_id, row.prefix, published_at, from_row(row.asDict()), row.uri)
 
 
 class StoredCatalog:
@@ -99,7 +118,7 @@ class StoredCatalog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._versions = AppendTable(spark, f"{folder}/versions", SCHEMAS["model_versions"])
+        self._versions = AppendTable(spark, f"{folder}/versions", VERSION_SCHEMA)
         self._services = KeyedTable(
             spark,
             f"{folder}/services",
@@ -114,22 +133,35 @@ class StoredCatalog:
     def read(self, revision: int | None = None) -> Catalog:
         # Services first: the versions that they point to were added before them.
         services = self._services.read(revision).drop("revision")
-        return Catalog(self._versions.read(), services)
+        return Catalog(self._versions.read(), lambda: services)
 
     def take_over(self, catalog: Catalog) -> None:
         """Add another catalog's versions whose id is new, then point its services as it does."""
-        self._versions.insert_absent(catalog.versions, ["model_id"])
+        self._add_new(catalog.versions)
         self.point(catalog.services)
 
-    def add_model(self, model: Classifier, prefix: str) -> int:
-        """Add a model with integer classes as its family's newest version; return the id it was given."""
-        published_at = datetime.now(timezone.utc)
-        model_id = (self._versions.read().agg(F.max("model_id")).first()[0] or 0) + 1
-        record = {"model_id": model_id, "prefix": prefix, "published_at": published_at, **model.to_record()}
-        schema = self._versions.schema
-        self._versions.append(local_frame(self._spark, [[record[name] for name in schema.names]], schema))
+    def add_published(self, versions: DataFrame) -> None:
+        """Add (model_id, prefix, published_at, uri) rows whose id is new. Tasks load each model from its URI."""
+        self._add_new(load_models(versions.select("model_id", "prefix", "published_at", "uri")))
+
+    def add_model(self, model: Classifier, prefix: str, uri: str | None = None) -> int:
+        """Add a model of any features and labels as its family's newest version; return the id it was given."""
+        # A service may still name a model that is gone, and must not come to mean the new one.
+        ids = self._versions.read().select("model_id").union(self._services.read().select("model_id"))
+        model_id = (ids.agg(F.max("model_id")).first()[0] or 0) + 1
+        row = (model_id, prefix, datetime.now(timezone.utc), uri, *to_row(model).values())
+        self._versions.append(local_frame(self._spark, [row], VERSION_SCHEMA))
+        return model_id
+
+    def deploy(self, service_name: str, uri: str, prefix: str) -> int:
+        """Add the model that is published at `uri` and point a service to it; return the id it was given."""
+        model_id = self.add_model(load_model(self._spark, uri), prefix, uri)
+        self.point(local_frame(self._spark, [(service_name, model_id)], SCHEMAS["model_services"]))
         return model_id
 
     def point(self, services: DataFrame) -> None:
         """Upsert (service_name, model_id) rows in one step. Other services stay as they are."""
         self._services.upsert(services.withColumn("revision", F.lit(self.revision() + 1)))
+
+    def _add_new(self, versions: DataFrame) -> None:
+        self._versions.append(versions.join(self._versions.read(), "model_id", "left_anti"))

@@ -1,5 +1,6 @@
 """Headed CSV files: lossless export, import of other tools' files, and files as numbered lines."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,10 +9,17 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from classmill.errors import DataError
 from classmill.frames import union_all
-from classmill.functions.csv_fields import boolean_sql, is_missing_sql, type_name_sql, type_rank_sql, value_sql
+from classmill.functions.csv_fields import (
+    FILE_INFINITIES,
+    boolean_sql,
+    is_missing_sql,
+    type_name_sql,
+    type_rank_sql,
+    value_sql,
+)
 from classmill.functions.sql import quoted
 from classmill.operators.csv_lines import pair_by_position
-from classmill.storage import last_number, numbered_path, staged, store
+from classmill.storage import exists, fresh_name, move, staged, store, write_json
 
 # RFC 4180 quoting, with spaces kept as data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -24,37 +32,41 @@ _TOO_WIDE = "more fields than the header"
 # A file whose text may hold line breaks is read by one task, so no file may grow large.
 _ROWS_PER_FILE = 1_000_000
 
-_EDITION = "edition"
+_EXPORT_MARKER = "_EXPORT"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with a header and no index column. Null and NaN become empty."""
+def write_csv(df: DataFrame, path: str, line_end: str = "\n", append: bool = False, by: str | None = None) -> None:
+    """Write CSV files with a header and no index column. Null and NaN become empty.
+
+    The folder must be new unless `append`. Each value of the column `by` gets a folder of its own.
+    """
     cells = [
         f"nanvl({quoted(field.name)}, NULL) AS {quoted(field.name)}"
         if isinstance(field.dataType, (DoubleType, FloatType))
         else quoted(field.name)
         for field in df.schema
     ]
-    writer = df.selectExpr(*cells).write
-    writer.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    writer = df.selectExpr(*cells).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.partitionBy([by] if by else []).csv(path, "append" if append else "error", lineSep=line_end)
 
 
-def export_csv(df: DataFrame, folder: str) -> str:
-    """Make `df` the current export in `folder`, replacing an earlier one; return its files' folder.
+def export_csv(df: DataFrame, folder: str) -> None:
+    """Make `df` the content of `folder`, in place of an earlier export.
 
-    Each export is a numbered edition that appears in one step. So readers never find the place
-    empty or mixed, and an export that fails leaves the previous one current.
+    The new files are complete before the folders are swapped, so no reader sees both and a failed
+    export leaves the earlier one in place. That is not deleted, but set aside under a hidden name next
+    to the folder. A folder that is not an export raises `FileExistsError`.
     """
-    spark = df.sparkSession
-    edition = last_number(spark, folder, _EDITION) + 1
-    with staged(spark, numbered_path(folder, _EDITION, edition)) as staging:
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    replaces = exists(spark, folder)
+    if replaces and not exists(spark, f"{folder}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{folder} holds something else than an export")
+    with staged(spark, folder) as staging:
         write_csv(df, staging)
-    return current_export(spark, folder)
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The files' folder of the export that `export_csv` last finished in `folder`."""
-    return numbered_path(folder, _EDITION, last_number(spark, folder, _EDITION))
+        write_json(spark, f"{staging}/{_EXPORT_MARKER}", df.schema.jsonValue())
+        if replaces:
+            parent, name = posixpath.split(folder)
+            move(spark, folder, posixpath.join(parent, fresh_name(f"_{name}-replaced")))
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -70,14 +82,15 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, line_breaks: bool = False
+    spark: SparkSession, path: str, schema: str | StructType | None = None, line_breaks: bool = False, lenient: bool = True
 ) -> DataFrame:
     """Read headed CSV from any tool, turning every missing-value token into null.
 
     Without a `schema`, one pass over all rows types each column as bigint, double, boolean or
     string. With one, a field that is not of its column's type fails the job. Either way so does a
     line with too many fields, while a short line ends in nulls. Set `line_breaks` if quoted fields
-    may span lines; files can then not be split between tasks.
+    may span lines; files can then not be split between tasks. Unless `lenient`, a number with
+    spaces around it and a boolean are text.
     """
     reader = spark.read.options(**_IMPORT_DIALECT, multiLine=line_breaks, enforceSchema=False)
     if schema is None:
@@ -85,7 +98,7 @@ def read_csv(
         names = headed.columns
         # Several files must agree in their header. A single one may have blank or repeated names, which Spark numbers.
         text = reader.schema(_text_schema(names)).csv(path, enforceSchema=len(headed.inputFiles()) == 1)
-        types = _infer_types(text, names, _too_wide_sql(_MISFIT, names))
+        types = _infer_types(text, names, _too_wide_sql(_MISFIT, names), lenient)
     else:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         names, types = declared.names, [field.dataType.simpleString() for field in declared]
@@ -104,13 +117,14 @@ def _too_wide_sql(misfit: str, names: Sequence[str]) -> str:
     return f"""regexp_count(regexp_replace({misfit}, '"[^"]*"', ''), ',') >= {len(names)}"""
 
 
-def _infer_types(text: DataFrame, names: Sequence[str], too_wide: str) -> list[str]:
+def _infer_types(text: DataFrame, names: Sequence[str], too_wide: str, lenient: bool = True) -> list[str]:
     """The narrowest type of each text column, from one scan. A `too_wide` line raises `DataError`."""
 
     def type_sql(name: str) -> str:
-        field = f"trim({quoted(name)})"
+        field = f"trim({quoted(name)})" if lenient else quoted(name)
+        narrowest = type_name_sql(f"max({type_rank_sql(field, FILE_INFINITIES)})")
         all_boolean = f"bool_and({boolean_sql(field)} IS NOT NULL) FILTER (WHERE NOT {is_missing_sql(field)})"
-        return f"IF({all_boolean}, 'boolean', {type_name_sql(f'max({type_rank_sql(field)})')})"
+        return f"IF({all_boolean}, 'boolean', {narrowest})" if lenient else narrowest
 
     n_too_wide, *types = text.selectExpr(f"count_if({too_wide})", *map(type_sql, names)).first()
     if n_too_wide:
@@ -121,7 +135,7 @@ def _infer_types(text: DataFrame, names: Sequence[str], too_wide: str) -> list[s
 def _typed_column_sql(name: str, column_type: str) -> str:
     field = quoted(name) if column_type == "string" else f"trim({quoted(name)})"
     refusal = f"IF({is_missing_sql(field)}, NULL, raise_error(concat('not a {column_type}: ', {field})))"
-    return f"coalesce({value_sql(field, column_type)}, {refusal}) AS {quoted(name)}"
+    return f"coalesce({value_sql(field, column_type, FILE_INFINITIES)}, {refusal}) AS {quoted(name)}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

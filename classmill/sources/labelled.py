@@ -78,13 +78,17 @@ class TableInput:
 
 @dataclass(frozen=True)
 class MatrixInput:
-    """A Parquet table whose features are the array column `vector`, named by the table at `names_path`."""
+    """A Parquet table whose features are the array column `vector`, named by the table at `names_path`.
+
+    The key is checked unless `trust_key`.
+    """
 
     path: str
     names_path: str
     key: tuple[str, ...]
     vector: str
     label: str
+    trust_key: bool = False
 
     @property
     def paths(self) -> list[str]:
@@ -92,7 +96,10 @@ class MatrixInput:
 
     def read(self, spark: SparkSession, quarantine: str) -> DataFrame:
         names = read_feature_names(spark, self.names_path)
-        table, misfits = load_labeled_table(spark.read.parquet(self.path), self.key, self.vector, names, self.label)
+        matrix = spark.read.parquet(self.path)
+        if not self.trust_key:
+            require_unique_key(matrix, self.key)
+        table, misfits = load_labeled_table(matrix, self.key, self.vector, names, self.label)
         misfits.withColumn(REASON, F.lit("wrong_width")).write.parquet(quarantine)
         return table
 

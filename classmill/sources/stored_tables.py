@@ -5,19 +5,26 @@ or none, and a load that stops midway leaves the table as it was. Like a streami
 table has one writer at a time and needs a file system that renames folders atomically.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from classmill.frames import local_frame
-from classmill.functions.sql import column
-from classmill.storage import last_number, numbered_path, staged
+from classmill.errors import DataError
+from classmill.frames import collect_at_most, local_frame
+from classmill.functions.sql import column, constant
+from classmill.storage import escape_glob, last_number, matching_names, numbered_path, read_json, staged, write_json
+
+MAX_DAYS = 100_000
+RUNS_PER_MERGE = 4
+SHARED_FOLDER_ROWS = 50_000
 
 
 class LoadedTable:
-    """The folder layout that both kinds of table share."""
+    """The folder layout that all kinds of table share."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str | StructType):
         self.spark = spark
@@ -29,10 +36,12 @@ class LoadedTable:
         return last_number(self.spark, self.folder, "load")
 
     def read_loads(self, loads: Iterable[int]) -> DataFrame:
-        paths = [self._load_folder(load) for load in loads]
-        if not paths:
+        return self._read([escape_glob(self._load_folder(load)) for load in loads])
+
+    def _read(self, patterns: Sequence[str]) -> DataFrame:
+        if not patterns:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(*patterns, recursiveFileLookup=True)
 
     def _commit(self, rows: DataFrame, load: int) -> None:
         with staged(self.spark, self._load_folder(load)) as staging:
@@ -43,24 +52,93 @@ class LoadedTable:
 
 
 class AppendTable(LoadedTable):
-    """A table whose rows never change once they are in it."""
+    """A table whose rows never change once they are in it, and that takes few loads."""
 
     def read(self) -> DataFrame:
-        return self.read_loads(range(1, self.last_load() + 1))
+        return self._read([f"{escape_glob(self.folder)}/load=*"] if self.last_load() else [])
 
     def append(self, rows: DataFrame) -> None:
         self._commit(rows, self.last_load() + 1)
 
+
+class _Run(NamedTuple):
+    """The rows of one day that one load wrote, in that load's folder number `span`."""
+
+    load: int
+    span: int
+    level: int
+
+
+class DailyTable(LoadedTable):
+    """A table of unchanging rows with a `day`, in which a load costs only what its own days cost.
+
+    A load writes a *run* for each day that it touches, and an index of every day's live runs, so that
+    nothing else is ever opened or listed. A large run has its own folder; small ones of one month
+    share one. Once a day has `RUNS_PER_MERGE` runs of one level, the next load that touches it rewrites
+    them as one of the next level. A day touched n times thus has about log(n) runs.
+
+    The column `load_no` tells which load brought a row.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        super().__init__(spark, folder, f"{schema}, load_no bigint, _run string")
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of some `days`."""
+        index = self._index(self.last_load())
+        wanted = index if days is None else map(str, days)
+        return self._read_runs([(day, run) for day in wanted for run in index.get(day, [])])
+
+    def days_of(self, load: int) -> list[date]:
+        """The days that a load touched."""
+        return [date.fromisoformat(day) for day, runs in self._index(load).items() if runs[-1].load == load]
+
     def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append one row for each key that the table lacks.
-
-        Files are sorted by the first key column, and only the load's range of it is looked up.
-        """
-        leading, new = column(key[0]), rows.dropDuplicates(list(key))
-        if self.last_load():
-            low, high = rows.agg(F.min(leading), F.max(leading)).first()
-            new = new.join(self.read().where(leading.between(low, high)), list(key), "left_anti")
-        self.append(new.sortWithinPartitions(leading))
+        """Add one row for each key that the table lacks. Rows with one key must be copies, and have a day."""
+        load = self.last_load() + 1
+        sizes = dict(collect_at_most(rows.groupBy("day").count(), MAX_DAYS, "days in one load"))
+        if None in sizes:
+            raise DataError(f"a row for {self.folder} has no day")
+        known = self.read(sizes)
+        new = rows.withColumn("load_no", F.lit(load)).to(known.schema).distinct().join(known, list(key), "left_anti")
+
+        index, spans, merged = self._index(load - 1), _spans(sizes), []
+        for day, span in spans.items():
+            runs, level = index.get(day, []), 0
+            while len(runs) >= RUNS_PER_MERGE and runs[-RUNS_PER_MERGE].level == runs[-1].level:
+                merged += [(day, run) for run in runs[-RUNS_PER_MERGE:]]
+                runs, level = runs[:-RUNS_PER_MERGE], runs[-1].level + 1
+            index[day] = [*runs, _Run(load, span, level)]
+
+        day = F.col("day").cast("string")
+        places = {"_run": F.concat(day, F.lit(f"/{load}")), "_span": constant(spans, "map<string, int>")[day]}
+        written, order = new.unionByName(self._read_runs(merged)).withColumns(places), ["_span", "day", *map(column, key)]
+        with staged(self.spark, self._load_folder(load)) as staging:
+            written.hint("rebalance", "_span").sortWithinPartitions(*order).write.parquet(staging, partitionBy="_span")
+            present = set(matching_names(self.spark, staging, "_span=*"))
+            for day in (day for day, span in spans.items() if f"_span={span}" not in present):
+                index[day].pop()
+            write_json(self.spark, f"{staging}/_index.json", {day: runs for day, runs in index.items() if runs})
+
+    def _index(self, load: int) -> dict[str, list[_Run]]:
+        """Each day's live runs after a load, oldest first."""
+        stored = read_json(self.spark, f"{self._load_folder(load)}/_index.json") if load else {}
+        return {day: [_Run(*run) for run in runs] for day, runs in stored.items()}
+
+    def _read_runs(self, runs: Sequence[tuple[str, _Run]]) -> DataFrame:
+        folders = sorted({escape_glob(f"{self._load_folder(run.load)}/_span={run.span}") for _, run in runs})
+        names = ", ".join(f"'{day}/{run.load}'" for day, run in runs)
+        return self._read(folders).where(f"_run IN ({names or 'NULL'})").drop("_run")
+
+
+def _spans(sizes: Mapping[date, int]) -> dict[str, int]:
+    """A folder number for each day. Neighbours in a month share one while they have few rows together."""
+    spans, span, month, n_rows = {}, 0, None, 0
+    for day, size in sorted(sizes.items()):
+        if day.replace(day=1) != month or n_rows + size > SHARED_FOLDER_ROWS:
+            span, month, n_rows = span + 1, day.replace(day=1), 0
+        spans[str(day)], n_rows = span, n_rows + size
+    return spans
 
 
 class KeyedTable(LoadedTable):

@@ -15,7 +15,7 @@ from classmill.sources.model_store import load_model, save_model
 from classmill.storage import last_number, numbered_path, read_json, staged, store, write_json
 from classmill.streaming.runtime import checkpoint_path, output_path
 from classmill.training import Candidate, Fit, fit_candidates
-from classmill.training.summary import WEIGHT, bulk_moments, condense
+from classmill.training.summary import WEIGHT, as_points, bulk_moments, condense
 
 
 class _Progress(NamedTuple):
@@ -46,9 +46,9 @@ class _Progress(NamedTuple):
 def learn_incrementally(rows: DataFrame, features: Sequence[str], label: str, folder: str) -> DataStreamWriter:
     """Learn from every row with finite features and a label, and store a model after each batch.
 
-    A batch is merged into a summary of the earlier ones (see `training.summary`), and the previous
-    model is refitted on that. Summary, statistics and model appear together, in one folder per
-    batch, so a batch that is replayed after a restart is not learned twice.
+    The previous model is refitted on the batch and a summary of the earlier ones (see
+    `training.summary`), which then takes the batch in. Summary, statistics and model appear together,
+    in one folder per batch, so a batch that is replayed after a restart is not learned twice.
     """
     spark = rows.sparkSession
 
@@ -66,10 +66,10 @@ def learn_incrementally(rows: DataFrame, features: Sequence[str], label: str, fo
         )
         exact = [old + new for old, new in zip(before.exact, exact)]
         bulk = [old + new for old, new in zip(before.bulk, bulk)]
+        candidate = Candidate(scaler_of(features, exact), start=before.fit.model)
+        (fit,) = fit_candidates(as_points(batch, summary, features, label), label, [candidate], weight=WEIGHT)
         with staged(spark, _batch_folder(folder, batch_id + 1)) as staging:
-            summary = store(condense(batch, summary, scaler_of(features, bulk), label), f"{staging}/summary")
-            candidate = Candidate(scaler_of(features, exact), start=before.fit.model)
-            (fit,) = fit_candidates(summary, label, [candidate], weight=WEIGHT)
+            condense(batch, summary, scaler_of(features, bulk), fit.model, label).write.parquet(f"{staging}/summary")
             _Progress(fit, exact, bulk).save(spark, staging)
 
     usable = rows.where(all_finite(features) & column(label).isNotNull())

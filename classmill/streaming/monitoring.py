@@ -18,7 +18,7 @@ from classmill.operators.metrics import accuracy, confusion_counts
 from classmill.operators.pairing import latest_per_key
 from classmill.operators.prediction import predict
 from classmill.operators.requests import validate_requests
-from classmill.sources.stored_tables import AppendTable, KeyedTable
+from classmill.sources.stored_tables import DailyTable, KeyedTable
 from classmill.streaming.runtime import checkpoint_path, drop_redeliveries, is_next_load, load_each_batch, output_path
 
 LABEL_WINDOW = timedelta(weeks=1)
@@ -100,8 +100,8 @@ def track_delayed_accuracy(
 
     Either side may come first and any amount late, which rules out a watermark. A stream-stream
     join would then hold every row in its state, with all labels of one observation in one task.
-    So new arrivals are added to a table, and each batch is joined with the stretch of it that lies
-    within `window`: a batch join, whose hot keys adaptive execution splits.
+    So new arrivals are added to a table, and each batch is joined with the days of it that lie within
+    `window` of its own: a batch join, whose hot keys adaptive execution splits.
     """
     spark = observations.sparkSession
     predictions = predict(model, observations.where(all_finite(model.features))).selectExpr(
@@ -110,17 +110,18 @@ def track_delayed_accuracy(
     labels = identifications.where("target IS NOT NULL").selectExpr(
         "true AS is_label", "identification_id AS id", "observation_id", "identified_at AS time", "target AS class"
     )
-    # Times are stored as microseconds, by which Parquet can skip files in any Spark configuration.
     arrivals = predictions.unionByName(labels).withColumns({"day": utc_day("time"), "time": F.unix_micros("time")})
-    history = AppendTable(spark, f"{folder}/arrivals", arrivals.schema)
+    history = DailyTable(spark, f"{folder}/arrivals", arrivals.schema.toNullable().toDDL())
     daily = daily_accuracy_table(spark, folder)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         if is_next_load(history, batch_id):
-            history.insert_absent(batch, ["time", "is_label", "id"])
+            history.insert_absent(batch, ["is_label", "id"])
         if is_next_load(daily, batch_id):
-            old, new = history.read_loads(range(1, batch_id + 1)), history.read_loads([batch_id + 1])
-            matches = _new_matches(old, new, window // timedelta(microseconds=1))
+            days, reach = history.days_of(batch_id + 1), -(-window // timedelta(days=1))
+            near = history.read({day + timedelta(days=shift) for day in days for shift in range(-reach, reach + 1)})
+            new = history.read(days).where(F.col("load_no") > batch_id)
+            matches = _new_matches(near.where(F.col("load_no") <= batch_id), new, window // timedelta(microseconds=1))
             daily.upsert(accuracy(matches, "label", "prediction", ["day"]).select(*daily.schema.names))
 
     return arrivals.writeStream.foreachBatch(match).option("checkpointLocation", checkpoint_path(folder))
@@ -141,9 +142,7 @@ def _new_matches(old: DataFrame, new: DataFrame, window: int) -> DataFrame:
         )
         return left.join(right, ["observation_id", "period"]).where(f"label_time - time BETWEEN 0 AND {window}")
 
-    first, last = new.agg(F.min("time") - window, F.max("time") + window).first()
-    near = old.where(F.col("time").between(first, last))
-    return matches(new, near.union(new)).union(matches(near, new))
+    return matches(new, old.union(new)).union(matches(old, new))
 
 
 def _totals_table(spark: SparkSession, folder: str, key: dict[str, str], counters: Sequence[str]) -> KeyedTable:

@@ -21,11 +21,9 @@ from classmill.sources.tables import ParquetTable
 from classmill.storage import escape_glob, scratch_folder, size_in_bytes
 from classmill.streaming.runtime import session_settings, start
 
-# All in bytes of Parquet input. A failed backfill loses at most one batch of work, and state stays
-# on the heap only while there is little of it.
+# All in bytes of Parquet input. A failed backfill loses at most one batch of work.
 BYTES_PER_BATCH = 4 << 40
 BYTES_PER_STATE_PARTITION = 256 << 20
-HEAP_BYTES_PER_CORE = 8 << 20
 
 # With this trigger interval, a query takes one batch at once and then waits to be stopped.
 _ONE_BATCH_ONLY = "365000 days"
@@ -128,7 +126,7 @@ def _running(
 
     writer = job(*(source.stream(n_batches) for source in sources)).trigger(**trigger)
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
-        query = writer.start() if n_bytes < cores * HEAP_BYTES_PER_CORE else start(spark, writer)
+        query = start(spark, writer)
     try:
         yield query
     finally:

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from classmill.functions.calendar import utc_day
 from classmill.functions.sql import quoted
 from classmill.functions.values import defect
 from classmill.model import Classifier
 from classmill.operators.csv_lines import check_labelled_lines
 from classmill.operators.features import feature_vector
 from classmill.operators.prediction import predict
-from classmill.operators.requests import Routes, answer_requests
+from classmill.operators.requests import Routes, answer_each
 from classmill.sources.catalog import StoredCatalog
 from classmill.sources.quarantine import REASON
-from classmill.sources.stored_tables import AppendTable
+from classmill.sources.stored_tables import DailyTable
 from classmill.streaming.runtime import append_by_outcome, drop_redeliveries, load_each_batch, output_path
 
 
@@ -27,30 +28,33 @@ def request_files(spark: SparkSession, inbox: str, service_name: str) -> DataFra
     """
     name = "_metadata.file_name"
     request_id = f"coalesce(try_cast(regexp_replace({name}, r'\\.json$', '') AS BIGINT), xxhash64({name}))"
-    files = spark.readStream.text(inbox, wholetext=True).selectExpr(f"{request_id} AS request_id", "value AS body")
+    files = spark.readStream.text(inbox, wholetext=True).selectExpr(
+        f"{request_id} AS request_id", "_metadata.file_modification_time AS received_at", "value AS body"
+    )
     return files.withColumn("service_name", F.lit(service_name))
 
 
-def response_table(spark: SparkSession, folder: str) -> AppendTable:
-    schema = "request_id bigint, service_name string, model_id bigint, response string, error string"
-    return AppendTable(spark, output_path(folder), schema)
+def response_table(spark: SparkSession, folder: str) -> DailyTable:
+    schema = "request_id bigint, service_name string, day date, model_id bigint, response string, error string"
+    return DailyTable(spark, output_path(folder), schema)
+
 
+def serve_requests(requests: DataFrame, current_routes: Callable[[], Routes], folder: str) -> DataStreamWriter:
+    """Append one response per request id to `response_table`. A redelivery must keep its `received_at`.
 
-def serve_requests(
-    requests: DataFrame, current_routes: Callable[[], Routes], features: Sequence[str], folder: str
-) -> DataStreamWriter:
-    """Append one response per request id to `response_table`.
+    Requests are answered where they are read, so no body is shuffled. Copies are then dropped among
+    the short responses: within each task first, and against the stored ones of the same day.
 
     `current_routes` is asked once per batch. It may return the same routes every time, or `follow`
     a catalog that changes while the query runs.
     """
     responses = response_table(requests.sparkSession, folder)
-    fresh = drop_redeliveries(requests.select("request_id", "service_name", "body"), "request_id")
+    dated = requests.select("request_id", "service_name", utc_day("received_at").alias("day"), "body")
 
     def answer(batch: DataFrame) -> None:
-        responses.append(answer_requests(batch, current_routes(), features))
+        responses.insert_absent(answer_each(batch, current_routes()), ["request_id"])
 
-    return load_each_batch(fresh, responses, answer, folder)
+    return load_each_batch(dated, responses, answer, folder)
 
 
 def follow(catalog: StoredCatalog) -> Callable[[], Routes]:

@@ -4,7 +4,7 @@ Every fit minimises `c * (summed log loss) + (sum of squared weights) / 2`. Inte
 for softmax, sum to zero.
 """
 
-from classmill.training.fitting import Candidate, Fit, fit_candidates, fit_logistic_regression, trace_fit
+from classmill.training.fitting import Candidate, Fit, Solver, fit_candidates, fit_logistic_regression, trace_fit
 from classmill.training.groups import fit_per_group
 
-__all__ = ["Candidate", "Fit", "fit_candidates", "fit_logistic_regression", "fit_per_group", "trace_fit"]
+__all__ = ["Candidate", "Fit", "Solver", "fit_candidates", "fit_logistic_regression", "fit_per_group", "trace_fit"]

@@ -66,7 +66,7 @@ def count_strata(blocks: DataFrame) -> dict[Stratum, int]:
     rows = collect_at_most(totals, MAX_STRATA, "distinct labels")
     if not all(row.finite and row.label is not None and row.label == row.label for row in rows):
         raise DataError("training rows need a label and finite features")
-    return {Stratum(row.cohort, row.label): int(row.size) for row in rows}
+    return {Stratum(row.cohort, row.label): round(row.size) for row in rows}
 
 
 def unpack(batches: Iterator[pa.RecordBatch], strata: Sequence[Stratum]) -> Iterator[np.ndarray]:

@@ -8,15 +8,16 @@ needs fifty or more, and the folds, grids and ablations of an experiment can all
 3. In each pass, tasks compute their share of the sums for every unfinished model, Spark adds the
    shares, and only the totals come back.
 
-The sums grow with the square of a model's size, so large models go to MLlib's L-BFGS instead.
+The sums grow with the square of a model's size. For thousands of coefficients, choose the solver
+'lbfgs': MLlib then fits the models one after the other, each from zero.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,11 @@ from classmill.frames import cached
 from classmill.model import Classifier, Label, Scaler
 from classmill.training import newton
 from classmill.training.blocks import Stratum, count_strata, pack, unpack
-from classmill.training.lbfgs import fit_with_lbfgs
+from classmill.training.lbfgs import count_classes, fit_with_lbfgs
 
 log = logging.getLogger(__name__)
 
-MAX_NEWTON_COEFFICIENTS = 600
+Solver = Literal["newton", "lbfgs"]
 
 
 @dataclass(frozen=True)
@@ -79,13 +80,14 @@ def fit_logistic_regression(
     c: float = 1.0,
     start: Classifier | None = None,
     weight: str | None = None,
+    solver: Solver = "newton",
 ) -> Fit:
     """Fit a classifier on the raw features of `df`, as standardised by `scaler`.
 
     `weight` names an integer column that says how many rows each row stands for. Fewer than two
     classes, a missing label or a feature that is not finite raise `DataError`.
     """
-    (fit,) = fit_candidates(df, label, [Candidate(scaler, c, start=start)], weight=weight)
+    (fit,) = fit_candidates(df, label, [Candidate(scaler, c, start=start)], weight=weight, solver=solver)
     fit.require_model()
     return fit
 
@@ -96,19 +98,17 @@ def fit_candidates(
     candidates: Sequence[Candidate],
     cohort: Column | None = None,
     weight: str | None = None,
-    newton_up_to: int = MAX_NEWTON_COEFFICIENTS,
+    solver: Solver = "newton",
 ) -> list[Fit]:
     """Fit several models together. `cohort` gives each row the integer that candidates select by."""
+    if solver == "lbfgs":
+        return [_fit_with_mllib(df, label, candidate, cohort, weight) for candidate in candidates]
+    if solver != "newton":
+        raise ValueError(f"solver must be 'newton' or 'lbfgs', not {solver!r}")
     if not candidates:
         return []
     with _posed(df, label, candidates, cohort, weight) as (blocks, problems):
-        solvable = {i: problem for i, problem in enumerate(problems) if len(problem.class_counts) > 1}
-        small = {i: problem for i, problem in solvable.items() if problem.guess.size <= newton_up_to}
-        matrices = _solve(blocks, small)
-    for i in solvable.keys() - small.keys():
-        candidate = candidates[i]
-        rows = df if candidate.cohorts is None else df.where(cohort.isin(list(candidate.cohorts)))
-        matrices[i] = fit_with_lbfgs(rows, candidate.scaler, label, problems[i].class_counts, candidate.c, weight)
+        matrices = _solve(blocks, {i: problem for i, problem in enumerate(problems) if len(problem.class_counts) > 1})
     return [Fit(p.model(matrices[i]) if i in matrices else None, p.class_counts) for i, p in enumerate(problems)]
 
 
@@ -134,12 +134,14 @@ class _Problem(NamedTuple):
     """A candidate, and how to find its rows in the blocks that all candidates share.
 
     `class_indexes` has each stratum's position among this candidate's classes, or -1 to leave it out.
+    Once the features' `reach` is known, rows beyond it are tempered.
     """
 
     candidate: Candidate
     class_counts: dict[Label, int]
     class_indexes: dict[Stratum, int]
     feature_positions: list[int]
+    reach: np.ndarray | None = None
 
     @classmethod
     def of(cls, candidate: Candidate, features: Sequence[str], strata: Mapping[Stratum, int]) -> "_Problem":
@@ -176,7 +178,19 @@ class _Problem(NamedTuple):
         if classes.min() < 0:
             block, classes = block.compress(classes >= 0, axis=1), classes[classes >= 0]
         weights, values, scaler = block[1], block[2:][self.feature_positions], self.candidate.scaler
-        return newton.Rows.standardized(values, scaler.means, scaler.scales, classes, weights)
+        rows = newton.Rows.standardized(values, scaler.means, scaler.scales, classes, weights)
+        return rows if self.reach is None else rows.tempered(self.reach)
+
+
+def _fit_with_mllib(df: DataFrame, label: str, candidate: Candidate, cohort: Column | None, weight: str | None) -> Fit:
+    if candidate.start:
+        raise ValueError("the solver 'lbfgs' cannot continue from a start model")
+    rows, scaler = df if candidate.cohorts is None else df.where(cohort.isin(list(candidate.cohorts))), candidate.scaler
+    class_counts = count_classes(rows, scaler.features, label, weight)
+    if len(class_counts) < 2:
+        return Fit(None, class_counts)
+    matrix = fit_with_lbfgs(rows, scaler, label, class_counts, candidate.c, weight)
+    return Fit(Classifier.from_matrix(scaler, list(class_counts), matrix), class_counts)
 
 
 @contextmanager
@@ -195,20 +209,27 @@ def _require_classes(class_counts: Mapping[Label, int]) -> None:
         raise DataError(f"training needs two or more classes, but found {list(class_counts)}")
 
 
-def _sum_over(blocks: DataFrame, points: list[tuple[_Problem, np.ndarray]], pilot: bool = False) -> list[np.ndarray]:
-    """One pass: each problem's `loss_sums` or `pilot_sums` at its point, added up over all blocks."""
-    sizes = [newton.n_sums(point) for _, point in points]
+def _exact_share(problem: _Problem, rows: newton.Rows, point: np.ndarray) -> np.ndarray:
+    return newton.loss_sums(rows, point)
+
+
+def _pilot_share(problem: _Problem, rows: newton.Rows, guess: np.ndarray) -> np.ndarray:
+    pilot = newton.pilot_sums(rows, guess, problem.n_rows, problem.candidate.c)
+    return np.concatenate([pilot, newton.size_sums(rows, len(problem.class_counts))])
+
+
+def _sum_over(
+    blocks: DataFrame, points: list[tuple[_Problem, np.ndarray]], share: Callable[..., np.ndarray] = _exact_share
+) -> list[np.ndarray]:
+    """One pass: each problem's `share` of the rows at its point, added up over all blocks."""
     strata = list(points[0][0].class_indexes)
+    sizes = [len(share(problem, newton.Rows.none(point.shape[1]), point)) for problem, point in points]
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(size) for size in sizes]
         for block in unpack(batches, strata):
             for total, (problem, point) in zip(totals, points):
-                rows = problem.rows(block)
-                if pilot:
-                    total += newton.pilot_sums(rows, point, problem.n_rows, problem.candidate.c)
-                else:
-                    total += newton.loss_sums(rows, point)
+                total += share(problem, problem.rows(block), point)
         yield pa.record_batch({"slot": np.arange(sum(sizes)), "value": np.concatenate(totals)})
 
     shares = blocks.mapInArrow(task_sums, "slot bigint, value double")
@@ -224,10 +245,12 @@ def _solve(blocks: DataFrame, problems: dict[int, _Problem]) -> dict[int, np.nda
     """
     if not problems:
         return {}
-    searches = {}
-    totals = _sum_over(blocks, [(problem, problem.guess) for problem in problems.values()], pilot=True)
+    problems, searches = dict(problems), {}
+    totals = _sum_over(blocks, [(problem, problem.guess) for problem in problems.values()], _pilot_share)
     for (i, problem), sums in zip(problems.items(), totals):
-        searches[i] = newton.after_pilot(sums, problem.guess.shape, problem.n_rows, problem.candidate.c)
+        pilot, sizes = np.split(sums, [newton.n_sums(problem.guess)])
+        searches[i] = newton.after_pilot(pilot, problem.guess.shape, problem.n_rows, problem.candidate.c)
+        problems[i] = problem._replace(reach=newton.reach_of(sizes, np.array(list(problem.class_counts.values()))))
 
     for passes in range(1, newton.MAX_PASSES):
         unfinished = [i for i, search in searches.items() if not search.done]

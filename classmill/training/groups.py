@@ -12,24 +12,25 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from classmill.errors import ConvergenceError, DataError
-from classmill.frames import broadcast_if_small, cached, union_all
+from classmill.frames import cached, salted_join, union_all
 from classmill.functions.moments import mean_sql, scale_sql
 from classmill.functions.sql import array_sql, column, quoted
 from classmill.functions.values import all_finite_sql
 from classmill.model import INTERCEPT
 from classmill.operators.features import feature_vector
-from classmill.storage import store
+from classmill.storage import scratch_folder, store
 from classmill.training import newton
 
 SHARD_ROWS = 25_000
 
 _ROWS_PER_TASK = 2_000_000
+_MAX_SALTS = 4_096
 _COEFFICIENTS = "weights array<array<double>>, intercepts array<double>"
 _SEARCH = "trial array<array<double>>, best array<array<double>>, objective double, slope double, done boolean"
 
@@ -75,9 +76,12 @@ def fit_per_group(
     if large_rows:
         # Adaptive execution does not resize cached partitions, and every one costs a task in every pass.
         n_tasks = max(large_rows // _ROWS_PER_TASK, df.sparkSession.sparkContext.defaultParallelism)
-        with cached(_pack_shards(rows, groups.where(large), shard_rows).coalesce(n_tasks)) as shards:
-            large_models = _fit_large_groups(shards, groups.where(large), c)
-        others = rows.join(broadcast_if_small(profiles.where(large).select("group")), "group", "left_anti")
+        # A large group has many times more rows than this, so repeating its profile costs little.
+        n_salts = F.lit(min(8 * n_tasks, _MAX_SALTS))
+        with cached(_pack_shards(rows, groups.where(large), shard_rows, n_salts).coalesce(n_tasks)) as shards:
+            large_models = _fit_large_groups(shards, groups.where(large), c, shard_rows)
+        large_groups = profiles.where(large).select("group")
+        others = salted_join(rows, large_groups, "group", F.pmod("hash", n_salts), n_salts, "left_anti")
         models = _fit_small_groups(others, groups.where(~large), c).union(large_models)
     else:
         models = _fit_small_groups(rows, groups, c)
@@ -133,40 +137,43 @@ def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float) -> DataFrame
     return rows.drop("hash").groupBy("group").cogroup(groups.groupBy("group")).applyInArrow(fit, schema)
 
 
-def _fit_large_groups(shards: DataFrame, groups: DataFrame, c: float) -> DataFrame:
-    finished = []
-    unfinished = _take_pass(shards, groups, partial(_pilot_share, c=c), partial(_first_search, c=c))
-    for _ in range(newton.MAX_PASSES):
-        state = _take_pass(shards, unfinished, _exact_share, partial(_next_search, c=c))
-        finished.append(state.where("done").select(*groups.columns, "weights", "intercepts"))
-        unfinished = state.where("NOT done")
-        if unfinished.isEmpty():
-            return union_all(finished)
+def _fit_large_groups(shards: DataFrame, groups: DataFrame, c: float, shard_rows: int) -> DataFrame:
+    finished, take_pass = [], partial(_take_pass, shards, shard_rows)
+    with scratch_folder(shards.sparkSession, "passes") as folder:
+        pilot = take_pass(groups, partial(_pilot_share, c=c), partial(_first_search, c=c))
+        unfinished = store(pilot, f"{folder}/pilot")
+        for number in range(newton.MAX_PASSES):
+            state = store(take_pass(unfinished, _exact_share, partial(_next_search, c=c)), f"{folder}/{number}")
+            finished.append(state.where("done").select(*groups.columns, "weights", "intercepts"))
+            unfinished = state.where("NOT done")
+            if unfinished.isEmpty():
+                return store(union_all(finished))
     raise ConvergenceError(f"some groups have no optimum after {newton.MAX_PASSES} passes")
 
 
-def _pack_shards(rows: DataFrame, groups: DataFrame, shard_rows: int) -> DataFrame:
-    """(group, matrix): the rows of `groups`, about `shard_rows` to a binary matrix."""
+def _pack_shards(rows: DataFrame, groups: DataFrame, shard_rows: int, n_salts: Column) -> DataFrame:
+    """(group, shard, matrix): the rows of `groups`, about `shard_rows` to a binary matrix."""
 
     def pack(own_rows: pa.Table, profile: pa.Table) -> pa.Table:
         (group,) = profile.to_pylist()
-        return pa.table({"group": profile["group"], "matrix": [_to_matrix(own_rows, group).tobytes()]})
+        return profile.select(["group", "shard"]).append_column("matrix", [[_to_matrix(own_rows, group).tobytes()]])
 
     sizes = groups.select("group", "classes", "means", F.ceil(F.col("n_train") / shard_rows).alias("n_shards"))
-    counts = broadcast_if_small(sizes.select("group", "n_shards"))
-    dealt = rows.join(counts, "group").selectExpr("group", "pmod(hash, n_shards) AS shard", "label", "values")
+    sized = salted_join(rows, sizes.select("group", "n_shards"), "group", F.pmod("hash", n_salts), n_salts)
+    dealt = sized.selectExpr("group", "pmod(hash, n_shards) AS shard", "label", "values")
     shards = sizes.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
     gathered = dealt.groupBy("group", "shard").cogroup(shards.groupBy("group", "shard"))
-    return gathered.applyInArrow(pack, f"{groups.select('group').schema.toDDL()}, matrix binary")
+    return gathered.applyInArrow(pack, f"{groups.select('group').schema.toDDL()}, shard bigint, matrix binary")
 
 
 def _take_pass(
     shards: DataFrame,
+    shard_rows: int,
     groups: DataFrame,
     share: Callable[[newton.Rows, _Record], np.ndarray],
     step: Callable[[np.ndarray, _Record], newton.Search],
 ) -> DataFrame:
-    """Add up each group's `share` of every shard, and store the groups with the search after `step`."""
+    """Add up each group's `share` of every shard, and give the groups with the search after `step`."""
 
     def shard_sums(shard: _Record) -> _Record:
         matrix = np.frombuffer(shard["matrix"]).reshape(len(shard["means"]) + 1, -1)
@@ -179,10 +186,10 @@ def _take_pass(
 
     key = groups.select("group").schema.toDDL()
     profile = groups.select("group", "n_train", "classes", "means", "scales").schema.toDDL()
-    lookup = broadcast_if_small(groups)
-    shares = _map_records(shards.join(lookup, "group"), shard_sums, f"{key}, sums array<double>")
-    totals = _add_vectors(shares, "group", "sums").join(lookup, "group")
-    return store(_map_records(totals, stepped, f"{profile}, {_COEFFICIENTS}, {_SEARCH}"))
+    with_state = salted_join(shards, groups, "group", F.col("shard"), F.ceil(F.col("n_train") / shard_rows))
+    shares = _map_records(with_state, shard_sums, f"{key}, sums array<double>")
+    totals = _add_vectors(shares, "group", "sums").join(groups, "group")
+    return _map_records(totals, stepped, f"{profile}, {_COEFFICIENTS}, {_SEARCH}")
 
 
 def _pilot_share(rows: newton.Rows, group: _Record, c: float) -> np.ndarray:

@@ -1,6 +1,6 @@
-"""The same objective solved by MLlib, for models too large for Newton's method."""
+"""The same objective solved by MLlib's L-BFGS, which suits models too large for Newton's method."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -8,15 +8,28 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.errors import ConvergenceError
+from classmill.errors import ConvergenceError, DataError
+from classmill.frames import collect_at_most
 from classmill.functions.sql import column
+from classmill.functions.values import all_finite, any_missing
 from classmill.model import Label, Scaler
 from classmill.operators.features import feature_vector
 from classmill.operators.scaling import standardize
+from classmill.training.blocks import MAX_STRATA
 
 MAX_ITERATIONS = 2_000
 
 
+def count_classes(df: DataFrame, features: Sequence[str], label: str, weight: str | None) -> dict[Label, int]:
+    """The rows of each class, ascending. A missing label or a feature that is not finite raise `DataError`."""
+    usable = F.coalesce(all_finite(features), F.lit(False)) & ~any_missing(df, [label])
+    classes = df.groupBy(column(label)).agg(F.sum(column(weight) if weight else F.lit(1)), F.bool_and(usable))
+    rows = collect_at_most(classes, MAX_STRATA, "distinct labels")
+    if not all(is_usable for _, _, is_usable in rows):
+        raise DataError("training rows need a label and finite features")
+    return {name: round(size) for name, size, _ in sorted(rows)}
+
+
 def fit_with_lbfgs(
     df: DataFrame, scaler: Scaler, label: str, class_counts: Mapping[Label, int], c: float, weight: str | None
 ) -> np.ndarray:

@@ -12,8 +12,13 @@ from typing import NamedTuple
 import numpy as np
 from numpy.typing import ArrayLike
 
+from classmill.errors import ConvergenceError, DataError
+
 MAX_PASSES = 200
 
+# The sums of a pass grow with the square of the coefficients, to about 70 MB a task at this many.
+MAX_COEFFICIENTS = 4_096
+
 # The last step is still taken, which leaves an error of about its square. The gradient per row must
 # be small too, because the curvature of a single far outlier can make a step look small too early.
 STEP_TOLERANCE = 5e-4
@@ -22,11 +27,19 @@ GRADIENT_TOLERANCE = 1e-5
 # A step must deliver this share of the fall that its slope promised, give or take the noise of a long sum.
 _MIN_PROGRESS = 1e-4
 _NOISE = 1e-11
+_ROUNDING = 1e-14
 
 # A step longer than `_SAFE_LENGTH` is damped if it is over `_MAX_GROWTH` times the one before.
 _SAFE_LENGTH = 3.0
 _MAX_GROWTH = 3.0
 
+# A line that rises this many times more steeply than it fell has run into the loss of a far row.
+_WALL = 100.0
+
+# A row is far if a value exceeds its feature's ordinary size this many times, and `_PULL` times per row of the table.
+_FAR = 1e7
+_PULL = 100.0
+
 _CHUNK_VALUES = 1 << 18
 
 # A pilot fits about this many rows, one size after the other, and never with a weaker penalty.
@@ -52,6 +65,10 @@ class Rows(NamedTuple):
         design[:-1] = (values - np.reshape(means, (-1, 1))) / np.reshape(scales, (-1, 1))
         return cls(design, classes, weights)
 
+    @classmethod
+    def none(cls, n_terms: int) -> "Rows":
+        return cls(np.zeros((n_terms, 0)), np.zeros(0, int), np.zeros(0))
+
     def take(self, rows: slice) -> "Rows":
         return Rows(np.ascontiguousarray(self.design[:, rows]), self.classes[rows], self.weights[rows])
 
@@ -63,6 +80,18 @@ class Rows(NamedTuple):
         low, high = np.percentile(self.design, [1, 99], axis=1, keepdims=True, method="nearest")
         return self._replace(design=np.clip(self.design, low, high))
 
+    def tempered(self, reach: np.ndarray) -> "Rows":
+        """The rows with the scores of each far one divided by its excess over the features' `reach`.
+
+        A far row's loss is a wall: nothing while its own class wins, and more than all other rows
+        can pull against as soon as it does not. At 1e20 the wall's foot is narrower than the gap
+        between two doubles, so no search could stand on it. A temperature leaves the wall where it
+        is and as impassable, and widens the foot to about 1e-6 in the weights.
+        """
+        if (np.maximum(self.design.max(axis=1, initial=0), -self.design.min(axis=1, initial=0)) <= reach).all():
+            return self
+        return self._replace(design=self.design / (np.abs(self.design) / reach[:, None]).max(axis=0, initial=1))
+
 
 class Search(NamedTuple):
     """The state of a fit between passes.
@@ -84,8 +113,28 @@ class Search(NamedTuple):
         return cls(guess, np.zeros_like(guess), n_rows * np.log(len(guess) + 1))
 
 
+def size_sums(rows: Rows, n_classes: int) -> np.ndarray:
+    """For `reach_of`, per feature: the count and the typical logarithm of the values but 0, and each class's total."""
+    sizes = np.abs(rows.design)
+    logarithms = [np.log(own[own > 0]) for own in np.abs(rows.thinned(_ROUGH_ROWS).design)]
+    typical = np.array([(len(own), len(own) * np.median(own)) if len(own) else (0, 0) for own in logarithms])
+    totals = np.array([np.bincount(rows.classes, own * rows.weights, n_classes) for own in sizes])
+    return np.hstack([typical, totals]).ravel()
+
+
+def reach_of(sums: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
+    """The size beyond which a feature's value makes a row far. What most rows have, or every class, is ordinary."""
+    counts, logarithms, *totals = sums.reshape(-1, len(class_counts) + 2).T
+    least_mean = np.min([total / n for total, n in zip(totals, class_counts) if n], axis=0)
+    with np.errstate(over="ignore"):
+        ordinary = np.maximum(np.exp(np.maximum(logarithms, 0) / np.maximum(counts, 1)), least_mean)
+        return ordinary * max(_FAR, _PULL * class_counts.sum())
+
+
 def n_sums(point: np.ndarray) -> int:
-    """The length of the result of `loss_sums`."""
+    """The length of the result of `loss_sums`; `DataError` beyond `MAX_COEFFICIENTS`."""
+    if point.size > MAX_COEFFICIENTS:
+        raise DataError(f"{point.size:,} coefficients are too many for Newton's method; choose the solver 'lbfgs'")
     n_free, n_terms = point.shape
     return 1 + point.size + n_free * (n_free + 1) // 2 * n_terms**2
 
@@ -120,20 +169,24 @@ def advance(search: Search, sums: np.ndarray, n_rows: float, c: float) -> Search
         if excess > _MIN_PROGRESS * search.slope + _NOISE * search.objective:
             # Go back to the lowest point of the parabola through what is known of this line.
             length = np.clip(search.slope / (2 * (search.slope - excess)), 0.1, 0.5)
+            rise = np.sum(gradient * (search.trial - search.best))
+            if rise > max(-_WALL * search.slope, excess) and excess > 0:
+                # A wall is no parabola. Its foot lies where the tangents at both ends of the line meet.
+                length = (rise - excess) / (rise - search.slope)
             shorter = search.best + length * (search.trial - search.best)
             return search._replace(trial=shorter, slope=length * search.slope)
     elif (search.trial != search.best).any() and (excess > 0 or -np.sum(gradient * step) > objective):
         # A guess is dropped if it is worse than none, or so far off that it promises an impossible fall.
         return search._replace(trial=search.best)
     last_length = np.linalg.norm(search.trial - search.best)
-    if search.slope and np.linalg.norm(step) > max(_MAX_GROWTH * last_length, _SAFE_LENGTH):
+    if search.slope and last_length > _NOISE and np.linalg.norm(step) > max(_MAX_GROWTH * last_length, _SAFE_LENGTH):
         # Where probabilities saturate, curvature vanishes and steps overshoot. The last step showed
         # how much there is in effect, and adding some of that keeps this one in proportion.
         _, _, step = _newton_step(sums, search.trial, c, -search.slope / last_length**2 / _MAX_GROWTH)
     # In softmax the first class has coefficients too, and their gradient balances the others'.
     max_gradient = max(np.abs(gradient).max(), np.abs(gradient.sum(axis=0)).max()) / n_rows
     movement = np.abs(step / np.maximum(np.abs(search.trial), 1)).max()
-    done = bool(movement <= STEP_TOLERANCE and max_gradient <= GRADIENT_TOLERANCE)
+    done = bool(movement <= STEP_TOLERANCE and _is_level(gradient, sums, search.trial, n_rows))
     return Search(search.trial + step, search.trial, objective, np.sum(gradient * step), max_gradient, done)
 
 
@@ -156,7 +209,8 @@ def pilot_sums(rows: Rows, guess: np.ndarray, n_rows: float, c: float) -> np.nda
     """
     if not len(rows.classes):
         return np.zeros(n_sums(guess))
-    anchor = guess
+    n_classes, anchor = len(guess) + 1, guess
+    rows = rows.tempered(reach_of(size_sums(rows, n_classes), np.bincount(rows.classes, rows.weights, n_classes)))
     # Wild values hold up the first steps from afar, so the first, roughest fit does without them.
     for few in (rows.thinned(_ROUGH_ROWS).clipped(), rows.thinned(_PILOT_ROWS)):
         anchor = minimize(few, anchor, min(c * n_rows / few.weights.sum(), _PILOT_MAX_C), _PILOT_PASSES).best
@@ -198,12 +252,19 @@ def _hessian(sums: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     return hessian.reshape(n_free * n_terms, -1)
 
 
+def _is_level(gradient: np.ndarray, sums: np.ndarray, point: np.ndarray, n_rows: float) -> bool:
+    """Whether the gradient is small, or no larger than the rounding of `point` makes it between two walls."""
+    hessian = np.abs(_hessian(sums, point.shape))
+    rounding = _ROUNDING * (hessian @ np.abs(point.ravel()) + np.sqrt(np.diag(hessian)))
+    return bool((np.abs(gradient.ravel()) <= GRADIENT_TOLERANCE * n_rows + rounding).all())
+
+
 def _newton_step(
     sums: np.ndarray, point: np.ndarray, c: float, damping: float = 0.0
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The penalised objective at `point`, its gradient, and the step to the minimum of its parabola."""
     if not np.isfinite(sums).all():
-        raise FloatingPointError("the features are too large to fit; standardise them")
+        raise ConvergenceError("the features are too large to fit; standardise them")
     penalty = _penalty(point.shape, c)
     pull = penalty @ point.ravel()
     gradient = sums[1 : 1 + point.size] + pull

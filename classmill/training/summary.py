@@ -1,25 +1,31 @@
 """A small, mergeable stand-in for all the rows that a model has learned from.
 
-Rows of one class that fall into the same cell of a grid are replaced by their mean and their count.
-The loss is nearly linear within a cell, so a fit on the cells is close to one on the rows. Unlike
-gradient steps this forgets nothing and does not care in which batch a class first appears.
+Rows of one class that fall into the same cell are replaced by their count, mean and covariance,
+which fix their loss up to second order under any model. Cells lie on a coarse grid over the
+features, and are cut finely along the current model's scores, where the loss bends. Unlike gradient
+steps this forgets no row and does not care in which batch a class first appears.
 
 The number of cells levels off as rows accumulate, but rises steeply with the number of features:
 this suits models with a handful of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.sql import column, quoted
-from classmill.model import Scaler
+from classmill.functions.sql import array_sql, column, quoted
+from classmill.model import Classifier, Scaler
 from classmill.operators.features import feature_vector
+from classmill.operators.prediction import predict
 from classmill.operators.scaling import Moments, z_score_sql
 
-WEIGHT = "n_rows"
-CELLS_PER_DEVIATION = 4
+WEIGHT = "_n_rows"
+COVARIANCE = "_covariance"
+CELLS_PER_DEVIATION = 1.5
+CELLS_PER_LOG_ODDS = 2
 
 
 def bulk_moments(rows: DataFrame, features: Sequence[str]) -> list[Moments]:
@@ -37,19 +43,64 @@ def bulk_moments(rows: DataFrame, features: Sequence[str]) -> list[Moments]:
     return moments
 
 
-def condense(rows: DataFrame, earlier: DataFrame | None, grid: Scaler, label: str) -> DataFrame:
-    """Merge new rows into an earlier summary, giving (label, features, `WEIGHT`).
+def as_points(rows: DataFrame, summary: DataFrame | None, features: Sequence[str], label: str) -> DataFrame:
+    """New rows and a summary as (label, features, `WEIGHT`), to fit a model on.
 
-    Cells are a quarter of `grid`'s scale wide near its mean and widen logarithmically towards the
-    tails, so outliers add few of them.
+    A cell becomes two points on each of its principal axes, which together have its mean and covariance.
     """
-    values = [column(name).cast("double").alias(name) for name in grid.features]
-    points = rows.select(column(label), *values, F.lit(1).cast("bigint").alias(WEIGHT))
+    points, width = _weighted(rows, features, label), len(features)
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in (pa.RecordBatch.from_struct_array(batch[0]) for batch in batches):
+            covariance = cells[COVARIANCE].flatten().to_numpy().reshape(-1, width, width)
+            # Axes come from the correlations, so that features of tiny spread are not lost beside large ones.
+            spread = np.sqrt(np.maximum(np.diagonal(covariance, axis1=1, axis2=2), 0))[:, :, None]
+            unit = np.where(spread > 0, spread, 1)
+            variances, axes = np.linalg.eigh(covariance / unit / unit.swapaxes(1, 2))
+            arms = spread * axes * np.sqrt(width * np.maximum(variances, 0))[:, None, :]
+            offsets = np.concatenate([arms, -arms], axis=2)
+            values = [(cells[name].to_numpy()[:, None] + offsets[:, j]).ravel() for j, name in enumerate(features)]
+            cell = np.repeat(np.arange(len(cells)), 2 * width)
+            weights = cells[WEIGHT].to_numpy()[cell] / (2 * width)
+            yield pa.record_batch([cells[label].take(cell), *values, weights], [label, *features, WEIGHT])
+
+    if summary is None:
+        return points
+    # Spark cannot hand Python a column with a dot in its name, but it can a struct's field.
+    return points.union(summary.select(F.struct("*").alias("cell")).mapInArrow(unfold, points.schema))
+
+
+def condense(
+    rows: DataFrame, earlier: DataFrame | None, grid: Scaler, model: Classifier | None, label: str
+) -> DataFrame:
+    """Merge new rows into an earlier summary, giving (label, features, `WEIGHT`, `COVARIANCE`).
+
+    Cells widen logarithmically away from `grid`'s mean and from even odds, so outliers add few of them.
+    """
+    cells = _weighted(rows, grid.features, label).withColumn(COVARIANCE, F.lit(None).cast("array<double>"))
     if earlier is not None:
-        points = points.unionByName(earlier)
-    cell = {
-        f"_cell{i}": F.expr(f"floor({CELLS_PER_DEVIATION} * asinh({z_score_sql(*feature)}))")
-        for i, feature in enumerate(grid)
-    }
-    means = [F.expr(f"sum({quoted(name)} * {WEIGHT}) / sum({WEIGHT})").alias(name) for name in grid.features]
-    return points.withColumns(cell).groupBy(column(label), *cell).agg(*means, F.sum(WEIGHT).alias(WEIGHT)).drop(*cell)
+        cells = cells.unionByName(earlier)
+    places = [f"floor({CELLS_PER_DEVIATION} * asinh({z_score_sql(*feature)}))" for feature in grid]
+    if model:
+        cells = predict(model, cells, ["classes", "margins"])
+        behind = f"margins[int(array_position(classes, {quoted(label)})) - 1]"
+        places.append(f"floor({CELLS_PER_LOG_ODDS} * asinh(IF({behind} > 0, -{behind}, sort_array(margins)[1])))")
+
+    def mean_of(value: str) -> str:
+        return f"(sum(({value}) * {WEIGHT}) / sum({WEIGHT}))"
+
+    centred = [f"({z_score_sql(name, centre, 1.0)})" for name, centre, _ in grid]
+    covariance = [
+        f"{mean_of(f'{a} * {b} + coalesce({COVARIANCE}[{i * len(centred) + j}], 0D)')} - {mean_of(a)} * {mean_of(b)}"
+        for i, a in enumerate(centred)
+        for j, b in enumerate(centred)
+    ]
+    cell = {f"_cell{i}": F.expr(place) for i, place in enumerate(places)}
+    means = [F.expr(mean_of(quoted(name))).alias(name) for name in grid.features]
+    merged = cells.withColumns(cell).groupBy(column(label), *cell)
+    return merged.agg(*means, F.sum(WEIGHT).alias(WEIGHT), F.expr(array_sql(covariance)).alias(COVARIANCE)).drop(*cell)
+
+
+def _weighted(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    values = [column(name).cast("double").alias(name) for name in features]
+    return rows.select(column(label), *values, F.lit(1.0).alias(WEIGHT))

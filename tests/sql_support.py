@@ -4,14 +4,16 @@ import contextlib
 import io
 import math
 import os
+from collections.abc import Iterator
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from classmill.sources.tables import SCHEMAS, table_path
+from classmill.streaming.runtime import session_settings
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -46,6 +48,21 @@ def plan(df: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, has the formatted plan of every query that ran in it."""
+
+    def executions() -> dict[int, Any]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(200)
+        return {recent.apply(at).executionId(): recent.apply(at) for at in range(recent.size())}
+
+    plans, last = [], max(executions(), default=-1)
+    with session_settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        yield plans
+    plans += [execution.physicalPlanDescription() for number, execution in executions().items() if number > last]
+
+
 def _order(row: tuple) -> tuple:
     """Exact values decide first, so that floating-point noise does not reorder rows."""
     exact = ["float" if isinstance(value, float) else repr(value) for value in row]

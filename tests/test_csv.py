@@ -17,9 +17,9 @@ from classmill.functions.csv_fields import MISSING_TOKENS, whole_number_sql
 from classmill.operators.csv_lines import pair_by_position, parse_fields
 from classmill.plans import datasets, uploads
 from classmill.plans.datasets_sql import WRITE_CSV_ROUND_TRIP
+from classmill.plans.steps import import_csv
 from classmill.plans.uploads_sql import PAIR_CSV_BY_POSITION, UPLOAD_LENGTHS
 from classmill.sources.csv_files import (
-    current_export,
     export_csv,
     read_csv,
     read_csv_pair,
@@ -129,7 +129,31 @@ def test_exporting_again_replaces_the_export_unless_it_fails(spark, awkward_dir,
     place = f"{tmp_path}/observations"
     with pytest.raises(Exception, match="disk full"):
         export_csv(spark.range(3).select(F.raise_error("disk full").cast("string")), place)
-    assert read_exported_csv(spark, current_export(spark, place), again.schema).count() == again.count()
+    outside = spark.read.csv(place, header=True)
+    assert (outside.columns, outside.count()) == (again.columns, again.count())
+
+
+def test_an_export_does_not_replace_a_folder_of_something_else(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(3), str(tmp_path))
+
+
+def test_an_export_with_infinities_is_imported_as_numbers(spark, tmp_path):
+    table = local_frame(spark, [(1, math.inf), (2, -math.inf), (3, 0.5), (4, None)], "id bigint, x double")
+    write_csv(table, f"{tmp_path}/table")
+    for schema in (None, table.schema):
+        assert sorted(read_csv(spark, f"{tmp_path}/table", schema).collect()) == table.collect()
+
+
+def test_an_import_takes_mixed_line_endings_and_keeps_text_as_it_is(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/a.csv").write_bytes(b'id,"x, y",flag,code\n1,+inf,True,"7 "\n2,"NA",False,8\n')
+    (tmp_path / "files/b.csv").write_bytes(b'id,"x, y",flag,code\r\n3,2,True,9\r\n')
+    table = import_csv(spark, f"{tmp_path}/files", str(tmp_path))
+    assert table.dtypes == [("id", "bigint"), ("x, y", "double"), ("flag", "string"), ("code", "string")]
+    assert sorted(table.collect()) == [(1, math.inf, "True", "7 "), (2, None, "False", "8"), (3, 2.0, "True", "9")]
+    assert '"x, y": 1' in (tmp_path / "profile.json").read_text()
 
 
 def test_files_that_span_many_splits_are_numbered_and_paired_in_order(spark, tmp_path):

@@ -1,9 +1,5 @@
-import os
-
-import pytest
-
-from _checks.streaming.live_swap import serve_with_live_model_swap
 from classmill.plans.serving_sql import SCORE_REQUESTS
+from classmill.plans.streams import serve_with_live_model_swap
 from classmill.streaming import serving
 from tests.sql_support import rows_of, run_sql
 
@@ -18,14 +14,13 @@ WITH model_services AS (
 SELECT * FROM ({SCORE_REQUESTS})"""
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_a_live_swap_answers_every_request_once_by_the_routes_of_its_time(spark, tables, tmp_path):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+def test_a_live_swap_answers_every_request_once_by_the_routes_of_its_time(spark, data_dir, tmp_path):
     before = {row[0]: row for row in rows_of(run_sql(data_dir, SCORE_REQUESTS))}
     after = {row[0]: row for row in rows_of(run_sql(data_dir, AFTER_ROLLOUT))}
     responses = serve_with_live_model_swap(spark, data_dir, str(tmp_path))
     assert before != after
     assert sorted(row.request_id for row in responses.collect()) == sorted(before)
     for load, expected in ((1, before), (2, after)):
-        batch = serving.response_table(spark, str(tmp_path)).read_loads([load]).drop("model_id").collect()
+        stored = serving.response_table(spark, str(tmp_path)).read().where(f"load_no = {load}")
+        batch = stored.select("request_id", "service_name", "response", "error").collect()
         assert batch and batch == [expected[row.request_id] for row in batch]

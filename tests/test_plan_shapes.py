@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from classmill.plans import datasets, evaluation, preparation, quality, reports, scoring, serving, uploads
-from tests.sql_support import plan
+from classmill import frames
+from classmill.operators.estimates import POINTS_PER_SKETCH, weighted_points
+from classmill.plans import datasets, evaluation, preparation, quality, reports, scoring, serving, streams, uploads
+from classmill.streaming.runtime import session_settings
+from tests.sql_support import executed_plans, plan
 
 
 @pytest.mark.parametrize(
@@ -55,3 +59,31 @@ def test_the_worst_errors_are_chosen_before_the_shuffle_from_pruned_and_filtered
     assert re.search("Exchange .*WindowGroupLimit .*Partial", text, re.DOTALL)
     assert "PushedFilters: [IsNotNull(sepal_length)" in text
     assert "site_id" not in text
+
+
+@pytest.mark.parametrize("job", [serving.score_requests, streams.serve_request_stream])
+def test_request_bodies_reach_neither_python_nor_a_shuffle(spark, sample_dir, job):
+    with executed_plans(spark) as plans:
+        job(spark, sample_dir)
+    answering = [text for text in plans if "from_json(" in text]
+    assert answering and not any(re.search("Python|Arrow", text) for text in plans)
+    for text in answering:
+        shuffled = re.findall(r"\) Exchange\nInput .*", text)
+        assert shuffled and not any("body#" in columns or "instances#" in columns for columns in shuffled)
+        assert re.search(r"Exchange \(\d+\)\n.*HashAggregate", text), "copies are combined before the shuffle"
+
+
+def test_a_salted_join_spreads_a_hot_key_when_it_cannot_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    rows = spark.range(8_000).withColumn("key", F.lit(0))
+    lookup = spark.range(3).select(F.col("id").cast("int").alias("key"))
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, plain):
+        joined = frames.salted_join(rows, lookup, "key", rows.id % 64, F.lit(64))
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 2_500
+
+
+def test_sketches_meet_in_teams_of_about_the_root_of_the_tasks(spark):
+    points = weighted_points(spark.range(6_400, numPartitions=64), "id", [])
+    assert dict(points.groupBy("weight").count().collect()) == dict.fromkeys(range(100, 1_600, 200), POINTS_PER_SKETCH)

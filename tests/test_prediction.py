@@ -101,5 +101,5 @@ def test_a_response_lists_the_predictions_in_instance_order(spark):
     request = (7, "s", json.dumps({"instances": instances}))
     requests = local_frame(spark, [request] * 3, "request_id bigint, service_name string, body string")
     two_classes = Classifier(SCALER, (5, 6), ((0.0, 0.0), (1.0, 1.0)), (0.0, 0.0))
-    responses = answer_requests(requests, Routes.of(spark, {"other": two_classes, "s": MODEL}), MODEL.features)
+    responses = answer_requests(requests, Routes.of(spark, {"other": two_classes, "s": MODEL}))
     assert responses.collect() == [(7, "s", 1, '{"predictions":[10,2,-1,10,2,-1]}', None)]

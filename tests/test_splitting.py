@@ -64,6 +64,15 @@ def test_cuts_are_exact_when_they_take_many_passes(spark, monkeypatch):
     assert [sum(draw(key) < bound for key in range(5_000)) for bound in cuts.bounds] == positions
 
 
+@pytest.mark.parametrize("keep", ["true", "_draw_42 < '1'", "_draw_42 > 'c'"], ids=["uniform", "low", "high"])
+def test_a_cut_from_stored_draws_is_exact_even_where_it_is_not_expected(spark, keep):
+    rows = shuffling.with_stored_draw(spark.range(40_000), ["id"]).where(keep)
+    n_rows = rows.count()
+    bound = shuffling.find_bound(rows, ["id"], n_rows // 5, n_rows)
+    for stored in (True, False):
+        assert rows.where(shuffling.is_below(bound, ["id"], 42, stored)).count() == n_rows // 5
+
+
 @pytest.mark.parametrize("n_rows", [3, 5, 1_003])
 def test_folds_are_consecutive_fifths_of_the_shuffled_order(spark, n_rows):
     rows = spark.range(n_rows)

@@ -1,5 +1,5 @@
 import json
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +10,7 @@ from classmill.errors import DataError
 from classmill.frames import broadcast_if_small, collect_at_most, local_frame
 from classmill.model import Classifier, Scaler
 from classmill.sources.model_store import list_versions, load_model, publish_model, publish_once
-from classmill.sources.stored_tables import AppendTable, KeyedTable, live_loads
+from classmill.sources.stored_tables import RUNS_PER_MERGE, DailyTable, KeyedTable, live_loads
 from classmill.storage import shared_folder
 
 SCALER = Scaler(("Größe", "a.b"), (0.1, 1e6), (1 / 3, 5e-324))
@@ -97,7 +97,23 @@ def test_a_load_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_inserting_skips_keys_that_the_table_or_the_load_already_has(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id bigint, load int")
-    for load, ids in enumerate([[5, 1, 1], [], [1, 5, 9], [5, 1, 1]]):
-        table.insert_absent(local_frame(spark, [(key, load) for key in ids], table.schema), ["id"])
-    assert sorted(table.read().collect()) == [(1, 0), (5, 0), (9, 2)]
+    table = DailyTable(spark, str(tmp_path), "id bigint, day date")
+    for ids in [[5, 1, 1], [], [1, 5, 9], [5, 1, 1]]:
+        table.insert_absent(local_frame(spark, [(key, day(key % 4)) for key in ids], "id bigint, day date"), ["id"])
+    assert sorted(table.read().drop("day").collect()) == [(1, 1), (5, 1), (9, 3)]
+
+
+def test_a_load_with_a_late_row_reads_only_its_own_days_from_few_folders(spark, tmp_path, monkeypatch):
+    table, opened = DailyTable(spark, f"{tmp_path}/[x]", "id bigint, day date"), []
+    read = table._read
+    monkeypatch.setattr(table, "_read", lambda folders: opened.extend(folders) or read(folders))
+    for load in range(30):
+        opened.clear()
+        rows = [(load, day(31 + load)), (100 + load, day(0)), (100, day(0))]
+        table.insert_absent(local_frame(spark, rows, "id bigint, day date"), ["id"])
+        assert len(set(opened)) <= 2 * RUNS_PER_MERGE and {row.day for row in read(opened).collect()} <= {day(0)}
+    assert sorted(row.id for row in table.read().collect()) == [*range(30), *range(100, 130)]
+
+
+def day(number: int) -> date:
+    return date(2025, 1, 1) + timedelta(days=number)

@@ -20,7 +20,7 @@ from tests.sql_support import assert_matches_sql, run_sql
 
 @pytest.fixture
 def crash_before_commit(monkeypatch, tmp_path):
-    """Keep state on disk, and make every restart find its last batch written but not committed."""
+    """Make every restart find its last batch written but not committed."""
     replayed = []
 
     def start(spark, writer):
@@ -30,7 +30,6 @@ def crash_before_commit(monkeypatch, tmp_path):
             commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
         return runtime.start(spark, writer)
 
-    monkeypatch.setattr(replay, "HEAP_BYTES_PER_CORE", 0)
     monkeypatch.setattr(replay, "start", start)
     yield
     assert replayed
@@ -73,7 +72,7 @@ def test_a_running_service_follows_its_catalog_and_answers_no_request_twice(spar
     release(only_answer=10)
     send(1, 2)
     requests = spark.readStream.schema(SCHEMAS["scoring_requests"]).parquet(f"{tmp_path}/inbox")
-    query = runtime.start(spark, serving.serve_requests(requests, serving.follow(catalog), ["x"], str(tmp_path)))
+    query = runtime.start(spark, serving.serve_requests(requests, serving.follow(catalog), str(tmp_path)))
     try:
         query.processAllAvailable()
         release(only_answer=20)
@@ -129,6 +128,22 @@ def test_learning_is_not_blunted_by_outliers(spark, tmp_path):
     assert Solution(np.array(model.classes), model.matrix).unclipped_log_loss(x, y) <= full_loss + 0.002
 
 
+@pytest.mark.parametrize("gap, steepness", [(0.14, 1.5), (0.05, 1.5), (0.02, 50)])
+def test_learning_finds_a_signal_in_the_small_difference_of_two_features(spark, tmp_path, gap, steepness):
+    random, names = np.random.default_rng(7), list("abcd")
+    x = random.normal(size=(60_000, 4))
+    y = (random.logistic(size=len(x)) < steepness * x[:, 3]).astype(int)
+    x[:, 3] = x[:, 2] + gap * x[:, 3]
+    table = ParquetTable(f"{tmp_path}/rows", "a double, b double, c double, d double, y bigint")
+    local_frame(spark, zip(*x.T.tolist(), y.tolist()), table.schema).coalesce(1).write.parquet(table.path)
+    job = partial(learning.learn_incrementally, features=names, label="y", folder=str(tmp_path))
+    replay.backfill(spark, [table], job, n_batches=4)
+
+    model = learning.latest_fit(spark, str(tmp_path)).model.rescaled(Scaler.identity(names))
+    full_loss = solve(standardized(x), y).unclipped_log_loss(standardized(x), y)
+    assert Solution(np.array(model.classes), model.matrix).unclipped_log_loss(x, y) <= full_loss + 0.002
+
+
 def test_an_output_that_belongs_to_another_checkpoint_is_refused(spark, tmp_path):
     table = monitoring.confusion_table(spark, str(tmp_path))
     for _ in range(2):

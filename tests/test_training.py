@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from classmill import frames
 from classmill.errors import DataError
 from classmill.frames import local_frame
 from classmill.model import Classifier, Scaler
@@ -31,12 +32,10 @@ def blobs(n_rows, spread=1.0):
     return random.normal(np.array([(0, 0), (2, 1), (0, 3)])[y], spread), y
 
 
-@pytest.mark.parametrize("newton_up_to", [600, 0], ids=["newton", "mllib"])
-def test_known_coefficients_for_three_classes_and_for_two(spark, newton_up_to):
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_known_coefficients_for_three_classes_and_for_two(spark, solver):
     candidates = [Candidate(RAW), Candidate(RAW, cohorts={0, 1}), Candidate(RAW, cohorts={2})]
-    three, two, one = fit_candidates(
-        frame(spark, POINTS, LABELS), "y", candidates, F.expr("id div 4"), newton_up_to=newton_up_to
-    )
+    three, two, one = fit_candidates(frame(spark, POINTS, LABELS), "y", candidates, F.expr("id div 4"), solver=solver)
     expected = [[-0.761733, -0.407068, 3.810717], [0.735036, -0.619303, -0.444012], [0.026697, 1.026371, -3.366705]]
     assert three.model.matrix == pytest.approx(np.array(expected), abs=1e-5)
     assert two.model.matrix == pytest.approx(np.array([[0, 0, 0], [1.128964, -0.095678, -3.395973]]), abs=1e-5)
@@ -45,10 +44,10 @@ def test_known_coefficients_for_three_classes_and_for_two(spark, newton_up_to):
     assert {row.id: row.prediction for row in scored if row.prediction != row.y} == {7: -1}
 
 
-@pytest.mark.parametrize("newton_up_to", [600, 0], ids=["newton", "mllib"])
-def test_a_weighted_row_counts_like_its_copies(spark, newton_up_to):
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_a_weighted_row_counts_like_its_copies(spark, solver):
     rows = frame(spark, POINTS, LABELS).withColumn("copies", F.col("id") + 1)
-    (fit,) = fit_candidates(rows, "y", [Candidate(RAW, c=0.3)], weight="copies", newton_up_to=newton_up_to)
+    (fit,) = fit_candidates(rows, "y", [Candidate(RAW, c=0.3)], weight="copies", solver=solver)
     copies = np.arange(1, 13)
     assert fit.n_rows == copies.sum()
     expected = solve(POINTS.repeat(copies, axis=0), LABELS.repeat(copies), c=0.3)
@@ -81,6 +80,39 @@ def test_a_wild_unscaled_value_does_not_stop_the_fit_early(spark, outlier, label
             assert objective_and_gradient(moved, x, y)[0] >= objective - 1e-7
 
 
+@pytest.mark.parametrize("label", [0, 1, 2])
+@pytest.mark.parametrize("outlier", [1e12, 1e20, 3.4e38])
+def test_a_huge_value_gives_the_best_model_that_gets_its_row_right(spark, caplog, outlier, label):
+    x, y = blobs(2_000)
+    with caplog.at_level(logging.INFO, "classmill.training"):
+        fit = fit_logistic_regression(frame(spark, np.vstack([x, (outlier, 1)]), np.append(y, label)), RAW, "y")
+    assert fit.n_rows == 2_001 and caplog.records[-1].args[-1] <= 30
+
+    # The conditions for an optimum: the other rows pull only where the huge one holds two weights together.
+    _, pull = objective_and_gradient(fit.model.matrix, x, y)
+    lead = fit.model.matrix[label, 0] - fit.model.matrix[:, 0]
+    held = np.flatnonzero(lead < 1e-5)
+    assert np.delete(lead, label).min() > 0 and (pull[held[held != label], 0] < 0).all()
+    pull[held, 0] = pull[held, 0].sum()
+    assert np.abs(pull).max() < 1e-3
+
+
+def test_huge_values_under_different_labels_tie_their_classes(spark):
+    x, y = blobs(2_000)
+    rows = frame(spark, np.vstack([x, (1e20, 1), (1e300, 0)]), np.append(y, (1, 2)))
+    weights = fit_logistic_regression(rows, RAW, "y").model.matrix[:, 0]
+    assert weights[0] < weights[1] == pytest.approx(weights[2], abs=1e-5)
+
+
+def test_the_solver_is_the_callers_choice_at_every_size(spark, monkeypatch):
+    rows = frame(spark, POINTS, LABELS)
+    with pytest.raises(ValueError, match="cannot continue"):
+        fit_logistic_regression(rows, RAW, "y", start=fit_logistic_regression(rows, RAW, "y").model, solver="lbfgs")
+    monkeypatch.setattr(newton, "MAX_COEFFICIENTS", 5)
+    with pytest.raises(DataError, match="choose the solver 'lbfgs'"):
+        fit_logistic_regression(rows, RAW, "y")
+
+
 def test_the_search_finds_the_optimum_of_many_degenerate_little_problems():
     random = np.random.default_rng(11)
     for _ in range(300):
@@ -125,9 +157,13 @@ def test_unusable_rows_are_refused(spark, row):
 
 
 @pytest.mark.parametrize(
-    "key, shard_rows", [("id", 50_000), ("id", 100), ("y", 100)], ids=["whole groups", "shards", "some empty shards"]
+    "key, shard_rows, broadcast",
+    [("id", 50_000, True), ("id", 100, True), ("y", 100, True), ("id", 100, False)],
+    ids=["whole groups", "shards", "some empty shards", "salted joins"],
 )
-def test_groups_of_any_size_get_their_own_optimum(spark, key, shard_rows):
+def test_groups_of_any_size_get_their_own_optimum(spark, monkeypatch, key, shard_rows, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     x, y = blobs(1_500)
     y[1_000:1_300] = np.minimum(y[1_000:1_300], 1)
     y[1_380:] = 7

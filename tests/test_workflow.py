@@ -7,12 +7,13 @@ import pytest
 
 from classmill.errors import DataError
 from classmill.operators.prediction import predict
+from classmill.operators.preprocessing import preprocess
 from classmill.plans import workflow
 from classmill.plans.workflow import Settings, run_workflow
 from classmill.sources import model_store
 from classmill.sources.csv_files import read_csv
-from classmill.sources.labelled import TableInput
-from tests.sql_support import plan
+from classmill.sources.labelled import MatrixInput, TableInput
+from tests.sql_support import executed_plans, plan
 
 
 @pytest.fixture
@@ -69,9 +70,36 @@ def test_only_steps_whose_inputs_or_parameters_changed_run_again(start, tmp_path
 
 
 def test_the_labels_of_a_loaded_table_are_split_without_reading_its_features(start):
-    labels = start(stop_after="preprocess").prepared.datasets()["train_labels"]
-    assert "ReadSchema: struct<id:bigint,kind:string,_complete:boolean>" in plan(labels, "formatted")
-    assert labels.count() == 120
+    labels = start(stop_after="preprocess").prepared.datasets()["labels"]
+    assert "ReadSchema: struct<id:bigint,kind:string,_complete:boolean,_draw_42:string>" in plan(labels, "formatted")
+    assert labels.where("_side = 'train'").count() == 120
+
+
+def test_the_loaded_table_is_scanned_five_times(spark, start):
+    with executed_plans(spark) as plans:
+        table = f"{start().outputs['load']['folder']}/table]"
+    scans = [text for text in plans if table in text and "CollectMetrics" not in text]
+    passes_over_one_cache = [text for text in scans if "InMemoryRelation" in text]
+    assert passes_over_one_cache and len(scans) - len(passes_over_one_cache) + 1 == 5
+
+
+@pytest.mark.parametrize("rows, message", [("false", "train side empty"), ("true", "infinite")])
+def test_an_empty_table_and_an_infinite_feature_fail_the_run(spark, tmp_path, rows, message):
+    table = spark.range(9).where(rows).selectExpr("id", "double('inf') AS x", "id % 2 AS y")
+    table.write.parquet(f"{tmp_path}/table")
+    for key in (("id",), ()):
+        with pytest.raises(DataError, match=message):
+            run_workflow(spark, TableInput(f"{tmp_path}/table", key, "y"), f"{tmp_path}/store", "m")
+
+
+def test_keys_are_checked_unless_they_are_trusted(spark, sample_dir, tmp_path):
+    table = spark.range(9).selectExpr("nullif(id, 3) AS id", "id * 1D AS x", "id % 2 AS y")
+    with pytest.raises(DataError, match="null or repeated"):
+        preprocess(table, ["id"], "y")
+    assert preprocess(table, ["id"], "y", trust_key=True).split.n_test == 2
+    paths = (f"{sample_dir}/{name}.parquet" for name in ("scans", "scan_features"))
+    with pytest.raises(DataError, match="null or repeated"):
+        MatrixInput(*paths, ("site_id",), "readings", "target").read(spark, f"{tmp_path}/quarantine")
 
 
 def test_a_label_that_its_file_format_cannot_hold_fails_the_run(spark, tmp_path):
