@@ -7,9 +7,9 @@ model is written straight in the protocol buffer format; nothing is trained.
 
 import base64
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from classmill.llm.arrays import Ragged, text_slices
 from classmill.llm.tokenizing import encode_by_chunks, to_bytes, to_characters
 
 _SLICE_BYTES = 16 << 20
-_PRE_TOKENS_PER_CALL = 20_000
+_PART_SIZE = 500
 
 # Enum values in SentencePiece's model format.
 _UNKNOWN_PIECE, _BPE_MODEL = 2, 2
@@ -47,32 +47,24 @@ class ByteBpe:
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, without special tokens. A null or empty text has none."""
-        model = self.model
-
-        @F.arrow_udf("array<int>")
-        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model)
-            for batch in batches:
-                for texts in text_slices(batch, _SLICE_BYTES):
-                    yield encode_by_chunks(texts, lambda chunks: _encode_chunks(processor, chunks)).to_lists()
-
-        return bpe_encode(text.cast("string"))
+        return self._apply(_Codec.encode, "array<int>", text.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for; none for a null array. An id outside the vocabulary is an error."""
-        model = self.model
+        return self._apply(_Codec.decode, "binary", ids.cast("array<int>"))
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and those `decoded` again. Unlike the two steps, it takes one Python worker."""
+        return self._apply(_Codec.round_trip, "ids array<int>, decoded binary", text.cast("string"))
 
-        @F.arrow_udf("binary")
-        def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model)
-            tokens = pa.array(map(to_bytes, processor.id_to_piece(list(range(processor.unk_id())))), pa.binary())
+    def _apply(self, method: Callable[["_Codec", pa.Array], Iterator[pa.Array]], data_type: str, column: Column) -> Column:
+        @F.arrow_udf(data_type)
+        def byte_bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _Codec(self.model)
             for batch in batches:
-                for start in range(0, len(batch), 1_000):
-                    rows = Ragged.of_lists(batch.slice(start, 1_000))
-                    data, ends = Ragged.of_bytes(tokens.take(rows.values))
-                    yield Ragged(data, ends[rows.offsets]).to_binary()
+                yield from method(codec, batch)
 
-        return bpe_decode(ids.cast("array<int>"))
+        return byte_bpe(column)
 
 
 def encode_texts(docs: DataFrame, vocabulary: ByteBpe, text: str = "text", output: str = "ids") -> DataFrame:
@@ -103,24 +95,51 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
     return b"".join(_message({1: piece}) for piece in pieces) + _message({2: trainer, 3: normalizer})
 
 
-def _encode_chunks(processor: SentencePieceProcessor, chunks: list[str]) -> Ragged:
-    """Split chunks by the byte-level pattern, and encode each distinct pre-token on its own."""
-    split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
-    spellings, counts = [], []
-    for chunk in chunks:
-        found = split(chunk)
-        spellings.extend([spelling for spelling, _ in found])
-        counts.append(len(found))
-    pre_tokens = pa.array(spellings, pa.string()).dictionary_encode()
-
-    encoded = [pa.array([], pa.list_(pa.int32()))]
-    for start in range(0, len(pre_tokens.dictionary), _PRE_TOKENS_PER_CALL):
-        some = pre_tokens.dictionary.slice(start, _PRE_TOKENS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
-        both, unknown = zip(processor.piece_to_id(some), processor.encode(some, num_threads=1), strict=True), processor.unk_id()
-        encoded.append(pa.array([merged if whole == unknown else [whole] for whole, merged in both], encoded[0].type))
-    ids = Ragged.of_lists(pa.concat_arrays(encoded).take(pre_tokens.indices))
-    return Ragged(ids.values, ids.offsets[np.cumsum([0, *counts])])
+class _Codec:
+    """The loaded model inside a task. Each method gives a batch's results in parts of bounded size."""
+
+    def __init__(self, model: bytes) -> None:
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._unknown = self._processor.unk_id()
+        self._tokens = pa.array(map(to_bytes, self._processor.id_to_piece(list(range(self._unknown)))), pa.binary())
+        self._splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        for some in text_slices(texts, _SLICE_BYTES):
+            yield from _in_parts(encode_by_chunks(some, self._encode_chunks).to_lists())
+
+    def decode(self, lists: pa.Array) -> Iterator[pa.Array]:
+        for some in _in_parts(lists):
+            ids = Ragged.of_lists(some)
+            data, ends = Ragged.of_bytes(self._tokens.take(ids.values))
+            yield Ragged(data, ends[ids.offsets]).to_binary()
+
+    def round_trip(self, texts: pa.Array) -> Iterator[pa.Array]:
+        for ids in self.encode(texts):
+            yield pa.StructArray.from_arrays([ids, pa.concat_arrays(self.decode(ids))], ["ids", "decoded"])
+
+    def _encode_chunks(self, chunks: list[str]) -> Ragged:
+        """Split chunks by the byte-level pattern, and encode each distinct pre-token on its own."""
+        split = self._splitter.pre_tokenize_str
+        spelt = _lists((([spelling for spelling, _ in split(chunk)] for chunk in some) for some in _in_parts(chunks)), pa.string())
+        pre_tokens = spelt.flatten().dictionary_encode()
+        encoded = _lists((self._merge(some.to_pylist()) for some in _in_parts(pre_tokens.dictionary)), pa.int32())
+        ids = Ragged.of_lists(encoded.take(pre_tokens.indices))
+        return Ragged(ids.values, ids.offsets[spelt.offsets])
+
+    def _merge(self, pre_tokens: list[str]) -> Iterator[list[int]]:
+        """A pre-token that is in the vocabulary is one token, even if no merges lead to it."""
+        wholes, merged = self._processor.piece_to_id(pre_tokens), self._processor.encode(pre_tokens, num_threads=1)
+        return (ids if whole == self._unknown else [whole] for whole, ids in zip(wholes, merged, strict=True))
+
+
+def _in_parts(values: Sequence) -> Iterator[Sequence]:
+    return (values[start : start + _PART_SIZE] for start in range(0, len(values), _PART_SIZE))
+
+
+def _lists(parts: Iterable[Iterable[list]], element_type: pa.DataType) -> pa.ListArray:
+    """One Arrow column, built so that only a part at a time exists as Python objects."""
+    return pa.concat_arrays([pa.array(part, pa.list_(element_type)) for part in chain([[]], parts)])
 
 
 def _message(fields: dict[int, str | bytes | float | int]) -> bytes:

@@ -103,8 +103,9 @@ def export_token_shards(
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary, decode it again, and give digests of both."""
     vocabulary = byte_bpe.ByteBpe.from_rank_file(tokenizer_path(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode_ids(encoded, vocabulary).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", vocabulary.round_trip(docs.text).alias("both")).select("doc_id", "both.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
