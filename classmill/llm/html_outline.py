@@ -6,12 +6,12 @@ from collections import Counter
 from typing import NamedTuple
 
 # Tag names by what they do to the text: lay it out, start a block, or hold nothing that a reader sees.
-_CONTAINERS = frozenset(
+CONTAINERS = frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header main menu nav ol "
     "section table td ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _CONTAINERS | HEADINGS | frozenset("blockquote caption dd dt figcaption legend li p pre summary th tr".split())
+_BLOCKS = CONTAINERS | HEADINGS | set("blockquote caption dd dt figcaption legend li p pre summary th tr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
@@ -20,11 +20,16 @@ _RAW_TEXT_ENDS = {
 _NO_CONTENT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 
 # The open blocks that a start tag ends although their end tags are missing. Any block ends a `p`.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_CELLS, _TERMS = ("td", "th"), ("dd", "dt")
+_ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
 _MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)(?:>|\Z)|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>?""",
-    re.DOTALL,
+    r"""
+    <(/?) ([a-zA-Z][^\s/>]*) ((?: [^>=]+ | =\s*(?:"[^"]*"|'[^']*')? )*) (?:>|\Z)  # a tag, its name and attributes
+    | <!-- (?: -?> | .*? (?:--!?>|\Z) )                                          # a comment
+    | <[!?/] [^>]* >?                                                            # a declaration or the like
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
@@ -121,7 +126,7 @@ class _Builder:
 
         if is_block:
             element, names = self._stack[-1][1], _names(attributes) if attributes else ""
-            if names or tag in _CONTAINERS:
+            if names or tag in CONTAINERS:
                 self.outline.elements.append(Element(element, tag, names))
                 element = len(self.outline.elements) - 1
             self._stack.append((tag, element))
@@ -160,4 +165,5 @@ def _is_hidden(attributes: str) -> bool:
     if not _MAY_HIDE.search(attributes):
         return False
     values = _parse_attributes(attributes)
-    return "hidden" in values or values.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(values.get("style", "")))
+    by_style = _HIDING_STYLE.search(values.get("style", "")) is not None
+    return by_style or "hidden" in values or values.get("aria-hidden") == "true"

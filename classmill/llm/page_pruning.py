@@ -2,34 +2,40 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from classmill.llm.html_outline import HEADINGS, Block, Element, Outline
+from classmill.llm.html_outline import HEADINGS, Element, Outline
 
 # The weight of a node's children against its own presentation, once for each layout that it has.
 ATTENUATION = 0.9
 
+# A box between an article's plain paragraphs must be nearly as important as they are.
+_INSERT_THRESHOLD = 0.85
+_BOXES = frozenset("article center div form main section table td".split())
+
 # Tags, and words in ids, classes and roles, by which authors mark what is and what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply responses".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies copyright dialog footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Classes such as `has-sidebar` or `tag-cookies` describe the page, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S+")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class SiteNode(NamedTuple):
-    """An element as `n_pages` pages of its host have it, in `n_styles` layouts.
+    """An element as its host's pages have it `n_pages` times, in `n_styles` layouts.
 
     `style_entropy` is the entropy of those layouts. `text_entropy` is the mean entropy with which
-    each of its blocks spreads over the pages. `mean_chars` counts its own text outside links.
+    each of its blocks spreads over the pages. `mean_chars` counts its own text, of which `link_share`
+    is in links.
     """
 
     n_pages: float
@@ -37,110 +43,82 @@ class SiteNode(NamedTuple):
     style_entropy: float
     text_entropy: float
     mean_chars: float
+    link_share: float
 
     def presentation_importance(self) -> float:
         """0 if every page lays the element out alike, 1 if no two do."""
         return self.style_entropy / math.log(self.n_pages) if self.n_pages > 1 else 1.0
 
-    def content_importance(self, host_pages: float) -> float:
+    def novelty(self, host_pages: float) -> float:
         """0 if every page of the host has the same text here, 1 if no two do."""
         return max(0.0, 1 - self.text_entropy / math.log(host_pages)) if host_pages > 1 else 1.0
 
 
 @dataclass(slots=True)
 class _Branch:
-    """An element with all below it. `worth` is the informative text that the site's pages have there."""
+    """An element with all below it.
+
+    `content` is the importance of its own text, and `importance` that of the whole branch. `worth`
+    is the informative text that the site's pages usually have there, `own_worth` its own part of that.
+    """
 
     element: Element
+    content: float
+    own_worth: float
+    worth: float = 0.0
+    importance: float = 0.0
     children: list[int] = field(default_factory=list)
     n_chars: int = 0
     n_blocks: int = 0
     informative_chars: float = 0.0
-    importance: float = 0.0
-    worth: float = 0.0
     has_headline: bool = False
     has_article: bool = False
 
 
 def main_text(outline: Outline, site: Sequence[SiteNode], threshold: float) -> str:
-    """The blocks from the headline to the end of the main branch, less those in unimportant branches.
-
-    A branch is unimportant below `threshold` times the importance of the main one. Being relative,
-    that leaves the article alone even on a host whose pages all have the same.
-    """
-    blocks = _without_furniture(outline)
-    branches = _weigh(outline.elements, blocks, site)
+    """The blocks from the headline to the end of the main branch, less those in unimportant branches."""
+    furniture, title_areas = _furniture(_weigh(outline, site))
+    blocks = [
+        block
+        for block in outline.blocks
+        if block.element not in furniture or block.element in title_areas and block.tag in HEADINGS
+    ]
+    branches = _weigh(outline._replace(blocks=blocks), site, furniture)
     path = _main_path(branches)
-    main, least = path[-1], threshold * branches[path[-1]].informative_chars / max(branches[path[-1]].n_chars, 1)
-
-    on_path, inside, removed = set(path), {main}, set()
-    for at, branch in enumerate(branches):
-        if branch.element.parent in inside:
-            inside.add(at)
-        is_data_cell = branch.element.tag == "td" and at in inside and branch.element.parent != main
-        if branch.element.parent in removed or at not in on_path and not is_data_cell and branch.importance < least:
-            removed.add(at)
+    main = path[-1]
+    inside = _with_descendants(branches, [main])
+    removed = _with_descendants(branches, _noise(branches, path, threshold))
 
     blocks = [block for block in blocks if block.element not in removed]
     own = [at for at, block in enumerate(blocks) if block.element in inside]
+    appendix = _with_descendants(branches, [at for at in _inserts(branches, main) if _has_records(branches, at)])
+    while own and blocks[own[-1]].element in appendix:
+        own.pop()
     if not own:
         return ""
     headlines = [] if branches[main].has_headline else [at for at in range(own[0]) if blocks[at].tag == "h1"]
     return "\n".join(block.text for block in blocks[max(headlines, default=own[0]) : own[-1] + 1])
 
 
-def _without_furniture(outline: Outline) -> list[Block]:
-    """Leave out what the markup itself calls furniture.
-
-    Entropy cannot tell it from the article where it differs on every page, as comments do, or where
-    a host has a single page.
-    """
-    elements = outline.elements
-    prose, holds_main = [0] * len(elements), [element.tag == "main" for element in elements]
-    for block in outline.blocks:
-        prose[block.element] += 0 if block.tag in HEADINGS else len(block.text) - block.link_chars
-        holds_main[block.element] |= block.tag == "h1"
-    for at in range(len(elements) - 1, 0, -1):
-        prose[elements[at].parent] += prose[at]
-        holds_main[elements[at].parent] |= holds_main[at]
-
-    furniture, in_article, title_areas = set(), set(), set()
-    for at, (parent, tag, names) in enumerate(elements):
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))} if names else set()
-        if parent in in_article or tag in ("article", "main") or words & _ARTICLE_WORDS - {"main"}:
-            in_article.add(at)
-        marks = set() if tag in HEADINGS else words & _FURNITURE_WORDS
-        if tag in _FURNITURE_TAGS or tag == "form":
-            marks.add(tag)
-        wraps_page = holds_main[at] and 2 * prose[at] > prose[0] and tag not in _FURNITURE_TAGS and "header" not in marks
-        if parent in title_areas and not marks or marks == {"header"} and at in in_article and parent not in furniture:
-            title_areas.add(at)
-        if parent in furniture or marks and not wraps_page:
-            furniture.add(at)
-    return [
-        block
-        for block in outline.blocks
-        if block.element not in furniture or block.element in title_areas and block.tag in HEADINGS
-    ]
-
-
-def _weigh(elements: list[Element], blocks: list[Block], site: Sequence[SiteNode]) -> list[_Branch]:
+def _weigh(outline: Outline, site: Sequence[SiteNode], worthless: Collection[int] = ()) -> list[_Branch]:
     """Composite importance from the leaves up: a node's presentation, blended with its content and children."""
-    content = [node.content_importance(site[0].n_pages) for node in site]
-    branches = [_Branch(element, has_article=element.tag in ("article", "main")) for element in elements]
-    for block in blocks:
+    branches = []
+    for at, (element, node) in enumerate(zip(outline.elements, site, strict=True)):
+        novelty, unlinked = node.novelty(site[0].n_pages), 1 - node.link_share
+        own_worth = 0.0 if at in worthless else (max(novelty, 0.1) * unlinked) ** 2 * node.mean_chars
+        branches.append(_Branch(element, novelty * unlinked, own_worth, has_article=element.tag in ("article", "main")))
+    for block in outline.blocks:
         branch = branches[block.element]
         branch.n_chars += len(block.text)
         branch.n_blocks += 1
-        branch.informative_chars += content[block.element] * (len(block.text) - (block.tag != "h1") * block.link_chars)
-        branch.worth = max(content[block.element], 0.1) ** 2 * max(site[block.element].mean_chars, 1)
+        branch.informative_chars += branch.content * len(block.text)
         branch.has_headline |= block.tag == "h1"
 
     for at in reversed(range(len(branches))):
         branch, share = branches[at], ATTENUATION ** site[at].n_styles
-        if not branch.n_blocks:
-            continue
-        branch.importance = (1 - share) * site[at].presentation_importance() + share * branch.informative_chars / branch.n_chars
+        below = branch.informative_chars / max(branch.n_chars, 1)
+        branch.importance = (1 - share) * site[at].presentation_importance() + share * below
+        branch.worth += branch.own_worth
         if at:
             parent = branches[branch.element.parent]
             parent.children.append(at)
@@ -149,29 +127,102 @@ def _weigh(elements: list[Element], blocks: list[Block], site: Sequence[SiteNode
             parent.informative_chars += branch.importance * branch.n_chars
             parent.worth += branch.worth
             parent.has_headline |= branch.has_headline
-            parent.has_article |= branch.has_article
+            parent.has_article |= branch.has_article and at not in worthless
     return branches
 
 
+def _furniture(branches: list[_Branch]) -> tuple[set[int], set[int]]:
+    """The elements that the markup itself calls furniture, and among them an article's own header.
+
+    Entropy cannot tell furniture from the article where it differs on every page, as comments do, or
+    where a host has a single page. A name is not believed on the element that has most of the site's text.
+    """
+    furniture, in_article, title_areas, page = set(), set(), set(), branches[0]
+    for at, branch in enumerate(branches):
+        parent, tag, names = branch.element
+        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))} if names else set()
+        if parent in in_article or tag in ("article", "main") or words & _ARTICLE_WORDS:
+            in_article.add(at)
+        marks = set() if tag in HEADINGS else words & _FURNITURE_WORDS
+        if tag in _FURNITURE_TAGS or tag == "form":
+            marks.add(tag)
+
+        may_hold_article = branch.has_article >= page.has_article and not marks & _COMMENT_WORDS
+        needed_share = 0.5 if branch.has_headline else 0.75 if may_hold_article else math.inf
+        wraps_page = branch.worth > needed_share * page.worth and tag not in _FURNITURE_TAGS and "header" not in marks
+        if parent in title_areas and not marks or marks == {"header"} and at in in_article and parent not in furniture:
+            title_areas.add(at)
+        if parent in furniture or marks and not wraps_page:
+            furniture.add(at)
+    return furniture, title_areas
+
+
 def _main_path(branches: list[_Branch]) -> list[int]:
     """Go down from the root while one child clearly outweighs all that is beside it. Of equals, the first leads."""
 
     def claim(at: int) -> float:
         branch = branches[at]
-        return branch.worth * ((1, 2), (8, 1000))[branch.has_article][branch.has_headline]
+        if branch.has_article:
+            return branch.worth * (1_000 if branch.has_headline else 8)
+        return branch.worth * (4 if branch.has_headline else 1)
 
     path = [0]
     while (here := branches[path[-1]]).children and here.element.tag != "article":
         best = max(reversed(here.children), key=claim)
         leader, others = branches[best], [at for at in here.children if at != best]
-        own_worth = here.worth - sum(branches[at].worth for at in here.children)
-        if claim(best) < 2 * (own_worth + sum(map(claim, others))):
+        # A headline before the leader stays in any case.
+        rivals = [at for at in others if at > best or not branches[at].has_headline]
+        if leader.element.tag not in _BOXES or claim(best) <= 2 * (here.own_worth + sum(map(claim, rivals))):
+            break
+        is_one_of_a_kind = not any(branches[at].element == leader.element for at in others)
+        is_column = leader.n_blocks != 1 and not leader.element.names and leader.element.tag != "section"
+        is_part = not (is_one_of_a_kind or is_column) or here.own_worth > 100 and not leader.has_headline
+        if is_part and not leader.has_article:
             break
-        if not leader.has_article:
-            has_own_text = here.informative_chars - sum(branches[at].importance * branches[at].n_chars for at in here.children) > 20
-            is_named = leader.element.names or leader.element.tag == "section"
-            has_twin = is_named and any(branches[at].element == leader.element for at in others)
-            if leader.n_blocks < 2 or has_twin or has_own_text and not leader.has_headline:
-                break
         path.append(best)
     return path
+
+
+def _noise(branches: list[_Branch], path: list[int], threshold: float) -> list[int]:
+    """The branches in which no node reaches `threshold` times the importance of the main branch's text.
+
+    Being relative, that leaves the article alone even on a host whose pages all have the same.
+    """
+    main, on_path, inserts = branches[path[-1]], set(path), _inserts(branches, path[-1])
+    standard = main.informative_chars / max(main.n_chars, 1)
+    # The article's place may be empty on this page. Its varied layouts on the others still show that it is the one.
+    vacancy = max((branch.importance for branch in branches if not branch.n_chars), default=0.0)
+    if standard < threshold * vacancy and not (main.has_article or main.has_headline):
+        return [0]
+    best = [branch.importance if branch.n_chars else 0.0 for branch in branches]
+    for at in range(len(branches) - 1, 0, -1):
+        parent = branches[at].element.parent
+        best[parent] = max(best[parent], best[at])
+
+    def is_noise(at: int) -> bool:
+        # A table of data is judged as a whole.
+        is_cell = branches[at].element.tag == "td" and branches[at].element.parent not in on_path
+        needed = ATTENUATION * _INSERT_THRESHOLD if at in inserts else threshold
+        return at not in on_path and not is_cell and best[at] < needed * standard
+
+    return list(filter(is_noise, range(len(branches))))
+
+
+def _inserts(branches: list[_Branch], main: int) -> set[int]:
+    """The boxes in a main branch that has most of its text in paragraphs of its own."""
+    if 2 * branches[main].own_worth < branches[main].worth:
+        return set()
+    return {at for at in branches[main].children if branches[at].element.tag == "div" and not branches[at].has_headline}
+
+
+def _has_records(branches: list[_Branch], at: int) -> bool:
+    """Whether a box is a list of like boxes. After an article's last paragraph, those are comments or teasers."""
+    return {branches[child].element.tag for child in branches[at].children} - HEADINGS in ({"article"}, {"div"})
+
+
+def _with_descendants(branches: list[_Branch], tops: Collection[int]) -> set[int]:
+    found = set(tops)
+    for at in range(min(found, default=len(branches)), len(branches)):
+        if branches[at].element.parent in found:
+            found.add(at)
+    return found

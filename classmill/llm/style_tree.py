@@ -22,12 +22,14 @@ from pyspark.sql.types import DataType
 from classmill import storage
 from classmill.llm.arrays import map_slices
 from classmill.llm.expressions import or_empty
-from classmill.llm.html_outline import parse_outline
+from classmill.llm.html_outline import CONTAINERS, Outline, parse_outline
 from classmill.llm.page_pruning import SiteNode, main_text
 
-_ELEMENTS_SCHEMA = "array<struct<path long, style long, n_chars long, blocks array<struct<text long, n_chars long>>>>"
+_BLOCKS_SCHEMA = "array<struct<text long, n_chars long>>"
+_ELEMENTS_SCHEMA = f"array<struct<path long, style long, n_chars long, link_chars long, blocks {_BLOCKS_SCHEMA}>>"
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)"
-_NUMBER = re.compile("[0-9]+")
+# In `post-123` the number differs from page to page. In `c1` and `c2` it is what tells two classes apart.
+_NUMBER = re.compile("(?<=[-_])[0-9]+|[0-9]{3,}")
 
 
 def extract_main_text(
@@ -48,7 +50,8 @@ def extract_main_text(
     pages = pages.withColumn("site", F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page")))
 
     with storage.scratch_folder(pages.sparkSession, "style-tree") as folder:
-        described = storage.store(pages.select("page", "site", _describe(pages.html).alias("elements")), f"{folder}/pages")
+        described = pages.select("page", "site", _describe(pages.html).alias("elements"))
+        described = storage.store(described, f"{folder}/pages")
         elements = described.select("page", "site", F.posexplode("elements").alias("at", "element"))
         elements = elements.select("page", "at", F.xxhash64("site", "element.path").alias("node"), "element.*")
         tree = storage.store(_merge(elements), f"{folder}/tree")
@@ -62,7 +65,7 @@ def extract_main_text(
         unpack, texts = zstandard.ZstdDecompressor().decompress, []
         for page, numbers in zip(packed, figures.to_numpy(zero_copy_only=False), strict=True):
             site = [SiteNode(*node) for node in numbers.reshape(-1, len(SiteNode._fields)).tolist()]
-            texts.append(main_text(parse_outline(unpack(page.as_py()).decode(errors="replace")), site, threshold))
+            texts.append(main_text(_outline(unpack(page.as_py())), site, threshold))
         return pa.array(texts, pa.string())
 
     packed = pages.select("page_id", "url", "page", map_slices("binary", _compress)(pages.html).alias("packed"))
@@ -77,30 +80,41 @@ def _describe(html: Column) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(_ELEMENTS_SCHEMA))
 
     def describe(pages: pa.Array) -> pa.Array:
-        return pa.array([_elements(page.decode(errors="replace")) for page in pages.cast(pa.large_binary()).to_pylist()], arrow_type)
+        return pa.array([_elements(_outline(page)) for page in pages.cast(pa.large_binary()).to_pylist()], arrow_type)
 
     return map_slices(_ELEMENTS_SCHEMA, describe)(html)
 
 
-def _elements(page: str) -> list[tuple]:
-    """For each element its path from the root, its layout, and its own text, as hashes that ignore numbers."""
-    elements, blocks = parse_outline(page)
-    paths, namesakes = [0], Counter()
-    layouts, texts, n_chars = [[] for _ in elements], [{} for _ in elements], [0] * len(elements)
-    for parent, tag, names in elements[1:]:
+def _outline(page: bytes) -> Outline:
+    return parse_outline(page.decode("utf-8-sig", errors="replace"))
+
+
+def _elements(outline: Outline) -> list[dict]:
+    """For each element its path from the root, its layout, and its own text, as hashes that ignore numbers.
+
+    Like siblings are told apart by their place if they are containers. Like paragraphs are one node.
+    """
+    nodes = [{"path": 0, "layout": [], "n_chars": 0, "link_chars": 0, "texts": {}} for _ in outline.elements]
+    namesakes = Counter()
+    for node, (parent, tag, names) in zip(nodes[1:], outline.elements[1:], strict=True):
         signature = f"{tag} {_NUMBER.sub('', names)}"
-        namesakes[parent, signature] += 1
-        paths.append(_hash(f"{paths[parent]} {namesakes[parent, signature]} {signature}"))
-        layouts[parent].append(signature)
-    for element, tag, text, link_chars in blocks:
-        layouts[element].append(tag)
-        texts[element][xxhash.xxh3_64_intdigest(text.encode().translate(None, b"0123456789")) >> 1] = len(text)
-        n_chars[element] += len(text) - link_chars
-    return [(path, _hash("/".join(layouts[at])), n_chars[at], list(texts[at].items())) for at, path in enumerate(paths)]
+        namesakes[parent, signature] += tag in CONTAINERS
+        node["path"] = _hash(f"{nodes[parent]['path']} {namesakes[parent, signature]} {signature}".encode())
+        nodes[parent]["layout"].append(signature)
+    for element, tag, text, link_chars in outline.blocks:
+        node = nodes[element]
+        node["layout"].append(tag)
+        node["texts"][_hash(text.encode().translate(None, b"0123456789"))] = len(text)
+        node["n_chars"] += len(text)
+        node["link_chars"] += 0 if tag == "h1" else link_chars
+    return [
+        node | {"style": _hash("/".join(node["layout"]).encode()), "blocks": list(node["texts"].items())}
+        for node in nodes
+    ]
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+def _hash(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) >> 1
 
 
 def _merge(elements: DataFrame) -> DataFrame:
@@ -109,12 +123,15 @@ def _merge(elements: DataFrame) -> DataFrame:
     A block that `n` pages have once each spreads over them with the entropy `log n`.
     """
     n = F.col("n")
-    styles = elements.groupBy("node", "style").agg(F.count("*").alias("n"), F.sum("n_chars").alias("n_chars"))
+    styles = elements.groupBy("node", "style").agg(
+        F.count("*").alias("n"), F.sum("n_chars").alias("n_chars"), F.sum("link_chars").alias("link_chars")
+    )
     presentation = styles.groupBy("node").agg(
         F.sum(n).alias("n_pages"),
         F.count("*").alias("n_styles"),
         (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("style_entropy"),
         (F.sum("n_chars") / F.sum(n)).alias("mean_chars"),
+        F.try_divide(F.sum("link_chars"), F.sum("n_chars")).alias("link_share"),
     )
     blocks = elements.select("node", F.inline("blocks")).groupBy("node", "text")
     blocks = blocks.agg(F.count("*").alias("n"), F.sum("n_chars").alias("n_chars"))

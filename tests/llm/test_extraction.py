@@ -18,9 +18,15 @@ TEMPLATES = {
     "semantic": """<header><h1>Site</h1><nav><ul>{menu}</ul></nav></header><main><article><header><h1>{title}</h1>
         <p>By {more}</p></header>{first}<aside>{other}</aside>{rest}<footer>{more}</footer></article>
         <section id="comments"><article><p>{other}</p></article></section></main><form><p>{notice}</p></form>""",
-    "named": """<form id="page"><div class="wrap has-sidebar"><div class="topMenu">{menu}</div><div class="post post-{n}">
-        <div class="post-header"><h1>{title}</h1></div><div class="text">{first}<div class="ad-slot">{more}</div>{rest}
-        </div></div><div class="comment-list"><p>{other}</p></div><div class="sidebar">{other}</div></div></form>""",
+    "named": """<form id="page"><div class="wrap has-sidebar"><div class="topMenu">{menu}</div>
+        <div class="post post-{n}"><div class="post-header"><h1>{title}</h1></div><div class="text">{first}
+        <div class="ad-slot">{more}</div>{rest}</div></div><div class="comment-list"><p>{other}</p></div>
+        <div class="sidebar">{other}</div></div></form>""",
+    "misnamed": """<div class="content">{notice}</div><h1>{title}</h1><div class="sidebar-right">{first}{rest}</div>""",
+    "threaded": """<div class="a"><h1><a href="/{n}">{title}</a></h1>{first}<div class="b">{advert}</div>{rest}
+        <div class="c"><h3>{n} readers</h3><div><i>{more}</i><p>{other}</p></div></div></div><p>{notice}</p>""",
+    "chatty": """<div><div><div><div><div><div><div><div><h1>{title}</h1>{first}{rest}</div></div></div></div></div>
+        <div><div>{other}</div><div>{more} {other}</div><div>{other} {more}</div></div></div></div></div>""",
     "nameless": """<div><ul>{menu}</ul></div><div><p>{notice}</p></div><div><div><h1>{title}</h1>{first}
         <div>{notice}</div>{rest}</div><div><p>{more}</p><a href="/x">{more}</a></div></div><div>{n} {notice}</div>""",
     "opaque": """<div class="x1">{notice}</div><div class="x2"><h1>{title}</h1></div><div class="k">{first}{rest}</div>
@@ -40,6 +46,7 @@ def page_and_article(template, n):
     title, *paragraphs = [prose(n, 6), *(prose(1_000 * n + i, 30) for i in range(1, 3 + n % 4)), prose(n % 2, 10)]
     first, *rest = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
     noise = {"menu": MENU, "notice": NOTICE, "other": prose(500 + n, 40), "more": prose(700 + n, 8)}
+    noise["advert"] = prose(900 + n % 4, 8)
     return template.format(n=n, title=title, first=first, rest="".join(rest), **noise), "\n".join([title, *paragraphs])
 
 
@@ -54,6 +61,18 @@ def test_templates_are_removed_whether_or_not_their_markup_gives_them_away(spark
     assert {row.url: row.text for row in found} == {url: article for url, (_, article) in cases.items()}
 
 
+@pytest.mark.parametrize("paragraph", ["<div>{}</div>", "<p class=t>{}</p>", "{}<br><br>", "<section><p>{}</section>"])
+def test_an_article_stays_whole_however_its_paragraphs_are_marked(spark, paragraph):
+    def parts(n):
+        return [prose(100 * n + i, 5 + (n * i) % 35) for i in range(n % 6)]
+
+    def page(n):
+        return f"<ul>{MENU}</ul><div id='z'>{''.join(map(paragraph.format, parts(n)))}</div><div>{NOTICE}</div>"
+
+    found = sorted(extract(spark, [(n, "http://a.example/", page(n)) for n in range(18)]))
+    assert [row.text for row in found] == ["\n".join(parts(n)) for n in range(18)]
+
+
 def test_only_the_pages_of_the_same_host_show_what_is_template(spark):
     pages = [page_and_article(TEMPLATES["nameless"], n)[0] for n in range(6)]
     urls = ["http://other.example/", None, *(f"HTTPS://user@Same.example/{n}?q#x" for n in range(4))]
@@ -66,7 +85,8 @@ def test_only_the_pages_of_the_same_host_show_what_is_template(spark):
     [
         ("<p>a <b>b</b>c\n\t&amp;&nbsp;&#233;&lt;p&gt;<p>d<br>e", ["a bc & é<p>", "d", "e"]),
         ('<title>t</title><script>x = "</p>"</script><style>p{}</style><!-- <p>no</p> -->yes', ["yes"]),
-        ('<P TITLE="a > b">1 < 2</P><div hidden><div>no</div>no</div>3<span style="display: none">no</span>', ["1 < 2", "3"]),
+        ('<P TITLE="a > b">1 < 2</P>', ["1 < 2"]),
+        ('<div hidden><div>no</div>no</div>yes<span style="display: none">no</span>', ["yes"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></span>d<svg/><button>no</button>", ["a", "b", "c", "d"]),
         ("<div><select><option>no</div>yes<a href='", ["yes"]),
         ("&#" + "9" * 5_000 + ";<!-- never closed <p>no", ["�"]),
