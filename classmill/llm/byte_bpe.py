@@ -40,7 +40,8 @@ class ByteBpe:
     def from_rank_file(cls, path: str) -> "ByteBpe":
         """Read lines of a Base64 token and its rank."""
         with open(path, "rb") as file:
-            ranked = sorted((int(rank), base64.b64decode(token)) for token, rank in filter(None, map(bytes.split, file)))
+            lines = [line.split() for line in file if line.strip()]
+        ranked = sorted((int(rank), base64.b64decode(token)) for token, rank in lines)
         if [rank for rank, _ in ranked] != list(range(len(ranked))):
             raise DataError(f"the ranks in {path} do not run from 0 without gaps")
         return cls([token for _, token in ranked])
@@ -57,7 +58,7 @@ class ByteBpe:
         """A struct of a text's `ids` and those `decoded` again. Unlike the two steps, it takes one Python worker."""
         return self._apply(_Codec.round_trip, "ids array<int>, decoded binary", text.cast("string"))
 
-    def _apply(self, method: Callable[["_Codec", pa.Array], Iterator[pa.Array]], data_type: str, column: Column) -> Column:
+    def _apply(self, method: Callable[..., Iterator[pa.Array]], data_type: str, column: Column) -> Column:
         @F.arrow_udf(data_type)
         def byte_bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _Codec(self.model)
@@ -120,13 +121,15 @@ class _Codec:
 
     def _encode_chunks(self, chunks: list[str]) -> Ragged:
         """Split chunks by the byte-level pattern, and encode each distinct pre-token on its own."""
-        split = self._splitter.pre_tokenize_str
-        spelt = _lists((([spelling for spelling, _ in split(chunk)] for chunk in some) for some in _in_parts(chunks)), pa.string())
+        spelt = _lists((map(self._split, some) for some in _in_parts(chunks)), pa.string())
         pre_tokens = spelt.flatten().dictionary_encode()
         encoded = _lists((self._merge(some.to_pylist()) for some in _in_parts(pre_tokens.dictionary)), pa.int32())
         ids = Ragged.of_lists(encoded.take(pre_tokens.indices))
         return Ragged(ids.values, ids.offsets[spelt.offsets])
 
+    def _split(self, chunk: str) -> list[str]:
+        return [spelling for spelling, _ in self._splitter.pre_tokenize_str(chunk)]
+
     def _merge(self, pre_tokens: list[str]) -> Iterator[list[int]]:
         """A pre-token that is in the vocabulary is one token, even if no merges lead to it."""
         wholes, merged = self._processor.piece_to_id(pre_tokens), self._processor.encode(pre_tokens, num_threads=1)

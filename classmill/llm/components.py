@@ -56,14 +56,16 @@ def _large_star(links: DataFrame, path: str) -> DataFrame:
 
     The centre of a large star is a hot key. Adaptive execution can split it only in a join of two plain tables.
     """
-    onward = links.join(storage.store(_least_neighbours(links), path).withColumnRenamed("node", "other"), "other", "left")
+    least = storage.store(_least_neighbours(links), path)
+    onward = links.join(least.withColumnRenamed("node", "other"), "other", "left")
     return onward.select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of these."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return links.join(_least_neighbours(links), "node").select(moved.alias("node"), F.col("least").alias("other")).distinct()
+    with_least = links.join(_least_neighbours(links), "node")
+    return with_least.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

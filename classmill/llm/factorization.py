@@ -26,7 +26,7 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class FitSettings:
-    """Mini-batch AdaGrad on the mean log loss, plus `l1` times the weights' sizes and `l2` times the factors' squares."""
+    """Mini-batch AdaGrad on the mean log loss, with the penalty `l1` on the weights and `l2` on the factors."""
 
     rank: int
     steps: int
@@ -47,7 +47,9 @@ class FactorizationMachine(NamedTuple):
         return self._forward(rows)[0]
 
     @classmethod
-    def fit(cls, rows: SparseRows, targets: np.ndarray, pace: np.ndarray, settings: FitSettings) -> "FactorizationMachine":
+    def fit(
+        cls, rows: SparseRows, targets: np.ndarray, pace: np.ndarray, settings: FitSettings
+    ) -> "FactorizationMachine":
         """Fit to `targets` from 0 to 1. Equal input in equal order gives an equal model.
 
         `pace` has a number per feature that scales the steps of its weight.

@@ -72,12 +72,13 @@ class OnePermutationMinHash:
         bin_numbers = F.sequence(F.lit(-self.bins // 2).cast("long"), F.lit(self.bins // 2 - 1).cast("long"))
         stand_ins = F.transform(bin_numbers, lambda number: F.shiftleft(number, shift).bitwiseOR(ones))
 
-        def first_of_each_bin(ordered: Column) -> Column:
-            return F.filter(
-                ordered, lambda value, at: ~F.shiftright(value, shift).eqNullSafe(F.shiftright(F.get(ordered, at - 1), shift))
-            )
+        def in_other_bins(value: Column, before: Column) -> Column:
+            return ~F.shiftright(value, shift).eqNullSafe(F.shiftright(before, shift))
 
-        firsts = bind(F.sort_array(F.concat(hashes, stand_ins)), first_of_each_bin)
+        firsts = bind(
+            F.sort_array(F.concat(hashes, stand_ins)),
+            lambda ordered: F.filter(ordered, lambda value, at: in_other_bins(value, F.get(ordered, at - 1))),
+        )
         return F.transform(firsts, lambda value: F.when(value.bitwiseAND(ones) != ones, value))
 
     def _densify(self, minima: Column) -> Column:

@@ -64,8 +64,9 @@ def pack_pools(
     for pool in regroup(batches, "text", form.pool_bytes):
         ids, offsets = form.tokenizer.encode(pool["text"])
         docs = Ragged(np.insert(ids, offsets[1:], form.end_id), offsets + np.arange(len(offsets)))
-        n_cuts = -(-docs.lengths // form.capacity)
-        length, window = place(np.minimum(np.repeat(docs.lengths, n_cuts) - ranks_within(n_cuts) * form.capacity, form.capacity))
+        n_pieces = -(-docs.lengths // form.capacity)
+        ids_left = np.repeat(docs.lengths, n_pieces) - ranks_within(n_pieces) * form.capacity
+        length, window = place(np.minimum(ids_left, form.capacity))
 
         pieces = Ragged.of_lengths(docs.values, length)
         doc = np.searchsorted(docs.offsets, pieces.offsets[:-1], side="right") - 1

@@ -75,7 +75,8 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     shapes = first | next_to_last << 3 | last << 6 | np.frexp(words.n_bytes)[1] << 9
     triples = k_mers(hashes, 3)
     repeats = Ragged(mix(np.frexp(earlier_occurrences(triples))[1]), triples.offsets)
-    families = (hashes, Ragged(mix(shapes), hashes.offsets), repeats.filter(np.repeat(hashes.lengths > 0, repeats.lengths)))
+    has_words = np.repeat(hashes.lengths > 0, repeats.lengths)
+    families = (hashes, Ragged(mix(shapes), hashes.offsets), repeats.filter(has_words))
 
     keys = [
         terms.row_numbers() * N_FEATURES + number * _BUCKETS + (terms.values.view(np.int64) & _BUCKETS - 1)

@@ -18,6 +18,7 @@ from classmill.functions.sql import bind
 from classmill.llm.expressions import WORD_CHARACTER, or_empty, over_windows, total, window_hashes, words_of
 
 REPEAT_WINDOW = 8
+BULLETS = ("- ", "* ", "• ")
 
 
 class Rule(NamedTuple):
@@ -91,7 +92,7 @@ def measure(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_letters": word_chars - F.length(F.regexp_replace(marks, r"[\p{L}\p{M}]+", "")),
             "n_capitals": F.length(F.regexp_replace(marks, r"\P{Lu}+", "")),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(2)).isin("- ", "* ", "• "))),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(2)).isin(*BULLETS))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
         }
         return F.struct(*(figure.cast("long").alias(name) for name, figure in figures.items()))
@@ -184,10 +185,12 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
+        steps = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return total(steps)
 
-    windows = over_windows(
-        words, REPEAT_WINDOW, lambda window, start: F.struct(F.concat_ws(" ", window).alias("window"), start.alias("start"))
-    )
-    all_differ = bind(window_hashes(words, REPEAT_WINDOW), lambda hashes: F.size(F.array_distinct(hashes)) == F.size(hashes))
-    return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(windows), repeated_starts), covered))
+    def entry_of(window: Column, start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", window).alias("window"), start.alias("start"))
+
+    all_differ = bind(window_hashes(words, REPEAT_WINDOW), lambda seen: F.size(F.array_distinct(seen)) == F.size(seen))
+    ordered = F.sort_array(over_windows(words, REPEAT_WINDOW, entry_of))
+    return F.when(all_differ, 0).otherwise(bind(bind(ordered, repeated_starts), covered))

@@ -48,8 +48,8 @@ def is_held_out(doc_id: Column) -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model of the labelled documents that are not held out."""
-    labels = read_corpus_table(spark, data_dir, "labels")
-    return toxicity.fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels.where(~is_held_out(labels.doc_id)))
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity(docs, labels.where(~is_held_out(labels.doc_id)))
 
 
 def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

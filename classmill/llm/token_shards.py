@@ -81,11 +81,15 @@ def write_shards(
     folder = storage.qualified(docs.sparkSession, folder)
     id_type = np.uint16 if max(form.tokenizer.n_ids - 1, form.end_id, pad_id) < 2**16 else np.uint32
 
+    def place(lengths: np.ndarray) -> Pieces:
+        return Pieces(lengths, best_fit_windows(lengths, form.capacity))
+
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in pack_pools(batches, form, lambda lengths: Pieces(lengths, best_fit_windows(lengths, form.capacity))):
+        for pool in pack_pools(batches, form, place):
             shard, name = _to_shard(pool, form.capacity, id_type(pad_id)), f"shard-{uuid.uuid4().hex}"
             shard.save(f"{folder}/{name}")
-            yield pa.record_batch({"shard": [name], "n_sequences": [len(shard.input_ids)], "n_tokens": [len(pool.ids.values)]})
+            entry = {"shard": name, "n_sequences": len(shard.input_ids), "n_tokens": len(pool.ids.values)}
+            yield pa.RecordBatch.from_pylist([entry])
 
     return storage.store(pool_input(docs, key, text).mapInArrow(write, MANIFEST_SCHEMA), f"{folder}/manifest")
 

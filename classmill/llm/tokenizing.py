@@ -6,7 +6,6 @@ A batch repeats most of its words, so each distinct one is encoded once.
 import json
 import os
 from collections.abc import Callable
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +24,12 @@ CHARACTER_OF_BYTE = [chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE el
 _BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(CHARACTER_OF_BYTE)}
 
 # The last two UTF-8 bytes of each white space character beyond ASCII.
-_WIDE_SPACE_TAILS = [int.from_bytes(chr(code).encode()[-2:], "big") for code in range(0x80, 0x3001) if chr(code).isspace()]
+_WIDE_SPACE_TAILS = [
+    int.from_bytes(character.encode()[-2:], "big") for character in map(chr, range(0x80, 0x3001)) if character.isspace()
+]
 
 # No chunk holds this, since `encode_by_chunks` would have cut it in two.
-_CHUNK_SEPARATOR = "\x00 "
+_SEPARATOR = "\x00 "
 _SEPARATOR_ID = 2**31 - 1
 _LONG_CHUNK = 2_000
 
@@ -78,15 +79,15 @@ class ByteLevelTokenizer:
         with open(path, encoding="utf-8") as file:
             self._definition = file.read()
         definition = json.loads(self._definition)
-        splitter = definition["pre_tokenizer"] or {}
-        is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+        splitter = {"use_regex": True} | (definition["pre_tokenizer"] or {})
+        is_plain = splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         if definition["model"]["type"] != "BPE" or definition["normalizer"] or not is_plain:
             raise DataError(f"{path} is not a plain byte-level BPE tokenizer")
 
         vocabulary = definition["model"]["vocab"]
         merged = ["".join(merge).replace(" ", "") for merge in definition["model"]["merges"]]
         ids = [vocabulary[token] for token in merged]
-        library = Tokenizer.from_str(self._definition)
+        library = self._library()
         model = library.model
         has_plain_extras = any(not token["special"] for token in definition["added_tokens"])
         if has_plain_extras or ids != sorted(set(ids)) or any(len(model.tokenize(token)) != 1 for token in merged):
@@ -98,16 +99,7 @@ class ByteLevelTokenizer:
         """32-bit ids for each text."""
         return encode_by_chunks(texts, self._encode_chunks)
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("_by_rank", "_by_merge")}
-
-    @cached_property
-    def _by_rank(self) -> tiktoken.Encoding:
-        separator = {_CHUNK_SEPARATOR: _SEPARATOR_ID}
-        return tiktoken.Encoding("chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=separator)
-
-    @cached_property
-    def _by_merge(self) -> Tokenizer:
+    def _library(self) -> Tokenizer:
         library = Tokenizer.from_str(self._definition)
         library.encode_special_tokens = True
         library.no_truncation()
@@ -117,16 +109,20 @@ class ByteLevelTokenizer:
     def _encode_chunks(self, chunks: list[str]) -> Ragged:
         """tiktoken's time can grow with the square of a pre-token's length, so long chunks go to `tokenizers`."""
         long_ones = np.flatnonzero(np.fromiter(map(len, chunks), np.int64, len(chunks)) > _LONG_CHUNK)
-        long_ids = []
+        long_ids, library = [], self._library() if len(long_ones) else None
         for at in long_ones:
-            long_ids.append(self._by_merge.encode_batch_fast([chunks[at]], add_special_tokens=False)[0].ids)
+            long_ids.append(library.encode_batch_fast([chunks[at]], add_special_tokens=False)[0].ids)
             chunks[at] = ""
 
-        joined = _CHUNK_SEPARATOR.join([*chunks, ""])
-        stream = self._by_rank.encode_to_numpy(joined, allowed_special="all", disallowed_special=()).view(np.int32)
+        by_rank = tiktoken.Encoding(
+            "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={_SEPARATOR: _SEPARATOR_ID}
+        )
+        joined = _SEPARATOR.join([*chunks, ""])
+        stream = by_rank.encode_to_numpy(joined, allowed_special="all", disallowed_special=()).view(np.int32)
         is_end = stream == _SEPARATOR_ID
         short_ids = Ragged.of_lengths(stream[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
         source = np.arange(len(chunks))
         source[long_ones] = len(chunks) + np.arange(len(long_ones))
-        return Ragged.of_lists(pa.concat_arrays([short_ids.to_lists(), pa.array(long_ids, pa.list_(pa.int32()))]).take(source))
+        both = pa.concat_arrays([short_ids.to_lists(), pa.array(long_ids, pa.list_(pa.int32()))])
+        return Ragged.of_lists(both.take(source))

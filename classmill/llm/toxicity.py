@@ -36,7 +36,11 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, the likelihood that the whole text is toxic."""
-        return map_slices("double", lambda texts: self.machine.probabilities(_presence(hashed_terms(texts, self.terms), self.terms)))(text)
+
+        def scores(texts: pa.Array) -> np.ndarray:
+            return self.machine.probabilities(_presence(hashed_terms(texts, self.terms), self.terms))
+
+        return map_slices("double", scores)(text)
 
     def save(self, spark: SparkSession, path: str) -> None:
         storage.write_json(spark, path, {"terms": self.terms.tolist(), **self.machine.to_document()})
@@ -66,24 +70,14 @@ def fit_toxicity(
     Rows with a null key or label teach nothing. A text that is labelled both ways counts as toxic.
     Without examples every text scores 0.25.
     """
-    known = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("target")).where(F.col("target").isin(0, 1))
-    targets = docs.select(docs[key].alias("key"), draw(docs[text])).join(known, "key")
-    terms_of = map_slices("array<int>", lambda texts: hashed_terms(texts).to_lists())
+    known = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("target"))
+    targets = docs.select(docs[key].alias("key"), draw(docs[text])).join(known.where(known.target.isin(0, 1)), "key")
+    sample = sample_texts(docs, text, targets, max_examples)
+    all_terms = map_slices("array<int>", lambda texts: hashed_terms(texts).to_lists())(sample.text)
 
     with storage.scratch_folder(docs.sparkSession, "toxicity") as folder:
-        sample = sample_texts(docs, text, targets, max_examples)
-        examples = storage.store(sample.select("draw", "target", terms_of(sample.text).alias("terms")), f"{folder}/examples")
-        counts = examples.select("target", F.explode("terms").alias("term")).groupBy("term")
-        counts = counts.agg(F.count("*").alias("n"), F.sum("target").alias("n_toxic")).where(F.col("n") > 1)
-        counts = storage.store(counts, f"{folder}/counts")
-
-        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
-        share = (n_toxic + 0.5) / (n_examples + 1)
-        evidence = _evidence(n_examples, n_toxic)
-        telling = counts.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(n_telling)
-        common = counts.orderBy(F.desc("n"), "term").limit(n_common)
-        vocabulary = telling.union(common).distinct().toArrow().sort_by("term")
-        terms = vocabulary["term"].to_numpy()
+        examples = storage.store(sample.select("draw", "target", all_terms.alias("terms")), f"{folder}/examples")
+        terms, pace = _vocabulary(examples, n_telling, n_common, f"{folder}/counts")
 
         @F.arrow_udf("array<int>")
         def in_vocabulary(lists: pa.Array) -> pa.Array:
@@ -92,11 +86,8 @@ def fit_toxicity(
 
         table = examples.withColumn("terms", in_vocabulary("terms")).toArrow().sort_by("draw")
 
-    # A term that is about as common in both classes learns slowly, and so cannot memorise single examples.
-    n = vocabulary["n"].to_numpy()
-    lift = np.abs(vocabulary["n_toxic"].to_numpy() - n * share) / (n + 4) / max(share, 1 - share)
     rows = _presence(Ragged.of_lists(table["terms"]), terms)
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, table["target"].to_numpy(), np.maximum(lift**2, 0.005), settings))
+    return ToxicityModel(terms, FactorizationMachine.fit(rows, table["target"].to_numpy(), pace, settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:
@@ -131,6 +122,25 @@ def hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> Ragged:
     return Ragged.of_lengths(terms.astype(np.int32), np.bincount(rows, minlength=len(texts)))
 
 
+def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen terms, ascending, and the pace at which each one's weight learns.
+
+    A term that is about as common in both classes learns slowly, and so cannot memorise single examples.
+    """
+    by_term = examples.select("target", F.explode("terms").alias("term")).groupBy("term")
+    counts = storage.store(by_term.agg(F.count("*").alias("n"), F.sum("target").alias("n_toxic")).where("n > 1"), path)
+    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
+
+    evidence = _evidence(n_examples, n_toxic)
+    telling = counts.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(n_telling)
+    common = counts.orderBy(F.desc("n"), "term").limit(n_common)
+    chosen = telling.union(common).distinct().toArrow().sort_by("term")
+
+    n, share = chosen["n"].to_numpy(), (n_toxic + 0.5) / (n_examples + 1)
+    lift = np.abs(chosen["n_toxic"].to_numpy() - n * share) / (n + 4) / max(share, 1 - share)
+    return chosen["term"].to_numpy(), np.maximum(lift**2, 0.005)
+
+
 def _is_among(terms: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     """A sieve on the low bits spares most terms the binary search."""
     sieve = np.zeros(_SIEVE_SIZE, bool)

@@ -57,7 +57,8 @@ def read_warc(archives: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
     that is listed twice is read once, and other columns are not read.
     """
     files = archives.select("path", "length").where(F.col("path").isNotNull() & (F.col("length") > 0)).distinct()
-    ranges = files.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    ranges = files.select("path", F.explode(starts).alias("start"))
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +171,8 @@ def _parse(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         if not version:
             raise ValueError("no version line")
         head_end = content.index(_BLANK_LINE, position)
-        fields = {}
-        for line in re.sub(r"\r\n[ \t]+", " ", content[version.end() : head_end].decode(errors="replace")).split("\r\n"):
+        fields, head = {}, content[version.end() : head_end].decode(errors="replace")
+        for line in re.sub(r"\r\n[ \t]+", " ", head).split("\r\n"):
             name, value = line.split(":", 1)
             name, value = name.lower(), value.strip(" \t")
             fields[name] = f"{fields[name]}, {value}" if name in fields else value

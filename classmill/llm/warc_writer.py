@@ -88,7 +88,9 @@ def written_archives(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.select(path.alias("path"), "length", "n_records")
 
 
-def _record(date: str, page_id: int | None, url: str, payload: bytes, digest: bytes, record: bytes, original: bytes | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str, payload: bytes, digest: bytes, record: bytes, original: bytes | None
+) -> bytes:
     is_revisit = original not in (None, record)
     block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
     fields = {

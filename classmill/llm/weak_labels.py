@@ -74,7 +74,8 @@ class LabelModel(NamedTuple):
         for _ in range(max_steps):
             weights = np.stack([1 - good, good]) * counts
             hits = np.stack([weights[0] @ (patterns == BAD), weights[1] @ (patterns == GOOD)])
-            model = cls((weights[1].sum() + 1) / (counts.sum() + 2), (hits + 0.9) / (weights @ (patterns != ABSTAIN) + 1))
+            n_votes = weights @ (patterns != ABSTAIN)
+            model = cls((weights[1].sum() + 1) / (counts.sum() + 2), (hits + 0.9) / (n_votes + 1))
             good, previous = model.posterior(patterns), good
             if np.allclose(good, previous, rtol=0, atol=1e-9):
                 break
@@ -83,7 +84,8 @@ class LabelModel(NamedTuple):
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The chance that a text with these votes is good."""
         on_bad, on_good = self.hit_rates
-        evidence = (patterns == GOOD) @ np.log(on_good / (1 - on_bad)) + (patterns == BAD) @ np.log((1 - on_good) / on_bad)
+        approval, objection = np.log(on_good / (1 - on_bad)), np.log((1 - on_good) / on_bad)
+        evidence = (patterns == GOOD) @ approval + (patterns == BAD) @ objection
         return np.exp(-np.logaddexp(0, -evidence - np.log(self.good_share / (1 - self.good_share))))
 
     @property
@@ -133,14 +135,15 @@ def fit_quality(
         raise ValueError(f"there must be 1 to {MAX_LABELLERS} labellers")
     places = 3 ** np.arange(len(labellers))
     profiled = docs.select(draw(docs[text]), map_slices(PROFILE_SCHEMA, profile)(docs[text]).alias("figures"))
-    pattern = sum(labeller.vote(profiled.figures) * int(place) for labeller, place in zip(labellers, places, strict=True))
+    pattern = sum(labeller.vote(profiled.figures) * 3**number for number, labeller in enumerate(labellers))
 
     def votes_in(codes: pa.ChunkedArray) -> np.ndarray:
         return codes.to_numpy()[:, None] // places % 3
 
     def features_of(texts: pa.Array) -> pa.Array:
         features, values = hashed_features(texts)
-        return pa.StructArray.from_arrays([features.to_lists(), Ragged(values, features.offsets).to_lists()], ["at", "values"])
+        columns = [features.to_lists(), Ragged(values, features.offsets).to_lists()]
+        return pa.StructArray.from_arrays(columns, ["at", "values"])
 
     with storage.scratch_folder(docs.sparkSession, "votes") as folder:
         votes = storage.store(profiled.select("draw", pattern.alias("target")), folder)
@@ -151,8 +154,9 @@ def fit_quality(
 
     label_model = LabelModel.fit(votes_in(counts["target"]), counts["count"].to_numpy())
     rows = SparseRows(Ragged.of_lists(examples["row.at"]), Ragged.of_lists(examples["row.values"]).values)
-    scorer = FactorizationMachine.fit(rows, label_model.posterior(votes_in(examples["target"])), np.ones(N_FEATURES), settings)
-    return QualityModel(scorer, dict(zip((each.name for each in labellers), label_model.accuracies.tolist(), strict=True)))
+    posteriors = label_model.posterior(votes_in(examples["target"]))
+    accuracies = dict(zip((labeller.name for labeller in labellers), label_model.accuracies.tolist(), strict=True))
+    return QualityModel(FactorizationMachine.fit(rows, posteriors, np.ones(N_FEATURES), settings), accuracies)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", output: str = "score") -> DataFrame:

@@ -7,9 +7,13 @@ from tests.llm.corpus import ODD_ROWS, edited, prose
 from tests.sql_support import plan
 
 
+def shingles(text):
+    words = text.lower().split()
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+
+
 def jaccard(first, second):
-    a, b = ({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} for w in (first.lower().split(), second.lower().split()))
-    return len(a & b) / len(a | b)
+    return len(shingles(first) & shingles(second)) / len(shingles(first) | shingles(second))
 
 
 def estimates(spark, pairs, scheme=OnePermutationMinHash()):

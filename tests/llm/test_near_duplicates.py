@@ -87,7 +87,7 @@ def test_components_that_span_many_tasks(spark, tmp_path):
     path = source.sample(range(60), 60)
     links = [*zip(path, path[1:]), *((99, leaf) for leaf in range(70, 90)), (65, 65), (66, 67), (67, 66)]
     stars = connected_components(local_frame(spark, links, LINK_SCHEMA), str(tmp_path), links_per_task=25)
-    assert sorted(stars.collect()) == [(n, least) for n, least in enumerate(least_of_component(100, links)) if least < n]
+    assert sorted(stars.collect()) == [(n, low) for n, low in enumerate(least_of_component(100, links)) if low < n]
 
 
 @pytest.mark.parametrize("block_words, broadcast_keys", [(1 << 19, 1_000), (4_000, 0)], ids=["whole", "tiled"])

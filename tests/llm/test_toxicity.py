@@ -62,7 +62,8 @@ def test_terms_ignore_case_punctuation_and_repeats():
 def test_odd_rows_and_a_few_insults_at_the_end_of_a_long_text(spark, odd_docs, no_docs, tmp_path):
     rows = [(100 + i, prose(100 + i, 60) + " grobnik snarfle" * (i % 5 == 0)) for i in range(300)]
     labels = [(key, int("grobnik" in text)) for key, text in rows] + [(0, 0), (0, 0), (1, None), (None, 1), (8, 0)]
-    fit_toxicity(documents(spark, rows + ODD_ROWS, clashing=True), labels_of(spark, labels)).save(spark, f"{tmp_path}/m")
+    docs = documents(spark, rows + ODD_ROWS, clashing=True)
+    fit_toxicity(docs, labels_of(spark, labels)).save(spark, f"{tmp_path}/m")
     model = ToxicityModel.load(spark, f"{tmp_path}/m")
     assert drop_toxic(odd_docs, model).collect() == odd_docs.collect()
     assert score_toxicity(odd_docs, model).columns == odd_docs.columns

@@ -28,7 +28,7 @@ def pages_of(spark, rows):
 
 
 def member(block, level=6):
-    head = b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: folded\r\n over lines\r\nContent-Length: %d\r\n\r\n" % len(block)
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nNote: folded\r\n over lines\r\nContent-Length: %d\r\n\r\n" % len(block)
     return gzip.compress(head + block + b"\r\n\r\n", level)
 
 
@@ -69,7 +69,7 @@ def test_a_range_owns_the_records_that_start_in_it(tmp_path, split_bytes):
     blocks = [b"", b"\x1f\x8b\x08" * 40, gzip.compress(b"not a record"), b"last"]
     (tmp_path / "a").write_bytes(b"".join(member(block, level=0) for block in blocks))
     assert payloads(tmp_path / "a", split_bytes) == blocks
-    assert next(read_range(f"{tmp_path}/a", 0, 1))["fields"][1] == ("x-note", "folded over lines")
+    assert next(read_range(f"{tmp_path}/a", 0, 1))["fields"][1] == ("note", "folded over lines")
 
 
 @pytest.mark.parametrize("split_bytes", [1_111, 50_000])
