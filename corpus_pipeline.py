@@ -3,12 +3,18 @@
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `documents` and
 `labels` tables. Each stage's output is written as Parquet and read again by the next, so a lost
 executor costs at most part of one stage.
+
+A null text counts as empty, so the rules reject it. Null and repeated keys are allowed, repeated rows
+are copies, further columns pass through all but the last stage, and no documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill import storage
 from classmill.llm import near_duplicates, quality_rules, queries, toxicity
+from classmill.session import session_builder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
                 stage(spark, docs, sf_dir).write.parquet(staging)
         docs = spark.read.parquet(output)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the documents and labels tables")
+    parser.add_argument("output_dir", help="folder for the stages' outputs; name it again to resume")
+    options = parser.parse_args()
+    pieces = run(session_builder().getOrCreate(), options.data_dir, options.output_dir)
+    pieces.selectExpr("count_if(start = 0) AS documents", "count_if(offset = 0) AS sequences").show()
+
+
+if __name__ == "__main__":
+    main()
