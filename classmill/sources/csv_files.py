@@ -82,7 +82,11 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, line_breaks: bool = False, lenient: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    line_breaks: bool = False,
+    lenient: bool = True,
 ) -> DataFrame:
     """Read headed CSV from any tool, turning every missing-value token into null.
 

@@ -112,9 +112,9 @@ class DailyTable(LoadedTable):
 
         day = F.col("day").cast("string")
         places = {"_run": F.concat(day, F.lit(f"/{load}")), "_span": constant(spans, "map<string, int>")[day]}
-        written, order = new.unionByName(self._read_runs(merged)).withColumns(places), ["_span", "day", *map(column, key)]
+        written = new.unionByName(self._read_runs(merged)).withColumns(places).hint("rebalance", "_span")
         with staged(self.spark, self._load_folder(load)) as staging:
-            written.hint("rebalance", "_span").sortWithinPartitions(*order).write.parquet(staging, partitionBy="_span")
+            written.sortWithinPartitions("_span", "day", *map(column, key)).write.parquet(staging, partitionBy="_span")
             present = set(matching_names(self.spark, staging, "_span=*"))
             for day in (day for day, span in spans.items() if f"_span={span}" not in present):
                 index[day].pop()

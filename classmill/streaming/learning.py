@@ -12,7 +12,7 @@ from classmill.functions.sql import column
 from classmill.functions.values import all_finite
 from classmill.operators.scaling import Moments, feature_moments, scaler_of
 from classmill.sources.model_store import load_model, save_model
-from classmill.storage import last_number, numbered_path, read_json, staged, store, write_json
+from classmill.storage import last_number, numbered_path, read_json, staged, write_json
 from classmill.streaming.runtime import checkpoint_path, output_path
 from classmill.training import Candidate, Fit, fit_candidates
 from classmill.training.summary import WEIGHT, as_points, bulk_moments, condense

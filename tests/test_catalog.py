@@ -42,7 +42,8 @@ def test_models_keep_their_features_labels_and_uris_and_check_their_own_width(sp
     uris = [publish_model(spark, model, f"{tmp_path}/store", name) for name, model in MODELS.items()]
     *first, (last_name, last_uri) = zip(MODELS, uris)
     listed = [(number, name, NOW, uri) for number, (name, uri) in enumerate(first)]
-    catalog.add_published(local_frame(spark, listed, "model_id long, prefix string, published_at timestamp, uri string"))
+    schema = "model_id long, prefix string, published_at timestamp, uri string"
+    catalog.add_published(local_frame(spark, listed, schema))
     services = [(name, number) for number, name, _, _ in listed] + [("withdrawn", 3)]
     catalog.point(local_frame(spark, services, SCHEMAS["model_services"]))
     catalog.deploy(last_name, last_uri, last_name)
