@@ -8,10 +8,11 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.errors import DataError
 from classmill.frames import run_together
 from classmill.functions.moments import deviation_sql, mean_sql
 from classmill.functions.sql import array_sql, quoted
-from classmill.functions.values import any_missing
+from classmill.functions.values import any_infinite, any_missing
 from classmill.model import Scaler
 from classmill.operators.features import feature_columns, separate_features_label
 from classmill.operators.profiling import Profile, profile_aggregates
@@ -63,22 +64,24 @@ class Summary(NamedTuple):
 
     @staticmethod
     def aggregates(df: DataFrame, key: Sequence[str], label: str, complete: str) -> list[Column]:
-        """The figures that `from_figures` takes. `complete` is a column that says what `is_complete` does."""
+        """The figures that `from_figures` takes. `complete` is a column that says what `is_complete` does.
+
+        Means and deviations come as text, in which JSON can hold them even if they are not finite.
+        """
         features = feature_columns(df, key, label)
         values = [f"IF({complete}, double({quoted(name)}), NULL)" for name in features]
         return [
             *profile_aggregates(df, [*features, label]),
             F.count_if(complete).alias("n_complete"),
-            F.expr(array_sql(f"coalesce({mean_sql(value)}, 0D)" for value in values)).alias("means"),
-            F.expr(array_sql(f"coalesce({deviation_sql(value)}, 0D)" for value in values)).alias("deviations"),
+            F.expr(array_sql(f"string(nvl({mean_sql(value)}, 0D))" for value in values)).alias("means"),
+            F.expr(array_sql(f"string(nvl({deviation_sql(value)}, 0D))" for value in values)).alias("deviations"),
         ]
 
     @classmethod
     def from_figures(cls, figures: Mapping[str, Any], features: Sequence[str], label: str) -> "Summary":
-        """An infinite feature in a complete row raises `DataError`."""
         moments = [
-            Moments(figures["n_complete"], mean, deviation).require_finite(name)
-            for name, mean, deviation in zip(features, figures["means"], figures["deviations"])
+            Moments(figures["n_complete"], float(mean), float(deviation))
+            for mean, deviation in zip(figures["means"], figures["deviations"])
         ]
         return cls(Profile(figures["n_rows"], dict(zip((*features, label), figures["n_missing"]))), moments)
 
@@ -112,7 +115,7 @@ def scale_and_split(
     Every column but the key, which must be unique, and the label is a feature. With
     `scale_on="train"` the test rows have no influence on the scaler. An infinite feature or an empty
     train side raises `DataError`. Rows whose `moments` are known, and that come `with_stored_draw`,
-    are scanned only once.
+    are spared two scans.
     """
     if scale_on not in ("all", "train"):
         raise ValueError(f"scale_on must be 'all' or 'train', not {scale_on!r}")
@@ -121,6 +124,20 @@ def scale_and_split(
         splitting = partial(find_stored_split, rows, key, moments[0].n, test_size, seed)
     else:
         splitting = partial(find_split, rows, key, test_size, seed)
-    overall, split = run_together(rows.sparkSession, lambda: moments or feature_moments(rows, features), splitting)
-    scaler = scaler_of(features, overall) if scale_on == "all" else fit_scaler(rows.where(~split.is_test), features)
+
+    def overall_scaler() -> Scaler:
+        if not moments:
+            return fit_scaler(rows, features)
+        return scaler_of(features, [known.require_finite(name) for known, name in zip(moments, features)])
+
+    if scale_on == "all":
+        scaler, split = run_together(rows.sparkSession, overall_scaler, splitting)
+    else:
+        _, split = run_together(rows.sparkSession, partial(_require_finite, rows, features), splitting)
+        scaler = fit_scaler(rows.where(~split.is_test), features)
     return Prepared(rows, tuple(key), label, scaler, split.require_train_rows())
+
+
+def _require_finite(rows: DataFrame, features: Sequence[str]) -> None:
+    if n_infinite := rows.where(any_infinite(features)).count():
+        raise DataError(f"{n_infinite} rows have infinite features")

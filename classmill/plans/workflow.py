@@ -6,7 +6,8 @@ the same `run_dir` reuses exactly the steps whose marker exists. So a stopped ru
 input or parameter redoes only what depends on it, and a half-written folder is never read.
 
 The loaded table is scanned five times: to find the split, to write features, to write labels, to fit
-and to evaluate. Its profile and its scaler are taken while it is written.
+and to evaluate. Its profile and, unless that is fitted to the train side, its scaler are taken while
+it is written.
 """
 
 import hashlib
@@ -167,8 +168,6 @@ class WorkflowRun:
         marked = table.withColumn(COMPLETE, is_complete(table, self.key, label))
         marked, seen = with_stored_draw(marked, self.key, self.settings.seed), Observation()
         marked.observe(seen, *Summary.aggregates(table, self.key, label, COMPLETE)).write.parquet(f"{folder}/table")
-        # Fail here on infinite features, whose figures the marker could not hold.
-        Summary.from_figures(seen.get, feature_columns(table, self.key, label), label)
         return {"schema": marked.schema.jsonValue(), "draw": stored_draw(self.settings.seed), "figures": seen.get}
 
     def _preprocess(self, folder: str) -> dict:
