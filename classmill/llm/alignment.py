@@ -35,11 +35,12 @@ def are_similar(texts: Ragged, left: np.ndarray, right: np.ndarray, threshold: f
 
     width = _FIRST_WIDTH
     while undecided.any():
+        is_first, width = width == _FIRST_WIDTH, min(width, allowed[undecided].max() + 1)
         fitting = np.flatnonzero(undecided & (gap < width))
         for pairs in np.array_split(fitting, 1 + len(fitting) * width // _CELLS_PER_ROW):
             similar[pairs] = banded_distances(texts, shorter[pairs], longer[pairs], width) <= allowed[pairs]
         undecided[fitting] = ~similar[fitting] & (allowed[fitting] >= width)
-        if width == _FIRST_WIDTH:
+        if is_first:
             for pair in np.flatnonzero(undecided):
                 unmatched = lengths[longer[pair]] - _common_words(texts.row(shorter[pair]), texts.row(longer[pair]))
                 undecided[pair] = unmatched <= allowed[pair]
@@ -98,7 +99,8 @@ def plausible_pairs(texts: Ragged, threshold: float) -> Iterator[tuple[np.ndarra
         n_buckets, words = 4 << int(lengths[end - 1]).bit_length(), slice(texts.offsets[start], texts.offsets[end])
         cells = (rows[words] - start) * n_buckets + (hashes[words] & n_buckets - 1)
         counts = np.bincount(cells, minlength=(end - start) * n_buckets).astype(np.float32).reshape(-1, n_buckets)
-        left, right = np.nonzero(np.minimum(counts[: middle - start], 1) @ counts.T >= needed[start:end].astype(np.float32))
+        shared_at_most = np.minimum(counts[: middle - start], 1) @ counts.T
+        left, right = np.nonzero(shared_at_most >= needed[start:end].astype(np.float32))
         yield start + left[left < right], start + right[left < right]
 
 

@@ -6,9 +6,7 @@ yet the pairs are never written out:
 1. Exact copies become one node.
 2. Each node is aligned with one likely partner. That connects nearly all of a group of near copies,
    however large, with one alignment per member.
-3. Buckets that still span several components are cut into tiles of bounded size. A tile rules out
-   most pairs by an exact bound, aligns the rest, and returns only links that join components. Pairs
-   within a bucket's one large component get no tile.
+3. The buckets that still span several components are examined in `candidate_tiles`.
 """
 
 from dataclasses import dataclass
@@ -19,17 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill import storage
-from classmill.llm.alignment import are_similar, plausible_pairs
+from classmill.llm.alignment import are_similar
 from classmill.llm.arrays import Ragged, map_slices
-from classmill.llm.components import LINK_SCHEMA, connected_components, merge_roots
+from classmill.llm.candidate_tiles import TILE, deal_tiles, link_tile
+from classmill.llm.components import LINK_SCHEMA, connected_components
 from classmill.llm.expressions import or_empty
 from classmill.llm.joins import key_table
 from classmill.llm.order_minhash import OrderMinHash, word_codes
 
-# Added to the words of every text, so that a bound on a tile's words also bounds its rows.
-_ROW_WORDS = 256
-_ALIGNMENTS_PER_WAVE = 2_000
-
 
 @dataclass(frozen=True)
 class NearCopySearch:
@@ -68,7 +63,8 @@ def drop_duplicates(
     Of rows that are equal in key and text, but not otherwise, any one stays.
     """
     copied = _classify(docs, search, key, text).where(F.col("class_size") > 1)
-    verdicts = copied.groupBy(_identity(copied.doc_id, copied.digest)).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    equal_rows = copied.groupBy(_identity(copied.doc_id, copied.digest))
+    verdicts = equal_rows.agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     touched = key_table(verdicts.where(~F.col("kept") | (F.col("n") > 1)))
     rows = docs.select(F.struct("*").alias("row"), _identity(docs[key], _digest(docs[text])))
     kept = rows.join(touched, "identity", "left_anti")
@@ -98,22 +94,30 @@ def _classify(docs: DataFrame, search: NearCopySearch, key: str, text: str) -> D
         buckets = _shared_buckets(nodes, folder)
         wanted = key_table(firsts.join(buckets.select("node").distinct(), "node"), f"{folder}/wanted")
         codes_of = map_slices("binary", lambda some: word_codes(some).to_binary())
-        words = texts.join(wanted, "digest").dropDuplicates(["node"]).select("node", codes_of(F.col("text")).alias("words"))
-        words = storage.store(words, f"{folder}/words")
+        distinct = texts.join(wanted, "digest").dropDuplicates(["node"])
+        words = storage.store(distinct.select("node", codes_of(distinct.text).alias("words")), f"{folder}/words")
+        return _name_classes(_with_label(members, _components(buckets, words, search, folder)), f"{folder}/classes")
+
+
+def _components(buckets: DataFrame, words: DataFrame, search: NearCopySearch, folder: str) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        return link_tile(tile, search.sketcher, search.threshold)
+
+    likely = connected_components(_likely_links(buckets, words, search.threshold), f"{folder}/likely")
+    tiles = deal_tiles(_with_label(buckets, likely), search.block_words, folder)
+    remaining = tiles.join(words, "node").groupBy(*TILE).applyInArrow(link, LINK_SCHEMA)
+    return connected_components(likely.union(remaining), f"{folder}/all")
 
-        likely = connected_components(_likely_links(buckets, words, search.threshold), f"{folder}/likely")
-        tiles = _tiles(_with_label(buckets, likely), search.block_words, folder).join(words, "node")
-        remaining = _link_tiles(tiles.join(nodes.select("node", "sketches"), "node"), search.threshold)
-        labelled = _with_label(members, connected_components(likely.union(remaining), f"{folder}/all"))
 
-        least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "row")).alias("least")
-        classes = storage.store(labelled.groupBy("label").agg(least, F.count("*").alias("class_size")), f"{folder}/classes")
-        verdict = (F.col("least.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("least.row")).alias("kept"))
-        return storage.store(labelled.join(classes, "label").select("doc_id", *verdict, "digest"))
+def _name_classes(labelled: DataFrame, path: str) -> DataFrame:
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "row")).alias("least")
+    classes = storage.store(labelled.groupBy("label").agg(least, F.count("*").alias("class_size")), path)
+    columns = ("doc_id", "least.doc_id AS class_id", "class_size", "row = least.row AS kept", "digest")
+    return storage.store(labelled.join(classes, "label").selectExpr(*columns))
 
 
 def _sketch(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
-    """A unique `row` number, `doc_id`, `digest`, `n_words` and `sketches`. The numbers hold once the rows are stored."""
+    """`doc_id`, `digest`, `n_words`, `sketches` and a unique `row` number, which holds once the rows are stored."""
 
     def summarize(some: pa.Array) -> pa.Array:
         words = word_codes(some)
@@ -121,14 +125,19 @@ def _sketch(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
         return pa.StructArray.from_arrays([words.lengths, sketches.to_lists()], ["n_words", "sketches"])
 
     summary = map_slices("n_words long, sketches array<long>", summarize)(texts.text).alias("summary")
-    return texts.select("doc_id", "digest", summary).select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest", "summary.*")
+    summarized = texts.select("doc_id", "digest", summary).select("doc_id", "digest", "summary.*")
+    return summarized.withColumn("row", F.monotonically_increasing_id())
 
 
 def _shared_buckets(nodes: DataFrame, folder: str) -> DataFrame:
-    """`bucket`, `node`, `n_words` and the bucket's least node `pivot`, for the buckets of two or more."""
+    """`bucket`, `node`, `n_words` and `pivot`, for the buckets of two or more.
+
+    The pivot is the bucket's shortest text, which has the least besides what all of them share.
+    """
     entries = nodes.select(F.explode("sketches").alias("bucket"), "node", "n_words")
-    spans = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    pivots = storage.store(spans.where(F.col("pivot") < F.col("last")).drop("last"), f"{folder}/pivots")
+    shortest = F.min_by("node", F.shiftleft("n_words", 32) + F.hash("node"))
+    sized = entries.groupBy("bucket").agg(shortest.alias("pivot"), F.count("*").alias("size"))
+    pivots = storage.store(sized.where(F.col("size") > 1).drop("size"), f"{folder}/pivots")
     return storage.store(entries.join(pivots, "bucket"), f"{folder}/buckets")
 
 
@@ -148,51 +157,3 @@ def _likely_links(buckets: DataFrame, words: DataFrame, threshold: float) -> Dat
 
 def _with_label(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("label", F.coalesce("other", "node")).drop("other")
-
-
-def _tiles(members: DataFrame, block_words: int, folder: str) -> DataFrame:
-    """Deal each unsettled bucket into blocks, and send a block to the tiles `(low, high)` that pair it with another.
-
-    A component that fills a block by itself gets the last blocks, which are not paired with each other.
-    """
-    shares = members.groupBy("bucket", "label").agg(F.sum(F.col("n_words") + _ROW_WORDS).alias("weight"))
-    set_apart = F.when(F.max("weight") >= block_words, F.max("weight")).otherwise(0)
-    plans = shares.groupBy("bucket").agg(
-        F.count("*").alias("n_labels"),
-        F.max_by("label", "weight").alias("largest"),
-        F.ceil((F.sum("weight") - set_apart) / block_words).alias("n_mixed"),
-        F.ceil(set_apart / block_words).alias("n_pure"),
-    )
-    planned = members.join(storage.store(plans.where(F.col("n_labels") > 1), f"{folder}/plans"), "bucket")
-
-    n_mixed, n_pure, lot = F.col("n_mixed"), F.col("n_pure"), F.xxhash64("node")
-    is_pure = (n_pure > 0) & (F.col("label") == F.col("largest"))
-    block = F.when(is_pure, n_mixed + F.pmod(lot, n_pure)).otherwise(F.pmod(lot, n_mixed)).alias("block")
-    partner = F.explode(F.sequence(F.lit(0), F.when(is_pure, n_mixed).otherwise(n_mixed + n_pure) - 1)).alias("partner")
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return planned.select("bucket", "node", "label", block, partner).withColumns(tile).drop("partner")
-
-
-def _link_tiles(members: DataFrame, threshold: float) -> DataFrame:
-    def link(tile: pa.Table) -> pa.Table:
-        words = Ragged.of_bytes(tile["words"], "u4")
-        order = np.argsort(words.lengths, kind="stable")
-        words, blocks = words.take(order), tile["block"].to_numpy()[order]
-        labels, label_of = np.unique(tile["label"].to_numpy()[order], return_inverse=True)
-        sketches = Ragged.of_lists(tile["sketches"]).values.reshape(len(tile), -1)
-        earlier = sketches[order, : np.argmax(sketches[0] == tile["bucket"][0].as_py())]
-        one_block, roots = tile["low"][0] == tile["high"][0], np.arange(len(labels))
-
-        for left, right in plausible_pairs(words, threshold):
-            waiting = np.flatnonzero(one_block | (blocks[left] != blocks[right]))
-            while len(waiting := waiting[roots[label_of[left[waiting]]] != roots[label_of[right[waiting]]]]):
-                every = slice(None, None, 1 + len(waiting) // _ALIGNMENTS_PER_WAVE)
-                wave, waiting = waiting[every], np.delete(waiting, every)
-                # A pair that shares an earlier sketch is that bucket's business.
-                wave = wave[(earlier[left[wave]] != earlier[right[wave]]).all(axis=1)]
-                wave = wave[are_similar(words, left[wave], right[wave], threshold)]
-                roots = merge_roots(roots, label_of[left[wave]], label_of[right[wave]])
-        moved = roots < np.arange(len(labels))
-        return pa.table({"node": labels[moved], "other": labels[roots[moved]]})
-
-    return members.groupBy("bucket", "low", "high").applyInArrow(link, LINK_SCHEMA)
