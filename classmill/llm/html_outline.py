@@ -58,6 +58,7 @@ class Outline(NamedTuple):
     """Elements and blocks in page order. Element 0 is the page itself.
 
     Paragraphs, headings and list items without names are no elements: they are their container's content.
+    A heading that is most of the page's title has the tag `h1`, whatever its level.
     """
 
     elements: list[Element]
@@ -66,7 +67,7 @@ class Outline(NamedTuple):
 
 def parse_outline(page: str) -> Outline:
     """Linear in the page's length, and without recursion however deep it nests."""
-    builder, position = _Builder(), 0
+    builder, position, title = _Builder(), 0, ""
     while found := _MARKUP.search(page, position):
         if found.start() > position:
             builder.add_text(page[position : found.start()])
@@ -78,13 +79,21 @@ def parse_outline(page: str) -> Outline:
             builder.end_text()
         elif is_end:
             builder.close(tag)
-        elif tag in _RAW_TEXT_ENDS:
-            position = position if attributes.endswith("/") else _RAW_TEXT_ENDS[tag].search(page, position).end()
+        elif tag in _RAW_TEXT_ENDS and not attributes.endswith("/"):
+            end = _RAW_TEXT_ENDS[tag].search(page, position)
+            if tag == "title" and not title:
+                title = " ".join(_decoded(page[position : end.start()]).split())
+            position = end.end()
         else:
             builder.open(tag, attributes)
     builder.add_text(page[position:])
     builder.end_text()
-    return builder.outline
+
+    def is_headline(block: Block) -> bool:
+        return block.tag in HEADINGS and 2 * len(block.text) > len(title) and block.text in title
+
+    elements, blocks = builder.outline
+    return Outline(elements, [block._replace(tag="h1") if is_headline(block) else block for block in blocks])
 
 
 class _Builder:
@@ -98,7 +107,7 @@ class _Builder:
 
     def add_text(self, run: str) -> None:
         if not self._hidden_tag:
-            run = html.unescape(_OVERLONG_NUMBER.sub("�", run)) if "&" in run else run
+            run = _decoded(run)
             self._runs.append(run)
             self._link_chars += len(run.strip()) if self._in_link else 0
 
@@ -152,6 +161,10 @@ class _Builder:
         return tag
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _parse_attributes(attributes: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
 

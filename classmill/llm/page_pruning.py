@@ -159,15 +159,9 @@ def _furniture(branches: list[_Branch]) -> tuple[set[int], set[int]]:
 
 def _main_path(branches: list[_Branch]) -> list[int]:
     """Go down from the root while one child clearly outweighs all that is beside it. Of equals, the first leads."""
-
-    def claim(at: int) -> float:
-        branch = branches[at]
-        if branch.has_article:
-            return branch.worth * (1_000 if branch.has_headline else 8)
-        return branch.worth * (4 if branch.has_headline else 1)
-
     path = [0]
     while (here := branches[path[-1]]).children and here.element.tag != "article":
+        claim = _claims({at: branches[at] for at in here.children}).get
         best = max(reversed(here.children), key=claim)
         leader, others = branches[best], [at for at in here.children if at != best]
         # A headline before the leader stays in any case.
@@ -183,6 +177,16 @@ def _main_path(branches: list[_Branch]) -> list[int]:
     return path
 
 
+def _claims(siblings: dict[int, _Branch]) -> dict[int, float]:
+    """Each branch's worth, raised for a headline and for an `article` or `main` tag.
+
+    Comments and teasers have that tag too, so it counts for nothing beside a headline with text of its own.
+    """
+    tag_factor = 1 if any(branch.has_headline and branch.n_blocks > 2 for branch in siblings.values()) else 8
+    factors = {(False, False): 1, (False, True): tag_factor, (True, False): 4, (True, True): 1_000}
+    return {at: branch.worth * factors[branch.has_headline, branch.has_article] for at, branch in siblings.items()}
+
+
 def _noise(branches: list[_Branch], path: list[int], threshold: float) -> list[int]:
     """The branches in which no node reaches `threshold` times the importance of the main branch's text.
 

@@ -46,7 +46,7 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c ",
     "one",
     "a\x00 b\x00",
-    "naïve café   　 日本語のテキスト。 😀😀 \x85 end \x1c x",
+    "naïve\u00a0café \u2003 \u3000 日本語のテキスト。 😀😀 \x85 end \x1c x",
     "It's  two\n\n\n  spaces , we'll <|endoftext|> 12345 67\r\n",
     "same " * 500,
     prose(1, 30_000),

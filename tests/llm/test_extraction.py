@@ -27,6 +27,8 @@ TEMPLATES = {
         <div class="c"><h3>{n} readers</h3><div><i>{more}</i><p>{other}</p></div></div></div><p>{notice}</p>""",
     "chatty": """<div><div><div><div><div><div><div><div><h1>{title}</h1>{first}{rest}</div></div></div></div></div>
         <div><div>{other}</div><div>{more} {other}</div><div>{other} {more}</div></div></div></div></div>""",
+    "titled": """<title>{title} | Site</title><div><h1>Site</h1>{menu}</div><div><h2>{title}</h2>{first}{rest}</div>
+        <div><article>{other}</article><article>{more} {other}</article></div>""",
     "nameless": """<div><ul>{menu}</ul></div><div><p>{notice}</p></div><div><div><h1>{title}</h1>{first}
         <div>{notice}</div>{rest}</div><div><p>{more}</p><a href="/x">{more}</a></div></div><div>{n} {notice}</div>""",
     "opaque": """<div class="x1">{notice}</div><div class="x2"><h1>{title}</h1></div><div class="k">{first}{rest}</div>
@@ -89,7 +91,7 @@ def test_only_the_pages_of_the_same_host_show_what_is_template(spark):
         ('<div hidden><div>no</div>no</div>yes<span style="display: none">no</span>', ["yes"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></span>d<svg/><button>no</button>", ["a", "b", "c", "d"]),
         ("<div><select><option>no</div>yes<a href='", ["yes"]),
-        ("&#" + "9" * 5_000 + ";<!-- never closed <p>no", ["�"]),
+        ("&#" + "9" * 5_000 + ";<!-- never closed <p>no", ["\ufffd"]),
     ],
 )
 def test_malformed_markup(page, blocks):

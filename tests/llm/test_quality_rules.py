@@ -42,7 +42,7 @@ def brute_force(text):
 
 def test_counts_match_brute_force(spark):
     source = random.Random(0)
-    pieces = ["a ", "a ", "a ", "a ", "b ", "😀#\n", "\n", "\r\n", " "]
+    pieces = ["a ", "a ", "a ", "a ", "b ", "😀#\n", "\n", "\r\n", "\u00a0"]
     texts = ODD_TEXTS + ["".join(source.choices(pieces, k=source.randrange(80))) for _ in range(300)]
     ledger = build_ledger(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
     assert ledger.select(BASE_COUNTS).collect() == [brute_force(text) for text in texts]
