@@ -16,7 +16,7 @@ from classmill.functions.values import any_infinite, any_missing
 from classmill.model import Scaler
 from classmill.operators.features import feature_columns, separate_features_label
 from classmill.operators.profiling import Profile, profile_aggregates
-from classmill.operators.scaling import Moments, feature_moments, fit_scaler, scaler_of, standardize
+from classmill.operators.scaling import Moments, fit_scaler, scaler_of, standardize
 from classmill.operators.shuffling import SEED, stored_draw
 from classmill.operators.splitting import TEST_SIZE, Split, find_split, find_stored_split, require_unique_key
 
