@@ -14,7 +14,8 @@ PROFILE_SCHEMA = (
     "short_share double, end_share double, repeat_share double, top_share double, variety double"
 )
 
-_BUCKETS = 1 << 12
+# Few enough that a sample of even the longest texts stays small; frequent words decide in any case.
+_BUCKETS = 1 << 10
 N_FEATURES = 3 * _BUCKETS
 
 _SMALL, _CAPITAL, _DIGIT, _STOP, _PAUSE, _SIGN, _SPACE = range(7)
