@@ -9,7 +9,7 @@ Scoring adds any of these columns; a row with a null, NaN or infinite feature ge
 - `margins`: how far each class's score lies below the highest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -57,19 +57,24 @@ def predict_by_row(
     return _apply(df, _projections(features, terms, outputs, fits), outputs)
 
 
-def predictions_sql(instances: str, model: str) -> str:
+def predictions_sql(instances: str, model: str, widths: Collection[int]) -> str:
     """The prediction for each of an array of finite feature vectors, by a model struct of their width.
 
-    Being loops over the arrays, it takes models of any widths and numbers of classes side by side.
+    Rows may have models of any of the `widths`, and of any number of classes.
     """
-    is_huge = f"greatest(array_max(x), -array_min(x)) > {double_sql(HUGE)}"
 
-    def scores(damped: str) -> str:
-        term = f"weight * ((x[j] - {model}.means[j]){damped})"
-        score = f"aggregate(transform(weights, (weight, j) -> {term}), intercept{damped}, (sum, term) -> sum + term)"
-        return f"zip_with({model}.unit_weights, {model}.intercepts, (weights, intercept) -> {score})"
+    def scores(width: int) -> str:
+        def centred(damping: float) -> str:
+            factor = "" if damping == 1 else f" * {double_sql(damping)}"
+            return array_sql([*(f"(x[{j}] - {model}.means[{j}]){factor}" for j in range(width)), double_sql(damping)])
 
-    all_scores = f"transform({instances}, x -> IF({is_huge}, {scores(f' * {double_sql(DAMPING)}')}, {scores('')}))"
+        is_huge = f"greatest(0D, {', '.join(f'abs(x[{j}])' for j in range(width))}) > {double_sql(HUGE)}"
+        vectors = f"transform({instances}, x -> IF({is_huge}, {centred(DAMPING)}, {centred(1)}))"
+        score = f"intercept * z[{width}] + {sum_sql([f'w[{j}] * z[{j}]' for j in range(width)])}"
+        per_class = f"zip_with({model}.unit_weights, {model}.intercepts, (w, intercept) -> {score})"
+        return f"WHEN {width} THEN transform({vectors}, z -> {per_class})"
+
+    all_scores = f"CASE size({model}.means) {' '.join(map(scores, sorted(widths) or [1]))} END"
     return f"transform({all_scores}, s -> {model}.classes[int(array_position(s, array_max(s))) - 1])"
 
 

@@ -26,12 +26,13 @@ from classmill.operators.prediction import predictions_sql
 class Routes(NamedTuple):
     """A lookup table from `service_name` to models, ready to be joined to requests.
 
-    Models are structs as `predict_by_row` takes them, with at most `max_classes` classes. Classes are
-    their JSON texts, so that models with labels of different types can share the table.
+    Models are structs as `predict_by_row` takes them, with at most `max_classes` classes and one of
+    the `widths`. Classes are their JSON texts, so that labels of different types can share the table.
     """
 
     table: DataFrame
     max_classes: int
+    widths: frozenset[int]
 
     @classmethod
     def of(cls, spark: SparkSession, models: Mapping[str, Classifier]) -> "Routes":
@@ -43,25 +44,13 @@ class Routes(NamedTuple):
             for position, (name, model) in enumerate(models.items())
         ]
         max_classes = max(len(model.classes) for model in models.values())
-        return cls(broadcast_if_small(local_frame(spark, rows, schema)), max_classes)
+        widths = frozenset(len(model.features) for model in models.values())
+        return cls(broadcast_if_small(local_frame(spark, rows, schema)), max_classes, widths)
 
 
-def validate_requests(requests: DataFrame, n_features: int | str) -> DataFrame:
-    """Add `error`, and `instances`, which is null unless `body` is valid. `n_features` may be SQL on the row."""
-    # JSON has no NaN, so looking for one gives null exactly if a value is null.
-    error = f"""CASE
-        WHEN _values IS NULL OR greatest(array_max(_values), -array_min(_values)) = double('inf') THEN 'unreadable'
-        WHEN exists(instances, instance -> size(instance) != {n_features}) THEN 'wrong_width'
-        WHEN array_contains(_values, double('nan')) IS NULL THEN 'missing_value'
-    END"""
-    return (
-        requests.withColumn("_envelope", F.expr(envelope_sql("body")))
-        .withColumn("instances", F.expr(instances_sql("_envelope", "body")))
-        .withColumn("_values", F.flatten("instances"))
-        .withColumn("error", F.expr(error))
-        .withColumn("instances", F.expr("IF(error IS NULL, instances, NULL)"))
-        .drop("_envelope", "_values")
-    )
+def validate_requests(requests: DataFrame, n_features: int) -> DataFrame:
+    """Add `error`, and `instances`, which is null unless `body` is valid."""
+    return _judged(_parsed(requests), n_features)
 
 
 def explode_instances(validated: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -77,16 +66,43 @@ def answer_each(requests: DataFrame, routes: Routes) -> DataFrame:
     Instances list the features of the service's own model, in its order. A request is answered in the
     task that reads it, unless there are too many routes to broadcast.
     """
-    validated = validate_requests(requests.join(routes.table, "service_name", "left"), "size(model.means)")
-    predictions = f"array_join({predictions_sql('instances', 'model')}, ',')"
-    return validated.selectExpr(
+    # Bodies are judged before the join, by the width of their first instance, so that they go no further.
+    parsed = _parsed(requests).drop("body").withColumn("_width", F.expr("array_size(get(instances, 0))"))
+    routed = _judged(parsed, "_width").join(routes.table, "service_name", "left")
+    error = """CASE
+        WHEN model_id IS NULL THEN 'no_model'
+        WHEN _width != size(model.means) AND error IS DISTINCT FROM 'unreadable' THEN 'wrong_width'
+        ELSE error
+    END"""
+    predictions = f"array_join({predictions_sql('instances', 'model', routes.widths)}, ',')"
+    return routed.selectExpr(
         *(quoted(name) for name in requests.columns if name != "body"),
         "model_id",
-        f"""IF(model_id IS NULL, NULL, '{{"predictions":[' || {predictions} || ']}}') AS response""",
-        "IF(model_id IS NULL, 'no_model', error) AS error",
+        f"""IF({error} IS NULL, '{{"predictions":[' || {predictions} || ']}}', NULL) AS response""",
+        f"{error} AS error",
     )
 
 
 def answer_requests(requests: DataFrame, routes: Routes) -> DataFrame:
     """`answer_each`, once for all copies of a request. Only the short responses are shuffled, copies combined first."""
     return answer_each(requests, routes).distinct()
+
+
+def _parsed(requests: DataFrame) -> DataFrame:
+    enveloped = requests.withColumn("_envelope", F.expr(envelope_sql("body")))
+    return enveloped.withColumn("instances", F.expr(instances_sql("_envelope", "body"))).drop("_envelope")
+
+
+def _judged(parsed: DataFrame, width: int | str) -> DataFrame:
+    # JSON has no NaN, so looking for one gives null exactly if a value is null.
+    error = f"""CASE
+        WHEN _values IS NULL OR greatest(array_max(_values), -array_min(_values)) = double('inf') THEN 'unreadable'
+        WHEN exists(instances, instance -> size(instance) != {width}) THEN 'wrong_width'
+        WHEN array_contains(_values, double('nan')) IS NULL THEN 'missing_value'
+    END"""
+    return (
+        parsed.withColumn("_values", F.flatten("instances"))
+        .withColumn("error", F.expr(error))
+        .withColumn("instances", F.expr("IF(error IS NULL, instances, NULL)"))
+        .drop("_envelope", "_values")
+    )

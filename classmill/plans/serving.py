@@ -42,7 +42,7 @@ def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts the instances per class that was served and class that the candidate would give.
     """
-    upgrades, max_classes = Catalog.read(spark, data_dir).upgrades()
+    upgrades, max_classes, _ = Catalog.read(spark, data_dir).upgrades()
     scored = _instances(spark, data_dir).join(upgrades, "service_name")
     for model, answer in (("model", "served_class"), ("candidate", "candidate_class")):
         scored = predict_by_row(scored, FEATURES, model, max_classes).withColumn(answer, _predicted_class())
@@ -52,7 +52,7 @@ def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_requests_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid request with the version of its model family that was newest when it came in."""
-    history, max_classes = Catalog.read(spark, data_dir).routes_over_time()
+    history, max_classes, _ = Catalog.read(spark, data_dir).routes_over_time()
     current = "valid_from <= received_at AND (valid_until IS NULL OR received_at < valid_until)"
     requests = validated_requests(spark, data_dir, "service_name", "received_at")
     routed = requests.join(history, "service_name").where(current)

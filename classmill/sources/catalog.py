@@ -89,12 +89,12 @@ class Catalog(NamedTuple):
         return self._routes(families.join(self._terms(), "prefix"))
 
     def _routes(self, table: DataFrame) -> Routes:
-        lookup, (max_classes,) = run_together(
+        lookup, (max_classes, widths) = run_together(
             table.sparkSession,
             lambda: broadcast_if_small(table.drop("prefix")),
-            self.versions.selectExpr("coalesce(max(size(classes)), 2)").first,
+            self.versions.selectExpr("coalesce(max(size(classes)), 2)", "collect_set(size(means))").first,
         )
-        return Routes(lookup, max_classes)
+        return Routes(lookup, max_classes, frozenset(widths))
 
     def _served(self) -> DataFrame:
         return self.services.join(self.versions, "model_id").selectExpr("service_name", "prefix", "model_id", _MODEL)

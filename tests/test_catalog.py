@@ -62,7 +62,7 @@ def test_models_keep_their_features_labels_and_uris_and_check_their_own_width(sp
     responses = serve_backlog(requests, catalog, str(tmp_path)).orderBy("request_id")
     assert responses.select("response", "error").collect() == [case[2:] for case in cases]
 
-    routes, max_classes = catalog.read().routes()
+    routes, max_classes, _ = catalog.read().routes()
     scored = predict_by_row(routes.selectExpr("*", "1D AS x"), ["x"], "model", max_classes)
     assert {row.service_name for row in scored.where("prediction IS NULL").collect()} == {"reordered", "wide"}
 
