@@ -19,7 +19,8 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 def tricky_texts():
     source = random.Random(0)
-    pieces = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\x00", "  ", "'s", "'", "é", "Ā", "▁", "a", "the", "7", "."]
+    spaces = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+    pieces = [*spaces, "\x00", "  ", "'s", "'", "é", "Ā", "▁", "a", "the", "7", "."]
     anything = [chr(code) for code in source.sample(range(0xE000, 0x30000), 3_000) + list(range(0x900))]
     texts = ["".join(source.choices(pieces, k=source.randrange(25))) for _ in range(3_000)]
     return texts + [f"a{character}'s 1{character}" for character in anything] + ["x" * 5_000, " " * 5_000 + "y"]
