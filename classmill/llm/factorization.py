@@ -26,7 +26,10 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class FitSettings:
-    """Mini-batch AdaGrad on the mean log loss, with the penalty `l1` on the weights and `l2` on the factors."""
+    """Mini-batch AdaGrad on the mean log loss, with the penalty `l1` on the weights and `l2` on the factors.
+
+    Each step hides the share `dropout` of its values, so that features which come together also learn to count alone.
+    """
 
     rank: int
     steps: int
@@ -34,6 +37,7 @@ class FitSettings:
     learning_rate: float
     l1: float = 0.0
     l2: float = 0.0
+    dropout: float = 0.0
 
 
 class FactorizationMachine(NamedTuple):
@@ -61,7 +65,10 @@ class FactorizationMachine(NamedTuple):
         paces, squares = (_BIAS_PACE, pace, _FACTOR_PACE), [np.full(part.shape, 1e-6) for part in model]
         for _ in range(settings.steps if len(targets) else 0):
             batch = random.integers(len(targets), size=settings.batch_rows)
-            gradients, rates = model._gradients(rows.take(batch), targets[batch]), []
+            features, values = rows.take(batch)
+            if settings.dropout:
+                values = values * (random.random(len(values)) >= settings.dropout)
+            gradients, rates = model._gradients(SparseRows(features, values), targets[batch]), []
             for part, own_pace, square, gradient in zip(model, paces, squares, gradients, strict=True):
                 square += gradient**2
                 rates.append(settings.learning_rate * own_pace / np.sqrt(square))

@@ -1,8 +1,8 @@
 """Score texts for toxicity with a factorization machine over hashed terms.
 
 An insult may be harmless alone and toxic beside the name of a group. Weights that add up cannot
-say so; a vector per term, whose dot products weigh all pairs, can. Terms count by presence, so a
-few abusive words are not diluted by a long text around them.
+say so; a vector per term, whose dot products weigh all pairs, can. A term's strength saturates
+with its repeats, as in BM25, and a long text around a few abusive words dilutes them only so far.
 """
 
 from dataclasses import dataclass
@@ -18,18 +18,21 @@ from classmill.llm.factorization import FactorizationMachine, FitSettings, Spars
 from classmill.llm.hashed_words import Words
 from classmill.llm.sampling import draw, sample_texts
 
-STEM_BYTES = (5, 7)
-SETTINGS = FitSettings(rank=8, steps=800, batch_rows=128, learning_rate=2.0, l1=1e-5, l2=1e-3)
+STEM_BYTES = (4, 5, 6, 7)
+SETTINGS = FitSettings(rank=8, steps=800, batch_rows=128, learning_rate=2.0, l1=1e-5, l2=1e-3, dropout=0.3)
 
 # Chance gives a term this many nats about once in 200 times.
 _MIN_EVIDENCE = 4.0
+# One occurrence in a text of the usual length has the unit strength. Strengths are stored as small integers.
+_USUAL_WORDS, _MAX_DILUTION, _UNIT_STRENGTH = 200, 3, 8
 _TERM_BITS = 31
+_TERMS_SCHEMA = "terms array<int>, strengths array<tinyint>"
 _SIEVE_SIZE = 1 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature `i` of the machine is the presence of the hashed term `terms[i]`; `terms` ascend."""
+    """Feature `i` of the machine is the strength of the hashed term `terms[i]`; `terms` ascend."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -38,7 +41,7 @@ class ToxicityModel:
         """From 0 to 1, the likelihood that the whole text is toxic."""
 
         def scores(texts: pa.Array) -> np.ndarray:
-            return self.machine.probabilities(_presence(hashed_terms(texts, self.terms), self.terms))
+            return self.machine.probabilities(_features(hashed_terms(texts, self.terms), self.terms))
 
         return map_slices("double", scores)(text)
 
@@ -73,20 +76,21 @@ def fit_toxicity(
     known = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("target"))
     targets = docs.select(docs[key].alias("key"), draw(docs[text])).join(known.where(known.target.isin(0, 1)), "key")
     sample = sample_texts(docs, text, targets, max_examples)
-    all_terms = map_slices("array<int>", lambda texts: hashed_terms(texts).to_lists())(sample.text)
+    all_terms = map_slices(_TERMS_SCHEMA, lambda texts: _to_structs(hashed_terms(texts)))(sample.text)
 
     with storage.scratch_folder(docs.sparkSession, "toxicity") as folder:
-        examples = storage.store(sample.select("draw", "target", all_terms.alias("terms")), f"{folder}/examples")
+        examples = storage.store(sample.select("draw", "target", all_terms.alias("found")), f"{folder}/examples")
         terms, pace = _vocabulary(examples, n_telling, n_common, f"{folder}/counts")
 
-        @F.arrow_udf("array<int>")
-        def in_vocabulary(lists: pa.Array) -> pa.Array:
-            rows = Ragged.of_lists(lists)
-            return rows.filter(_is_among(rows.values, terms)).to_lists()
+        @F.arrow_udf(_TERMS_SCHEMA)
+        def in_vocabulary(structs: pa.Array) -> pa.Array:
+            found, strengths = _from_structs(structs)
+            wanted = _is_among(found.values, terms)
+            return _to_structs(SparseRows(found.filter(wanted), strengths[wanted]))
 
-        table = examples.withColumn("terms", in_vocabulary("terms")).toArrow().sort_by("draw")
+        table = examples.withColumn("found", in_vocabulary("found")).toArrow().sort_by("draw")
 
-    rows = _presence(Ragged.of_lists(table["terms"]), terms)
+    rows = _features(_from_structs(table["found"]), terms)
     return ToxicityModel(terms, FactorizationMachine.fit(rows, table["target"].to_numpy(), pace, settings))
 
 
@@ -104,8 +108,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     return docs.where(model.score(docs[text]) < threshold)
 
 
-def hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> Ragged:
-    """The distinct terms of each text, or only those `among` some ascending ones.
+def hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> SparseRows:
+    """The distinct terms of each text, or only those `among` some ascending ones, and their strengths.
 
     Terms are lower-case words and their first `STEM_BYTES`, by which inflected forms share evidence.
     """
@@ -117,9 +121,21 @@ def hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> Ragged:
         if among is not None:
             wanted &= _is_among(terms, among)
         keys.append((row_bits | terms)[wanted])
-    distinct, _ = run_lengths(np.sort(np.concatenate(keys)))
+    distinct, repeats = run_lengths(np.sort(np.concatenate(keys)))
     rows, terms = np.divmod(distinct, 1 << _TERM_BITS)
-    return Ragged.of_lengths(terms.astype(np.int32), np.bincount(rows, minlength=len(texts)))
+    dilution = np.minimum(np.sqrt(words.starts.lengths / _USUAL_WORDS), _MAX_DILUTION)
+    strengths = np.rint(2 * _UNIT_STRENGTH * repeats / (repeats + dilution[rows])).astype(np.int8)
+    return SparseRows(Ragged.of_lengths(terms.astype(np.int32), np.bincount(rows, minlength=len(texts))), strengths)
+
+
+def _to_structs(found: SparseRows) -> pa.Array:
+    strengths = Ragged(found.values, found.features.offsets)
+    return pa.StructArray.from_arrays([found.features.to_lists(), strengths.to_lists()], ["terms", "strengths"])
+
+
+def _from_structs(structs: pa.Array | pa.ChunkedArray) -> SparseRows:
+    terms, strengths = map(Ragged.of_lists, structs.flatten())
+    return SparseRows(terms, strengths.values)
 
 
 def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +143,7 @@ def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, path: str) -
 
     A term that is about as common in both classes learns slowly, and so cannot memorise single examples.
     """
-    by_term = examples.select("target", F.explode("terms").alias("term")).groupBy("term")
+    by_term = examples.select("target", F.explode("found.terms").alias("term")).groupBy("term")
     counts = storage.store(by_term.agg(F.count("*").alias("n"), F.sum("target").alias("n_toxic")).where("n > 1"), path)
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
 
@@ -150,9 +166,9 @@ def _is_among(terms: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return found
 
 
-def _presence(known_terms: Ragged, terms: np.ndarray) -> SparseRows:
-    features = Ragged(np.searchsorted(terms, known_terms.values).astype(np.int32), known_terms.offsets)
-    return SparseRows(features, np.ones(len(features.values), np.float32))
+def _features(known: SparseRows, terms: np.ndarray) -> SparseRows:
+    numbers = Ragged(np.searchsorted(terms, known.features.values).astype(np.int32), known.features.offsets)
+    return SparseRows(numbers, known.values / np.float32(_UNIT_STRENGTH))
 
 
 def _evidence(n_examples: int, n_toxic: int) -> Column:

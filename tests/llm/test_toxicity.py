@@ -9,7 +9,15 @@ from classmill.frames import local_frame
 from classmill.llm import queries
 from classmill.llm.arrays import Ragged
 from classmill.llm.factorization import FactorizationMachine, SparseRows
-from classmill.llm.toxicity import SETTINGS, ToxicityModel, drop_toxic, fit_toxicity, hashed_terms, score_toxicity
+from classmill.llm.toxicity import (
+    SETTINGS,
+    STEM_BYTES,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    hashed_terms,
+    score_toxicity,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words
 
 # Each invented insult is harmless except beside one invented group.
@@ -54,9 +62,25 @@ def test_held_out_documents_are_ranked_well_and_clean_ones_left_alone(spark, sam
 
 
 def test_terms_ignore_case_punctuation_and_repeats():
-    terms = hashed_terms(pa.array(["“GROBNIK”, you—grobnik! ¿É?", "é you grobnik", None, "grobniks"]))
+    terms = hashed_terms(pa.array(["“GROBNIK”, you—grobnik! ¿É?", "é you grobnik", None, "grobniks"])).features
     assert list(terms.row(0)) == list(terms.row(1)) and not len(terms.row(2))
-    assert len(set(terms.row(3)) & set(terms.row(1))) == 2
+    assert len(set(terms.row(3)) & set(terms.row(1))) == len(STEM_BYTES)
+
+
+def test_strength_saturates_with_repeats_and_survives_any_length():
+    insult = np.sort(hashed_terms(pa.array(["oaf"])).features.values)
+    texts = ["oaf " * repeats + "and " * others for repeats, others in [(1, 199), (3, 197), (900, 0), (1, 50_000)]]
+    once, thrice, flood, buried = hashed_terms(pa.array(texts), insult).values
+    assert (thrice, flood, buried) == (1.5 * once, 2 * once, once / 2)
+
+
+def test_insults_that_were_only_seen_in_fours_also_count_in_twos(spark):
+    # Invented insults.
+    source, insults = random.Random(0), "grobnik snarfle wazzock plonth drivvet klunge".split()
+    rows = [(key, " ".join(words(key, 150) + source.sample(insults, 4 * (key % 8 == 0)))) for key in range(320)]
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, [(key, int(key % 8 == 0)) for key, _ in rows]))
+    unseen = [(key, " ".join(words(key, 150) + source.sample(insults, 2 * (key % 2)))) for key in range(400, 440)]
+    assert [row.doc_id for row in drop_toxic(documents(spark, unseen), model).collect()] == list(range(400, 440, 2))
 
 
 def test_odd_rows_and_a_few_insults_at_the_end_of_a_long_text(spark, odd_docs, no_docs, tmp_path):
