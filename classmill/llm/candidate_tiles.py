@@ -2,17 +2,19 @@
 
 Most of a bucket is often one known component, its *core*, which has the same members in dozens of
 buckets. Each core therefore meets all its outsiders once, and the buckets go on without it. Either
-kind of group is dealt into blocks, and a tile is two blocks.
+kind of group is lined up by length and cut into blocks, and a tile is two blocks of close lengths.
 
 A tile rules out most of its pairs by an exact bound, aligns the rest, and returns only links that join
-components. The work grows with the square of a bucket's unconnected members, which a phrase that many
-different texts share can make numerous; more minima per sketch shrink such buckets geometrically.
+components. The work grows with the square of a bucket's unconnected members of like length, which a phrase
+that many different texts share can make numerous; more minima per sketch shrink such buckets geometrically.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill import storage
@@ -22,37 +24,41 @@ from classmill.llm.components import merge_roots
 from classmill.llm.order_minhash import OrderMinHash
 
 TILE = ("around_core", "group", "low", "high")
+_SHELF = ("around_core", "group", "in_core", "length_class")
 
 _MIN_CORE = 8
+# A length class is this many times the logarithm of a length, so its texts differ by about 3% at most.
+_LENGTH_SCALE = 32
 # Added to the words of every text, so that a bound on a block's words also bounds its rows.
 _ROW_WORDS = 256
 _ALIGNMENTS_PER_WAVE = 2_000
 
 
-def deal_tiles(members: DataFrame, block_words: int, folder: str) -> DataFrame:
+def deal_tiles(members: DataFrame, threshold: float, block_words: int, folder: str) -> DataFrame:
     """From rows of `bucket`, `node`, `n_words` and component `label` to rows of `TILE`, `node`, `label` and `block`.
 
-    The pairs within a bucket's block are examined in just one of its tiles, which is marked `home`.
+    A text meets only the blocks with lengths that `threshold` allows it, and none if no other component
+    has such a length. The pairs within a bucket's block are examined in just one of its tiles, which is
+    marked `home`. A core's blocks have negative numbers.
     """
     groups = storage.store(_groups(members, f"{folder}/cores"), f"{folder}/groups")
+    shelves = storage.store(_shelves(groups, threshold), f"{folder}/shelves")
+    around_core, in_core, block, partner = map(F.col, ("around_core", "in_core", "block", "partner"))
 
-    def n_blocks(wanted: Column) -> Column:
-        return F.ceil(F.sum(F.when(wanted, F.col("n_words") + _ROW_WORDS).otherwise(0)) / block_words)
+    def block_at(position: Column, of_core: Column) -> Column:
+        number = F.floor(position / block_words)
+        return F.when(of_core, -1 - number).otherwise(number)
 
-    in_core = F.col("around_core") & (F.col("label") == F.col("group"))
-    sizes = groups.groupBy(*TILE[:2]).agg(n_blocks(~in_core).alias("n_outer"), n_blocks(in_core).alias("n_inner"))
-    n_outer, n_inner, block, partner = map(F.col, ("n_outer", "n_inner", "block", "partner"))
-    lot = F.xxhash64("node")
-    inner_blocks = F.when(F.col("around_core") & ~in_core, F.sequence(n_outer, n_outer + n_inner - 1))
-    partners = inner_blocks.otherwise(F.array_remove(F.sequence(F.lit(0), n_outer - 1), block))
-    is_home = ~F.col("around_core") & (partner == (block + 1) % n_outer)
+    position = F.col("start") + F.pmod(F.xxhash64("node"), F.col("size"))
+    reach = F.sequence(*(block_at(F.col(end), around_core & ~in_core) for end in ("first_met", "last_met")))
+    twin = block.bitwiseXOR(1)
+    home = F.when(twin * block_words < F.col("total"), twin).otherwise(F.greatest(block - 1, F.lit(0)))
     return (
-        groups.join(storage.store(sizes, f"{folder}/sizes"), list(TILE[:2]))
-        .withColumn("block", F.when(in_core, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer)))
-        .withColumn("partner", F.explode_outer(partners))
-        .withColumn("partner", F.coalesce(partner, block))
-        .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner), "home": is_home})
-        .select(*TILE, "node", "label", "block", "home")
+        groups.join(shelves, list(_SHELF))
+        .withColumn("block", block_at(position, in_core))
+        .withColumn("partner", F.explode(F.when(around_core, reach).otherwise(F.array_union(reach, F.array(home)))))
+        .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
+        .select(*TILE, "node", "label", "block", (~around_core & (partner == home)).alias("home"))
     )
 
 
@@ -91,10 +97,44 @@ def _groups(members: DataFrame, path: str) -> DataFrame:
     shares = members.groupBy("bucket", "label").count()
     core = F.when(F.max("count") >= _MIN_CORE, F.max_by("label", "count"))
     buckets = shares.groupBy("bucket").agg(F.count("*").alias("n_labels"), core.alias("core")).where("n_labels > 1")
-    unsettled = members.join(storage.store(buckets, path), "bucket")
+    length_class = F.floor(_LENGTH_SCALE * F.log1p("n_words"))
+    unsettled = members.join(storage.store(buckets, path), "bucket").withColumn("length_class", length_class)
 
     rest = unsettled.where("core IS NULL OR label != core AND n_labels > 2")
     around = unsettled.where("core IS NOT NULL")
-    return rest.selectExpr("false AS around_core", "bucket AS group", "node", "label", "n_words").union(
-        around.selectExpr("true AS around_core", "core AS group", "node", "label", "n_words").distinct()
+    member = ("length_class", "node", "label", "n_words")
+    return rest.selectExpr("false AS around_core", "bucket AS group", "false AS in_core", *member).union(
+        around.selectExpr("true AS around_core", "core AS group", "label = core AS in_core", *member).distinct()
+    )
+
+
+def _shelves(groups: DataFrame, threshold: float) -> DataFrame:
+    """Line up each group by length, a core apart from its outsiders, from a few hundred sums per group at most.
+
+    A `_SHELF` has `size` of its line's `total` words, from `start` on. The texts that its own may be similar
+    to lie from `first_met` to `last_met`: in the same line or, around a core, in the other.
+    """
+    labels = (F.min("label").alias("least_label"), F.max("label").alias("greatest_label"))
+    shelves = groups.groupBy(*_SHELF).agg(F.sum(F.col("n_words") + _ROW_WORDS).alias("size"), *labels)
+    by_length, before = Window.partitionBy(*TILE[:2]).orderBy("length_class"), Window.unboundedPreceding
+    reach = math.floor(-_LENGTH_SCALE * math.log(threshold)) + 1
+    in_reach = by_length.rangeBetween(-reach, reach)
+
+    def words_up_to(last: int, of_core: Column) -> Column:
+        core, others = (
+            F.sum(F.when(F.col("in_core") == side, F.col("size"))).over(by_length.rangeBetween(before, last))
+            for side in (True, False)
+        )
+        return F.zeroifnull(F.when(of_core, core).otherwise(others))
+
+    own, met = F.col("in_core"), F.col("around_core") & ~F.col("in_core")
+    placed = shelves.select(
+        *_SHELF,
+        "size",
+        words_up_to(-1, own).alias("start"),
+        words_up_to(Window.unboundedFollowing, own).alias("total"),
+        words_up_to(-reach - 1, met).alias("first_met"),
+        (words_up_to(reach, met) - 1).alias("last_met"),
+        (F.min("least_label").over(in_reach) < F.max("greatest_label").over(in_reach)).alias("is_mixed"),
     )
+    return placed.where("is_mixed AND first_met <= last_met").drop("is_mixed")

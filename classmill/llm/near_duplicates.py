@@ -104,7 +104,7 @@ def _components(buckets: DataFrame, words: DataFrame, search: NearCopySearch, fo
         return link_tile(tile, search.sketcher, search.threshold)
 
     likely = connected_components(_likely_links(buckets, words, search.threshold), f"{folder}/likely")
-    tiles = deal_tiles(_with_label(buckets, likely), search.block_words, folder)
+    tiles = deal_tiles(_with_label(buckets, likely), search.threshold, search.block_words, folder)
     remaining = tiles.join(words, "node").groupBy(*TILE).applyInArrow(link, LINK_SCHEMA)
     return connected_components(likely.union(remaining), f"{folder}/all")
 

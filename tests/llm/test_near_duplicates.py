@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +10,7 @@ from classmill.frames import local_frame
 from classmill.llm import joins
 from classmill.llm.alignment import are_similar, banded_distances, plausible_pairs
 from classmill.llm.arrays import Ragged
+from classmill.llm.candidate_tiles import TILE, deal_tiles
 from classmill.llm.components import LINK_SCHEMA, connected_components
 from classmill.llm.near_duplicates import NearCopySearch, drop_duplicates, duplicate_classes
 from classmill.llm.order_minhash import OrderMinHash, word_codes
@@ -90,6 +91,27 @@ def test_components_that_span_many_tasks(spark, tmp_path):
     assert sorted(stars.collect()) == [(n, low) for n, low in enumerate(least_of_component(100, links)) if low < n]
 
 
+def test_tiles_bring_all_texts_of_close_lengths_together_and_spare_the_others(spark, tmp_path):
+    source, core = random.Random(3), range(600, 680)
+    # Bucket 0 is a crowd of all lengths, 1 a core with outsiders, 2 of one length, and 3 has no close lengths.
+    rows = [(0, node, int(source.lognormvariate(5, 1.2)), node) for node in range(600)]
+    rows += [(1, node, source.randrange(60, 150), core[0] if node in core else node) for node in range(600, 740)]
+    rows += [(2, node, 0, node) for node in range(740, 780)] + [(3, 780, 100, 780), (3, 781, 140, 781)]
+    members = local_frame(spark, rows, "bucket long, node long, n_words long, label long")
+    dealt, tiles = deal_tiles(members, 0.8, 4_000, str(tmp_path)).collect(), defaultdict(list)
+    for row in sorted(dealt, key=lambda row: row.node):
+        tiles[row[: len(TILE)]].append(row)
+
+    pairs = (pair for tile in tiles.values() for pair in combinations(tile, 2))
+    meetings = Counter((a.node, b.node) for a, b in pairs if a.home or a.block != b.block)
+    for (bucket, node, length, label), (other_bucket, other, other_length, other_label) in combinations(rows, 2):
+        if bucket == other_bucket and label != other_label and 5 * length >= 4 * other_length >= 3.2 * length:
+            assert meetings[node, other] == 1
+    n_blocks = len({row.block for row in dealt if row.node < 600})
+    assert sum(row.node < 600 for row in dealt) < 600 * n_blocks / 6
+    assert max(map(len, tiles.values())) < 50 and max(row.node for row in dealt) < 780
+
+
 @pytest.mark.parametrize("block_words, broadcast_keys", [(1 << 19, 1_000), (4_000, 0)], ids=["whole", "tiled"])
 def test_classes_equal_brute_force_among_crowded_buckets(spark, monkeypatch, block_words, broadcast_keys):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
