@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,12 @@ from classmill.errors import DataError
 
 BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 32 << 20
+ARROW_BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A session's own value of that setting, once for each `small_arrow_batches` that is open on it.
+_own_batch_bytes: dict[SparkSession, list[str | None]] = {}
+_batch_lock = Lock()
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -77,6 +84,30 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Inside a block, hand rows to Python in batches of about `ARROW_BATCH_BYTES`.
+
+    Spark's own bound is tens of megabytes, which rows that each hold a matrix do reach. Blocks may
+    overlap in several threads; the last to end restores the session's setting.
+    """
+    with _batch_lock:
+        saved = _own_batch_bytes.setdefault(spark, [])
+        saved.append(saved[0] if saved else spark.conf.get(_BATCH_SETTING, None))
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        with _batch_lock:
+            own = saved.pop()
+            if not saved:
+                del _own_batch_bytes[spark]
+                if own is None:
+                    spark.conf.unset(_BATCH_SETTING)
+                else:
+                    spark.conf.set(_BATCH_SETTING, own)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that none waits for another's last tasks."""
     with ThreadPoolExecutor(len(actions)) as pool:

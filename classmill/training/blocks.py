@@ -5,7 +5,6 @@ column per training row: the number of its stratum, its weight, then its feature
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,8 @@ from classmill.model import Label
 
 MAX_STRATA = 100_000
 
-_BLOCKS_AT_ONCE = 32
+# A task holds a few copies of one matrix, so this bounds its memory however long or wide the table is.
+_MATRIX_BYTES = 6 << 20
 
 
 class Stratum(NamedTuple):
@@ -70,7 +70,7 @@ def count_strata(blocks: DataFrame) -> dict[Stratum, int]:
 
 
 def unpack(batches: Iterator[pa.RecordBatch], strata: Sequence[Stratum]) -> Iterator[np.ndarray]:
-    """A task's blocks, joined into matrices of bounded size, with strata numbered as in `strata`."""
+    """A task's blocks, joined into matrices of about `_MATRIX_BYTES`, with strata numbered as in `strata`."""
     positions = {stratum: position for position, stratum in enumerate(strata)}
 
     def matrices() -> Iterator[np.ndarray]:
@@ -80,6 +80,12 @@ def unpack(batches: Iterator[pa.RecordBatch], strata: Sequence[Stratum]) -> Iter
                 matrix[0] = np.take([positions[s["cohort"], s["label"]] for s in own], matrix[0].astype(int))
                 yield matrix
 
-    remaining = matrices()
-    while several := list(islice(remaining, _BLOCKS_AT_ONCE)):
-        yield np.hstack(several)
+    held, n_bytes = [], 0
+    for matrix in matrices():
+        held.append(matrix)
+        n_bytes += matrix.nbytes
+        if n_bytes >= _MATRIX_BYTES:
+            joined, held, n_bytes = np.hstack(held), [], 0
+            yield joined
+    if held:
+        yield np.hstack(held)

@@ -6,7 +6,7 @@ needs fifty or more, and the folds, grids and ablations of an experiment can all
 1. The rows are packed into numeric blocks and cached where they are; they are never shuffled.
 2. One aggregate over the blocks counts the rows of each class.
 3. In each pass, tasks compute their share of the sums for every unfinished model, Spark adds the
-   shares, and only the totals come back.
+   shares, and only the totals come back. A task holds only a few megabytes of its rows at a time.
 
 The sums grow with the square of a model's size. For thousands of coefficients, choose the solver
 'lbfgs': MLlib then fits the models one after the other, each from zero.
@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.errors import ConvergenceError, DataError
-from classmill.frames import cached
+from classmill.frames import cached, small_arrow_batches
 from classmill.model import Classifier, Label, Scaler
 from classmill.training import newton
 from classmill.training.blocks import Stratum, count_strata, pack, unpack
@@ -35,6 +36,8 @@ log = logging.getLogger(__name__)
 
 Solver = Literal["newton", "lbfgs"]
 
+_Share = Callable[[newton.Rows], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -199,7 +202,8 @@ def _posed(
 ) -> Iterator[tuple[DataFrame, list[_Problem]]]:
     """The rows as cached blocks, and each candidate's problem."""
     features = list(dict.fromkeys(name for candidate in candidates for name in candidate.scaler.features))
-    with cached(pack(df, features, label, F.lit(0) if cohort is None else cohort, weight)) as blocks:
+    packed = pack(df, features, label, F.lit(0) if cohort is None else cohort, weight)
+    with small_arrow_batches(df.sparkSession), cached(packed) as blocks:
         strata = count_strata(blocks)
         yield blocks, [_Problem.of(candidate, features, strata) for candidate in candidates]
 
@@ -209,27 +213,28 @@ def _require_classes(class_counts: Mapping[Label, int]) -> None:
         raise DataError(f"training needs two or more classes, but found {list(class_counts)}")
 
 
-def _exact_share(problem: _Problem, rows: newton.Rows, point: np.ndarray) -> np.ndarray:
-    return newton.loss_sums(rows, point)
+def _exact_share(problem: _Problem, point: np.ndarray) -> _Share:
+    return partial(newton.loss_sums, point=point)
 
 
-def _pilot_share(problem: _Problem, rows: newton.Rows, guess: np.ndarray) -> np.ndarray:
-    pilot = newton.pilot_sums(rows, guess, problem.n_rows, problem.candidate.c)
-    return np.concatenate([pilot, newton.size_sums(rows, len(problem.class_counts))])
+def _pilot_share(problem: _Problem, guess: np.ndarray) -> _Share:
+    pilot = newton.Pilot(guess, problem.n_rows, problem.candidate.c)
+    return lambda rows: np.concatenate([pilot.sums(rows), newton.size_sums(rows, len(problem.class_counts))])
 
 
 def _sum_over(
-    blocks: DataFrame, points: list[tuple[_Problem, np.ndarray]], share: Callable[..., np.ndarray] = _exact_share
+    blocks: DataFrame, points: list[tuple[_Problem, np.ndarray]], share: Callable[..., _Share] = _exact_share
 ) -> list[np.ndarray]:
     """One pass: each problem's `share` of the rows at its point, added up over all blocks."""
     strata = list(points[0][0].class_indexes)
-    sizes = [len(share(problem, newton.Rows.none(point.shape[1]), point)) for problem, point in points]
+    sizes = [len(share(problem, point)(newton.Rows.none(point.shape[1]))) for problem, point in points]
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(size) for size in sizes]
+        own_shares = [(problem, share(problem, point)) for problem, point in points]
         for block in unpack(batches, strata):
-            for total, (problem, point) in zip(totals, points):
-                total += share(problem, problem.rows(block), point)
+            for total, (problem, share_of) in zip(totals, own_shares):
+                total += share_of(problem.rows(block))
         yield pa.record_batch({"slot": np.arange(sum(sizes)), "value": np.concatenate(totals)})
 
     shares = blocks.mapInArrow(task_sums, "slot bigint, value double")

@@ -193,7 +193,7 @@ def _take_pass(
 
 
 def _pilot_share(rows: newton.Rows, group: _Record, c: float) -> np.ndarray:
-    return newton.pilot_sums(rows, _zeros(group), group["n_train"], c)
+    return newton.Pilot(_zeros(group), group["n_train"], c).sums(rows)
 
 
 def _first_search(sums: np.ndarray, group: _Record, c: float) -> newton.Search:

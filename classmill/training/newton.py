@@ -48,6 +48,9 @@ _PILOT_ROWS = 64_000
 _PILOT_PASSES = 10
 _PILOT_MAX_C = 10.0
 
+# A pilot's fit serves about this many rows.
+_ANCHOR_ROWS = 320_000
+
 
 class Rows(NamedTuple):
     """Training rows in a task. `design` has one column per row: its features, then a 1."""
@@ -201,22 +204,37 @@ def minimize(rows: Rows, guess: np.ndarray, c: float, max_passes: int = MAX_PASS
     return search
 
 
-def pilot_sums(rows: Rows, guess: np.ndarray, n_rows: float, c: float) -> np.ndarray:
-    """Sums from which one pass finds a point near the optimum, where `rows` are some of `n_rows`.
+class Pilot:
+    """Sums from which one pass finds a point near the optimum, for a task that has some of `n_rows`.
 
     The task fits a few of its rows, and stands in for the loss of all of them with the parabola
     that touches it there. Parabolas add up even though every task has anchored its own elsewhere.
     """
-    if not len(rows.classes):
-        return np.zeros(n_sums(guess))
-    n_classes, anchor = len(guess) + 1, guess
-    rows = rows.tempered(reach_of(size_sums(rows, n_classes), np.bincount(rows.classes, rows.weights, n_classes)))
-    # Wild values hold up the first steps from afar, so the first, roughest fit does without them.
-    for few in (rows.thinned(_ROUGH_ROWS).clipped(), rows.thinned(_PILOT_ROWS)):
-        anchor = minimize(few, anchor, min(c * n_rows / few.weights.sum(), _PILOT_MAX_C), _PILOT_PASSES).best
-    sums = loss_sums(rows, anchor)
-    sums[1 : 1 + anchor.size] -= _hessian(sums, anchor.shape) @ anchor.ravel()
-    return sums
+
+    def __init__(self, guess: np.ndarray, n_rows: float, c: float) -> None:
+        self._guess, self._n_rows, self._c = guess, n_rows, c
+        self._anchor, self._anchor_counts, self._rows_left = guess, np.zeros(len(guess) + 1), 0
+
+    def sums(self, rows: Rows) -> np.ndarray:
+        """The share of the task's next rows. An anchor is kept for `_ANCHOR_ROWS`, or until a class is new to it."""
+        if not len(rows.classes):
+            return np.zeros(n_sums(self._guess))
+        counts = np.bincount(rows.classes, rows.weights, len(self._guess) + 1)
+        rows = rows.tempered(reach_of(size_sums(rows, len(counts)), counts))
+        if self._rows_left <= 0 or counts[self._anchor_counts == 0].any():
+            self._anchor, self._anchor_counts, self._rows_left = self._fit(rows), counts, _ANCHOR_ROWS
+        self._rows_left -= len(rows.classes)
+        sums = loss_sums(rows, self._anchor)
+        sums[1 : 1 + self._anchor.size] -= _hessian(sums, self._anchor.shape) @ self._anchor.ravel()
+        return sums
+
+    def _fit(self, rows: Rows) -> np.ndarray:
+        anchor = self._guess
+        # Wild values hold up the first steps from afar, so the first, roughest fit does without them.
+        for few in (rows.thinned(_ROUGH_ROWS).clipped(), rows.thinned(_PILOT_ROWS)):
+            c = min(self._c * self._n_rows / few.weights.sum(), _PILOT_MAX_C)
+            anchor = minimize(few, anchor, c, _PILOT_PASSES).best
+        return anchor
 
 
 def after_pilot(sums: np.ndarray, shape: tuple[int, int], n_rows: float, c: float) -> Search:
