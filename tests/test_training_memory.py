@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from classmill import frames
 from classmill.model import Scaler
+from classmill.plans import models
+from classmill.sources.tables import FEATURES
 from classmill.streaming.runtime import session_settings
 from classmill.training import blocks, fit_logistic_regression, fitting, newton
+from tests.awkward_tables import SERVICES, model_versions, write_tables
 from tests.brute_force import solve
 
 MAX_BYTES = 9 << 20
@@ -74,3 +77,23 @@ def test_the_last_of_overlapping_fits_restores_the_batch_size(spark):
                     later.enter_context(frames.small_arrow_batches(spark))
                 assert spark.conf.get(setting) == str(frames.ARROW_BATCH_BYTES)
             assert spark.conf.get(setting, None) == own.get(setting)
+
+
+def data_dir_with(spark, folder, name, rows, **small_tables):
+    """A data folder with the hand-made catalog, some other `small_tables`, and `rows` as the table `name`."""
+    tables = {"model_versions": model_versions(), "model_services": list(SERVICES.items()), **small_tables}
+    data_dir = write_tables(folder, tables)
+    rows.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    return data_dir
+
+
+@pytest.fixture(scope="module")
+def long_dir(spark, tmp_path_factory):
+    rows = labelled(spark, 280_000, FEATURES).withColumnRenamed("id", "specimen_id")
+    rows = rows.withColumns({"site_id": F.lit(1).cast("bigint"), "measured_at": F.timestamp_seconds(F.lit(0))})
+    return data_dir_with(spark, tmp_path_factory.mktemp("long"), "specimens", rows)
+
+
+def test_a_long_table_is_refitted_in_small_parts(spark, long_dir, held_bytes):
+    assert models.warm_start_refit(spark, long_dir).count() == len(FEATURES) + 1
+    assert 0 < held_bytes.value <= MAX_BYTES
