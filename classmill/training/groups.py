@@ -3,8 +3,11 @@
 A small group is fitted by the one task that receives it. Larger groups are cut into shards and take
 Newton passes together: each shard gives its share of the sums, and the state of every fit is a row
 of a stored table. So neither the size of a group nor the number of groups burdens a single place.
+
+The number of tasks follows from the counted rows, so a task's share does not grow with the table.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any, NamedTuple
@@ -12,13 +15,13 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from classmill.errors import ConvergenceError, DataError
-from classmill.frames import cached, salted_join, union_all
+from classmill.frames import cached, salted_join, small_arrow_batches, union_all
 from classmill.functions.moments import mean_sql, scale_sql
 from classmill.functions.sql import array_sql, column, quoted
 from classmill.functions.values import all_finite_sql
@@ -29,7 +32,9 @@ from classmill.training import newton
 
 SHARD_ROWS = 25_000
 
-_ROWS_PER_TASK = 2_000_000
+# A task sorts about this many bytes of rows. A row takes `_ROW_BYTES` there besides its features.
+_TASK_BYTES = 96 << 20
+_ROW_BYTES = 96
 _MAX_SALTS = 4_096
 _COEFFICIENTS = "weights array<array<double>>, intercepts array<double>"
 _SEARCH = "trial array<array<double>>, best array<array<double>>, objective double, slope double, done boolean"
@@ -62,7 +67,8 @@ def fit_per_group(
     """
     profiles = store(_profiles(df, group, features, label))
     trainable, large = F.size("classes") > 1, F.col("n_train") > shard_rows
-    n_unusable, large_rows = profiles.agg(F.count_if(~F.col("usable")), F.sum(F.when(large, F.col("n_train")))).first()
+    row_counts = (F.zeroifnull(F.sum(F.when(kind, F.col("n_train")))) for kind in (large, ~large))
+    n_unusable, large_rows, small_rows = profiles.agg(F.count_if(~F.col("usable")), *row_counts).first()
     if n_unusable:
         raise DataError(f"{n_unusable} groups have rows with a missing or infinite value")
 
@@ -73,18 +79,18 @@ def fit_per_group(
         feature_vector(features).alias("values"),
         F.xxhash64(*map(column, key)).alias("hash"),
     )
+    large_tasks, small_tasks = (_count_tasks(df.sparkSession, n, len(features)) for n in (large_rows, small_rows))
     if large_rows:
-        # Adaptive execution does not resize cached partitions, and every one costs a task in every pass.
-        n_tasks = max(large_rows // _ROWS_PER_TASK, df.sparkSession.sparkContext.defaultParallelism)
         # A large group has many times more rows than this, so repeating its profile costs little.
-        n_salts = F.lit(min(8 * n_tasks, _MAX_SALTS))
-        with cached(_pack_shards(rows, groups.where(large), shard_rows, n_salts).coalesce(n_tasks)) as shards:
+        n_salts = F.lit(min(8 * large_tasks, _MAX_SALTS))
+        packed = _pack_shards(rows, groups.where(large), shard_rows, n_salts, large_tasks)
+        with small_arrow_batches(df.sparkSession), cached(packed) as shards:
             large_models = _fit_large_groups(shards, groups.where(large), c, shard_rows)
         large_groups = profiles.where(large).select("group")
         others = salted_join(rows, large_groups, "group", F.pmod("hash", n_salts), n_salts, "left_anti")
-        models = _fit_small_groups(others, groups.where(~large), c).union(large_models)
+        models = _fit_small_groups(others, groups.where(~large), c, small_tasks).union(large_models)
     else:
-        models = _fit_small_groups(rows, groups, c)
+        models = _fit_small_groups(rows, groups, c, small_tasks)
     skipped = profiles.where(~trainable).select("group", "n_train", "classes")
     return GroupModels(models.withColumnRenamed("group", group), skipped.withColumnRenamed("group", group))
 
@@ -121,7 +127,18 @@ def _profiles(df: DataFrame, group: str, features: Sequence[str], label: str) ->
     return statistics.join(classes, "group", "left").select("group", "n_train", "classes", "means", "scales", "usable")
 
 
-def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float) -> DataFrame:
+def _count_tasks(spark: SparkSession, n_rows: int, n_features: int) -> int:
+    n_bytes = n_rows * (_ROW_BYTES + 8 * n_features)
+    return max(math.ceil(n_bytes / _TASK_BYTES), spark.sparkContext.defaultParallelism)
+
+
+def _gather(rows: DataFrame, profiles: DataFrame, keys: Sequence[str], n_tasks: int) -> PandasCogroupedOps:
+    """Each key's rows beside its profile, dealt over `n_tasks` whatever the session's shuffle partitions are."""
+    own_rows, own_profiles = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (rows, profiles))
+    return own_rows.cogroup(own_profiles)
+
+
+def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float, n_tasks: int) -> DataFrame:
     schema = StructType.fromDDL(f"{groups.schema.toDDL()}, {_COEFFICIENTS}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -134,7 +151,7 @@ def _fit_small_groups(rows: DataFrame, groups: DataFrame, c: float) -> DataFrame
             raise ConvergenceError(f"no optimum for the group {group['group']}")
         return pa.Table.from_pylist([group | _coefficients(search)], arrow_schema)
 
-    return rows.drop("hash").groupBy("group").cogroup(groups.groupBy("group")).applyInArrow(fit, schema)
+    return _gather(rows.drop("hash"), groups, ["group"], n_tasks).applyInArrow(fit, schema)
 
 
 def _fit_large_groups(shards: DataFrame, groups: DataFrame, c: float, shard_rows: int) -> DataFrame:
@@ -151,7 +168,7 @@ def _fit_large_groups(shards: DataFrame, groups: DataFrame, c: float, shard_rows
     raise ConvergenceError(f"some groups have no optimum after {newton.MAX_PASSES} passes")
 
 
-def _pack_shards(rows: DataFrame, groups: DataFrame, shard_rows: int, n_salts: Column) -> DataFrame:
+def _pack_shards(rows: DataFrame, groups: DataFrame, shard_rows: int, n_salts: Column, n_tasks: int) -> DataFrame:
     """(group, shard, matrix): the rows of `groups`, about `shard_rows` to a binary matrix."""
 
     def pack(own_rows: pa.Table, profile: pa.Table) -> pa.Table:
@@ -162,7 +179,7 @@ def _pack_shards(rows: DataFrame, groups: DataFrame, shard_rows: int, n_salts: C
     sized = salted_join(rows, sizes.select("group", "n_shards"), "group", F.pmod("hash", n_salts), n_salts)
     dealt = sized.selectExpr("group", "pmod(hash, n_shards) AS shard", "label", "values")
     shards = sizes.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
-    gathered = dealt.groupBy("group", "shard").cogroup(shards.groupBy("group", "shard"))
+    gathered = _gather(dealt, shards, ["group", "shard"], n_tasks)
     return gathered.applyInArrow(pack, f"{groups.select('group').schema.toDDL()}, shard bigint, matrix binary")
 
 

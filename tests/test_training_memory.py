@@ -12,7 +12,7 @@ from classmill.model import Scaler
 from classmill.plans import models
 from classmill.sources.tables import FEATURES
 from classmill.streaming.runtime import session_settings
-from classmill.training import blocks, fit_logistic_regression, fitting, newton
+from classmill.training import blocks, fit_logistic_regression, fitting, groups, newton
 from tests.awkward_tables import SERVICES, model_versions, write_tables
 from tests.brute_force import solve
 
@@ -97,3 +97,22 @@ def long_dir(spark, tmp_path_factory):
 def test_a_long_table_is_refitted_in_small_parts(spark, long_dir, held_bytes):
     assert models.warm_start_refit(spark, long_dir).count() == len(FEATURES) + 1
     assert 0 < held_bytes.value <= MAX_BYTES
+
+
+def test_groups_and_shards_are_dealt_over_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    def note_tasks(shards, *arguments):
+        shard_tasks.append(shards.rdd.getNumPartitions())
+        return fit_large_groups(shards, *arguments)
+
+    shard_tasks, fit_large_groups = [], groups._fit_large_groups
+    n_tasks = spark.sparkContext.defaultParallelism + 2
+    monkeypatch.setattr(groups, "_fit_large_groups", note_tasks)
+    monkeypatch.setattr(groups, "_TASK_BYTES", 100 * (groups._ROW_BYTES + 8))
+    site = F.expr(f"IF(id < {100 * n_tasks}, id DIV 10, -1)")
+    rows = labelled(spark, 200 * n_tasks, ["x"]).withColumn("site", site)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        fitted, _ = groups.fit_per_group(rows, ["id"], "site", ["x"], "target", shard_rows=50)
+        placed = fitted.select("site", "n_train", F.spark_partition_id().alias("task")).collect()
+    assert shard_tasks == [n_tasks]
+    assert len({row.task for row in placed if row.site >= 0}) == n_tasks
+    assert sum(row.n_train for row in placed) == 200 * n_tasks
