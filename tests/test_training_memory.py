@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from classmill import frames
 from classmill.model import Scaler
-from classmill.plans import models
+from classmill.plans import experiments, models
 from classmill.sources.tables import FEATURES
 from classmill.streaming.runtime import session_settings
 from classmill.training import blocks, fit_logistic_regression, fitting, groups, newton
@@ -116,3 +116,9 @@ def test_groups_and_shards_are_dealt_over_as_many_tasks_as_their_rows_need(spark
     assert shard_tasks == [n_tasks]
     assert len({row.task for row in placed if row.site >= 0}) == n_tasks
     assert sum(row.n_train for row in placed) == 200 * n_tasks
+
+
+def test_all_ablations_of_a_long_table_are_fitted_in_small_parts(spark, long_dir, held_bytes):
+    results = experiments.feature_ablation(spark, long_dir).collect()
+    assert {row.left_out: row.n_test for row in results} == dict.fromkeys(["none", *FEATURES], 56_000)
+    assert 0 < held_bytes.value <= MAX_BYTES
