@@ -127,5 +127,11 @@ def regroup(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> I
         yield pa.concat_batches(held)
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _sizes(strings: pa.Array) -> np.ndarray:
     return np.asarray(pc.binary_length(strings).fill_null(0), np.int64) + _ROW_BYTES

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.arrays import Ragged, ranks_within, regroup
+from classmill.llm.arrays import Ragged, ranks_within, regroup, release_freed_memory
 from classmill.llm.expressions import or_empty
 from classmill.llm.tokenizing import ByteLevelTokenizer
 
@@ -62,8 +62,8 @@ def pack_pools(
     """
     n_sequences = 0
     for pool in regroup(batches, "text", form.pool_bytes):
-        ids, offsets = form.tokenizer.encode(pool["text"])
-        docs = Ragged(np.insert(ids, offsets[1:], form.end_id), offsets + np.arange(len(offsets)))
+        release_freed_memory()
+        docs = _closed_documents(pool["text"], form)
         n_pieces = -(-docs.lengths // form.capacity)
         ids_left = np.repeat(docs.lengths, n_pieces) - ranks_within(n_pieces) * form.capacity
         length, window = place(np.minimum(ids_left, form.capacity))
@@ -79,9 +79,15 @@ def pack_pools(
             "offset": _offsets_in_windows(length, window),
         }
         n_sequences += window.max() + 1
+        release_freed_memory()
         yield PackedPool(pa.record_batch(columns), pieces)
 
 
+def _closed_documents(texts: pa.Array, form: SequenceFormat) -> Ragged:
+    ids, offsets = form.tokenizer.encode(texts)
+    return Ragged(np.insert(ids, offsets[1:], form.end_id), offsets + np.arange(len(offsets)))
+
+
 def _offsets_in_windows(length: np.ndarray, window: np.ndarray) -> np.ndarray:
     order = np.argsort(window, kind="stable")
     before = np.cumsum(length[order]) - length[order]

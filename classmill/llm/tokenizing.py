@@ -6,6 +6,7 @@ A batch repeats most of its words, so each distinct one is encoded once.
 import json
 import os
 from collections.abc import Callable
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from classmill.errors import DataError
-from classmill.llm.arrays import ASCII_SPACE, Ragged
+from classmill.llm.arrays import ASCII_SPACE, Ragged, text_slices
 
 # The pre-tokens of byte-level BPE: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,6 +34,9 @@ _SEPARATOR = "\x00 "
 _SEPARATOR_ID = 2**31 - 1
 _LONG_CHUNK = 2_000
 
+# Encoding takes about ten times the memory of its texts, so they are encoded in slices of this size.
+_SLICE_BYTES = 2 << 20
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
@@ -97,7 +101,12 @@ class ByteLevelTokenizer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """32-bit ids for each text."""
-        return encode_by_chunks(texts, self._encode_chunks)
+        by_rank = tiktoken.Encoding(
+            "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={_SEPARATOR: _SEPARATOR_ID}
+        )
+        encode = partial(self._encode_chunks, by_rank, cache(self._library))
+        parts = [encode_by_chunks(some, encode).to_lists() for some in text_slices(texts, _SLICE_BYTES)]
+        return Ragged.of_lists(pa.chunked_array(parts, pa.list_(pa.int32())))
 
     def _library(self) -> Tokenizer:
         library = Tokenizer.from_str(self._definition)
@@ -106,17 +115,15 @@ class ByteLevelTokenizer:
         library.no_padding()
         return library
 
-    def _encode_chunks(self, chunks: list[str]) -> Ragged:
+    @staticmethod
+    def _encode_chunks(by_rank: tiktoken.Encoding, library: Callable[[], Tokenizer], chunks: list[str]) -> Ragged:
         """tiktoken's time can grow with the square of a pre-token's length, so long chunks go to `tokenizers`."""
         long_ones = np.flatnonzero(np.fromiter(map(len, chunks), np.int64, len(chunks)) > _LONG_CHUNK)
-        long_ids, library = [], self._library() if len(long_ones) else None
+        long_ids = []
         for at in long_ones:
-            long_ids.append(library.encode_batch_fast([chunks[at]], add_special_tokens=False)[0].ids)
+            long_ids.append(library().encode_batch_fast([chunks[at]], add_special_tokens=False)[0].ids)
             chunks[at] = ""
 
-        by_rank = tiktoken.Encoding(
-            "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={_SEPARATOR: _SEPARATOR_ID}
-        )
         joined = _SEPARATOR.join([*chunks, ""])
         stream = by_rank.encode_to_numpy(joined, allowed_special="all", disallowed_special=()).view(np.int32)
         is_end = stream == _SEPARATOR_ID

@@ -1,14 +1,16 @@
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
 from classmill.llm import queries
-from classmill.llm.pools import SequenceFormat
+from classmill.llm.pools import Pieces, SequenceFormat, pack_pools
 from classmill.llm.slack_packing import fullest_multiset, minimum_slack_windows, pack_documents
 from classmill.llm.token_shards import best_fit_windows, read_sequences, write_shards
 from tests.llm.corpus import ODD_ROWS, documents
@@ -108,3 +110,16 @@ def test_a_trainer_can_map_the_files_and_a_folder_is_written_once(spark, no_docs
         write_shards(docs, f"{tmp_path}/full", form)
     assert write_shards(no_docs, f"{tmp_path}/empty", form).collect() == []
     assert read_sequences(spark, f"{tmp_path}/empty").collect() == []
+
+
+def test_a_full_pool_is_packed_in_little_more_memory_than_its_ids(tokenizer, library_ids):
+    text, n_docs = "The river rose in the night and the old bridge held. " * 100, 3_000
+    batch = pa.record_batch({"doc_id": np.arange(n_docs), "text": [text] * n_docs, "part": [0] * n_docs})
+    tracemalloc.start()
+    try:
+        (pool,) = pack_pools([batch], SequenceFormat(tokenizer), lambda sizes: Pieces(sizes, np.arange(len(sizes))))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(pool.ids.values, np.tile([*library_ids(text), 0], n_docs))
+    assert peak < 3 * pool.ids.values.nbytes
