@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from classmill import frames
 from classmill.model import Scaler
-from classmill.plans import experiments, models
+from classmill.plans import deployment, experiments, models
 from classmill.sources.tables import FEATURES
 from classmill.streaming.runtime import session_settings
 from classmill.training import blocks, fit_logistic_regression, fitting, groups, newton
@@ -99,6 +99,16 @@ def test_a_long_table_is_refitted_in_small_parts(spark, long_dir, held_bytes):
     assert 0 < held_bytes.value <= MAX_BYTES
 
 
+def test_the_deployed_scan_model_is_fitted_in_small_parts(spark, tmp_path, held_bytes):
+    names = [f"x{number}" for number in range(24)]
+    rows = labelled(spark, 60_000, names).withColumn("readings", F.array(names))
+    scans = rows.selectExpr("id AS scan_id", "readings", "string(target) AS target")
+    data_dir = data_dir_with(spark, tmp_path / "data", "scans", scans, scan_features=list(enumerate(names)))
+    catalog = deployment.deploy_all_models(spark, data_dir, str(tmp_path / "out"), "scans")
+    assert list(catalog.read().newest().model.scaler.features) == names
+    assert 0 < held_bytes.value <= MAX_BYTES
+
+
 def test_groups_and_shards_are_dealt_over_as_many_tasks_as_their_rows_need(spark, monkeypatch):
     def note_tasks(shards, *arguments):
         shard_tasks.append(shards.rdd.getNumPartitions())
